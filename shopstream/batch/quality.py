@@ -1,13 +1,16 @@
-"""Batch jobs that separate usable input from what must be refused."""
+"""Batch jobs that keep the warehouse in order: they set refused input aside and compact tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators.logs import decode_posts, refused_posts
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import CHECKED_FEEDS, acceptance_counts, rejected
 from shopstream.sources.inputs import InputFolder
+from shopstream.sources.tables import KeyedTable, PartitionedTable
 from shopstream.sources.warehouse import Warehouse
 
 MESSAGE_AUDIT = "message_audit"
@@ -28,3 +31,11 @@ def decode_posted_logs(spark: SparkSession, source: str, output: str) -> DataFra
     decoded = decode_posts(InputFolder(spark, source).table("raw_logs"))
     Warehouse(spark, output).quarantine(POST_DECODING).replace_partitions(refused_posts(decoded))
     return decoded
+
+
+def compact_table(spark: SparkSession, output: str, table: str, days: Sequence[str] | None = None) -> None:
+    """Rewrite a table, or some of its days, into few files without replaced rows. Stop its job first."""
+    found = getattr(Warehouse(spark, output), table, None)
+    if not isinstance(found, KeyedTable | PartitionedTable):
+        raise ValueError(f"the warehouse has no table {table!r}")
+    found.compact(days)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,21 +15,26 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A member name that no sender can know, so that no payload can forge the wrapping in `parse_object`.
+_MARKER = f"m{secrets.token_hex(6)}"
+
 
 def parse_object(payload: Column | str, members: str) -> Column:
     """A generator of one struct per row: the declared `members`, or null unless the payload is one object.
 
-    `from_json` alone would accept an object followed by anything at all. The payload is therefore parsed
-    as the first member of an outer object whose second member, the payload's own hash, must be reached.
+    `from_json` alone would accept an object followed by anything at all. The payload is therefore parsed as
+    the start of a list, in which a marker must turn up as the second and last element.
     Being a generator keeps the optimizer from repeating the parse in every filter on the result.
     """
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit('{"body":'), payload, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(sealed, f"body struct<{members}>, seal bigint, unreadable string", _STRICT_JSON)
-    body = F.transform(
-        F.array(parsed), lambda outer: F.when(outer.unreadable.isNull() & (outer.seal == seal), outer.body)
-    )
-    return F.explode(body)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), payload, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    schema = f"{_MARKER} array<struct<{members}, {_MARKER} boolean>>, unreadable string"
+
+    def unwrap(outer: Column) -> Column:
+        elements = outer[_MARKER]
+        intact = outer.unreadable.isNull() & F.get(elements, 1)[_MARKER]
+        return F.when(intact, F.get(elements, 0).dropFields(_MARKER))
+
+    return F.explode(F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap))
 
 
 def with_number_member(json_object: Column | str, name: str, number: Column) -> Column:

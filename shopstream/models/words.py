@@ -72,7 +72,7 @@ def discover_words(
 ) -> DataFrame:
     """Words that the dictionary lacks, with their counts, `cohesion` and `freedom` (both in bits).
 
-    A string that the dictionary already cuts into words without a remainder is not proposed.
+    A string that is merely several known or discovered words in a row is not proposed.
     """
     strings = materialize(_strings(_han_runs(lines, requests), max_length))
     characters = strings.where(F.length("word") == 1).select(F.sum("texts")).scalar()
@@ -89,9 +89,11 @@ def discover_words(
         .agg(F.min("bond").alias("cohesion"))
         .where(F.col("cohesion") >= min_cohesion)
     )
-    has_remainder = F.exists(tokens("word", F.col("words")), lambda token: F.length(token) == 1)
+    known = usable_words(search_words)
+    pieces = tokens("word", F.array_remove("words", F.col("word")))
     return (
-        with_words_found(candidates, "word", usable_words(search_words))
-        .where(has_remainder)
+        with_words_found(candidates, "word", known.union(candidates.select("word")))
+        .where(F.exists(pieces, lambda piece: F.length(piece) == 1))
+        .join(known, "word", "left_anti")
         .select("word", *_COUNTS, *(F.round(name, 6).alias(name) for name in ("cohesion", "freedom")))
     )

@@ -40,7 +40,7 @@ def as_of_join(
     Time is cut into periods. Within one, facts and versions are merged by a sort. Across periods a fact sees
     only each period's closing version, so neither a task nor a comparison covers a key's whole history.
     """
-    versions = versions.select(
+    versions = versions.where(F.isnotnull(key)).select(
         key, time, floor_to(time, period).alias("_period"), F.struct(time, value).alias("_version")
     )
     closing = last_per_key(versions, [key, "_period"], ["_version"]).select(
@@ -75,18 +75,21 @@ def best_within(
     width = 2 * tolerance + 1
     opens, closes = F.col(time) - tolerance, F.col(time) + tolerance
     block = floor_to(opens, width)
+    candidates = candidates.where(F.isnotnull(key)).select(key, time, value)
+    # At equal times a reach opens before a fact and closes after it, which makes both ends inclusive.
+    opening, fact, closing = F.lit(0), F.lit(1), F.lit(2)
     timeline = stack(
-        facts.withColumns({"_block": floor_to(time, width), "_turn": F.lit(1)}),
-        candidates.select(key, value, block.alias("_block"), opens.alias(time), F.lit(0).alias("_turn")),
-        candidates.select(key, value, (block + width).alias("_block"), closes.alias(time), F.lit(2).alias("_turn")),
+        candidates.withColumns({"_block": block, time: opens, "_turn": opening}),
+        facts.withColumns({"_block": floor_to(time, width), "_turn": fact}),
+        candidates.withColumns({"_block": block + width, time: closes, "_turn": closing}),
     )
     running = Window.partitionBy(key, "_block").rowsBetween(Window.unboundedPreceding, 0)
     turn = F.col("_turn")
-    opened = F.max(F.when(turn == 0, F.col(value))).over(running.orderBy(time, turn))
-    not_closed = F.max(F.when(turn == 2, F.col(value))).over(running.orderBy(F.desc(time), turn.desc()))
+    opened = F.max(F.when(turn == opening, F.col(value))).over(running.orderBy(time, turn))
+    not_closed = F.max(F.when(turn == closing, F.col(value))).over(running.orderBy(F.desc(time), turn.desc()))
     return (
         timeline.withColumn(value, F.greatest(opened, not_closed))
-        .where((turn == 1) & F.col(value).isNotNull())
+        .where((turn == fact) & F.col(value).isNotNull())
         .select(*facts.columns, value)
     )
 

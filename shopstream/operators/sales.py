@@ -13,6 +13,7 @@ from shopstream.operators.relational.ranking import last_per_key
 from shopstream.operators.users import earliest_users, latest_users
 from shopstream.operators.validation import FEED_ORDER
 
+BUYER_COLUMNS = ("user_gender", "user_age", "user_level")
 SALE_COLUMNS = (
     "order_detail_id",
     "order_id",
@@ -20,9 +21,7 @@ SALE_COLUMNS = (
     "create_time",
     "user_id",
     "sku_id",
-    "user_gender",
-    "user_age",
-    "user_level",
+    *BUYER_COLUMNS,
     "sku_price",
     "sku_name",
     "dt",
@@ -61,12 +60,18 @@ def line_side(lines: DataFrame) -> DataFrame:
     )
 
 
-def match_lines(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
-    """One row per line id whose order arrived within `buffer_s` before or after it, from the two sides.
+def winning_pairs(pairs: DataFrame) -> DataFrame:
+    """From lines with a partner `order`, one per line id: the last line message, with the last of its partners.
 
-    Where either was sent more than once, the last line message that has a partner wins, with the last of its
-    partners. `at_us` becomes the later of the two arrivals: the moment the sale was complete.
+    `at_us` becomes the later of the two arrivals: the moment the sale was complete.
     """
+    flat = pairs.select("*", "order.*").withColumn("at_us", F.greatest("at_us", "order_us")).drop("order", "order_us")
+    best = last_per_key(flat, ["order_detail_id"], ["line_version", "order_version"])
+    return best.withColumn("dt", F.substring("create_time", 1, 10))
+
+
+def match_lines(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
+    """From the two sides, the winning pair of every line whose order arrived at most `buffer_s` from it."""
     tolerance = buffer_s * SECOND_US
 
     def joined(partners: DataFrame) -> DataFrame:
@@ -84,9 +89,7 @@ def match_lines(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER
             joined(lookup(orders, resent, ["order_id"], "left_anti")),
             best_within(busy_lines, busy_orders, "order_id", "at_us", "order", tolerance),
         )
-    flat = pairs.select(*lines.columns, "order.*").withColumn("at_us", F.greatest("at_us", "order_us"))
-    best = last_per_key(flat.drop("order_us"), ["order_detail_id"], ["line_version", "order_version"])
-    return best.withColumn("dt", F.substring("create_time", 1, 10))
+    return winning_pairs(pairs)
 
 
 def interval_join_orders(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
@@ -125,11 +128,6 @@ def with_latest_buyer(matches: DataFrame, users: DataFrame, unknown_age: int | N
     return _describe_buyer(lookup(matches, _buyers(latest_users(users)), ["user_id"], "left"), unknown_age)
 
 
-def build_sales(orders: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
-    """The sale table from cleaned messages, as the live job builds it."""
-    return with_buyer_at_sale(interval_join_orders(orders, lines), users)
-
-
 def repair_buyers(sales: DataFrame, users: DataFrame) -> DataFrame:
     """The sales that had no buyer although the account exists by now, described by its first version."""
     orphans = sales.where(F.isnull("buyer_version"))

@@ -101,10 +101,15 @@ def match_queries(named: DataFrame, queries: DataFrame, within: Sequence[str] =
     )
 
 
-def page_of(hits: DataFrame, page: int, page_size: int) -> DataFrame:
-    """One page of hits in the order of their line ids. Pages count from 1."""
+def check_paging(page: int, page_size: int) -> None:
+    """Refuse a page or a page size below 1."""
     if page < 1 or page_size < 1:
         raise ValueError(f"page and page size must be at least 1, not {page} and {page_size}")
+
+
+def page_of(hits: DataFrame, page: int, page_size: int) -> DataFrame:
+    """One page of hits in the order of their line ids. Pages count from 1."""
+    check_paging(page, page_size)
     return hits.orderBy("order_detail_id").offset((page - 1) * page_size).limit(page_size)
 
 

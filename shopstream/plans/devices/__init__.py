@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopstream.batch.devices import backfill_active_devices, load_launches, replay_archived_day
 from shopstream.operators import devices
 from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
-from shopstream.plans.support import DEFAULT_DAY, new_warehouse, run
+from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, new_warehouse, run
 from shopstream.sources.inputs import InputFolder
 from shopstream.streaming import devices as jobs
 from shopstream.streaming.ingest import log_ingest_job
@@ -33,9 +33,7 @@ def dau_local_backfill(spark: SparkSession, data_dir: str, zone: str = "+08:00")
     return warehouse.active_devices.read().select(*ACTIVE_DEVICE_COLUMNS)
 
 
-def dau_incremental_load(
-    spark: SparkSession, data_dir: str, border: datetime = datetime(2024, 1, 15, 12, tzinfo=UTC)
-) -> DataFrame:
+def dau_incremental_load(spark: SparkSession, data_dir: str, border: datetime = DEFAULT_LOAD_BORDER) -> DataFrame:
     """Active devices after two loads, of the launches that arrived before `border` and of the rest."""
     launches, warehouse = InputFolder(spark, data_dir).launches(), new_warehouse(spark)
     load_launches(launches.where(F.col("arrival_ts") < border), warehouse.root, load_no=1)

@@ -1,13 +1,6 @@
--- One row per image of every well-formed entry that changes rows.
-WITH entries AS (SELECT seq, arrival_ts, CASE WHEN json_valid(payload) THEN payload END AS doc FROM change_log),
-listed AS (
-    SELECT seq, arrival_ts, doc ->> 'table' AS table_name, doc ->> 'type' AS change_type,
-           json_extract(doc, '$.data[*]') AS images
-    FROM entries
-    WHERE (doc ->> 'entry_type') = 'ROWDATA'
-      AND list_has_all(['OBJECT'], json_type(doc, '$.data[*]'))
-      AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.data[*].*'))
-)
+-- One row per image of every entry that changes rows.
+-- uses: change_entries
 SELECT seq, CAST(generate_subscripts(images, 1) - 1 AS INTEGER) AS pos, arrival_ts, table_name, change_type,
        unnest(images) AS image
-FROM listed
+FROM change_entries
+WHERE entry_type = 'ROWDATA'

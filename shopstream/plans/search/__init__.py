@@ -29,6 +29,7 @@ def sale_search(
     page_size: int = 5,
 ) -> DataFrame:
     """One search over a day of the stored sale table: the total, one page, and age and gender shares."""
+    search.check_paging(page, page_size)
     return serving.sale_search(run(backfill_sales, spark, data_dir), day, keyword, page, page_size)
 
 
@@ -51,8 +52,9 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_with_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search's total with single-character matching and with dictionary words kept whole."""
-    words = InputFolder(spark, data_dir).table("search_words")
-    return compare_dictionary_search(*_sales_and_requests(spark, data_dir), words)
+    inputs = InputFolder(spark, data_dir)
+    requests, words = inputs.table("search_requests"), inputs.table("search_words")
+    return compare_dictionary_search(inputs.matched_lines(), requests, words)
 
 
 def search_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:

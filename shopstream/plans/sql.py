@@ -23,6 +23,11 @@ def _with_dependencies(name: str) -> dict[str, str]:
     return statements | {name: text}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
 def sql_for(name: str) -> str:
     """The statement in `<name>.sql` as one self-contained query."""
     definitions = ",\n".join(f"{used} AS (\n{text})" for used, text in _with_dependencies(name).items())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from shopstream.sources.warehouse import Warehouse
 DEFAULT_DAY = date(2024, 1, 15)
 DEFAULT_KEYWORD = "手机"
 
+# The time of arrival at which queries about incremental loads end the first load.
+DEFAULT_LOAD_BORDER = datetime(2024, 1, 15, 12, tzinfo=UTC)
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse under the shared folder."""

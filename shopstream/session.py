@@ -7,10 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
+    chosen = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(name):
             spark.conf.set(name, value)

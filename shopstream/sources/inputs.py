@@ -10,7 +10,7 @@ from shopstream.operators.changes import parse_entries
 from shopstream.operators.devices import first_launches
 from shopstream.operators.logs import with_log_time
 from shopstream.operators.orders import clean_lines, clean_orders, current_lines, current_orders, ordered_lines
-from shopstream.operators.sales import build_sales
+from shopstream.operators.sales import interval_join_orders, with_buyer_at_sale
 from shopstream.operators.users import clean_users
 from shopstream.operators.validation import accepted
 from shopstream.schemas import INPUT_SCHEMAS
@@ -74,9 +74,13 @@ class InputFolder:
         """The current lines that have an order, with that order's buyer, province and time."""
         return ordered_lines(self.orders(), self.lines())
 
+    def matched_lines(self) -> DataFrame:
+        """Every line with the order that arrived within the join buffer: sales without buyer details."""
+        return interval_join_orders(self.order_messages(), self.line_messages())
+
     def sales(self) -> DataFrame:
-        """The sale table, computed from the messages."""
-        return build_sales(self.order_messages(), self.line_messages(), self.user_messages())
+        """The sale table as the live job builds it."""
+        return with_buyer_at_sale(self.matched_lines(), self.user_messages())
 
     def change_entries(self) -> DataFrame:
         """The parsed entries of the change log."""

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.relational.ranking import first_per_key
+from shopstream.session import ADAPTIVE_SETTING
 from shopstream.sources.folders import partition_values, read_partitions
 
 DELETED = "deleted"
 BATCH_ID = "batch_id"
 
-# Tables without a day are partitioned by a hash of their key, under this name.
-SHARD = "shard"
-SHARD_COUNT = 8
+# A table without a day has this partition column with a single value, and is otherwise handled alike.
+UNDATED = "part"
 
 
 def days_in(rows: DataFrame, column: str) -> list[str]:
@@ -57,11 +57,15 @@ class PartitionedTable:
         """Replace the partitions that occur in `rows` and leave the others untouched."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def compact(self, only: Iterable[str] | None = None) -> None:
+        """Rewrite partitions into few files. The table's job must be stopped meanwhile."""
+        self.replace_partitions(self.read(only))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         # Adaptive execution merges small days into one task and splits large ones over many. Without it,
-        # as in stateful streams, the same shuffle would send a whole day to one task.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        # the same shuffle would send a whole day to one task.
+        if rows.sparkSession.conf.get(ADAPTIVE_SETTING) == "true":
             rows = rows.hint("rebalance", self.partition)
         return rows.write.partitionBy(self.partition)
 
@@ -81,20 +85,20 @@ class KeyedTable:
     columns: str
     key: tuple[str, ...]
     version: tuple[str, ...]
-    partition: str = SHARD
+    partition: str = UNDATED
     lowest_wins: bool = False
 
     @cached_property
     def stored(self) -> PartitionedTable:
         """The rows as they lie on disk, replaced ones and deletion marks included."""
-        shard = f", {SHARD} string" if self.partition == SHARD else ""
-        return PartitionedTable(self.spark, self.path, f"{self.columns}, {DELETED} boolean{shard}", self.partition)
+        undated = f", {UNDATED} string" if self.partition == UNDATED else ""
+        return PartitionedTable(self.spark, self.path, f"{self.columns}, {DELETED} boolean{undated}", self.partition)
 
     def read(self, only: Iterable[str] | None = None, among: Column | None = None) -> DataFrame:
         """The current rows, of `only` some partitions if given; `among` limits the stored rows that compete."""
         stored = self.stored.read(only)
         winners = self._winners(stored if among is None else stored.where(among))
-        return winners.where(~F.col(DELETED)).drop(DELETED, SHARD)
+        return winners.where(~F.col(DELETED)).drop(DELETED, UNDATED)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Rows with a true `deleted` column delete their key instead."""
@@ -118,8 +122,8 @@ class KeyedTable:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        if self.partition == SHARD:
-            rows = rows.withColumn(SHARD, F.pmod(F.xxhash64(*self.key), F.lit(SHARD_COUNT)))
+        if self.partition == UNDATED:
+            rows = rows.withColumn(UNDATED, F.lit("all"))
         return rows
 
     def _winners(self, stored: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from shopstream.schemas import (
 )
 from shopstream.sources.archive import LogArchive
 from shopstream.sources.reports import Reports
-from shopstream.sources.tables import BATCH_ID, SHARD, KeyedTable, PartitionedTable, RevisedTable
+from shopstream.sources.tables import BATCH_ID, UNDATED, KeyedTable, PartitionedTable, RevisedTable
 from shopstream.sources.topics import FolderTopics
 
 _MONEY_SUM = "decimal(36,2)"
@@ -57,7 +57,7 @@ class Warehouse:
     def _keyed(self, name: str, columns: str, **layout) -> KeyedTable:
         return KeyedTable(self.spark, self.location("tables", name), columns, **layout)
 
-    def _revised(self, name: str, columns: str, key: tuple[str, ...], partition: str = SHARD) -> RevisedTable:
+    def _revised(self, name: str, columns: str, key: tuple[str, ...], partition: str = UNDATED) -> RevisedTable:
         path = self.location("tables", name)
         return RevisedTable(self.spark, path, f"{columns}, {BATCH_ID} bigint", key, partition=partition)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import rejected
+from shopstream.session import ADAPTIVE_SETTING
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import DELETED, KeyedTable
 from shopstream.sources.topics import Topics
@@ -21,6 +23,17 @@ Source = str | InputFolder | Topics
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """A stateful stream turns adaptive execution off. Its handler runs plain batch queries, which rely on it."""
+    before = spark.conf.get(ADAPTIVE_SETTING)
+    spark.conf.set(ADAPTIVE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE_SETTING, before)
+
+
 class StreamingJob:
     """The streaming queries of one job, to be started inside a `with` block.
 
@@ -64,13 +77,14 @@ class StreamingJob:
         A handler that reads its batch more than once asks for it to be cached meanwhile.
         """
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            try:
-                handle(batch.persist(), batch_id)
-            finally:
-                batch.unpersist()
+        def run_handler(batch: DataFrame, batch_id: int) -> None:
+            with _adaptive_execution(batch.sparkSession):
+                try:
+                    handle(batch.persist() if cache else batch, batch_id)
+                finally:
+                    batch.unpersist()
 
-        self.start(stage, rows.writeStream.outputMode("update").foreachBatch(handle_cached if cache else handle))
+        self.start(stage, rows.writeStream.outputMode("update").foreachBatch(run_handler))
 
     def quarantine(self, refused: DataFrame) -> None:
         """Append a stream of quarantine rows to the job's quarantine, exactly once."""

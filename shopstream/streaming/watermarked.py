@@ -1,0 +1,46 @@
+"""Stream operators that keep their history in Spark's state store and forget it behind a watermark.
+
+They suit feeds whose disorder has a known bound, which `estimate_arrival_lag` helps to find. A batch then
+costs no more than its own rows, but rows later than `max_delay` are dropped. The jobs in this package count
+rows however late they are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
+from shopstream.operators.orders import JOIN_BUFFER_S
+from shopstream.operators.sales import line_side, order_side
+
+
+def first_launches_within(launches: DataFrame, max_delay: str) -> DataFrame:
+    """A stream of updates to each device's earliest launch of each UTC day.
+
+    Dropping duplicates would keep the first launch to arrive; this aggregate corrects it if an earlier follows.
+    """
+    earliest = F.min_by(F.struct(*ACTIVE_DEVICE_COLUMNS, "seq"), F.struct("ts", "seq"))
+    return (
+        launches.withColumn("launched", F.timestamp_millis("ts"))
+        .withWatermark("launched", max_delay)
+        .groupBy(F.window("launched", "1 day"), "mid")
+        .agg(earliest.alias("earliest"))
+        .select("earliest.*")
+    )
+
+
+def order_line_pairs_within(
+    orders: DataFrame, lines: DataFrame, max_delay: str, buffer_s: int = JOIN_BUFFER_S
+) -> DataFrame:
+    """From streams of cleaned messages, each line with every `order` that arrived at most `buffer_s` from it."""
+
+    def watermarked(side: DataFrame, name: str) -> DataFrame:
+        return side.withColumn(name, F.timestamp_micros("at_us")).withWatermark(name, max_delay)
+
+    lines = line_side(lines)
+    waiting_orders = watermarked(order_side(orders), "order_at").select(F.col("order_id").alias("id"), "order", "order_at")
+    buffer = F.expr(f"INTERVAL {buffer_s} SECONDS")
+    in_time = F.col("line_at").between(F.col("order_at") - buffer, F.col("order_at") + buffer)
+    pairs = watermarked(lines, "line_at").join(waiting_orders, (F.col("order_id") == F.col("id")) & in_time)
+    return pairs.select(*lines.columns, "order")

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shopstream.session import SHARED_FOLDER_SETTING, build_session
+from shopstream.sources.inputs import InputFolder
+from shopstream.sources.warehouse import Warehouse
+from tests.awkward_shop import AwkwardShop
+from tests.rows import deliver
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC, so that any dependence on the session's zone shows."""
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -32,3 +37,48 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def test_data() -> Path:
     """The folder that holds the sample tables at their three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data: Path) -> str:
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(test_data: Path) -> str:
+    return str(test_data / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return AwkwardShop().tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_tables: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> str:
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture
+def given(spark: SparkSession, tmp_path: Path) -> Callable[..., InputFolder]:
+    """Delivers rows, by table name, to this test's input folder and returns that folder."""
+    return lambda **tables: InputFolder(spark, deliver(tmp_path / "input", **tables))
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes session settings for one test."""
+    originals: dict[str, str] = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
