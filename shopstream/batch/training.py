@@ -57,8 +57,7 @@ def recommendations(spark: SparkSession, source: str, output: str, today: date)
     candidates = materialize(score_candidates(purchases.where(F.col("dt") < today), products))
     table.replace_partitions(recommend(candidates).withColumn(table.partition, F.lit(str(today))))
     stored = table.read([str(today)]).drop(table.partition)
-    rates = hit_rates(stored, recommend(candidates, by="popularity"), purchases.where(F.col("dt") >= today))
-    warehouse.reports.publish("recommendations", rates)
+    warehouse.reports.publish("recommendations", hit_rates(stored, candidates, purchases.where(F.col("dt") >= today)))
     return stored
 
 

@@ -79,9 +79,14 @@ def recommend(candidates: DataFrame, by: str = "score", size: int = 10) -> DataF
     return best.select("user_id", "place", "sku_id", F.col(by).alias("score"))
 
 
-def hit_rates(recommended: DataFrame, most_bought: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """Of the known `buyers` who later bought something new, the share for whom each list held such a product."""
-    lists = {"hit_rate": recommended, "most_bought_hit_rate": most_bought}
+def hit_rates(recommended: DataFrame, candidates: DataFrame, later_purchases: DataFrame) -> DataFrame:
+    """Of the known `buyers` who later bought something new, the share who were offered such a product.
+
+    The recommendations are set against simply offering the most bought products that a buyer does not own.
+    """
+    returning = later_purchases.select("user_id").distinct()
+    recommended, candidates = (rows.join(returning, "user_id", "left_semi") for rows in (recommended, candidates))
+    lists = {"hit_rate": recommended, "most_bought_hit_rate": recommend(candidates, by="popularity")}
     flags = {**lists, "bought": later_purchases}
     return (
         stack(*(rows.select("user_id", "sku_id", F.lit(True).alias(name)) for name, rows in flags.items()))

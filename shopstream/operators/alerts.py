@@ -19,6 +19,7 @@ from shopstream.functions.clock import MINUTE_MS, SECOND_MS
 from shopstream.functions.numbers import floor_to, quotient
 from shopstream.functions.values import empty_to_null, non_empty
 from shopstream.operators.relational.joins import lookup, stack
+from shopstream.session import materialize
 
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -102,11 +103,11 @@ def _suspect_blocks(actions: DataFrame, rule: CouponRule) -> DataFrame:
     )
 
 
-def _with_actions_in_reach(periods: DataFrame, time: str, actions: DataFrame, rule: CouponRule) -> DataFrame:
-    """Join blocks or windows of a device to its actions in their own block and in the one before."""
+def _with_actions_in_reach(blocks: DataFrame, actions: DataFrame, rule: CouponRule) -> DataFrame:
+    """Join blocks of a device to its actions in that block and in the one before."""
     return lookup(
         actions.withColumn("action_block", rule.block("ts")),
-        periods.withColumn("action_block", rule.blocks_near(time, -1, 0)),
+        blocks.withColumn("action_block", rule.blocks_near("block", -1, 0)),
         ["mid", "action_block"],
     )
 
@@ -117,7 +118,7 @@ def abusive_windows(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> Data
     away_from, away_until = _absence(F.lit(True), rule)
     calm_windows = F.sequence("calm_from", F.col("calm_until") - 1, F.lit(rule.slide_ms))
     return (
-        _with_actions_in_reach(_suspect_blocks(actions, rule), "block", coupons, rule)
+        _with_actions_in_reach(_suspect_blocks(actions, rule), coupons, rule)
         .groupBy("mid", "block", "calm_from", "calm_until", "uid")
         .agg(away_from.alias("away_from"), away_until.alias("away_until"))
         .withColumn("window_ts", F.explode(calm_windows))
@@ -138,28 +139,49 @@ def throttle_windows(windows: DataFrame) -> DataFrame:
 
 
 def with_evidence(windows: DataFrame, actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
-    """Add each window's sorted coupon `uids` and `item_ids`, its `events` in order, and its `actions` count."""
+    """Add each window's sorted coupon `uids` and `item_ids`, its `events` in order, and its `actions` count.
 
-    def on_coupons(name: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(is_coupon(), empty_to_null(name))))
+    The windows of a block overlap, so the actions that any of them holds are gathered and sorted once, and
+    each window takes its part. Nothing is gathered that is not reported as evidence.
+    """
+    blocks = windows.groupBy("mid", rule.block("window_ts").alias("block")).agg(
+        F.min("window_ts").alias("first_window"), F.max("window_ts").alias("last_window")
+    )
+    on_coupons = [F.when(is_coupon(), empty_to_null(name)).alias(name) for name in ("uid", "itemid")]
+    timelines = (
+        _with_actions_in_reach(blocks, actions, rule)
+        .where((F.col("ts") > F.col("first_window") - rule.window_ms) & (F.col("ts") <= F.col("last_window")))
+        .groupBy("mid", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", *on_coupons))).alias("timeline"))
+    )
+    held = F.filter("timeline", lambda action: (F.col("window_ts") - action.ts).between(0, rule.window_ms - 1))
+
+    def distinct(values: str) -> Column:
+        return F.sort_array(F.array_compact(F.array_distinct(values)))
 
-    timeline = F.sort_array(F.collect_list(F.when(F.isnotnull("evid"), F.struct("ts", "seq", "evid"))))
     return (
-        _with_actions_in_reach(windows, "window_ts", actions, rule)
-        .where((F.col("window_ts") - F.col("ts")).between(0, rule.window_ms - 1))
-        .groupBy(*windows.columns)
-        .agg(
-            on_coupons("uid").alias("uids"),
-            on_coupons("itemid").alias("item_ids"),
-            timeline["evid"].alias("events"),
-            F.count("*").alias("actions"),
+        windows.withColumn("block", rule.block("window_ts"))
+        .join(timelines, ["mid", "block"])
+        .withColumn("held", held)
+        .select(
+            *windows.columns,
+            distinct("held.uid").alias("uids"),
+            distinct("held.itemid").alias("item_ids"),
+            F.array_compact("held.evid").alias("events"),
+            F.array_size("held").cast("bigint").alias("actions"),
         )
     )
 
 
-def coupon_alerts(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
-    """At most one alert per device and minute, with its evidence; `ts` is its window's last millisecond."""
+def coupon_alerts(actions: DataFrame, rule: CouponRule = DEFAULT_RULE, in_two_passes: bool = True) -> DataFrame:
+    """At most one alert per device and minute, with its evidence; `ts` is its window's last millisecond.
+
+    With `in_two_passes` the alerting windows are stored first. Knowing how few they are, Spark can then pick
+    out their evidence without shuffling all actions. For a small batch that is not worth a write.
+    """
     windows = throttle_windows(abusive_windows(actions, rule))
+    if in_two_passes:
+        windows = materialize(windows)
     return with_evidence(windows, actions, rule).withColumnRenamed("window_ts", "ts")
 
 

@@ -17,6 +17,7 @@ from shopstream.operators.orders import with_order_time
 from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.relational.ranking import in_sequence, top_per_key
 from shopstream.operators.sales import SALE_COLUMNS
+from shopstream.session import materialize
 
 # The groups of shares in a search response, with the label of each share.
 SHARE_LABELS = {
@@ -194,7 +195,9 @@ def requested_pages(hits: DataFrame, requests: DataFrame, order: Sequence[str])
 def search_pages(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's page of hits in the order of their line ids; refused requests give no rows."""
     requests = pageable_searches(requests)
-    hits = match_queries(with_name_tokens(sales), requests).select(*SEARCH, *HIT_COLUMNS)
+    sales = materialize(sales.select("dt", *HIT_COLUMNS))
+    names = match_queries(with_name_tokens(sales.select("dt", "sku_name").distinct()), requests)
+    hits = lookup(sales, names.select(*SEARCH, "sku_name"), ["dt", "sku_name"])
     return requested_pages(hits, requests, ["order_detail_id"]).select("request_id", "hit_no", *HIT_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import abuse, alerts
 from shopstream.operators.orders import current_orders, typed_orders
 from shopstream.plans.support import for_export, run
+from shopstream.session import materialize
 from shopstream.sources.inputs import InputFolder
 from shopstream.streaming import alerts as jobs
 from shopstream.streaming import paths
@@ -28,7 +29,7 @@ def logs_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_abuse_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliding window that breaks the coupon rule, with its evidence."""
     actions = InputFolder(spark, data_dir).actions()
-    windows = alerts.with_evidence(alerts.abusive_windows(actions), actions)
+    windows = alerts.with_evidence(materialize(alerts.abusive_windows(actions)), actions)
     return for_export(windows.select("mid", alerts.window_end().alias("window_end"), *_EVIDENCE))
 
 

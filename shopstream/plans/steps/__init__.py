@@ -13,7 +13,7 @@ from shopstream.operators import alerts, changes, dashboard, devices, logs, orde
 from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
 from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.sales import BUYER_COLUMNS, SALE_COLUMNS
-from shopstream.operators.validation import FEED_ORDER, accepted
+from shopstream.operators.validation import FEED_ORDER
 from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, for_export, new_warehouse, run
 from shopstream.schemas import ORDER_FIELDS, TOPICS
 from shopstream.sources.inputs import InputFolder
@@ -126,7 +126,7 @@ def stream_daily_dedup(spark: SparkSession, data_dir: str, max_delay: str = "27
     """The active device table as kept from watermarked state, which forgets a day once `max_delay` has passed."""
     with StreamingJob(spark, "daily_dedup", data_dir, new_warehouse(spark).root, live=False) as job:
         table = job.warehouse.active_devices
-        launches = logs.with_log_time(accepted(job.source.stream("startup_log"), "startup_log"))
+        launches = logs.with_log_time(job.accepted("startup_log"))
         job.each_batch("upsert", first_launches_within(launches, max_delay), lambda batch, _: table.upsert(batch))
     return table.read().select(*ACTIVE_DEVICE_COLUMNS)
 

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from shopstream.functions.clock import arrival_ms, day_text
+from shopstream.sources.folders import no_rows, partition_values
 
 
 @dataclass(frozen=True)
@@ -28,5 +30,8 @@ class LogArchive:
 
         Files are found through the sink's log, which leaves out whatever failed attempts have written.
         """
-        lines = self.spark.read.schema("value string, dt string").text(self.path)
+        schema = StructType.fromDDL("value string, dt string")
+        if not partition_values(self.spark, self.path, "dt"):
+            return no_rows(self.spark, schema)
+        lines = self.spark.read.schema(schema).text(self.path)
         return lines if day is None else lines.where(F.col("dt") == day)

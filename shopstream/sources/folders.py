@@ -39,14 +39,12 @@ def partition_values(spark: SparkSession, location: str, column: str) -> list[st
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
 
-def read_partitions(
-    spark: SparkSession, location: str, schema: StructType, column: str, values: list[str]
-) -> DataFrame:
-    """Read these existing partitions of a Parquet folder. No other partition is listed or opened."""
-    if not values:
+def read_partitions(spark: SparkSession, location: str, schema: StructType, folders: list[str]) -> DataFrame:
+    """Read these existing partition folders under a location. No other partition is listed or opened."""
+    if not folders:
         return no_rows(spark, schema)
-    folders = [f"{location}/{column}={value}" for value in values]
-    return spark.read.schema(schema).option("basePath", location).parquet(*folders).select(*schema.names)
+    paths = [f"{location}/{folder}" for folder in folders]
+    return spark.read.schema(schema).option("basePath", location).parquet(*paths).select(*schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

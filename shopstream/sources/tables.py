@@ -47,7 +47,7 @@ class PartitionedTable:
     def read(self, only: Iterable[str] | None = None) -> DataFrame:
         """All rows, or `only` those of some partitions. A table that was never written is empty."""
         values = self.partitions() if only is None else sorted(set(only).intersection(self.partitions()))
-        return read_partitions(self.spark, self.path, self.schema, self.partition, values)
+        return read_partitions(self.spark, self.path, self.schema, [f"{self.partition}={value}" for value in values])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -66,7 +66,7 @@ class PartitionedTable:
         # Adaptive execution merges small days into one task and splits large ones over many. Without it,
         # the same shuffle would send a whole day to one task.
         if rows.sparkSession.conf.get(ADAPTIVE_SETTING) == "true":
-            rows = rows.hint("rebalance", self.partition)
+            rows = rows.hint("rebalance") if self.partition == UNDATED else rows.hint("rebalance", self.partition)
         return rows.write.partitionBy(self.partition)
 
 

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.clock import day_text
 from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, coupon_alerts
 from shopstream.operators.relational.joins import lookup, stack
-from shopstream.operators.validation import accepted
-from shopstream.streaming.journal import Journal, Reach
+from shopstream.streaming.journal import RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
 
-def _near(rows: DataFrame, batch: DataFrame, rule: CouponRule, *offsets: int) -> DataFrame:
+def _near(rows: DataFrame, batch: RecordedBatch, rule: CouponRule, *offsets: int) -> DataFrame:
     """The rows that lie the given numbers of blocks from an action of the same device in the batch."""
-    blocks = batch.select("mid", rule.blocks_near("ts", *offsets).alias("block")).distinct()
+    blocks = batch.rows.select("mid", rule.blocks_near("ts", *offsets).alias("block")).distinct()
     return lookup(rows.withColumn("block", rule.block("ts")), blocks, ["mid", "block"], "left_semi").drop("block")
 
 
@@ -29,19 +28,19 @@ def alert_job(
     completes it, and a click or a late row revises or withdraws it.
     """
     with StreamingJob(spark, "alerts", source, output, live) as job:
-        table, journal = job.warehouse.alerts, Journal.of(job)
-
-        def decide(batch: DataFrame, batch_id: int) -> None:
-            reach = Reach.of(batch).widened(2 * rule.window_ms)
-            if not reach:
-                return
-            context = _near(journal.before(batch, batch_id, reach), batch, rule, -1, 0, 1)
-            fresh = _near(coupon_alerts(stack(batch, context), rule), batch, rule, 0, 1)
-            stale = _near(table.read_before(batch_id, reach.days()), batch, rule, 0, 1)
-            table.revise(batch_id, fresh.withColumn(table.partition, day_text("ts")), stale)
-            journal.record(batch, batch_id)
-
-        actions = accepted(job.source.stream("event_log"), "event_log")
-        job.each_batch("decide", actions.select("mid", "ts", "seq", "evid", "uid", "itemid"), decide, cache=True)
+        table = job.warehouse.alerts
+
+        def decide(batch: RecordedBatch) -> None:
+            reach = batch.reach.widened(2 * rule.window_ms)
+            context = _near(batch.earlier(reach), batch, rule, -1, 0, 1)
+            fresh = coupon_alerts(stack(batch.rows, context), rule, in_two_passes=not live)
+            if batch.id > 0:
+                # Windows at the edge of the context see only part of their actions.
+                fresh = _near(fresh, batch, rule, 0, 1)
+            stale = _near(table.read_before(batch.id, reach.days()), batch, rule, 0, 1)
+            table.revise(batch.id, fresh.withColumn(table.partition, day_text("ts")), stale)
+
+        actions = job.accepted("event_log").select("mid", "ts", "seq", "evid", "uid", "itemid")
+        job.each_recorded_batch("decide", actions, decide)
         job.quarantine_rejects("event_log")
     return job.queries

@@ -12,21 +12,30 @@ from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.sessions import IDLE_MS, device_sessions, visit_rows
 from shopstream.operators.trending import TREND_WINDOW_MS, item_clicks, trend_window_ends, trending_items
-from shopstream.operators.validation import accepted
 from shopstream.sources.tables import RevisedTable
-from shopstream.streaming.journal import Journal, Reach
+from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
 
-def _still_open(table: RevisedTable, batch_id: int, end_ms: Column, reach: Reach) -> DataFrame:
-    """The stored runs, of a table kept by the day they end, that do not end before the reach begins."""
-    first_day = reach.days()[0]
+def _lasting_until(table: RevisedTable, batch_id: int, end_ms: Column, moment_ms: int) -> DataFrame:
+    """The stored runs, of a table kept by the day they end, that do not end before a moment."""
+    (first_day,) = Reach.between(moment_ms, moment_ms).days()
     days = [day for day in table.stored.partitions() if day >= first_day]
-    return table.read_before(batch_id, days).where(end_ms >= reach.first)
+    return table.read_before(batch_id, days).where(end_ms >= moment_ms)
 
 
-def _extent(rows: DataFrame, start: str, end: str) -> DataFrame:
-    return rows.groupBy("mid").agg(F.min(start).alias("since"), F.max(end).alias("until"))
+def _with_device_extent(rows: DataFrame, others: DataFrame, start: str, end: str) -> DataFrame:
+    """Add `since` and `until`, the stretch that the same device covers in `others`; other devices drop out."""
+    return lookup(rows, others.groupBy("mid").agg(F.min(start).alias("since"), F.max(end).alias("until")), ["mid"])
+
+
+def _rows_of_sessions(sessions: DataFrame, batch: RecordedBatch) -> list[DataFrame]:
+    """The rows of earlier batches from which some stored sessions were cut; nothing without sessions."""
+    since, until = sessions.agg(F.min("start_ts"), F.max("end_ts")).first()
+    if since is None:
+        return []
+    earlier = _with_device_extent(batch.earlier(Reach.between(since, until)), sessions, "start_ts", "end_ts")
+    return [earlier.where(F.col("ts").between(F.col("since"), F.col("until"))).drop("since", "until")]
 
 
 def session_job(
@@ -38,46 +47,31 @@ def session_job(
     into sessions anew. It takes the rows themselves because distinct accounts cannot be added up.
     """
     with StreamingJob(spark, "sessions", source, output, live) as job:
-        table, journal = job.warehouse.sessions, Journal.of(job)
+        table = job.warehouse.sessions
 
-        def extend(batch: DataFrame, batch_id: int) -> None:
-            reach = Reach.of(batch).widened(idle_ms)
-            if not reach:
-                return
-            reopened = lookup(
-                _still_open(table, batch_id, F.col("end_ts"), reach), _extent(batch, "ts", "ts"), ["mid"]
-            ).where((F.col("end_ts") >= F.col("since") - idle_ms) & (F.col("start_ts") <= F.col("until") + idle_ms))
-            rows = batch
-            since, until = reopened.agg(F.min("start_ts"), F.max("end_ts")).first()
-            if since is not None:
-                earlier = journal.before(batch, batch_id, Reach(((since, until),)))
-                earlier = lookup(earlier, _extent(reopened, "start_ts", "end_ts"), ["mid"])
-                rows = stack(batch, earlier.where(F.col("ts").between(F.col("since"), F.col("until"))))
-            sessions = device_sessions(rows.select(*batch.columns), idle_ms)
-            table.revise(batch_id, sessions.withColumn(table.partition, day_text("end_ts")), reopened)
-            journal.record(batch, batch_id)
-
-        launches, actions = (accepted(job.source.stream(feed), feed) for feed in ("startup_log", "event_log"))
-        job.each_batch("extend", visit_rows(launches, actions), extend, cache=True)
+        def extend(batch: RecordedBatch) -> None:
+            recent = _lasting_until(table, batch.id, F.col("end_ts"), batch.reach.first - idle_ms)
+            touched = (F.col("end_ts") >= F.col("since") - idle_ms) & (F.col("start_ts") <= F.col("until") + idle_ms)
+            reopened = _with_device_extent(recent, batch.rows, "ts", "ts").where(touched)
+            sessions = device_sessions(stack(batch.rows, *_rows_of_sessions(reopened, batch)), idle_ms)
+            table.revise(batch.id, sessions.withColumn(table.partition, day_text("end_ts")), reopened)
+
+        job.each_recorded_batch("extend", visit_rows(job.accepted("startup_log"), job.accepted("event_log")), extend)
     return job.queries
 
 
 def trending_item_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
     """Keep the most clicked products of every sliding hour; a batch ranks the windows of its clicks anew."""
     with StreamingJob(spark, "trending_items", source, output, live) as job:
-        table, journal = job.warehouse.trending_items, Journal.of(job)
+        table = job.warehouse.trending_items
 
-        def rank(batch: DataFrame, batch_id: int) -> None:
-            reach = Reach.of(batch).widened(TREND_WINDOW_MS)
-            if not reach:
-                return
-            touched = batch.select(trend_window_ends("ts").alias("window_end")).distinct()
-            ranking = trending_items(stack(batch, journal.before(batch, batch_id, reach)))
+        def rank(batch: RecordedBatch) -> None:
+            ranking = trending_items(stack(batch.rows, batch.earlier(batch.reach.widened(TREND_WINDOW_MS))))
+            touched = batch.rows.select(trend_window_ends("ts").alias("window_end")).distinct()
             fresh = ranking.join(touched, "window_end", "left_semi")
-            table.revise(batch_id, fresh.withColumn(table.partition, day_text(F.unix_millis("window_end"))))
-            journal.record(batch, batch_id)
+            table.revise(batch.id, fresh.withColumn(table.partition, day_text(F.unix_millis("window_end"))))
 
-        job.each_batch("rank", item_clicks(accepted(job.source.stream("event_log"), "event_log")), rank, cache=True)
+        job.each_recorded_batch("rank", item_clicks(job.accepted("event_log")), rank)
     return job.queries
 
 
@@ -94,13 +88,14 @@ def late_action_job(
         routes = ((job.warehouse.timely_actions, ~late), (job.warehouse.late_actions, late))
 
         def split(batch: DataFrame, _: int) -> None:
-            days, lowest, highest = batch.agg(F.collect_set("log_date"), F.min("seq"), F.max("seq")).first()
+            days, lowest, highest = (
+                with_log_time(batch).agg(F.collect_set("log_date"), F.min("seq"), F.max("seq")).first()
+            )
             for table, belongs in routes:
                 stored = table.read(days).where(F.col("seq").between(lowest, highest))
-                table.append(batch.where(belongs).distinct().join(stored, "seq", "left_anti"))
+                table.append(with_log_time(batch.where(belongs).distinct().join(stored, "seq", "left_anti")))
 
-        actions = with_log_time(accepted(job.source.stream("event_log"), "event_log"))
-        job.each_batch("split", actions, split, cache=True)
+        job.each_batch("split", job.accepted("event_log"), split, cache=True)
     return job.queries
 
 
@@ -115,11 +110,11 @@ def retry_filter_job(
         table, end_ms = job.warehouse.kept_posts, F.unix_millis("last_arrival_ts")
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            reach = Reach.of(batch, arrival_ms()).widened(gap_s * SECOND_MS)
-            if not reach:
+            (first_ms,) = batch.agg(F.min(arrival_ms())).first()
+            if first_ms is None:
                 return
-            payloads = batch.select("payload").distinct()
-            reopened = lookup(_still_open(table, batch_id, end_ms, reach), payloads, ["payload"], "left_semi")
+            recent = _lasting_until(table, batch_id, end_ms, first_ms - gap_s * SECOND_MS)
+            reopened = lookup(recent, batch.select("payload").distinct(), ["payload"], "left_semi")
             kept = merge_bursts(stack(batch, reopened), gap_s)
             table.revise(batch_id, kept.withColumn(table.partition, day_text(end_ms)), reopened)
 

@@ -9,7 +9,6 @@ from shopstream.operators.devices import device_register, first_launches
 from shopstream.operators.estimates import estimate_activity
 from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import stack
-from shopstream.operators.validation import accepted
 from shopstream.streaming.runtime import Source, StreamingJob
 
 
@@ -23,7 +22,7 @@ def dau_job(
     """
     with StreamingJob(spark, "dau", source, output, live) as job:
         table = job.warehouse.active_devices
-        launches = with_log_time(accepted(job.source.stream("startup_log"), "startup_log"), zone)
+        launches = with_log_time(job.accepted("startup_log"), zone)
         job.each_batch("upsert", launches, lambda batch, _: table.upsert(first_launches(batch)))
         job.quarantine_rejects("startup_log")
     return job.queries
@@ -33,7 +32,7 @@ def device_register_job(spark: SparkSession, source: Source, output: str, live:
     """Keep every device's first and latest launch. The state is one small row per device and never expires."""
     with StreamingJob(spark, "device_register", source, output, live) as job:
         table = job.warehouse.device_register
-        register = device_register(accepted(job.source.stream("startup_log"), "startup_log"))
+        register = device_register(job.accepted("startup_log"))
         job.each_batch("upsert", register, lambda batch, batch_id: table.revise(batch_id, batch))
     return job.queries
 
@@ -42,6 +41,6 @@ def activity_estimate_job(spark: SparkSession, source: Source, output: str, live
     """Keep estimates of distinct devices and accounts. The state is two sketches per hour and per day."""
     with StreamingJob(spark, "activity_estimates", source, output, live) as job:
         table = job.warehouse.activity_estimates
-        logs = stack(*(accepted(job.source.stream(feed), feed) for feed in ("startup_log", "event_log")))
+        logs = stack(job.accepted("startup_log"), job.accepted("event_log"))
         job.each_batch("upsert", estimate_activity(logs), lambda batch, batch_id: table.revise(batch_id, batch))
     return job.queries

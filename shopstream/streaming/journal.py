@@ -9,33 +9,33 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shopstream.functions.clock import DAY_MS, HOUR_MS
+from shopstream.functions.clock import DAY_MS
 from shopstream.functions.numbers import floor_to
 from shopstream.sources.folders import partition_values, read_partitions
 from shopstream.sources.tables import BATCH_ID
-from shopstream.streaming.runtime import StreamingJob
 
 _PERIOD = "period"
 
 
+def _bounds(period: str) -> tuple[int, int]:
+    start, end = period.split("_")
+    return int(start), int(end)
+
+
 @dataclass(frozen=True)
 class Reach:
-    """The stretches of time that a batch touches, as inclusive pairs of epoch milliseconds in order."""
+    """Stretches of time, as inclusive pairs of epoch milliseconds in order."""
 
     spans: tuple[tuple[int, int], ...]
 
     @classmethod
-    def of(cls, batch: DataFrame, time: Column | str = "ts") -> Reach:
-        """One stretch per day of the batch, so the calendar bounds their number."""
-        bounds = batch.groupBy(floor_to(time, DAY_MS)).agg(F.min(time), F.max(time)).collect()
-        return cls(tuple(sorted((first, last) for _, first, last in bounds)))
-
-    def __bool__(self) -> bool:
-        return bool(self.spans)
+    def between(cls, first: int, last: int) -> Reach:
+        """A single stretch."""
+        return cls(((first, last),))
 
     @property
     def first(self) -> int:
@@ -70,31 +70,52 @@ class Journal:
     path: str
     period_ms: int
 
-    @classmethod
-    def of(cls, job: StreamingJob) -> Journal:
-        """A job's journal: by hour for the many small batches of a live job, by day for a backlog."""
-        return cls(job.warehouse.location("journals", job.name), HOUR_MS if job.live else DAY_MS)
+    def record(self, rows: DataFrame, batch_id: int) -> RecordedBatch | None:
+        """Store a batch and return the stored copy; None if it is empty.
 
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch. Feeds come roughly in time order, so each task writes few files without a shuffle."""
+        Feeds come roughly in time order, so each task writes few files without a shuffle. The write also
+        notes which periods it touched, a list that the calendar bounds.
+        """
         start = floor_to("ts", self.period_ms)
         period = F.concat_ws("_", start.cast("string"), (start + self.period_ms).cast("string"))
+        written = Observation()
         (
-            batch.withColumns({_PERIOD: period, BATCH_ID: F.lit(batch_id)})
+            rows.observe(written, F.collect_set(start).alias("starts"), F.min("ts"), F.max("ts"))
+            .withColumns({_PERIOD: period, BATCH_ID: F.lit(batch_id)})
             .write.partitionBy(_PERIOD, BATCH_ID)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite")
         )
-
-    def before(self, batch: DataFrame, batch_id: int, reach: Reach) -> DataFrame:
-        """The rows of earlier batches within `reach`, and maybe some between its stretches, laid out as `batch`."""
-        spark = batch.sparkSession
-        periods = [
-            period
-            for period in partition_values(spark, self.path, _PERIOD)
-            if reach.overlaps(*map(int, period.split("_")))
-        ]
-        schema = StructType([*batch.schema, StructField(_PERIOD, StringType()), StructField(BATCH_ID, LongType())])
-        rows = read_partitions(spark, self.path, schema, _PERIOD, periods)
+        starts, first, last = written.get.values()
+        if not starts:
+            return None
+        periods = [(start, start + self.period_ms) for start in sorted(starts)]
+        reach = Reach(tuple((max(start, first), min(end - 1, last)) for start, end in periods))
+        stored = self._read(rows, [f"{_PERIOD}={start}_{end}/{BATCH_ID}={batch_id}" for start, end in periods])
+        return RecordedBatch(batch_id, stored.select(*rows.columns), reach, self)
+
+    def before(self, batch_id: int, reach: Reach, like: DataFrame) -> DataFrame:
+        """The rows of earlier batches within `reach`, and maybe some between its stretches."""
+        periods = partition_values(like.sparkSession, self.path, _PERIOD)
+        rows = self._read(like, [f"{_PERIOD}={period}" for period in periods if reach.overlaps(*_bounds(period))])
         wanted = (F.col(BATCH_ID) < batch_id) & F.col("ts").between(reach.first, reach.last)
-        return rows.where(wanted).drop(_PERIOD, BATCH_ID)
+        # The literal tells the optimizer that a first batch has no past, which saves its joins with it.
+        return rows.where(F.lit(batch_id > 0) & wanted).select(*like.columns)
+
+    def _read(self, like: DataFrame, folders: list[str]) -> DataFrame:
+        schema = StructType([*like.schema, StructField(_PERIOD, StringType()), StructField(BATCH_ID, LongType())])
+        return read_partitions(like.sparkSession, self.path, schema, folders)
+
+
+@dataclass(frozen=True)
+class RecordedBatch:
+    """A micro-batch as its journal holds it. Reading these rows again is cheap, and their size is known."""
+
+    id: int
+    rows: DataFrame
+    reach: Reach
+    journal: Journal
+
+    def earlier(self, reach: Reach) -> DataFrame:
+        """The rows that earlier batches recorded for some stretches of time."""
+        return self.journal.before(self.id, reach, self.rows)

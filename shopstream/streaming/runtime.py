@@ -9,29 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopstream.functions.clock import DAY_MS, HOUR_MS
 from shopstream.operators.relational.joins import stack
-from shopstream.operators.validation import rejected
+from shopstream.operators.validation import accepted, rejected
 from shopstream.session import ADAPTIVE_SETTING
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import DELETED, KeyedTable
 from shopstream.sources.topics import Topics
 from shopstream.sources.warehouse import Warehouse
+from shopstream.streaming.journal import Journal, RecordedBatch
 
 BATCH_INTERVAL_S = 5
 
 Source = str | InputFolder | Topics
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A stateful stream turns adaptive execution off, but its handler runs plain batch queries that rely on it.
+# And a batch is cached too briefly for compression to pay.
+_HANDLER_SETTINGS = {ADAPTIVE_SETTING: "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """A stateful stream turns adaptive execution off. Its handler runs plain batch queries, which rely on it."""
-    before = spark.conf.get(ADAPTIVE_SETTING)
-    spark.conf.set(ADAPTIVE_SETTING, "true")
+def _handler_settings(stream_session: SparkSession) -> Iterator[None]:
+    before = {name: stream_session.conf.get(name) for name in _HANDLER_SETTINGS}
     try:
+        for name, value in _HANDLER_SETTINGS.items():
+            stream_session.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(ADAPTIVE_SETTING, before)
+        for name, value in before.items():
+            stream_session.conf.set(name, value)
 
 
 class StreamingJob:
@@ -59,6 +66,10 @@ class StreamingJob:
                 for query in self.queries:
                     query.stop()
 
+    def accepted(self, feed: str) -> DataFrame:
+        """The stream of a feed's rows that pass validation."""
+        return accepted(self.source.stream(feed), feed)
+
     def catch_up(self) -> None:
         """Unless live, wait for the queries started so far, so that a later stage sees all of their output."""
         if not self.live:
@@ -78,7 +89,7 @@ class StreamingJob:
         """
 
         def run_handler(batch: DataFrame, batch_id: int) -> None:
-            with _adaptive_execution(batch.sparkSession):
+            with _handler_settings(batch.sparkSession):
                 try:
                     handle(batch.persist() if cache else batch, batch_id)
                 finally:
@@ -86,6 +97,19 @@ class StreamingJob:
 
         self.start(stage, rows.writeStream.outputMode("update").foreachBatch(run_handler))
 
+    def each_recorded_batch(self, stage: str, rows: DataFrame, handle: Callable[[RecordedBatch], None]) -> None:
+        """Record each batch of rows with a time `ts` in the job's journal, and hand it on unless it is empty.
+
+        The journal is kept by hour for the many small batches of a live job, and by day for a backlog.
+        """
+        journal = Journal(self.warehouse.location("journals", self.name), HOUR_MS if self.live else DAY_MS)
+
+        def record_and_handle(batch: DataFrame, batch_id: int) -> None:
+            if recorded := journal.record(batch, batch_id):
+                handle(recorded)
+
+        self.each_batch(stage, rows, record_and_handle)
+
     def quarantine(self, refused: DataFrame) -> None:
         """Append a stream of quarantine rows to the job's quarantine, exactly once."""
         table = self.warehouse.quarantine(self.name)

@@ -24,23 +24,26 @@ from shopstream.operators.search import hourly_keyword_hits
 from shopstream.operators.users import clean_users
 from shopstream.sources.folders import make_folder
 from shopstream.sources.tables import KeyedTable, days_in
-from shopstream.streaming.journal import Journal, Reach
+from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob, with_move_marks
 
 # Journals keep time in milliseconds and the buffer is measured in microseconds, hence the extra one.
 _BUFFER_MS = JOIN_BUFFER_S * SECOND_MS + 1
 
 
+def _orders_and_lines(job: StreamingJob) -> tuple[DataFrame, DataFrame]:
+    return clean_orders(job.source.stream("order_info")), clean_lines(job.source.stream("order_detail"))
+
+
 def _messages(job: StreamingJob, with_buyers: bool) -> DataFrame:
-    """The three feeds as one stream, so that one batch sees a consistent step of all of them.
+    """The feeds as one stream, so that one batch sees a consistent step of all of them.
 
     Each row has its arrival `ts` and exactly one of the structs `order`, `line` and `account`.
     """
-    orders = order_side(clean_orders(job.source.stream("order_info")))
-    lines = line_side(clean_lines(job.source.stream("order_detail")))
+    orders, lines = _orders_and_lines(job)
     messages = stack(
-        orders.select(quotient("at_us", 1000).alias("ts"), F.struct("*").alias("order")),
-        lines.select(quotient("at_us", 1000).alias("ts"), F.struct("*").alias("line")),
+        order_side(orders).select(quotient("at_us", 1000).alias("ts"), F.struct("*").alias("order")),
+        line_side(lines).select(quotient("at_us", 1000).alias("ts"), F.struct("*").alias("line")),
     )
     if not with_buyers:
         return messages.withColumn("account", F.lit(None).cast(f"struct<{job.warehouse.user_history.columns}>"))
@@ -52,43 +55,38 @@ def _only(messages: DataFrame, kind: str) -> DataFrame:
     return messages.where(F.isnotnull(kind)).select(f"{kind}.*")
 
 
-def _sales_changed_by(batch: DataFrame, buffered: DataFrame, accounts: DataFrame, since_ms: int) -> DataFrame:
-    """The sales that a batch adds or alters, given the `buffered` messages and `accounts` of earlier batches.
+def _sales_changed_by(batch: RecordedBatch, earlier_accounts: DataFrame) -> DataFrame:
+    """The sales that a batch adds or alters.
 
     A message can only affect sales that are complete at or after its own arrival, and only those of its own
     order or, for an account version, of that buyer's orders. Only these are matched again.
     """
-    orders, lines, users = (_only(batch, kind) for kind in ("order", "line", "account"))
+    orders, lines, users = (_only(batch.rows, kind) for kind in ("order", "line", "account"))
+    buffered = batch.earlier(Reach.between(batch.reach.first - _BUFFER_MS, sys.maxsize))
     buffered_orders = _only(buffered, "order")
-    of_changed_buyers = buffered_orders.join(users, F.col("order.user_id") == F.col("id"), "left_semi")
+    changed_buyers = users.select(F.col("id").alias("user_id")).distinct()
+    of_changed_buyers = lookup(buffered_orders.select("order_id", "order.user_id"), changed_buyers, ["user_id"])
     touched = stack(*(rows.select("order_id") for rows in (orders, lines, of_changed_buyers))).distinct()
 
     orders = stack(orders, lookup(buffered_orders, touched, ["order_id"], "left_semi"))
     lines = stack(lines, lookup(_only(buffered, "line"), touched, ["order_id"], "left_semi"))
     buyers = orders.select(F.col("order.user_id").alias("id")).distinct()
-    users = stack(users, lookup(accounts, buyers, ["id"], "left_semi"))
-    return with_buyer_at_sale(match_lines(orders, lines).where(quotient("at_us", 1000) >= since_ms), users)
+    users = stack(users, lookup(earlier_accounts, buyers, ["id"], "left_semi"))
+    return with_buyer_at_sale(match_lines(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first), users)
 
 
 def _start_matching(job: StreamingJob, sales: KeyedTable, with_buyers: bool) -> DataFrame:
     """Start the stage that appends every new version of a sale to a folder, and return that folder's stream."""
-    spark, journal, history = sales.spark, Journal.of(job), job.warehouse.user_history
-    versions = job.warehouse.location("topics", f"{job.name}_versions")
-    make_folder(spark, versions)
+    history, versions = job.warehouse.user_history, job.warehouse.location("topics", f"{job.name}_versions")
+    make_folder(sales.spark, versions)
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        reach = Reach.of(batch)
-        if not reach:
-            return
-        messages = batch.where(F.isnull("account")).drop("account")
-        buffered = journal.before(messages, batch_id, Reach(((reach.first - _BUFFER_MS, sys.maxsize),)))
-        changed = _sales_changed_by(batch, buffered, history.stored.read(), reach.first)
-        changed.write.parquet(versions, mode="append")
-        history.upsert(_only(batch, "account"))
-        journal.record(messages, batch_id)
+    def match(batch: RecordedBatch) -> None:
+        _sales_changed_by(batch, history.stored.read()).write.parquet(versions, mode="append")
+        if with_buyers:
+            history.upsert(_only(batch.rows, "account"))
 
-    job.each_batch("match", _messages(job, with_buyers), match, cache=True)
-    return spark.readStream.schema(sales.columns).parquet(versions)
+    job.each_recorded_batch("match", _messages(job, with_buyers), match)
+    return sales.spark.readStream.schema(sales.columns).parquet(versions)
 
 
 def sale_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
@@ -134,23 +132,15 @@ def unmatched_message_job(spark: SparkSession, source: Source, output: str, live
     still waiting.
     """
     with StreamingJob(spark, "unmatched_messages", source, output, live) as job:
-        table, journal = job.warehouse.unmatched_messages, Journal.of(job)
-
-        def judge(batch: DataFrame, batch_id: int) -> None:
-            reach = Reach.of(batch).widened(_BUFFER_MS)
-            if not reach:
-                return
-            touched = batch.select("order_id").distinct()
-            waiting, buffered = (
-                lookup(rows, touched, ["order_id"], "left_semi")
-                for rows in (table.read_before(batch_id, reach.days()), journal.before(batch, batch_id, reach))
-            )
-            alone = without_partner(stack(batch, waiting).drop("ts", table.partition), stack(batch, buffered))
-            table.revise(batch_id, alone.withColumn(table.partition, day_text(arrival_ms())), waiting)
-            journal.record(batch, batch_id)
-
-        messages = buffered_messages(
-            clean_orders(job.source.stream("order_info")), clean_lines(job.source.stream("order_detail"))
-        )
-        job.each_batch("judge", messages.withColumn("ts", arrival_ms()), judge, cache=True)
+        table = job.warehouse.unmatched_messages
+
+        def judge(batch: RecordedBatch) -> None:
+            reach, touched = batch.reach.widened(_BUFFER_MS), batch.rows.select("order_id").distinct()
+            waiting = lookup(table.read_before(batch.id, reach.days()), touched, ["order_id"], "left_semi")
+            buffered = lookup(batch.earlier(reach), touched, ["order_id"], "left_semi")
+            alone = without_partner(stack(batch.rows, waiting).drop("ts", table.partition), stack(batch.rows, buffered))
+            table.revise(batch.id, alone.withColumn(table.partition, day_text(arrival_ms())), waiting)
+
+        messages = buffered_messages(*_orders_and_lines(job))
+        job.each_recorded_batch("judge", messages.withColumn("ts", arrival_ms()), judge)
     return job.queries

@@ -59,7 +59,7 @@ def test_stamping_sets_ts_once_and_keeps_everything_else(spark, payloads):
 
 
 def test_client_time_is_replaced_however_it_is_written(given):
-    payloads = ('{"ts":5}', '{"ts":"soon"}', '{"ts":null}', '{"ts":{"at":5}}', r'{"ts":5}', "{}")
+    payloads = ('{"ts":5}', '{"ts":"soon"}', '{"ts":null}', '{"ts":{"at":5}}', r'{"\u0074s":5}', "{}")
     stamped = stamp_logs(given(raw_logs=[post(2, payload) for payload in payloads]).table("raw_logs"))
     assert set(values(stamped, "message")) == {'{"ts":2000}'}
 
@@ -67,7 +67,7 @@ def test_client_time_is_replaced_however_it_is_written(given):
 def test_only_the_exact_type_startup_goes_to_the_startup_topic(given):
     topics = {
         '{"type":"startup"}': "startup",
-        r'{"type":"startup"}': "startup",
+        r'{"type":"start\u0075p"}': "startup",
         '{"type":"Startup"}': "event",
         '{"type":["startup"]}': "event",
         '{"ext":{"type":"startup"}}': "event",

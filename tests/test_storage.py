@@ -30,6 +30,10 @@ def test_table_that_was_never_written_is_empty(table):
     assert table.read().columns == ["k", "v", "day"] and table.read().isEmpty()
 
 
+def test_archive_and_quarantine_that_were_never_written_are_empty(warehouse):
+    assert warehouse.archive.read("2024-01-15").isEmpty() and warehouse.quarantined("dau").isEmpty()
+
+
 def test_highest_version_wins_whatever_the_order_and_replays(table, rows):
     for version in (1, 3, 3, 2):
         table.upsert(rows(("a", version, "2024-01-15")))
@@ -61,10 +65,12 @@ def test_journal_returns_earlier_batches_once_and_opens_only_their_periods(spark
 
     Journal(str(tmp_path), DAY_MS).record(batch(5, 5, 3 * DAY_MS), 0)
     hourly = Journal(str(tmp_path), HOUR_MS)
-    for batch_id, times in ((1, (6, 2 * HOUR_MS)), (1, (6, 2 * HOUR_MS)), (2, (7,))):
-        hourly.record(batch(*times), batch_id)
-    earlier = hourly.before(batch(7), 2, Reach.of(batch(7)).widened(10))
-    assert values(earlier, "ts") == [5, 5, 6]
+    for _ in range(2):
+        hourly.record(batch(6, 2 * HOUR_MS), 1)
+    assert hourly.record(batch(), 2) is None
+    recorded = hourly.record(batch(7), 3)
+    earlier = recorded.earlier(recorded.reach.widened(10))
+    assert values(recorded.rows, "ts") == [7] and values(earlier, "ts") == [5, 5, 6]
     assert {path.split("/")[-3] for path in earlier.inputFiles()} == {f"period=0_{DAY_MS}", f"period=0_{HOUR_MS}"}
 
 

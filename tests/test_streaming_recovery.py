@@ -11,8 +11,8 @@ from shopstream.plans.catalog import QUERIES
 from shopstream.plans.sql import sql_for
 from shopstream.schemas import TOPICS
 from shopstream.sources.inputs import InputFolder
+from shopstream.sources.tables import RevisedTable
 from shopstream.streaming.alerts import alert_job
-from shopstream.streaming.journal import Journal
 from shopstream.streaming.sales import sale_job
 from tests.comparison import assert_matches_sql, run_sql
 from tests.rows import action, deliver, line, order, user, values
@@ -115,7 +115,7 @@ def test_batch_that_fails_half_way_is_completed_on_restart(spark, given, warehou
 
     inputs = given(event_log=[action("d", 6000, "coupon", uid) for uid in "abc"])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is unavailable"):
-        patch.setattr(Journal, "record", fail)
+        patch.setattr(RevisedTable, "revise", fail)
         alert_job(spark, inputs, warehouse.root)
     assert not spark.streams.active
 
