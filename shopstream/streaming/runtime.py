@@ -77,9 +77,10 @@ class StreamingJob:
                 query.awaitTermination()
 
     def start(self, stage: str, writer: DataStreamWriter) -> None:
-        """Start one query with a checkpoint of its own."""
+        """Start one query with a checkpoint of its own, under a name that identifies it in logs and metrics."""
         trigger = {"processingTime": f"{BATCH_INTERVAL_S} seconds"} if self.live else {"availableNow": True}
         checkpoint = self.warehouse.location("checkpoints", self.name, stage)
+        writer = writer.queryName(f"{self.name}.{stage} at {self.warehouse.root}")
         self.queries.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
 
     def each_batch(self, stage: str, rows: DataFrame, handle: BatchHandler, cache: bool = False) -> None:
