@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from shopstream.sources.tables import days_in
 from shopstream.sources.warehouse import Warehouse
 
 
-def backfill_active_devices(spark: SparkSession, source: str, output: str, zone: str = "UTC") -> None:
-    """Rebuild the days of the active device table that the input covers, with days and hours in `zone`."""
+def backfill_active_devices(
+    spark: SparkSession, source: str, output: str, zone: str = "UTC", days: Sequence[str] | None = None
+) -> None:
+    """Rebuild the active device table, or some `days` of it, with days and hours in `zone`."""
     launches = with_log_time(InputFolder(spark, source).launches(), zone)
-    Warehouse(spark, output).active_devices.replace_partitions(first_launches(launches))
+    Warehouse(spark, output).active_devices.rebuild(first_launches(launches), days)
 
 
 def load_launches(launches: DataFrame, output: str, load_no: int) -> None:

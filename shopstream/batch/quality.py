@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators.logs import decode_posts, refused_posts
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import CHECKED_FEEDS, acceptance_counts, rejected
+from shopstream.session import materialize
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import KeyedTable, PartitionedTable
 from shopstream.sources.warehouse import Warehouse
@@ -27,8 +28,8 @@ def audit_messages(spark: SparkSession, source: str, output: str) -> None:
 
 
 def decode_posted_logs(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Quarantine the posts that are malformed or name no device, and return all posts decoded."""
-    decoded = decode_posts(InputFolder(spark, source).table("raw_logs"))
+    """Quarantine the posts that are malformed or name no device, and return all posts decoded. Each is parsed once."""
+    decoded = materialize(decode_posts(InputFolder(spark, source).table("raw_logs")))
     Warehouse(spark, output).quarantine(POST_DECODING).replace_partitions(refused_posts(decoded))
     return decoded
 

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.values import non_empty
-from shopstream.operators.changes import TABLE_FIELDS, route_changes
+from shopstream.operators.changes import TABLE_FIELDS, decode_images, route_changes
 from shopstream.operators.orders import clean_lines, clean_orders
 from shopstream.operators.purchases import buyer_product_daily
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.sales import interval_join_orders, repair_buyers, with_buyer_at_sale, with_latest_buyer
 from shopstream.operators.users import clean_users
-from shopstream.operators.validation import malformed, rejected
-from shopstream.schemas import DEAD_LETTER_TOPICS
+from shopstream.operators.validation import FEED_ORDER, malformed, rejected
+from shopstream.schemas import DEAD_LETTER_TOPICS, TOPICS
 from shopstream.session import materialize
 from shopstream.sources.inputs import InputFolder
-from shopstream.sources.topics import decode_messages
 from shopstream.sources.warehouse import Warehouse
 
 SALE_BACKFILL = "sale_backfill"
@@ -28,30 +26,40 @@ def _rebuild_sales(
     warehouse: Warehouse,
     feeds: Mapping[str, DataFrame],
     with_buyer: Callable[[DataFrame, DataFrame], DataFrame],
+    days: Sequence[str] | None,
     *unreadable: DataFrame,
 ) -> None:
     refused = stack(*(rejected(rows, feed) for feed, rows in feeds.items()), *unreadable)
     warehouse.quarantine(SALE_BACKFILL).replace_partitions(refused)
     matches = interval_join_orders(clean_orders(feeds["order_info"]), clean_lines(feeds["order_detail"]))
-    warehouse.sales.replace_partitions(with_buyer(matches, clean_users(feeds["user_info"])))
+    warehouse.sales.rebuild(with_buyer(matches, clean_users(feeds["user_info"])), days)
 
 
-def backfill_sales(spark: SparkSession, source: str, output: str, latest_buyers: bool = False) -> None:
-    """Rebuild the days of the sale table that the order, line and user tables cover.
+def backfill_sales(
+    spark: SparkSession, source: str, output: str, latest_buyers: bool = False, days: Sequence[str] | None = None
+) -> None:
+    """Rebuild the sale table, or some `days` of it, from the order, line and user tables.
 
     Buyers are described as the live job would have, or with `latest_buyers` as they are now.
     """
     inputs = InputFolder(spark, source)
     feeds = {feed: inputs.table(feed) for feed in TABLE_FIELDS}
-    _rebuild_sales(Warehouse(spark, output), feeds, with_latest_buyer if latest_buyers else with_buyer_at_sale)
+    _rebuild_sales(Warehouse(spark, output), feeds, with_latest_buyer if latest_buyers else with_buyer_at_sale, days)
 
 
-def backfill_sales_from_changes(spark: SparkSession, source: str, output: str) -> None:
-    """Rebuild the days of the sale table that the exported change log covers. Entries are parsed once."""
-    messages = materialize(route_changes(InputFolder(spark, source).change_entries()))
-    feeds = {feed: decode_messages(messages, feed) for feed in TABLE_FIELDS}
-    dead_letters = messages.where(F.col("topic") == DEAD_LETTER_TOPICS["change_log"])
-    _rebuild_sales(Warehouse(spark, output), feeds, with_buyer_at_sale, malformed(dead_letters, "change_log", "value"))
+def backfill_sales_from_changes(
+    spark: SparkSession, source: str, output: str, days: Sequence[str] | None = None
+) -> None:
+    """Rebuild the sale table, or some `days` of it, from the exported change log. Entries are parsed once."""
+    is_dead_letter = F.col("topic") == DEAD_LETTER_TOPICS["change_log"]
+    messages = route_changes(InputFolder(spark, source).change_entries())
+    rows = materialize(decode_images(messages.withColumn("payload", F.when(is_dead_letter, F.col("value")))))
+    feeds = {
+        feed: rows.where(F.col("topic") == TOPICS[feed]).select(*FEED_ORDER, "arrival_ts", *fields)
+        for feed, fields in TABLE_FIELDS.items()
+    }
+    unreadable = malformed(rows.where(is_dead_letter), "change_log", "payload")
+    _rebuild_sales(Warehouse(spark, output), feeds, with_buyer_at_sale, days, unreadable)
 
 
 def repair_sale_buyers(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -62,13 +70,6 @@ def repair_sale_buyers(spark: SparkSession, source: str, output: str) -> DataFra
     return sales.read().join(repairs, [sales.partition, *sales.key], "left_semi")
 
 
-def write_line_batch(lines: DataFrame, output: str, batch_no: int) -> None:
-    """Bulk-write one batch of line messages by id. Later batches replace earlier ones; an empty one is skipped."""
-    keyed = lines.where(non_empty("id")).withColumn("batch_no", F.lit(batch_no))
-    if not keyed.isEmpty():
-        Warehouse(lines.sparkSession, output).order_lines.upsert(keyed)
-
-
 def build_buyer_products(spark: SparkSession, source: str, output: str) -> None:
     """Rebuild the days of the buyer-by-product table that the input covers."""
     inputs = InputFolder(spark, source)

@@ -12,20 +12,27 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream import serving
+from shopstream.batch import alerts as alert_batches
 from shopstream.batch import devices as device_batches
+from shopstream.batch import orders as order_batches
 from shopstream.batch import quality, training
 from shopstream.batch import sales as sale_batches
+from shopstream.operators.alerts import CouponRule
 from shopstream.operators.dashboard import HOURLY_METRICS
 from shopstream.plans.catalog import QUERIES
 from shopstream.session import build_session
 from shopstream.sources.topics import FolderTopics, KafkaTopics, Topics
 from shopstream.sources.warehouse import Warehouse
-from shopstream.streaming import alerts, behaviour, devices, ingest, orders, paths, sales
+from shopstream.streaming import alerts, behaviour, devices, ingest, orders, paths, sales, watermarked
+from shopstream.streaming.monitoring import ProgressLog
+from shopstream.streaming.runtime import BATCH_INTERVAL_S
 
 STREAMING_JOBS = {
     "log-ingest": ingest.log_ingest_job,
     "changelog": ingest.changelog_job,
+    "feed-load": watermarked.feed_load_job,
     "dau": devices.dau_job,
+    "bounded-dau": watermarked.bounded_dau_job,
     "device-register": devices.device_register_job,
     "activity-estimates": devices.activity_estimate_job,
     "orders": orders.order_job,
@@ -33,6 +40,7 @@ STREAMING_JOBS = {
     "order-mirror": orders.order_mirror_job,
     "unpaid-orders": orders.unpaid_order_job,
     "sales": sales.sale_job,
+    "order-join": sales.order_join_job,
     "keyword-watch": sales.keyword_watch_job,
     "unmatched-messages": sales.unmatched_message_job,
     "alerts": alerts.alert_job,
@@ -50,6 +58,9 @@ BATCH_JOBS = {
     "active-devices": device_batches.backfill_active_devices,
     "replay-archive": device_batches.replay_archived_day,
     "device-sketches": device_batches.sketch_active_devices,
+    "orders": order_batches.backfill_orders,
+    "accounts": order_batches.load_accounts,
+    "alerts": alert_batches.backfill_alerts,
     "sales": sale_batches.backfill_sales,
     "sales-from-changes": sale_batches.backfill_sales_from_changes,
     "repair-buyers": sale_batches.repair_sale_buyers,
@@ -79,6 +90,10 @@ def _utc_moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _coupon_rule(text: str) -> CouponRule:
+    return CouponRule(*map(int, text.split(",")))
+
+
 # Each parameter of these names becomes an option of the commands whose function has it.
 OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "a folder of input tables; for streams also kafka:<servers> or topics:<folder>"},
@@ -88,6 +103,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "topics": {"help": "publish to kafka:<servers> or topics:<folder> instead of the warehouse's own topics"},
     "keywords": {"help": "a Parquet table with a column `keyword`"},
     "live": {"action": "store_true", "help": "keep running, with a batch every five seconds"},
+    "late_every_s": {"type": int, "help": "take in late rows only this often; fixed for the life of a checkpoint"},
+    "max_delay": {"help": "how late a row may be before it is dropped, such as '2 hours'"},
+    "rule": {"type": _coupon_rule, "metavar": "WINDOW_S,SLIDE_S,ACCOUNTS", "help": "the coupon rule; 300,5,3 if unset"},
+    "idle_ms": {"type": int, "help": "the gap that ends a session"},
+    "max_lag_ms": {"type": int, "help": "the lag beyond which an action is late"},
+    "gap_s": {"type": int, "help": "how soon an equal post counts as a retry"},
+    "as_json": {"action": "store_true", "help": "answer with the JSON text that the dashboard fetches"},
     "hourly_revenue": {"action": "store_true", "help": "also keep the table of hourly revenue"},
     "latest_buyers": {"action": "store_true", "help": "describe buyers as they are now"},
     "zone": {"help": "the time zone of days and hours, by name or offset"},
@@ -163,4 +185,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shopstream").setLevel(logging.INFO)
     with build_session() as spark:
+        spark.streams.addListener(ProgressLog(BATCH_INTERVAL_S) if getattr(arguments, "live", False) else ProgressLog())
         execute(spark, arguments)

@@ -13,7 +13,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 SECOND_US = 1000 * SECOND_MS
-HOUR_US = 1000 * HOUR_MS
+MINUTE_US = 1000 * MINUTE_MS
 
 HOURS = tuple(f"{hour:02d}" for hour in range(24))
 

@@ -1,4 +1,7 @@
-"""Strict reading and minimal rewriting of JSON payloads."""
+"""Strict reading and minimal rewriting of JSON payloads.
+
+Nearly all messages are flat objects, so each function has a cheap way for those and an exact one for the rest.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,10 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopstream.functions.values import as_column
+from shopstream.functions.values import as_column, matches_whole
+
+# Responses show a missing value as null instead of leaving its member out.
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -15,18 +21,20 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# A member name that no sender can know, so that no payload can forge the wrapping in `parse_object`.
+# A member name that no sender can know, so that no payload can forge the wrapping in `_parse_wrapped`.
 _MARKER = f"m{secrets.token_hex(6)}"
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_OBJECT_OF_STRINGS = rf"\{{(?:{_STRING}:(?:{_STRING}|null),?)*+\}}"
 
-def parse_object(payload: Column | str, members: str) -> Column:
-    """A generator of one struct per row: the declared `members`, or null unless the payload is one object.
 
-    `from_json` alone would accept an object followed by anything at all. The payload is therefore parsed as
-    the start of a list, in which a marker must turn up as the second and last element.
-    Being a generator keeps the optimizer from repeating the parse in every filter on the result.
-    """
-    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), payload, F.lit(f',{{"{_MARKER}":true}}]}}'))
+def _parse_directly(text: Column, members: str) -> Column:
+    parsed = F.from_json(text, f"{members}, unreadable string", _STRICT_JSON)
+    return F.transform(F.array(parsed), lambda found: F.when(found.unreadable.isNull(), found.dropFields("unreadable")))
+
+
+def _parse_wrapped(text: Column, members: str) -> Column:
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     schema = f"{_MARKER} array<struct<{members}, {_MARKER} boolean>>, unreadable string"
 
     def unwrap(outer: Column) -> Column:
@@ -34,23 +42,48 @@ def parse_object(payload: Column | str, members: str) -> Column:
         intact = outer.unreadable.isNull() & F.get(elements, 1)[_MARKER]
         return F.when(intact, F.get(elements, 0).dropFields(_MARKER))
 
-    return F.explode(F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap))
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)
+
+
+def parse_object(payload: Column | str, members: str) -> Column:
+    """A generator of one struct per row: the declared `members`, or null unless the payload is one object.
+
+    `from_json` alone would accept an object followed by anything at all. Unless its first closing brace is its
+    last character, a payload is therefore parsed as the start of a list, whose second element must be a marker.
+    Being a generator keeps the optimizer from repeating the parse in every filter on the result.
+    """
+    text = as_column(payload)
+    closes_last = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    flat = text.startswith("{") & closes_last
+    return F.explode(F.when(flat, _parse_directly(text, members)).otherwise(_parse_wrapped(text, members)))
+
+
+def is_object_of_strings(compact_json: Column) -> Column:
+    """Whether a JSON text without spacing is an object whose values are all strings or null."""
+    other_values = F.replace(F.replace(compact_json, F.lit('":"')), F.lit('":null')).contains('":')
+    plainly_so = compact_json.startswith('{"') & compact_json.endswith("}") & ~other_values
+    return compact_json.isNotNull() & (plainly_so | matches_whole(compact_json, _OBJECT_OF_STRINGS))
 
 
 def with_number_member(json_object: Column | str, name: str, number: Column) -> Column:
     """A well-formed JSON object on one line, with its top-level member `name` set to `number`.
 
-    Most objects lack the member. It is then added to their text, which is cheap and leaves every other byte
-    alone. Only objects that may hold it, plainly or escaped, are taken apart and written anew.
+    The member is added to the text, or replaced in it, which leaves every other byte alone. Only objects that
+    hold the member beside nesting or escapes are taken apart and written anew.
     """
     text = as_column(json_object)
-    one_line = F.btrim(F.replace(F.replace(text, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
-    unclosed = F.left(one_line, F.length(one_line) - 1)
-    opening = F.when(text.contains('"'), f',"{name}":').otherwise(f'"{name}":')
-    extended = F.concat(unclosed, opening, number.cast("string"), F.lit("}"))
+    member = F.concat(F.lit(f'"{name}":'), number.cast("string"))
+    rest = F.replace(F.replace(F.substr(text, F.instr(text, "{") + 1), F.lit("\n")), F.lit("\r"))
+    added = F.concat(F.lit("{"), member, F.when(text.contains('"'), ",").otherwise(""), rest)
+    replaced = F.concat(F.lit("{"), F.regexp_replace(rest, rf'"{name}"\s*:\s*(?:"[^"]*"|[^,}}]+)', member))
 
     others = F.map_filter(F.try_parse_json(text).try_cast("map<string,variant>"), lambda key, _: key != name)
     rewritten = F.to_json(F.map_concat(others, F.create_map(F.lit(name), number.cast("variant"))))
-    may_hold_member = text.contains(f'"{name}"') | text.contains("\\u00")
-    holds_member = may_hold_member & F.array_contains(F.json_object_keys(text), name)
-    return F.coalesce(F.when(holds_member, rewritten), extended)
+    # An object that repeats a name cannot be taken apart. Readers keep a name's last value, so this one goes last.
+    appended = F.concat(F.lit("{"), F.regexp_replace(rest, r"\}\s*\z", ","), member, F.lit("}"))
+    return (
+        F.when(~text.contains(f'"{name}"') & ~text.contains("\\u00"), added)
+        .when(text.rlike(rf'\A\s*\{{(?=[^{{\[\\]*+\z)(?s:.*)"{name}"\s*:'), replaced)
+        .when(F.array_contains(F.json_object_keys(text), name), F.coalesce(rewritten, appended))
+        .otherwise(added)
+    )

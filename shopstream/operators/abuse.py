@@ -11,11 +11,12 @@ from shopstream.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, time_ms
 from shopstream.functions.numbers import quotient
 from shopstream.functions.text import mask_phone
 from shopstream.functions.values import matches_whole, non_empty
-from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, abusive_windows, is_coupon
+from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, abusive_spans, is_coupon, on_shared_devices
 from shopstream.operators.relational.graphs import connected_components, nearest_sources
-from shopstream.operators.relational.joins import as_of_join, lookup, stack
+from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.relational.ranking import last_per_key
 from shopstream.operators.relational.runs import with_run_number
+from shopstream.operators.relational.temporal import as_of_join
 from shopstream.session import materialize
 
 # Devices that hide their id all report the same one. An id with more accounts than this is taken for that
@@ -58,8 +59,9 @@ def backtest_rule(
 
     Each window length is replayed once, with the lowest threshold; a device's peak then answers the others.
     """
+    actions = materialize(on_shared_devices(actions))
     replays = [
-        abusive_windows(actions, CouponRule(window_s, min_accounts=min(thresholds))).select(
+        abusive_spans(actions, CouponRule(window_s, min_accounts=min(thresholds))).select(
             "mid", F.col("accounts").alias(f"peak_{window_s}")
         )
         for window_s in windows_s
@@ -174,6 +176,6 @@ def device_account_rings(actions: DataFrame, min_accounts: int = 3) -> DataFrame
 def alert_risk_spread(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
     """Every device that shared accounts lead to from an alerted one, with its distance and nearest source."""
     memberships = device_account_links(actions).select(F.col("mid").alias("node"), F.col("uid").alias("group"))
-    alerted = abusive_windows(actions, rule).select(F.col("mid").alias("node")).distinct()
+    alerted = abusive_spans(actions, rule).select(F.col("mid").alias("node")).distinct()
     sources = alerted.join(memberships, "node", "left_semi")
     return nearest_sources(memberships, sources).toDF("mid", "hops", "source_mid")

@@ -2,8 +2,8 @@
 
 A five-minute window that slides by five seconds would copy every action sixty times. Instead, time is cut
 into blocks as long as a window, so that each window reaches into two blocks at most. One aggregate per device
-and block rules out nearly all traffic; single windows are counted only in the blocks that remain, and evidence
-is gathered only for the windows that are reported.
+and block rules out nearly all traffic. In the blocks that remain, a running sum follows the accounts as they
+enter and leave the window, and evidence is gathered only for the windows that are reported.
 
 A window is named by `window_ts`, its last millisecond, and belongs to the block in which that lies.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import MINUTE_MS, SECOND_MS
@@ -62,8 +62,14 @@ class CouponRule:
         """The first window that holds a time. The time has left the window that ends `window_ms` later."""
         return floor_to(ts, self.slide_ms) + (self.slide_ms - 1)
 
+    def windows(self, ts: Column | str) -> Column:
+        """A generator of all windows that hold a time."""
+        first = self.first_window(ts)
+        return F.explode(F.sequence(first, first + (self.window_ms - self.slide_ms), F.lit(self.slide_ms)))
+
 
 DEFAULT_RULE = CouponRule()
+BY_THE_MINUTE = CouponRule(slide_s=60)
 
 
 def is_coupon() -> Column:
@@ -76,6 +82,23 @@ def is_click() -> Column:
     return F.col("evid") == CLICK
 
 
+def _is_claim() -> Column:
+    return is_coupon() & non_empty("uid")
+
+
+def _several_takers() -> Column:
+    """An aggregate: whether more than one account takes coupons, which needs no distinct count."""
+    taker = F.when(_is_claim(), F.xxhash64("uid"))
+    return F.min(taker) < F.max(taker)
+
+
+def on_shared_devices(actions: DataFrame) -> DataFrame:
+    """The clicks and coupons of devices with more than one coupon taker: all that any form of the rule can flag."""
+    devices = actions.where(_is_claim()).groupBy("mid").agg(_several_takers().alias("shared"))
+    watched = actions.where(is_click() | _is_claim()).select("mid", "ts", "evid", "uid")
+    return lookup(watched, materialize(devices.where("shared")), ["mid"], "left_semi")
+
+
 def _absence(of: Column, rule: CouponRule) -> tuple[Column, Column]:
     """Aggregates over a block and the one before: the range [from, until) of its windows without such rows."""
     in_block = F.col("ts") >= F.col("block")
@@ -87,14 +110,13 @@ def _absence(of: Column, rule: CouponRule) -> tuple[Column, Column]:
 
 def _suspect_blocks(actions: DataFrame, rule: CouponRule) -> DataFrame:
     """Blocks that see enough coupons, from more than one account, with their range of click-free windows."""
-    taker = F.when(is_coupon(), F.xxhash64("uid"))
     calm_from, calm_until = _absence(is_click(), rule)
     return (
-        actions.where(is_click() | (is_coupon() & non_empty("uid")))
+        actions.where(is_click() | _is_claim())
         .withColumn("block", rule.blocks_near("ts", 0, 1))
         .groupBy("mid", "block")
         .agg(
-            ((F.count(taker) >= rule.min_accounts) & (F.min(taker) < F.max(taker))).alias("shared"),
+            ((F.count_if(is_coupon()) >= rule.min_accounts) & _several_takers()).alias("shared"),
             calm_from.alias("calm_from"),
             calm_until.alias("calm_until"),
         )
@@ -112,30 +134,52 @@ def _with_actions_in_reach(blocks: DataFrame, actions: DataFrame, rule: CouponRu
     )
 
 
-def abusive_windows(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
-    """Every window that breaks the rule: `mid`, `window_ts` and its exact number of coupon `accounts`."""
-    coupons = actions.where(is_coupon() & non_empty("uid")).select("mid", "uid", "ts")
+def abusive_spans(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
+    """Runs of windows of a `mid`, from `first_window` to `last_window`, that break the rule with as many `accounts`."""
     away_from, away_until = _absence(F.lit(True), rule)
-    calm_windows = F.sequence("calm_from", F.col("calm_until") - 1, F.lit(rule.slide_ms))
+    block = ["mid", "block", "calm_from", "calm_until"]
+
+    def step(window: Column | str, change: int) -> Column:
+        within_calm = F.least(F.greatest(window, "calm_from"), "calm_until")
+        return F.struct(within_calm.alias("first_window"), F.lit(change).alias("change"))
+
+    # An account counts from the first click-free window on, except for the one stretch in which it is away.
+    steps = F.array(step("calm_from", 1), step("away_from", -1), step(F.greatest("away_from", "away_until"), 1))
+    in_order = Window.partitionBy("mid", "block").orderBy("first_window")
+    next_change = F.coalesce(F.lead("first_window").over(in_order), "calm_until")
     return (
-        _with_actions_in_reach(_suspect_blocks(actions, rule), coupons, rule)
-        .groupBy("mid", "block", "calm_from", "calm_until", "uid")
+        _with_actions_in_reach(_suspect_blocks(actions, rule), actions.where(_is_claim()), rule)
+        .groupBy(*block, "uid")
         .agg(away_from.alias("away_from"), away_until.alias("away_until"))
-        .withColumn("window_ts", F.explode(calm_windows))
-        .where((F.col("window_ts") < F.col("away_from")) | (F.col("window_ts") >= F.col("away_until")))
-        .groupBy("mid", "window_ts")
-        .agg(F.count("*").alias("accounts"))
-        .where(F.col("accounts") >= rule.min_accounts)
+        .select(*block, F.inline(steps))
+        .groupBy(*block, "first_window")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"last_window": next_change - rule.slide_ms, "accounts": F.sum("change").over(in_order)})
+        .where((F.col("accounts") >= rule.min_accounts) & (F.col("first_window") <= F.col("last_window")))
+        .select("mid", "first_window", "last_window", "accounts")
     )
 
 
+def abusive_windows(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
+    """Every window that breaks the rule: `mid`, `window_ts` and its exact number of coupon `accounts`."""
+    windows = F.explode(F.sequence("first_window", "last_window", F.lit(rule.slide_ms)))
+    return abusive_spans(actions, rule).select("mid", windows.alias("window_ts"), "accounts")
+
+
+def with_alert_id(windows: DataFrame) -> DataFrame:
+    """Add `alert_id`: the device and the clock minute of the window."""
+    return windows.withColumn("alert_id", F.concat_ws("_", "mid", quotient("window_ts", MINUTE_MS).cast("string")))
+
+
 def throttle_windows(windows: DataFrame) -> DataFrame:
-    """Keep the last window of each device and clock minute, and name it `alert_id` after those two."""
-    return (
-        windows.groupBy("mid", quotient("window_ts", MINUTE_MS).alias("minute"))
-        .agg(F.max("window_ts").alias("window_ts"))
-        .select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid", "window_ts")
-    )
+    """Keep the last window of each device and clock minute."""
+    return with_alert_id(windows).groupBy("alert_id", "mid").agg(F.max("window_ts").alias("window_ts"))
+
+
+def as_evidence(actions: DataFrame) -> DataFrame:
+    """Actions with no more than an alert needs of them: account and item are kept for coupons only."""
+    on_coupons = [F.when(is_coupon(), empty_to_null(name)).alias(name) for name in ("uid", "itemid")]
+    return actions.select("mid", "ts", "seq", "evid", *on_coupons)
 
 
 def with_evidence(windows: DataFrame, actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
@@ -147,12 +191,11 @@ def with_evidence(windows: DataFrame, actions: DataFrame, rule: CouponRule = DEF
     blocks = windows.groupBy("mid", rule.block("window_ts").alias("block")).agg(
         F.min("window_ts").alias("first_window"), F.max("window_ts").alias("last_window")
     )
-    on_coupons = [F.when(is_coupon(), empty_to_null(name)).alias(name) for name in ("uid", "itemid")]
     timelines = (
-        _with_actions_in_reach(blocks, actions, rule)
+        _with_actions_in_reach(blocks, as_evidence(actions), rule)
         .where((F.col("ts") > F.col("first_window") - rule.window_ms) & (F.col("ts") <= F.col("last_window")))
         .groupBy("mid", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", *on_coupons))).alias("timeline"))
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid"))).alias("timeline"))
     )
     held = F.filter("timeline", lambda action: (F.col("window_ts") - action.ts).between(0, rule.window_ms - 1))
 
@@ -185,32 +228,44 @@ def coupon_alerts(actions: DataFrame, rule: CouponRule = DEFAULT_RULE, in_two_pa
     return with_evidence(windows, actions, rule).withColumnRenamed("window_ts", "ts")
 
 
-def window_end(window_ts: Column | str = "window_ts") -> Column:
+def window_end() -> Column:
     """The exclusive end of a window as a timestamp."""
-    return F.timestamp_millis(window_ts) + F.expr("INTERVAL 1 MILLISECOND")
+    return F.timestamp_millis(F.col("window_ts") + 1)
 
 
-def device_activity(actions: DataFrame, rule: CouponRule = CouponRule(slide_s=60)) -> DataFrame:
+def device_activity(actions: DataFrame, rule: CouponRule = BY_THE_MINUTE) -> DataFrame:
     """What the rule looks at, for every window of every device, alerted or not."""
-    first = rule.first_window("ts")
-    windows = F.array(*(first + offset for offset in range(0, rule.window_ms, rule.slide_ms)))
-    windowed = actions.withColumn("window_ts", F.explode(windows))
-
-    def distinct_on_coupons(name: str, flag: str) -> DataFrame:
-        values = windowed.where(is_coupon() & non_empty(name)).select("mid", "window_ts", name).distinct()
-        return values.select("mid", "window_ts", F.lit(True).alias(flag))
-
-    marks = stack(
-        windowed.select(
-            "mid", "window_ts", F.lit(True).alias("action"), is_coupon().alias("coupon"), is_click().alias("click")
-        ),
-        distinct_on_coupons("uid", "account"),
-        distinct_on_coupons("itemid", "item"),
+    windowed = actions.withColumn("window_ts", rule.windows("ts"))
+    on_coupons = (
+        windowed.where(is_coupon())
+        .unpivot(["mid", "window_ts"], ["uid", "itemid"], "field", "value")
+        .where(non_empty("value"))
+        .distinct()
+    )
+    marks = windowed.select("mid", "window_ts", is_coupon().alias("coupon"), is_click().alias("click"))
+    return (
+        stack(marks, on_coupons)
+        .groupBy("mid", window_end().alias("window_end"))
+        .agg(
+            F.count_if(F.isnull("field")).alias("actions"),
+            F.count_if("coupon").alias("coupons"),
+            F.count_if(F.col("field") == "uid").alias("coupon_accounts"),
+            F.count_if(F.col("field") == "itemid").alias("coupon_items"),
+            (F.count_if("click") > 0).alias("clicked"),
+        )
     )
-    return marks.groupBy("mid", window_end().alias("window_end")).agg(
-        F.count_if("action").alias("actions"),
-        F.count_if("coupon").alias("coupons"),
-        F.count_if("account").alias("coupon_accounts"),
-        F.count_if("item").alias("coupon_items"),
-        (F.count_if("click") > 0).alias("clicked"),
+
+
+def shop_activity(actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
+    """The whole shop's actions, coupons and clicks in every window: the background against which to read an alert.
+
+    Actions are counted per slide first, so only those counts are shared among the overlapping windows.
+    """
+    counts = {"actions": F.count("*"), "coupons": F.count_if(is_coupon()), "clicks": F.count_if(is_click())}
+    return (
+        actions.groupBy(floor_to("ts", rule.slide_ms).alias("slide"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("window_ts", rule.windows("slide"))
+        .groupBy(window_end().alias("window_end"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )

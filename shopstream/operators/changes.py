@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.payloads import parse_object
+from shopstream.functions.payloads import is_object_of_strings, parse_object
 from shopstream.operators.validation import malformed
 from shopstream.schemas import DEAD_LETTER_TOPICS, LINE_FIELDS, ORDER_FIELDS, TOPICS, USER_FIELDS, text_columns
 
 TABLE_FIELDS = {"order_info": ORDER_FIELDS, "order_detail": LINE_FIELDS, "user_info": USER_FIELDS}
+_FIELDS_OF_ANY_TABLE = tuple(dict.fromkeys(ORDER_FIELDS + LINE_FIELDS + USER_FIELDS))
 
 # The kinds of change that reach each table's topic.
 PUBLISHED_CHANGES = {"order_info": ("INSERT",), "order_detail": ("INSERT",), "user_info": ("INSERT", "UPDATE")}
@@ -19,16 +20,13 @@ PUBLISHED_CHANGES = {"order_info": ("INSERT",), "order_detail": ("INSERT",), "us
 # Images are kept as JSON text, so that only those of a wanted table are ever split into fields.
 _ENTRY_MEMBERS = "entry_type string, table string, type string, data array<string>"
 
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_FLAT_OBJECT = rf"\A\{{\s*+(?:{_JSON_STRING}\s*+:\s*+(?:{_JSON_STRING}|null)\s*+,?\s*+)*+\}}\z"
-
 
 def parse_entries(change_log: DataFrame) -> DataFrame:
     """Add `entry_type`, `table`, `type`, the row images `data` as JSON texts, and `well_formed`.
 
     An entry is well formed if it is one JSON object whose images are objects of strings and nulls.
     """
-    flat_images = F.forall("entry.data", lambda image: image.isNotNull() & image.rlike(_FLAT_OBJECT))
+    flat_images = F.forall("entry.data", is_object_of_strings)
     well_formed = F.col("entry").isNotNull() & F.coalesce(flat_images, F.lit(True))
     return change_log.withColumn("entry", parse_object("payload", _ENTRY_MEMBERS)).select(
         *change_log.columns, "entry.*", well_formed.alias("well_formed")
@@ -73,7 +71,7 @@ def route_changes(entries: DataFrame) -> DataFrame:
     )
 
 
-def decode_images(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def decode_images(messages: DataFrame, fields: Sequence[str] = _FIELDS_OF_ANY_TABLE) -> DataFrame:
     """Replace the JSON `value` of row messages by the given text fields; absent members are null."""
     envelope = [name for name in messages.columns if name != "value"]
     return messages.withColumn("image", parse_object("value", text_columns(fields))).select(*envelope, "image.*")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import HOUR_MS, HOURS, arrival_ms, date_of, hour_text
-from shopstream.functions.numbers import floor_to
-from shopstream.functions.values import non_empty
+from shopstream.functions.numbers import floor_to, percentage
+from shopstream.functions.payloads import KEEP_NULLS
+from shopstream.functions.values import non_empty, or_unknown
 from shopstream.operators.devices import with_newness
 from shopstream.operators.relational.joins import stack
 from shopstream.session import materialize
@@ -50,6 +51,17 @@ def dau_daily(active_devices: DataFrame) -> DataFrame:
     )
 
 
+def _dau_on(device_days: DataFrame, day: date) -> DataFrame:
+    """`dau_daily` for one day, from each device's first and last date so far; a device and day may repeat."""
+    seen_on = F.col("log_date").cast("date")
+    return (
+        device_days.where(F.col("log_date") <= str(day))
+        .groupBy("mid")
+        .agg((F.max(seen_on) == day).alias("active"), (F.min(seen_on) == day).alias("new"))
+        .agg(F.lit(day).alias("report_date"), F.count_if("active").alias("dau"), F.count_if("new").alias("new_mid"))
+    )
+
+
 def revenue_daily(orders: DataFrame) -> DataFrame:
     """The total amount of each day's orders, whatever their status."""
     report_date = F.col("create_date").cast("date").alias("report_date")
@@ -67,10 +79,8 @@ def daily_totals(active_devices: DataFrame, orders: DataFrame, report_date: date
     if report_date is None:
         figures = stack(dau_daily(active_devices), revenue_daily(orders))
     else:
-        so_far = active_devices.where(F.col("log_date") <= str(report_date))
         that_day = orders.where(F.col("create_date") == str(report_date))
-        figures = stack(dau_daily(so_far), revenue_daily(that_day), _named_day(orders, report_date))
-        figures = figures.where(F.col("report_date") == report_date)
+        figures = stack(_dau_on(active_devices, report_date), revenue_daily(that_day))
     daily = figures.groupBy("report_date").agg(*(F.sum(name).cast("double").alias(name) for name in HEADLINES))
     rows = [
         F.struct(
@@ -140,6 +150,38 @@ def hourly_comparison(
     return filled.withColumns({name: F.col(name).cast("double") for name in ("today", "yesterday")})
 
 
+def totals_as_json(totals: DataFrame) -> DataFrame:
+    """The result of `daily_totals` as one `response` per day: a JSON list of its figures in their order."""
+    figures = F.sort_array(F.collect_list(F.struct("position", F.struct("id", "name", "value").alias("figure"))))
+    return totals.groupBy("report_date").agg(F.to_json(figures["figure"], KEEP_NULLS).alias("response"))
+
+
+def comparison_as_json(comparison: DataFrame) -> DataFrame:
+    """The result of `hourly_comparison` as one `response` per day and metric: two JSON maps from hour to value."""
+    curves = [
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("report_hour", name)))).alias(name)
+        for name in ("today", "yesterday")
+    ]
+    return comparison.groupBy("report_date", "id").agg(F.to_json(F.struct(*curves)).alias("response"))
+
+
+def with_previous_day(daily: DataFrame, measure: str) -> DataFrame:
+    """Add `previous_date`, the calendar day before each `report_date`, and that day's measure; null without it."""
+    earlier = daily.select(F.col("report_date").alias("previous_date"), F.col(measure).alias(f"previous_{measure}"))
+    dated = daily.withColumn("previous_date", F.date_sub("report_date", 1))
+    return dated.join(earlier, "previous_date", "left").select(*daily.columns, *earlier.columns)
+
+
+def payment_shares(orders: DataFrame) -> DataFrame:
+    """Each payment method's orders per day, and their `share` of the day's orders."""
+    day_orders = F.sum("orders").over(Window.partitionBy("create_date"))
+    return (
+        orders.groupBy("create_date", or_unknown("payment_way").alias("payment_way"))
+        .agg(F.count("*").alias("orders"))
+        .withColumn("share", percentage("orders", day_orders))
+    )
+
+
 def hourly_maps(active_devices: DataFrame, orders: DataFrame) -> DataFrame:
     """Each day's curves as JSON objects from hour to value; amounts have exactly two decimals."""
     number = F.when(F.col("id") == "dau", F.col("value").cast("bigint").cast("string"))

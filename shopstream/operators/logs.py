@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.clock import arrival_ms, day_text, hour_text, wall_clock_ms
 from shopstream.functions.payloads import parse_object, with_number_member
-from shopstream.operators.validation import MALFORMED, accepted, quarantine_rows, rejection_reason
+from shopstream.operators.validation import MALFORMED, quarantine_rows, rejection_reason
 from shopstream.schemas import ACTION_FIELDS, DEAD_LETTER_TOPICS, LAUNCH_FIELDS, TOPICS, text_columns
 
 _DEVICE_COLUMNS = ("mid", "uid", "appid", "area", "os", "ch", "log_type")
@@ -75,28 +75,31 @@ def decode_stamped(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def decode_posts(posts: DataFrame) -> DataFrame:
-    """Add every launch and action field as text, `well_formed`, and the receive time as the log's time."""
+    """Add every launch and action field as text, and the receive time as the log's time.
+
+    Posts that are malformed or name no device get a `reason`, and only they keep their `payload`.
+    """
     members = text_columns(map(_member_name, _ALL_FIELDS))
-    decoded = posts.withColumn("log", parse_object("payload", members)).select(
-        *posts.columns,
-        *_field_columns(_ALL_FIELDS),
-        F.col("log").isNotNull().alias("well_formed"),
-        arrival_ms().alias("ts"),
+    reason = F.when(F.isnull("log"), MALFORMED).otherwise(rejection_reason("event_log"))
+    return (
+        posts.withColumn("log", parse_object("payload", members))
+        .select("*", *_field_columns(_ALL_FIELDS), arrival_ms().alias("ts"))
+        .withColumn("reason", reason)
+        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        .drop("log")
     )
-    return with_log_time(decoded)
 
 
 def posted_launches(decoded: DataFrame) -> DataFrame:
     """The launches among decoded posts."""
-    return accepted(decoded.where(is_launch()), "startup_log").select(*LAUNCH_COLUMNS)
+    return with_log_time(decoded.where(F.isnull("reason") & is_launch())).select(*LAUNCH_COLUMNS)
 
 
 def posted_actions(decoded: DataFrame) -> DataFrame:
     """The actions among decoded posts."""
-    return accepted(decoded.where(~is_launch()), "event_log").select(*ACTION_COLUMNS)
+    return with_log_time(decoded.where(F.isnull("reason") & ~is_launch())).select(*ACTION_COLUMNS)
 
 
 def refused_posts(decoded: DataFrame) -> DataFrame:
     """Quarantine rows for the decoded posts that are neither, with their payloads unchanged."""
-    reason = F.when(F.col("well_formed"), rejection_reason("event_log")).otherwise(MALFORMED)
-    return quarantine_rows(decoded.where(reason.isNotNull()), "raw_logs", reason, F.col("payload"))
+    return quarantine_rows(decoded.where(F.isnotnull("reason")), "raw_logs", F.col("reason"), F.col("payload"))

@@ -13,8 +13,9 @@ from shopstream.functions.numbers import floor_to
 from shopstream.functions.values import UNKNOWN, empty_to_null, non_empty, or_unknown
 from shopstream.operators.alerts import ADD_TO_CART, CLICK, COUPON
 from shopstream.operators.orders import line_amount
-from shopstream.operators.relational.joins import as_of_join, lookup, stack
+from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.relational.ranking import top_per_key
+from shopstream.operators.relational.temporal import as_of_join
 from shopstream.operators.users import latest_users
 from shopstream.schemas import CATEGORY_FIELDS
 
@@ -80,7 +81,8 @@ def top_products_by_province(ordered_lines: DataFrame, provinces: DataFrame, siz
 
 def _item_actions(actions: DataFrame, evid: str) -> DataFrame:
     named = actions.where((F.col("evid") == evid) & non_empty("uid") & non_empty("itemid"))
-    return named.select(date_of("ts").alias("report_date"), "itemid", "uid", "ts")
+    # Joins add this filter by themselves. Stating it lets a join and an aggregate share one scan and shuffle.
+    return named.select(date_of("ts").alias("report_date"), "itemid", "uid", "ts").where(F.isnotnull("report_date"))
 
 
 def _item_orders(ordered_lines: DataFrame) -> DataFrame:

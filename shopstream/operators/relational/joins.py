@@ -1,15 +1,14 @@
-"""Lookups and joins in time whose work stays linear however many rows share a key."""
+"""Unions and lookups, and finding the keys that are too frequent for a plain join."""
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.numbers import floor_to
-from shopstream.operators.relational.ranking import last_per_key
+from shopstream.session import materialize
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -24,96 +23,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     on the join's partitioning. A dimension that was just grouped by the same key would defeat that, so the
     join gets a partitioning of its own: the key and its hash. Small sides are still broadcast by size.
     """
-    route = F.xxhash64(*key)
+    route = F.hash(*key)
     routed = facts.withColumn("_route", route).join(dimension.withColumn("_route", route), [*key, "_route"], how)
     return routed.drop("_route")
 
 
-def as_of_join(
-    facts: DataFrame, versions: DataFrame, key: str, time: str, value: str, period: int
-) -> DataFrame:
-    """Give every fact the `value` of its key's last version at or before its `time`; null if there is none.
-
-    Both sides have the columns `key` and `time` (an integer). Of versions with equal time the greatest
-    `value` counts, so a struct should begin with its tie-breaker.
-
-    Time is cut into periods. Within one, facts and versions are merged by a sort. Across periods a fact sees
-    only each period's closing version, so neither a task nor a comparison covers a key's whole history.
-    """
-    versions = versions.where(F.isnotnull(key)).select(
-        key, time, floor_to(time, period).alias("_period"), F.struct(time, value).alias("_version")
-    )
-    closing = last_per_key(versions, [key, "_period"], ["_version"]).select(
-        F.col(key).alias("_key"),
-        F.col("_period").alias("_closed"),
-        F.lead("_period").over(Window.partitionBy(key).orderBy("_period")).alias("_reopened"),
-        F.col("_version").alias("_inherited"),
-    )
-    inherits = (
-        (F.col(key) == F.col("_key"))
-        & (F.xxhash64(key) == F.xxhash64("_key"))  # As in `lookup`: lets Spark split a hot key.
-        & (F.col("_period") > F.col("_closed"))
-        & (F.col("_reopened").isNull() | (F.col("_period") <= F.col("_reopened")))
-    )
-    primed = facts.withColumn("_period", floor_to(time, period)).join(closing, inherits, "left")
-
-    is_fact = F.col("_version").isNull()
-    so_far = Window.partitionBy(key, "_period").orderBy(time, is_fact).rowsBetween(Window.unboundedPreceding, 0)
-    current = F.coalesce(F.max("_version").over(so_far), "_inherited")
-    return stack(primed, versions).withColumn(value, current[value]).where(is_fact).select(*facts.columns, value)
-
-
-def best_within(
-    facts: DataFrame, candidates: DataFrame, key: str, time: str, value: str, tolerance: int
-) -> DataFrame:
-    """Give facts the greatest `value` among their key's candidates at most `tolerance` away in `time`.
-
-    Facts without such a candidate are left out. No pairs are formed: time is cut into blocks as long as a
-    candidate's reach, so the reach covers the end of one block and the start of the next, and two running
-    maxima per block answer every fact in it.
-    """
-    width = 2 * tolerance + 1
-    opens, closes = F.col(time) - tolerance, F.col(time) + tolerance
-    block = floor_to(opens, width)
-    candidates = candidates.where(F.isnotnull(key)).select(key, time, value)
-    # At equal times a reach opens before a fact and closes after it, which makes both ends inclusive.
-    opening, fact, closing = F.lit(0), F.lit(1), F.lit(2)
-    timeline = stack(
-        candidates.withColumns({"_block": block, time: opens, "_turn": opening}),
-        facts.withColumns({"_block": floor_to(time, width), "_turn": fact}),
-        candidates.withColumns({"_block": block + width, time: closes, "_turn": closing}),
-    )
-    running = Window.partitionBy(key, "_block").rowsBetween(Window.unboundedPreceding, 0)
-    turn = F.col("_turn")
-    opened = F.max(F.when(turn == opening, F.col(value))).over(running.orderBy(time, turn))
-    not_closed = F.max(F.when(turn == closing, F.col(value))).over(running.orderBy(F.desc(time), turn.desc()))
-    return (
-        timeline.withColumn(value, F.greatest(opened, not_closed))
-        .where((turn == fact) & F.col(value).isNotNull())
-        .select(*facts.columns, value)
-    )
-
-
-def none_within(facts: DataFrame, others: DataFrame, key: str, time: str, tolerance: int) -> DataFrame:
-    """The facts that have no row of `others` with their key at most `tolerance` away in `time`.
-
-    The others shrink to their first and last time per block. A block is too short to hide a gap between
-    those two, so each fact is compared with at most three summaries.
-    """
-    width = 2 * tolerance + 1
-    reaches = (
-        others.groupBy(key, floor_to(time, width))
-        .agg((F.min(time) - tolerance).alias("_from"), (F.max(time) + tolerance).alias("_to"))
-        .select(
-            F.col(key).alias("_key"),
-            "_from",
-            "_to",
-            F.explode(F.sequence(floor_to("_from", width), "_to", F.lit(width))).alias("_block"),
-        )
-    )
-    near = (
-        (F.col(key) == F.col("_key"))
-        & (floor_to(time, width) == F.col("_block"))
-        & F.col(time).between(F.col("_from"), F.col("_to"))
-    )
-    return facts.join(reaches, near, "left_anti")
+def frequent_keys(rows: DataFrame, key: str, most: int) -> DataFrame | None:
+    """The keys that have more than `most` rows, stored so that Spark knows how few they are; None without any."""
+    keys = rows.groupBy(key).count().where(F.col("count") > most).select(key)
+    return None if keys.isEmpty() else materialize(keys)

@@ -52,6 +52,7 @@ def search_by_relevance(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's page of hits, best match first and then by line id; refused requests give no rows."""
     requests = pageable_searches(requests)
     sales = materialize(sales.select("dt", *HIT_COLUMNS))
-    hits = lookup(sales, name_scores(sales, requests), ["dt", "sku_name"]).withColumn("shortfall", -F.col("score"))
+    scores = materialize(name_scores(sales, requests))
+    hits = lookup(sales, scores, ["dt", "sku_name"]).withColumn("shortfall", -F.col("score"))
     pages = requested_pages(hits, requests, ["shortfall", "order_detail_id"])
     return pages.select("request_id", "hit_no", "score", *HIT_COLUMNS)

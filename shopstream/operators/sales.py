@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import HOUR_US, SECOND_US, age_in_years, arrival_us
+from shopstream.functions.clock import MINUTE_US, SECOND_US, age_in_years, arrival_us
 from shopstream.functions.values import parse_date
 from shopstream.operators.orders import JOIN_BUFFER_S
-from shopstream.operators.relational.joins import as_of_join, best_within, lookup, none_within, stack
+from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.relational.ranking import last_per_key
+from shopstream.operators.relational.temporal import as_of_join, interval_join, none_within
 from shopstream.operators.users import earliest_users, latest_users
 from shopstream.operators.validation import FEED_ORDER
 
@@ -31,70 +32,49 @@ SALE_COLUMNS = (
 # that is greater in these was built from better knowledge. `buyer_version` is null without a buyer.
 SALE_VERSION = ("line_version", "order_version", "buyer_version")
 
-# An order id sent more often than this is matched by a sweep, since joining would multiply its lines.
-_MAX_JOINED_SENDS = 32
+# What a sale takes from a cleaned order message and from a cleaned line message.
+SOLD_ORDER_FIELDS = ("order_status", "create_time", "user_id")
+SOLD_LINE_FIELDS = ("order_detail_id", "sku_id", "sku_name", "sku_price")
 
 
 def order_side(orders: DataFrame) -> DataFrame:
     """What the match needs of cleaned order messages: `order_id`, arrival `at_us` and the struct `order`."""
-    order = F.struct(
-        F.struct(*FEED_ORDER).alias("order_version"),
-        arrival_us().alias("order_us"),
-        "order_status",
-        "create_time",
-        "user_id",
-    )
+    order = F.struct(*FEED_ORDER, arrival_us().alias("at_us"), *SOLD_ORDER_FIELDS)
     return orders.select(F.col("id").alias("order_id"), arrival_us().alias("at_us"), order.alias("order"))
 
 
 def line_side(lines: DataFrame) -> DataFrame:
     """What the match needs of cleaned line messages, with their arrival `at_us`."""
-    return lines.select(
+    return lines.select("order_id", arrival_us().alias("at_us"), *FEED_ORDER, *SOLD_LINE_FIELDS)
+
+
+def project_sales(pairs: DataFrame) -> DataFrame:
+    """Lines with a partner `order` as versions of a sale. `at_us` becomes the later arrival, when it was complete."""
+    return pairs.select(
         "order_id",
-        arrival_us().alias("at_us"),
+        *SOLD_LINE_FIELDS,
+        *(f"order.{name}" for name in SOLD_ORDER_FIELDS),
+        F.substring("order.create_time", 1, 10).alias("dt"),
+        F.greatest("at_us", "order.at_us").alias("at_us"),
         F.struct(*FEED_ORDER).alias("line_version"),
-        "order_detail_id",
-        "sku_id",
-        "sku_name",
-        "sku_price",
+        F.struct(*(f"order.{name}" for name in FEED_ORDER)).alias("order_version"),
     )
 
 
-def winning_pairs(pairs: DataFrame) -> DataFrame:
-    """From lines with a partner `order`, one per line id: the last line message, with the last of its partners.
-
-    `at_us` becomes the later of the two arrivals: the moment the sale was complete.
-    """
-    flat = pairs.select("*", "order.*").withColumn("at_us", F.greatest("at_us", "order_us")).drop("order", "order_us")
-    best = last_per_key(flat, ["order_detail_id"], ["line_version", "order_version"])
-    return best.withColumn("dt", F.substring("create_time", 1, 10))
+def winning_sales(versions: DataFrame) -> DataFrame:
+    """One version per line id: that of the last line message, with the last of its partners."""
+    return last_per_key(versions, ["order_detail_id"], ["line_version", "order_version"])
 
 
-def match_lines(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
-    """From the two sides, the winning pair of every line whose order arrived at most `buffer_s` from it."""
-    tolerance = buffer_s * SECOND_US
-
-    def joined(partners: DataFrame) -> DataFrame:
-        in_time = F.abs(F.col("at_us") - F.col("order.order_us")) <= tolerance
-        return lines.join(partners.drop("at_us"), "order_id").where(in_time)
-
-    resent = orders.groupBy("order_id").count().where(F.col("count") > _MAX_JOINED_SENDS).select("order_id")
-    if resent.isEmpty():
-        pairs = joined(orders)
-    else:
-        busy_lines, busy_orders = (
-            lookup(side, resent, ["order_id"], "left_semi").distinct() for side in (lines, orders)
-        )
-        pairs = stack(
-            joined(lookup(orders, resent, ["order_id"], "left_anti")),
-            best_within(busy_lines, busy_orders, "order_id", "at_us", "order", tolerance),
-        )
-    return winning_pairs(pairs)
+def sale_versions(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
+    """From cleaned messages, a version of the sale for each line and order that arrived within `buffer_s`."""
+    pairs = interval_join(line_side(lines), order_side(orders), "order_id", "at_us", "order", buffer_s * SECOND_US)
+    return project_sales(pairs)
 
 
 def interval_join_orders(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
-    """`match_lines` for cleaned order and line messages: sales that have no buyer details yet."""
-    return match_lines(order_side(orders), line_side(lines), buffer_s)
+    """From cleaned messages, one sale per line whose order arrived within `buffer_s`, without buyer details."""
+    return winning_sales(sale_versions(orders, lines, buffer_s))
 
 
 def _buyers(users: DataFrame, *extra: Column) -> DataFrame:
@@ -120,7 +100,7 @@ def with_buyer_at_sale(matches: DataFrame, users: DataFrame, unknown_age: int |
     A sale without a known buyer or birthday is kept and gets `unknown_age`.
     """
     versions = _buyers(users, arrival_us().alias("at_us"))
-    return _describe_buyer(as_of_join(matches, versions, "user_id", "at_us", "buyer", HOUR_US), unknown_age)
+    return _describe_buyer(as_of_join(matches, versions, "user_id", "at_us", "buyer", MINUTE_US), unknown_age)
 
 
 def with_latest_buyer(matches: DataFrame, users: DataFrame, unknown_age: int | None = 0) -> DataFrame:
@@ -128,6 +108,11 @@ def with_latest_buyer(matches: DataFrame, users: DataFrame, unknown_age: int | N
     return _describe_buyer(lookup(matches, _buyers(latest_users(users)), ["user_id"], "left"), unknown_age)
 
 
+def without_buyer(matches: DataFrame) -> DataFrame:
+    """Sales for a reader to whom buyers do not matter."""
+    return matches.select(*(name for name in (*SALE_COLUMNS, *SALE_VERSION) if name in matches.columns))
+
+
 def repair_buyers(sales: DataFrame, users: DataFrame) -> DataFrame:
     """The sales that had no buyer although the account exists by now, described by its first version."""
     orphans = sales.where(F.isnull("buyer_version"))

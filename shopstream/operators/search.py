@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.numbers import percentage, quotient
+from shopstream.functions.payloads import KEEP_NULLS
 from shopstream.functions.text import tokens
 from shopstream.functions.values import empty_to_null, non_empty
 from shopstream.operators.orders import with_order_time
@@ -20,14 +21,18 @@ from shopstream.operators.sales import SALE_COLUMNS
 from shopstream.session import materialize
 
 # The groups of shares in a search response, with the label of each share.
+BY_AGE, BY_GENDER = "Buyers by age", "Buyers by gender"
 SHARE_LABELS = {
-    "Buyers by age": {"under_20": "Under 20", "age_20_29": "20 to 29", "age_30_plus": "30 and over"},
-    "Buyers by gender": {"male": "Male", "female": "Female"},
+    BY_AGE: {"under_20": "Under 20", "age_20_29": "20 to 29", "age_30_plus": "30 and over"},
+    BY_GENDER: {"male": "Male", "female": "Female"},
 }
 SHARES = tuple(name for labels in SHARE_LABELS.values() for name in labels)
 
-AGE_BUCKETS = 120
-GENDER_BUCKETS = 2
+# How many of its largest buckets each facet keeps.
+FACET_BUCKETS = {"age": 120, "gender": 2}
+
+# Up to this place, Spark limits a ranking in every map task before it shuffles.
+_SHALLOW_HITS = 1000
 
 HIT_COLUMNS = (
     "order_detail_id",
@@ -130,12 +135,27 @@ def search_sales(sales: DataFrame, keyword: str | None, page: int = 1, page_size
         )
         for title, labels in SHARE_LABELS.items()
     ]
-    response = F.to_json(F.struct("total", "detail", F.array(*stat).alias("stat")), {"ignoreNullFields": "false"})
+    response = F.to_json(F.struct("total", "detail", F.array(*stat).alias("stat")), KEEP_NULLS)
     return answer.select("total", "detail", *_shares()).select(
         "total", F.array_join("detail.order_detail_id", ",").alias("page_ids"), *SHARES, response.alias("response")
     )
 
 
+def matched_names(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request with each `sku_name` that it hits, and the number of `hits` of that name on the searched day."""
+    requests = with_search(requests)
+    names = with_name_tokens(sales.groupBy("dt", "sku_name").agg(F.count("*").alias("hits")))
+    return lookup(requests, match_queries(names, requests), SEARCH).select("request_id", "sku_name", "hits")
+
+
+def count_hits(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request's `total` of hits, for which sales need no buyer details."""
+    requests = with_search(requests)
+    names = with_name_tokens(sales.groupBy("dt", "sku_name").count())
+    totals = match_queries(names, requests).groupBy(*SEARCH).agg(F.sum("count").alias("total"))
+    return lookup(requests, totals, SEARCH, "left").select("request_id", F.zeroifnull("total").alias("total"))
+
+
 def search_shares(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's total and shares. Sales are counted per name first, so a name is matched once a day."""
     requests = with_search(requests)
@@ -146,14 +166,20 @@ def search_shares(sales: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def search_facets(sales: DataFrame, requests: DataFrame) -> DataFrame:
+def share_slices(shares: DataFrame, title: str) -> DataFrame:
+    """One group of `SHARE_LABELS` from the result of `search_shares`, as the `name` and `value` of a pie's slices."""
+    slices = [F.col(name).alias(label) for name, label in SHARE_LABELS[title].items()]
+    return shares.select("request_id", *slices).unpivot("request_id", None, "name", "value")
+
+
+def search_facets(sales: DataFrame, requests: DataFrame, facets: Sequence[str] = tuple(FACET_BUCKETS)) -> DataFrame:
     """Every request's largest buckets of hits by buyer age and by gender."""
     requests = with_search(requests)
     names = with_name_tokens(sales.groupBy("dt", "sku_name", "user_age", "user_gender").count())
     by_age = F.col("facet") == "age"
     buckets = (
         match_queries(names, requests)
-        .withColumn("facet", F.explode(F.lit(["age", "gender"])))
+        .withColumn("facet", F.explode(F.lit(list(facets))))
         .groupBy(
             *SEARCH,
             "facet",
@@ -164,8 +190,8 @@ def search_facets(sales: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("bucket", F.coalesce(F.col("age").cast("string"), "gender"))
         .where(F.isnotnull("bucket"))
     )
-    largest = top_per_key(buckets, [*SEARCH, "facet"], [F.desc("hits"), "age", "gender"], AGE_BUCKETS)
-    largest = largest.where(by_age | (F.col("place") <= GENDER_BUCKETS))
+    largest = top_per_key(buckets, [*SEARCH, "facet"], [F.desc("hits"), "age", "gender"], FACET_BUCKETS["age"])
+    largest = largest.where(by_age | (F.col("place") <= FACET_BUCKETS["gender"]))
     return lookup(requests, largest, SEARCH).select("request_id", "facet", "bucket", "hits", "place")
 
 
@@ -184,11 +210,22 @@ def pageable_searches(requests: DataFrame) -> DataFrame:
 
 
 def requested_pages(hits: DataFrame, requests: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number each search's hits from 1 as `hit_no` in the given order, and give every request its page."""
-    numbered = in_sequence(hits, SEARCH, order)
-    paged = lookup(numbered, requests.select(*SEARCH, "page_size").distinct(), SEARCH).withColumns(
-        {"hit_no": F.col("rows_before") + 1, "start_page": quotient("rows_before", F.col("page_size")) + 1}
-    )
+    """Number each search's hits from 1 as `hit_no` in the given order, and give every request its page.
+
+    Most pages lie near the top, so only a search's first hits are shuffled. All hits are numbered, in ranges,
+    just for the searches with a deeper page.
+    """
+    last_hit = F.col("start_page").cast("bigint") * F.col("page_size")
+    is_deep = last_hit > _SHALLOW_HITS
+    depth, any_deep = requests.agg(F.max(F.when(~is_deep, last_hit)), F.bool_or(is_deep)).first()
+    depth = depth or 1
+    numbered = top_per_key(hits, SEARCH, order, depth, "hit_no").withColumn("hit_no", F.col("hit_no").cast("bigint"))
+    if any_deep:
+        deep_hits = lookup(hits, requests.where(is_deep).select(*SEARCH).distinct(), SEARCH, "left_semi")
+        deep_hits = in_sequence(deep_hits, SEARCH, order).withColumn("hit_no", F.col("rows_before") + 1)
+        numbered = stack(numbered, deep_hits.where(F.col("hit_no") > depth).select(*numbered.columns))
+    paged = lookup(numbered, requests.select(*SEARCH, "page_size").distinct(), SEARCH)
+    paged = paged.withColumn("start_page", quotient(F.col("hit_no") - 1, F.col("page_size")) + 1)
     return paged.join(requests, [*SEARCH, "page_size", "start_page"])
 
 
@@ -197,7 +234,7 @@ def search_pages(sales: DataFrame, requests: DataFrame) -> DataFrame:
     requests = pageable_searches(requests)
     sales = materialize(sales.select("dt", *HIT_COLUMNS))
     names = match_queries(with_name_tokens(sales.select("dt", "sku_name").distinct()), requests)
-    hits = lookup(sales, names.select(*SEARCH, "sku_name"), ["dt", "sku_name"])
+    hits = lookup(sales, materialize(names.select(*SEARCH, "sku_name")), ["dt", "sku_name"])
     return requested_pages(hits, requests, ["order_detail_id"]).select("request_id", "hit_no", *HIT_COLUMNS)
 
 

@@ -1,4 +1,9 @@
-"""Visits: a device's launches and actions until it stays idle for a while."""
+"""Visits: a device's launches and actions until it stays idle for a while.
+
+Spark's session window sorts all of a device's rows in one task. Here time is cut into stretches as long as the
+idle gap. No session can end inside one, so the rows shrink to one piece per device and stretch before anything
+is put in order, and a stretch is all that it takes to find a row's session.
+"""
 
 from __future__ import annotations
 
@@ -14,46 +19,68 @@ from shopstream.operators.relational.runs import with_run_number
 
 IDLE_MS = 30 * MINUTE_MS
 
+_COUNTS = ("launches", "actions", "coupons")
+
 
 def visit_rows(launches: DataFrame, actions: DataFrame) -> DataFrame:
     """Launches and actions in the one narrow layout that sessions are cut from."""
-    shared = ("seq", "mid", "uid", "ts")
+    shared = ("seq", "arrival_ts", "mid", "uid", "ts")
     return stack(
         launches.select(*shared, F.lit(True).alias("is_launch")),
         actions.select(*shared, F.lit(False).alias("is_launch"), is_coupon().alias("is_coupon")),
     )
 
 
-def device_sessions(rows: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
-    """One row per visit, with its extent, its counts and its distinct accounts. Repeated rows count once.
+def _weighted_once(rows: DataFrame) -> DataFrame:
+    """Rows with a `weight` that adds up to 1 over all copies of a row.
 
-    Spark's session window sorts all of a device's rows in one task. Here they first shrink to one piece per
-    stretch of `idle_ms`, within which no session can end, and only the pieces are put in order.
+    Unlike `distinct`, this leaves the rows where they are, so that they still combine before the next shuffle.
     """
-    rows = rows.withColumn("stretch", floor_to("ts", idle_ms))
-    pieces = (
-        rows.drop("uid")
-        .distinct()
-        .groupBy("mid", "stretch")
+    surplus = rows.groupBy(*rows.columns).agg((1 - F.count("*")).alias("weight")).where(F.col("weight") < 0)
+    return stack(rows.withColumn("weight", F.lit(1)), surplus)
+
+
+def session_pieces(rows: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """The extent and the counts of each device's rows in each stretch. Repeated rows count once."""
+    counted = (F.col("is_launch"), ~F.col("is_launch"), F.col("is_coupon"))
+    return (
+        _weighted_once(rows.select("seq", "mid", "ts", "is_launch", "is_coupon"))
+        .groupBy("mid", floor_to("ts", idle_ms).alias("stretch"))
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
-            F.count_if("is_launch").alias("launches"),
-            F.count_if(~F.col("is_launch")).alias("actions"),
-            F.count_if("is_coupon").alias("coupons"),
+            *(F.sum(F.when(holds, F.col("weight")).otherwise(0)).alias(name) for name, holds in zip(_COUNTS, counted)),
         )
+        .drop("stretch")
     )
-    pieces = with_run_number(pieces, ["mid"], "start_ts", "end_ts", idle_ms)
-    sightings = rows.where(non_empty("uid")).select("mid", "stretch", "uid").distinct()
-    accounts = lookup(sightings, pieces, ["mid", "stretch"]).select("mid", "run_no", "uid").distinct()
+
+
+def merge_sessions(pieces: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Join pieces, and whole sessions among them, that are at most `idle_ms` apart."""
     return (
-        stack(pieces, accounts)
+        with_run_number(pieces, ["mid"], "start_ts", "end_ts", idle_ms)
         .groupBy("mid", "run_no")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
-            *(F.sum(name).alias(name) for name in ("launches", "actions", "coupons")),
-            F.count("uid").alias("accounts"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
         )
         .drop("run_no")
     )
+
+
+def session_accounts(sessions: DataFrame, sightings: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """From sightings (`mid`, `uid`, `ts`), each account of each session once, with a time `ts` that finds it again."""
+    stretches = F.explode(F.sequence(floor_to("start_ts", idle_ms), "end_ts", F.lit(idle_ms)))
+    seen = sightings.where(non_empty("uid")).select("mid", floor_to("ts", idle_ms).alias("ts"), "uid").distinct()
+    return (
+        lookup(seen, sessions.select("mid", "start_ts", stretches.alias("ts")), ["mid", "ts"])
+        .groupBy("mid", "start_ts", "uid")
+        .agg(F.min("ts").alias("ts"))
+    )
+
+
+def with_account_counts(sessions: DataFrame, sightings: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Add each session's number of distinct `accounts`."""
+    counts = session_accounts(sessions, sightings, idle_ms).groupBy("mid", "start_ts").count()
+    return sessions.join(counts, ["mid", "start_ts"], "left").withColumn("accounts", F.zeroifnull("count")).drop("count")

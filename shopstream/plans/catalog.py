@@ -19,14 +19,20 @@ from shopstream.plans import (
     purchases,
     sales,
     search,
-    steps,
 )
+from shopstream.plans.steps import alerts as alert_steps
+from shopstream.plans.steps import devices as device_steps
+from shopstream.plans.steps import ingest as ingest_steps
+from shopstream.plans.steps import orders as order_steps
+from shopstream.plans.steps import sales as sale_steps
+from shopstream.plans.steps import search as search_steps
 
-AREAS = (ingest, devices, dashboard, orders, sales, search, purchases, abuse, behaviour, estimates, predictions, steps)
+AREAS = (ingest, devices, dashboard, orders, sales, search, purchases, abuse, behaviour, estimates, predictions)
+STEPS = (ingest_steps, device_steps, order_steps, sale_steps, search_steps, alert_steps)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
-    for area in AREAS
+    for area in (*AREAS, *STEPS)
     for name, member in vars(area).items()
     if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopstream.batch.devices import backfill_active_devices, load_launches, replay_archived_day
 from shopstream.operators import devices
 from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
-from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, new_warehouse, run
+from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, SHOP_ZONE, new_warehouse, run
 from shopstream.sources.inputs import InputFolder
 from shopstream.streaming import devices as jobs
 from shopstream.streaming.ingest import log_ingest_job
@@ -27,10 +27,10 @@ def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(jobs.device_register_job, spark, data_dir).device_register.read()
 
 
-def dau_local_backfill(spark: SparkSession, data_dir: str, zone: str = "+08:00") -> DataFrame:
+def dau_local_backfill(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
     """The active device table rebuilt in batch, with days and hours in the shop's own time zone."""
     warehouse = run(backfill_active_devices, spark, data_dir, zone=zone)
-    return warehouse.active_devices.read().select(*ACTIVE_DEVICE_COLUMNS)
+    return warehouse.active_devices.read_unmerged().select(*ACTIVE_DEVICE_COLUMNS)
 
 
 def dau_incremental_load(spark: SparkSession, data_dir: str, border: datetime = DEFAULT_LOAD_BORDER) -> DataFrame:

@@ -11,23 +11,23 @@ from shopstream.sources.warehouse import Warehouse
 from shopstream.streaming import sales as jobs
 
 
-def _stored_sales(warehouse: Warehouse) -> DataFrame:
-    return for_export(warehouse.sales.read().select(*SALE_COLUMNS))
+def _rebuilt_sales(warehouse: Warehouse) -> DataFrame:
+    return for_export(warehouse.sales.read_unmerged().select(*SALE_COLUMNS))
 
 
 def sale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table as the streaming job keeps it, with each buyer as known at the time."""
-    return _stored_sales(run(jobs.sale_job, spark, data_dir))
+    return for_export(run(jobs.sale_job, spark, data_dir).sales.read().select(*SALE_COLUMNS))
 
 
 def sale_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table rebuilt in batch, with each buyer described by their latest version."""
-    return _stored_sales(run(backfill_sales, spark, data_dir, latest_buyers=True))
+    return _rebuilt_sales(run(backfill_sales, spark, data_dir, latest_buyers=True))
 
 
 def changes_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table rebuilt in one batch straight from the change log."""
-    return _stored_sales(run(backfill_sales_from_changes, spark, data_dir))
+    return _rebuilt_sales(run(backfill_sales_from_changes, spark, data_dir))
 
 
 def sale_buyer_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,210 +1 @@
 """Single steps of the jobs, for seeing what a job makes of its input on the way to its table."""
-
-from __future__ import annotations
-
-from datetime import date, datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shopstream.batch.devices import backfill_active_devices
-from shopstream.functions.clock import arrival_ms, day_text
-from shopstream.operators import alerts, changes, dashboard, devices, logs, orders, sales, search, users
-from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
-from shopstream.operators.relational.joins import lookup, stack
-from shopstream.operators.sales import BUYER_COLUMNS, SALE_COLUMNS
-from shopstream.operators.validation import FEED_ORDER
-from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, for_export, new_warehouse, run
-from shopstream.schemas import ORDER_FIELDS, TOPICS
-from shopstream.sources.inputs import InputFolder
-from shopstream.sources.topics import PUBLISHED_TOPICS, decode_messages
-from shopstream.streaming.ingest import changelog_job, log_ingest_job
-from shopstream.streaming.runtime import StreamingJob
-from shopstream.streaming.watermarked import first_launches_within, order_line_pairs_within
-
-_MATCH_COLUMNS = tuple(name for name in SALE_COLUMNS if name not in BUYER_COLUMNS)
-
-
-def _change_kind() -> list[Column]:
-    return [F.col("table").alias("table_name"), F.col("type").alias("change_type")]
-
-
-def _published_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return changes.table_changes(InputFolder(spark, data_dir).change_entries(), table)
-
-
-def stamp_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed post as one line of JSON whose `ts` is the receive time."""
-    stamped = logs.stamp_logs(InputFolder(spark, data_dir).table("raw_logs"))
-    return stamped.where(F.isnotnull("ts")).select("seq", "dt", "ts", "message")
-
-
-def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic that each post goes to."""
-    return logs.route_logs(logs.stamp_logs(InputFolder(spark, data_dir).table("raw_logs"))).select("seq", "topic")
-
-
-def archive_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's folder of the log archive: its number of messages and their first and last stamp."""
-    archived = logs.decode_stamped(run(log_ingest_job, spark, data_dir).archive.read(), fields=())
-    return archived.groupBy("dt").agg(
-        F.count("*").alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-
-
-def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages the two ingest jobs publish to each of the five topics per day."""
-    warehouse = run(log_ingest_job, spark, data_dir)
-    changelog_job(spark, data_dir, warehouse.root)
-    messages = stack(*(warehouse.topics.read(*topics) for topics in PUBLISHED_TOPICS.values()))
-    return messages.groupBy("topic", day_text(arrival_ms()).alias("dt")).agg(F.count("*").alias("messages"))
-
-
-def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The startup topic as its consumers see it: decoded, but not yet validated."""
-    messages = run(log_ingest_job, spark, data_dir).topics.read(TOPICS["startup_log"])
-    return decode_messages(messages, "startup_log")
-
-
-def read_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed change entry with its kind and its number of row images."""
-    entries = InputFolder(spark, data_dir).change_entries().where("well_formed")
-    return entries.select("seq", "entry_type", *_change_kind(), F.zeroifnull(F.array_size("data")).alias("images"))
-
-
-def filter_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that change at least one row."""
-    entries = changes.filter_row_changes(InputFolder(spark, data_dir).change_entries())
-    return entries.select("seq", *_change_kind(), F.array_size("data").alias("images"))
-
-
-def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every changed row of every table, by its place in the log and its id."""
-    rows = changes.decode_images(changes.flatten_changes(InputFolder(spark, data_dir).change_entries()), ["id"])
-    return rows.select(*FEED_ORDER, *_change_kind(), F.col("id").alias("row_id"))
-
-
-def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic that each published row, and each malformed entry, goes to."""
-    return changes.route_changes(InputFolder(spark, data_dir).change_entries()).select(*FEED_ORDER, "topic")
-
-
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log's new orders, decoded and checked, with date and hour derived and phones masked."""
-    cleaned = orders.clean_orders(_published_rows(spark, data_dir, "order_info"))
-    return for_export(cleaned.select(*FEED_ORDER, *ORDER_FIELDS, "create_date", "create_hour"))
-
-
-def parse_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log's new order lines, decoded and checked, with price and units as numbers."""
-    return for_export(orders.clean_lines(_published_rows(spark, data_dir, "order_detail")).drop("arrival_ts"))
-
-
-def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log's new and changed accounts, decoded and checked."""
-    return users.clean_users(_published_rows(spark, data_dir, "user_info")).drop("arrival_ts")
-
-
-def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last version of every account in the change log."""
-    return users.latest_users(parse_users(spark, data_dir))
-
-
-def first_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's first posted launch of each day."""
-    return devices.first_launches(logs.posted_launches(logs.decode_posts(InputFolder(spark, data_dir).table("raw_logs"))))
-
-
-def exclude_seen_devices(spark: SparkSession, data_dir: str, border: datetime = DEFAULT_LOAD_BORDER) -> DataFrame:
-    """The launches that arrive from `border` on, without those of devices already counted for their day."""
-    launches, early = InputFolder(spark, data_dir).launches(), F.col("arrival_ts") < border
-    unseen = devices.exclude_seen_devices(launches.where(~early), devices.device_days(launches.where(early)))
-    return unseen.select("seq", "log_date", "mid", "ts")
-
-
-def stream_daily_dedup(spark: SparkSession, data_dir: str, max_delay: str = "27 hours") -> DataFrame:
-    """The active device table as kept from watermarked state, which forgets a day once `max_delay` has passed."""
-    with StreamingJob(spark, "daily_dedup", data_dir, new_warehouse(spark).root, live=False) as job:
-        table = job.warehouse.active_devices
-        launches = logs.with_log_time(job.accepted("startup_log"))
-        job.each_batch("upsert", first_launches_within(launches, max_delay), lambda batch, _: table.upsert(batch))
-    return table.read().select(*ACTIVE_DEVICE_COLUMNS)
-
-
-def scan_day(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """One day of the stored active device table, read without listing any other."""
-    return run(backfill_active_devices, spark, data_dir).active_devices.read([str(day)]).select(*ACTIVE_DEVICE_COLUMNS)
-
-
-def dau_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's active devices, and how many of them are new."""
-    return dashboard.dau_daily(devices.device_days(InputFolder(spark, data_dir).launches()))
-
-
-def dau_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's devices by the hour of their first launch."""
-    return dashboard.dau_hourly(devices.device_days(InputFolder(spark, data_dir).launches()))
-
-
-def revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's order revenue."""
-    return for_export(dashboard.revenue_daily(InputFolder(spark, data_dir).orders()))
-
-
-def revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue of each hour that has any."""
-    return for_export(dashboard.revenue_hourly(InputFolder(spark, data_dir).orders()))
-
-
-def fill_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue of all 24 hours of each day with an order."""
-    hourly = dashboard.revenue_hourly(InputFolder(spark, data_dir).orders())
-    hourly = hourly.withColumnRenamed("create_hour", "report_hour")
-    return for_export(dashboard.fill_hours(hourly, ["create_date"], ["orders", "order_amount"]))
-
-
-def interval_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the order that arrived within ten minutes of it: sales before their buyer is added."""
-    return for_export(InputFolder(spark, data_dir).matched_lines().select(*_MATCH_COLUMNS))
-
-
-def stream_order_join(spark: SparkSession, data_dir: str, max_delay: str = "1 hour") -> DataFrame:
-    """The same matches from a stream-stream join, which forgets messages once `max_delay` has passed."""
-    with StreamingJob(spark, "order_join", data_dir, new_warehouse(spark).root, live=False) as job:
-        order_stream = orders.clean_orders(job.source.stream("order_info"))
-        pairs = order_line_pairs_within(order_stream, orders.clean_lines(job.source.stream("order_detail")), max_delay)
-        path = job.warehouse.location("topics", "order_line_pairs")
-        job.start("join", pairs.writeStream.format("parquet").option("path", path))
-    return for_export(sales.winning_pairs(spark.read.schema(pairs.schema).parquet(path)).select(*_MATCH_COLUMNS))
-
-
-def enrich_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's buyer as the account is now."""
-    inputs = InputFolder(spark, data_dir)
-    enriched = sales.with_latest_buyer(inputs.matched_lines(), inputs.user_messages())
-    return enriched.select("order_detail_id", "user_id", *BUYER_COLUMNS)
-
-
-def enrich_with_users_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's buyer as the account was when the sale was complete."""
-    return InputFolder(spark, data_dir).sales().select("order_detail_id", "user_id", *BUYER_COLUMNS)
-
-
-def match_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged search with each product name that it hits, and that name's sales on the searched day."""
-    inputs = InputFolder(spark, data_dir)
-    requests = search.with_search(inputs.table("search_requests"))
-    names = search.with_name_tokens(inputs.matched_lines().groupBy("dt", "sku_name").agg(F.count("*").alias("hits")))
-    return lookup(requests, search.match_queries(names, requests), search.SEARCH).select("request_id", "sku_name", "hits")
-
-
-def filter_coupon_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every window that breaks the coupon rule, with its number of accounts."""
-    windows = alerts.abusive_windows(InputFolder(spark, data_dir).actions())
-    return windows.select("mid", alerts.window_end().alias("window_end"), "accounts")
-
-
-def throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of those windows, the one that raises each device's alert of the minute."""
-    windows = alerts.abusive_windows(InputFolder(spark, data_dir).actions())
-    return alerts.throttle_windows(windows).withColumnRenamed("window_ts", "ts")

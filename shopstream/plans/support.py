@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
 from shopstream.session import scratch_location
+from shopstream.sources.inputs import InputFolder
 from shopstream.sources.warehouse import Warehouse
 
 # The day and the keyword that queries for a single day or search use unless they are given others.
 DEFAULT_DAY = date(2024, 1, 15)
 DEFAULT_KEYWORD = "手机"
 
+SHOP_ZONE = "+08:00"
+
 # The time of arrival at which queries about incremental loads end the first load.
 DEFAULT_LOAD_BORDER = datetime(2024, 1, 15, 12, tzinfo=UTC)
 
@@ -25,13 +28,18 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_location(spark, "warehouse"))
 
 
-def run(job: Callable[..., object], spark: SparkSession, data_dir: str, **options) -> Warehouse:
+def run(job: Callable[..., object], spark: SparkSession, source: str | InputFolder, **options) -> Warehouse:
     """Run a job over all of its input into a new warehouse, and return that warehouse."""
     warehouse = new_warehouse(spark)
-    job(spark, data_dir, warehouse.root, **options)
+    job(spark, source, warehouse.root, **options)
     return warehouse
 
 
+def run_as_one_batch(job: Callable[..., object], spark: SparkSession, data_dir: str) -> Warehouse:
+    """`run` for a job with a watermark, which then drops nothing, however the rows are spread over the files."""
+    return run(job, spark, InputFolder(spark, data_dir, max_files_per_batch=2**31 - 1))
+
+
 def for_export(rows: DataFrame) -> DataFrame:
     """Turn exact amounts into doubles and lists into comma-joined text, which any client can show."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

@@ -11,15 +11,17 @@ from shopstream.operators.search import search_sales
 from shopstream.sources.warehouse import Warehouse
 
 
-def daily_totals(warehouse: Warehouse, day: date) -> DataFrame:
-    """A day's active devices, new devices and revenue. Telling new devices takes the earlier days too."""
-    return dashboard.daily_totals(warehouse.active_devices.read(), warehouse.orders.read([str(day)]), day)
+def daily_totals(warehouse: Warehouse, day: date, as_json: bool = False) -> DataFrame:
+    """A day's active devices, new devices and revenue. Telling new devices takes the earlier days' ids too."""
+    totals = dashboard.daily_totals(warehouse.active_devices.read_unmerged(), warehouse.orders.read([str(day)]), day)
+    return dashboard.totals_as_json(totals) if as_json else totals
 
 
-def hourly_comparison(warehouse: Warehouse, metric: str, day: date) -> DataFrame:
+def hourly_comparison(warehouse: Warehouse, metric: str, day: date, as_json: bool = False) -> DataFrame:
     """The 24 hours of 'dau' or 'order_amount' on a day and on the day before."""
     days = dashboard.with_day_before(day)
-    return dashboard.hourly_comparison(warehouse.active_devices.read(days), warehouse.orders.read(days), [metric], day)
+    hours = dashboard.hourly_comparison(warehouse.active_devices.read(days), warehouse.orders.read(days), [metric], day)
+    return dashboard.comparison_as_json(hours) if as_json else hours
 
 
 def sale_search(warehouse: Warehouse, day: date, keyword: str | None, page: int = 1, page_size: int = 5) -> DataFrame:

@@ -22,10 +22,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set when a session starts. Jobs build the same long plans every few seconds, so they keep
+# more generated classes, and do without noting the Python call site of every expression.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` and the cluster's own take precedence."""
-    builder = SparkSession.builder.appName("shopstream").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("shopstream").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

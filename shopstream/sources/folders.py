@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A stream works off a backlog of files in steps of this size, each of which is committed on its own.
+BACKLOG_STEP_BYTES = 256 * 1024**3
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -35,8 +40,10 @@ def partition_values(spark: SparkSession, location: str, column: str) -> list[st
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    # Fetched as one text `{path,path}`, since asking Java for each entry on its own takes longer than the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    entries = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(re.findall(rf"/{column}=([^/,}}]+)[,}}]", entries))
 
 
 def read_partitions(spark: SparkSession, location: str, schema: StructType, folders: list[str]) -> DataFrame:
@@ -47,6 +54,16 @@ def read_partitions(spark: SparkSession, location: str, schema: StructType, fold
     return spark.read.schema(schema).option("basePath", location).parquet(*paths).select(*schema.names)
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, location: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The present and future Parquet files of a location, in batches of a bounded size or number of files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch:
+        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(location)
+    return reader.option("maxBytesPerTrigger", BACKLOG_STEP_BYTES).parquet(location)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators.changes import parse_entries
+from shopstream.operators.changes import parse_entries, table_changes
 from shopstream.operators.devices import first_launches
 from shopstream.operators.logs import with_log_time
 from shopstream.operators.orders import clean_lines, clean_orders, current_lines, current_orders, ordered_lines
@@ -14,7 +14,7 @@ from shopstream.operators.sales import interval_join_orders, with_buyer_at_sale
 from shopstream.operators.users import clean_users
 from shopstream.operators.validation import accepted
 from shopstream.schemas import INPUT_SCHEMAS
-from shopstream.sources.folders import is_file
+from shopstream.sources.folders import file_stream, is_file
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,11 @@ class InputFolder:
 
     def stream(self, feed: str) -> DataFrame:
         """One input table as a stream of its present and future files."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[feed])
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         location = f"{self.path}/{feed}.parquet"
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it fits.
-        return reader.parquet(f"{self.path}/{{{feed}.parquet}}" if is_file(self.spark, location) else location)
+        if is_file(self.spark, location):
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it fits.
+            location = f"{self.path}/{{{feed}.parquet}}"
+        return file_stream(self.spark, INPUT_SCHEMAS[feed], location, self.max_files_per_batch)
 
     def launches(self) -> DataFrame:
         """Accepted launches with their UTC date and hour; repeated rows are still there."""
@@ -85,3 +84,7 @@ class InputFolder:
     def change_entries(self) -> DataFrame:
         """The parsed entries of the change log."""
         return parse_entries(self.table("change_log"))
+
+    def changed_rows(self, table: str) -> DataFrame:
+        """The rows that the change log sends to one table's topic."""
+        return table_changes(self.change_entries(), table)

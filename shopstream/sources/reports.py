@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.payloads import KEEP_NULLS
 from shopstream.sources.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ class Reports:
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Store a report in place of its previous edition."""
-        records = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+        records = rows.select(F.to_json(F.struct("*"), KEEP_NULLS).alias("record"))
         # The blank record makes a report without rows replace the previous edition too.
         blank = self.spark.range(1).select(F.lit(None).alias("record"))
         self._table.replace_partitions(records.union(blank).withColumn("report", F.lit(name)))

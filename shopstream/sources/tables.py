@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -100,10 +100,21 @@ class KeyedTable:
         winners = self._winners(stored if among is None else stored.where(among))
         return winners.where(~F.col(DELETED)).drop(DELETED, UNDATED)
 
+    def read_unmerged(self, only: Iterable[str] | None = None) -> DataFrame:
+        """Current and replaced rows, without a shuffle. After a rebuild or compaction there are no replaced ones."""
+        return self.stored.read(only).where(~F.col(DELETED)).drop(DELETED, UNDATED, BATCH_ID)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Rows with a true `deleted` column delete their key instead."""
         self.stored.append(self._as_stored(rows))
 
+    def rebuild(self, rows: DataFrame, only: Sequence[str] | None = None) -> None:
+        """Replace the partitions that occur in `rows`, or exactly those that `only` names."""
+        if only is None:
+            self.replace_partitions(rows)
+        else:
+            self.replace_partitions(rows.where(F.col(self.partition).isin(*only)), even_if_empty=only)
+
     def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[str] = ()) -> None:
         """Make `rows` the whole content of their partitions, and of those named in `even_if_empty`."""
         placeholders = [
@@ -137,21 +148,31 @@ class RevisedTable(KeyedTable):
     """A keyed table of results that micro-batches recompute; its `columns` include the version `batch_id`.
 
     Batch numbers belong to one checkpoint, so the table and that checkpoint must be kept together.
+    `clock` names a time column that no revision of a row turns back, by which recent rows are found.
     """
 
     version: tuple[str, ...] = (BATCH_ID,)
+    clock: str | None = None
 
     def read(self, only: Iterable[str] | None = None, among: Column | None = None) -> DataFrame:
         return super().read(only, among).drop(BATCH_ID)
 
-    def read_before(self, batch_id: int, only: Iterable[str] | None = None) -> DataFrame:
-        """The rows as they were before a batch, whatever a failed attempt at that batch has written."""
-        return self.read(only, among=F.col(BATCH_ID) < batch_id)
+    def read_before(self, batch_id: int, only: Iterable[str] | None = None, since: Column | None = None) -> DataFrame:
+        """The rows as they were before a batch, whatever a failed attempt at that batch has written.
+
+        With `since`, file statistics skip everything but the rows whose `clock` has reached that value.
+        """
+        earlier = F.col(BATCH_ID) < batch_id
+        return self.read(only, among=earlier if since is None else earlier & (F.col(self.clock) >= since))
 
     def revise(self, batch_id: int, fresh: DataFrame, stale: DataFrame | None = None) -> None:
         """Upsert `fresh`, and delete the keys of `stale` that are not among them."""
         rows = self._as_stored(fresh)
         if stale is not None:
-            located = [name for name in stale.columns if name in (*self.key, self.partition)]
+            located = [name for name in stale.columns if name in (*self.key, self.partition, self.clock)]
             rows = stack(rows, stale.select(*located, F.lit(True).alias(DELETED)))
         self.upsert(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+
+    def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[str] = ()) -> None:
+        """Rebuilt rows rank below every batch, so that the streaming job can go on revising them."""
+        super().replace_partitions(rows.withColumn(BATCH_ID, F.lit(-1)), even_if_empty)

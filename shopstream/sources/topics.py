@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shopstream.operators.changes import TABLE_FIELDS, decode_images
 from shopstream.operators.logs import decode_stamped
 from shopstream.schemas import ACTION_FIELDS, DEAD_LETTER_TOPICS, LAUNCH_FIELDS, TOPICS
+from shopstream.sources.folders import file_stream
 
 MESSAGE_SCHEMA = "seq bigint, pos int, arrival_ts timestamp, value string, topic string"
 
@@ -63,8 +64,7 @@ class FolderTopics(Topics):
         return messages.writeStream.format("parquet").partitionBy("topic").option("path", f"{self.path}/{raw_feed}")
 
     def subscribe(self, *topics: str) -> DataFrame:
-        messages = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self._folder(topics))
-        return messages.where(F.col("topic").isin(*topics))
+        return file_stream(self.spark, MESSAGE_SCHEMA, self._folder(topics)).where(F.col("topic").isin(*topics))
 
     def read(self, *topics: str) -> DataFrame:
         """The messages that some topics hold now."""

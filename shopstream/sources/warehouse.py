@@ -57,9 +57,11 @@ class Warehouse:
     def _keyed(self, name: str, columns: str, **layout) -> KeyedTable:
         return KeyedTable(self.spark, self.location("tables", name), columns, **layout)
 
-    def _revised(self, name: str, columns: str, key: tuple[str, ...], partition: str = UNDATED) -> RevisedTable:
+    def _revised(
+        self, name: str, columns: str, key: tuple[str, ...], partition: str = UNDATED, clock: str | None = None
+    ) -> RevisedTable:
         path = self.location("tables", name)
-        return RevisedTable(self.spark, path, f"{columns}, {BATCH_ID} bigint", key, partition=partition)
+        return RevisedTable(self.spark, path, f"{columns}, {BATCH_ID} bigint", key, partition=partition, clock=clock)
 
     @property
     def topics(self) -> FolderTopics:
@@ -85,6 +87,12 @@ class Warehouse:
         table = self.quarantine(job)
         return self.spark.read.schema(table.schema).parquet(table.path) if table.partitions() else table.read()
 
+    @property
+    def feed_load(self) -> RevisedTable:
+        """The number of messages that each topic received per batch interval."""
+        columns = "source string, batch_start timestamp, messages bigint, arrival_date string"
+        return self._revised("feed_load", columns, ("source", "batch_start"), "arrival_date")
+
     @property
     def active_devices(self) -> KeyedTable:
         """Each device's first launch of each day."""
@@ -156,7 +164,7 @@ class Warehouse:
             f"side string, {_FEED_POSITION}, order_id string, order_detail_id string, arrival_ts timestamp, "
             "arrival_date string"
         )
-        return self._revised("unmatched_messages", columns, (*FEED_ORDER, "side"), "arrival_date")
+        return self._revised("unmatched_messages", columns, (*FEED_ORDER, "side"), "arrival_date", clock="arrival_ts")
 
     @property
     def users(self) -> KeyedTable:
@@ -186,6 +194,11 @@ class Warehouse:
         columns = "user_id string, place int, sku_id string, score double, valid_from string"
         return self._plain("recommendations", columns, "valid_from")
 
+    @property
+    def matched_lines(self) -> KeyedTable:
+        """The sales without buyers, for consumers that need not wait for accounts."""
+        return self._keyed("matched_lines", _SALE, key=("order_detail_id",), version=SALE_VERSION, partition="dt")
+
     @property
     def watched_sales(self) -> KeyedTable:
         """The sales, without buyers, from which watched keywords are counted."""
@@ -213,7 +226,12 @@ class Warehouse:
             "mid string, start_ts bigint, end_ts bigint, launches bigint, actions bigint, coupons bigint, "
             "accounts bigint, end_date string"
         )
-        return self._revised("sessions", columns, ("mid", "start_ts"), "end_date")
+        return self._revised("sessions", columns, ("mid", "start_ts"), "end_date", clock="end_ts")
+
+    @property
+    def long_session_accounts(self) -> PartitionedTable:
+        """One sighting of each account in each session that is too long for its rows to be read again."""
+        return self._plain("long_session_accounts", "mid string, uid string, ts bigint, added_on string", "added_on")
 
     @property
     def trending_items(self) -> RevisedTable:
@@ -235,4 +253,4 @@ class Warehouse:
     def kept_posts(self) -> RevisedTable:
         """Posts that are no retries, kept by the day of their last retry for the same reason as sessions."""
         columns = f"{ENVELOPE}, payload string, retries bigint, last_arrival_ts timestamp, end_date string"
-        return self._revised("kept_posts", columns, ("seq",), "end_date")
+        return self._revised("kept_posts", columns, ("seq",), "end_date", clock="last_arrival_ts")

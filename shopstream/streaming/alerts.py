@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.clock import day_text
-from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, coupon_alerts
+from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, as_evidence, coupon_alerts
 from shopstream.operators.relational.joins import lookup, stack
 from shopstream.streaming.journal import RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
@@ -19,7 +19,12 @@ def _near(rows: DataFrame, batch: RecordedBatch, rule: CouponRule, *offsets: int
 
 
 def alert_job(
-    spark: SparkSession, source: Source, output: str, live: bool = False, rule: CouponRule = DEFAULT_RULE
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    live: bool = False,
+    rule: CouponRule = DEFAULT_RULE,
+    late_every_s: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep the alert table: at most one alert per device and minute in which a window breaks the coupon rule.
 
@@ -40,7 +45,7 @@ def alert_job(
             stale = _near(table.read_before(batch.id, reach.days()), batch, rule, 0, 1)
             table.revise(batch.id, fresh.withColumn(table.partition, day_text("ts")), stale)
 
-        actions = job.accepted("event_log").select("mid", "ts", "seq", "evid", "uid", "itemid")
-        job.each_recorded_batch("decide", actions, decide)
+        actions = job.gather_late(job.accepted("event_log"), late_every_s)
+        job.each_recorded_batch("decide", as_evidence(actions), decide)
         job.quarantine_rejects("event_log")
     return job.queries

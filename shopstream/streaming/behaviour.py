@@ -6,61 +6,91 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.clock import SECOND_MS, arrival_ms, day_text
+from shopstream.functions.clock import HOUR_MS, SECOND_MS, arrival_ms, day_text
 from shopstream.operators.deliveries import MAX_LAG_MS, RETRY_GAP_S, as_bursts, is_late, merge_bursts
 from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import lookup, stack
-from shopstream.operators.sessions import IDLE_MS, device_sessions, visit_rows
+from shopstream.operators.sessions import (
+    IDLE_MS,
+    merge_sessions,
+    session_accounts,
+    session_pieces,
+    visit_rows,
+    with_account_counts,
+)
 from shopstream.operators.trending import TREND_WINDOW_MS, item_clicks, trend_window_ends, trending_items
-from shopstream.sources.tables import RevisedTable
+from shopstream.session import materialize
+from shopstream.sources.tables import PartitionedTable, RevisedTable
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
+_LONG_SESSION_MS = HOUR_MS
 
-def _lasting_until(table: RevisedTable, batch_id: int, end_ms: Column, moment_ms: int) -> DataFrame:
-    """The stored runs, of a table kept by the day they end, that do not end before a moment."""
+
+def _days_from(table: RevisedTable, moment_ms: int) -> list[str]:
+    """The stored days from that of a moment on."""
     (first_day,) = Reach.between(moment_ms, moment_ms).days()
-    days = [day for day in table.stored.partitions() if day >= first_day]
-    return table.read_before(batch_id, days).where(end_ms >= moment_ms)
+    return [day for day in table.stored.partitions() if day >= first_day]
+
+
+def _is_long() -> Column:
+    return F.col("end_ts") - F.col("start_ts") > _LONG_SESSION_MS
 
 
-def _with_device_extent(rows: DataFrame, others: DataFrame, start: str, end: str) -> DataFrame:
-    """Add `since` and `until`, the stretch that the same device covers in `others`; other devices drop out."""
-    return lookup(rows, others.groupBy("mid").agg(F.min(start).alias("since"), F.max(end).alias("until")), ["mid"])
+def _reopened_sessions(table: RevisedTable, batch: RecordedBatch, idle_ms: int) -> DataFrame:
+    """The stored sessions that the rows of a batch could extend or join."""
+    since = batch.reach.first - idle_ms
+    recent = table.read_before(batch.id, _days_from(table, since), since=F.lit(since))
+    extents = batch.rows.groupBy("mid").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+    touched = (F.col("end_ts") >= F.col("since") - idle_ms) & (F.col("start_ts") <= F.col("until") + idle_ms)
+    return lookup(recent, extents, ["mid"]).where(touched)
 
 
-def _rows_of_sessions(sessions: DataFrame, batch: RecordedBatch) -> list[DataFrame]:
-    """The rows of earlier batches from which some stored sessions were cut; nothing without sessions."""
-    since, until = sessions.agg(F.min("start_ts"), F.max("end_ts")).first()
-    if since is None:
-        return []
-    earlier = _with_device_extent(batch.earlier(Reach.between(since, until)), sessions, "start_ts", "end_ts")
-    return [earlier.where(F.col("ts").between(F.col("since"), F.col("until"))).drop("since", "until")]
+def _note_accounts(long_sessions: DataFrame, sightings: DataFrame, table: PartitionedTable, idle_ms: int) -> None:
+    """Add to a table the accounts of long sessions that it does not hold yet."""
+    (last_ts,) = long_sessions.agg(F.max("end_ts")).first()
+    if last_ts is not None:
+        seen, noted = (session_accounts(long_sessions, rows, idle_ms) for rows in (sightings, table.read()))
+        added = seen.join(noted, ["mid", "start_ts", "uid"], "left_anti")
+        table.append(added.withColumn(table.partition, day_text(F.lit(last_ts))))
 
 
 def session_job(
-    spark: SparkSession, source: Source, output: str, live: bool = False, idle_ms: int = IDLE_MS
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    live: bool = False,
+    idle_ms: int = IDLE_MS,
+    late_every_s: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep every device's visits, open ones included.
 
-    A batch reopens the stored sessions that its rows could extend or join, and cuts their rows and its own
-    into sessions anew. It takes the rows themselves because distinct accounts cannot be added up.
+    A batch merges its new rows with the stored sessions that they extend or join. Counts add up, but distinct
+    accounts do not: those of a short session are read from the journal again, and those of a long one from a
+    table of their own, so that a device which is never idle does not bring back the whole journal.
     """
     with StreamingJob(spark, "sessions", source, output, live) as job:
-        table = job.warehouse.sessions
+        table, noted = job.warehouse.sessions, job.warehouse.long_session_accounts
 
         def extend(batch: RecordedBatch) -> None:
-            recent = _lasting_until(table, batch.id, F.col("end_ts"), batch.reach.first - idle_ms)
-            touched = (F.col("end_ts") >= F.col("since") - idle_ms) & (F.col("start_ts") <= F.col("until") + idle_ms)
-            reopened = _with_device_extent(recent, batch.rows, "ts", "ts").where(touched)
-            sessions = device_sessions(stack(batch.rows, *_rows_of_sessions(reopened, batch)), idle_ms)
-            table.revise(batch.id, sessions.withColumn(table.partition, day_text("end_ts")), reopened)
-
-        job.each_recorded_batch("extend", visit_rows(job.accepted("startup_log"), job.accepted("event_log")), extend)
+            reopened = _reopened_sessions(table, batch, idle_ms)
+            counted = batch.earlier(batch.reach).select("seq", "is_launch").distinct()
+            new_rows = lookup(batch.rows, counted, counted.columns, "left_anti")
+            sessions = materialize(merge_sessions(stack(session_pieces(new_rows, idle_ms), reopened), idle_ms))
+
+            sightings = stack(batch.rows, batch.earlier(batch.reach.hull().widened(idle_ms + _LONG_SESSION_MS)))
+            fresh = with_account_counts(sessions, stack(sightings, noted.read()), idle_ms)
+            table.revise(batch.id, fresh.withColumn(table.partition, day_text("end_ts")), reopened)
+            _note_accounts(sessions.where(_is_long()), sightings, noted, idle_ms)
+
+        rows = job.gather_late(visit_rows(job.accepted("startup_log"), job.accepted("event_log")), late_every_s)
+        job.each_recorded_batch("extend", rows.drop("arrival_ts"), extend)
     return job.queries
 
 
-def trending_item_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+def trending_item_job(
+    spark: SparkSession, source: Source, output: str, live: bool = False, late_every_s: int | None = None
+) -> list[StreamingQuery]:
     """Keep the most clicked products of every sliding hour; a batch ranks the windows of its clicks anew."""
     with StreamingJob(spark, "trending_items", source, output, live) as job:
         table = job.warehouse.trending_items
@@ -71,31 +101,35 @@ def trending_item_job(spark: SparkSession, source: Source, output: str, live: bo
             fresh = ranking.join(touched, "window_end", "left_semi")
             table.revise(batch.id, fresh.withColumn(table.partition, day_text(F.unix_millis("window_end"))))
 
-        job.each_recorded_batch("rank", item_clicks(job.accepted("event_log")), rank)
+        job.each_recorded_batch("rank", item_clicks(job.gather_late(job.accepted("event_log"), late_every_s)), rank)
     return job.queries
 
 
+def _not_yet_stored(actions: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The distinct actions that a table lacks, so that a repeated row or a repeated batch adds nothing.
+
+    Copies of a row share its day and `seq`. Only those days and that range of `seq` are checked, which file
+    statistics narrow to the newest files.
+    """
+    if not table.partitions():
+        return actions.distinct()
+    days, lowest, highest = actions.agg(F.collect_set(day_text("ts")), F.min("seq"), F.max("seq")).first()
+    return actions.distinct().join(table.read(days).where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+
+
 def late_action_job(
     spark: SparkSession, source: Source, output: str, live: bool = False, max_lag_ms: int = MAX_LAG_MS
 ) -> list[StreamingQuery]:
-    """Store every action once, in the timely table or, if it lagged more than `max_lag_ms`, in the late one.
-
-    Copies of a row share its day and `seq`, so a batch checks only its own days and range of `seq`, which
-    file statistics narrow to the newest files. The same check makes a repeated batch add nothing.
-    """
+    """Store every action once, in the timely table or, if it lagged more than `max_lag_ms`, in the late one."""
     with StreamingJob(spark, "late_actions", source, output, live) as job:
         late = is_late(max_lag_ms)
         routes = ((job.warehouse.timely_actions, ~late), (job.warehouse.late_actions, late))
 
         def split(batch: DataFrame, _: int) -> None:
-            days, lowest, highest = (
-                with_log_time(batch).agg(F.collect_set("log_date"), F.min("seq"), F.max("seq")).first()
-            )
             for table, belongs in routes:
-                stored = table.read(days).where(F.col("seq").between(lowest, highest))
-                table.append(with_log_time(batch.where(belongs).distinct().join(stored, "seq", "left_anti")))
+                table.append(with_log_time(_not_yet_stored(batch.where(belongs), table)))
 
-        job.each_batch("split", job.accepted("event_log"), split, cache=True)
+        job.each_batch("split", job.accepted("event_log"), split, cache=live)
     return job.queries
 
 
@@ -113,7 +147,8 @@ def retry_filter_job(
             (first_ms,) = batch.agg(F.min(arrival_ms())).first()
             if first_ms is None:
                 return
-            recent = _lasting_until(table, batch_id, end_ms, first_ms - gap_s * SECOND_MS)
+            since = first_ms - gap_s * SECOND_MS
+            recent = table.read_before(batch_id, _days_from(table, since), since=F.timestamp_millis(F.lit(since)))
             reopened = lookup(recent, batch.select("payload").distinct(), ["payload"], "left_semi")
             kept = merge_bursts(stack(batch, reopened), gap_s)
             table.revise(batch_id, kept.withColumn(table.partition, day_text(end_ms)), reopened)

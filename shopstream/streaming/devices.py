@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.devices import device_register, first_launches
@@ -11,6 +14,8 @@ from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import stack
 from shopstream.streaming.runtime import Source, StreamingJob
 
+logger = logging.getLogger(__name__)
+
 
 def dau_job(
     spark: SparkSession, source: Source, output: str, live: bool = False, zone: str = "UTC"
@@ -22,8 +27,14 @@ def dau_job(
     """
     with StreamingJob(spark, "dau", source, output, live) as job:
         table = job.warehouse.active_devices
-        launches = with_log_time(job.accepted("startup_log"), zone)
-        job.each_batch("upsert", launches, lambda batch, _: table.upsert(first_launches(batch)))
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            before, after, count = Observation(), Observation(), F.count("*").alias("rows")
+            table.upsert(first_launches(batch.observe(before, count)).observe(after, count))
+            launches, kept = (observed.get.get("rows", 0) for observed in (before, after))
+            logger.info("dau: batch %d had %d launches, of which %d were a device's first", batch_id, launches, kept)
+
+        job.each_batch("upsert", with_log_time(job.accepted("startup_log"), zone), store)
         job.quarantine_rejects("startup_log")
     return job.queries
 

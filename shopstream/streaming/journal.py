@@ -1,7 +1,7 @@
 """A job's past input, kept by time so that a batch can look at the rows around its own.
 
 A watermark bounds state by dropping late rows. Jobs that must count them keep their history on disk instead,
-and each batch recomputes only the results it can affect, from only the hours it touches.
+and each batch recomputes only the results it can affect, from only the periods it touches.
 """
 
 from __future__ import annotations
@@ -45,6 +45,10 @@ class Reach:
     def last(self) -> int:
         return self.spans[-1][1]
 
+    def hull(self) -> Reach:
+        """The one stretch that covers them all."""
+        return Reach.between(self.first, self.last)
+
     def widened(self, margin_ms: int) -> Reach:
         """The same stretches with a margin on both sides."""
         return Reach(tuple((first - margin_ms, last + margin_ms) for first, last in self.spans))

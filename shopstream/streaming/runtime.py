@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstream.functions.clock import DAY_MS, HOUR_MS
+from shopstream.functions.clock import DAY_MS, MINUTE_MS
+from shopstream.operators.deliveries import is_late
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import accepted, rejected
 from shopstream.session import ADAPTIVE_SETTING
+from shopstream.sources.folders import file_stream
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import DELETED, KeyedTable
 from shopstream.sources.topics import Topics
@@ -21,12 +23,21 @@ from shopstream.streaming.journal import Journal, RecordedBatch
 
 BATCH_INTERVAL_S = 5
 
+# The many small batches of a live job look back a few minutes; a backlog's few large ones span days.
+_LIVE_JOURNAL_PERIOD_MS = 10 * MINUTE_MS
+_BACKLOG_JOURNAL_PERIOD_MS = DAY_MS
+
 Source = str | InputFolder | Topics
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A stateful stream turns adaptive execution off, but its handler runs plain batch queries that rely on it.
-# And a batch is cached too briefly for compression to pay.
-_HANDLER_SETTINGS = {ADAPTIVE_SETTING: "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_HANDLER_SETTINGS = {
+    # A stateful stream turns adaptive execution off, but its handler runs plain batch queries that rely on it.
+    ADAPTIVE_SETTING: "true",
+    # A batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Later batches skip files by their timestamps' statistics, which the default encoding lacks.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 @contextmanager
@@ -76,9 +87,9 @@ class StreamingJob:
             for query in self.queries:
                 query.awaitTermination()
 
-    def start(self, stage: str, writer: DataStreamWriter) -> None:
+    def start(self, stage: str, writer: DataStreamWriter, interval_s: int = BATCH_INTERVAL_S) -> None:
         """Start one query with a checkpoint of its own, under a name that identifies it in logs and metrics."""
-        trigger = {"processingTime": f"{BATCH_INTERVAL_S} seconds"} if self.live else {"availableNow": True}
+        trigger = {"processingTime": f"{interval_s} seconds"} if self.live else {"availableNow": True}
         checkpoint = self.warehouse.location("checkpoints", self.name, stage)
         writer = writer.queryName(f"{self.name}.{stage} at {self.warehouse.root}")
         self.queries.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
@@ -99,11 +110,9 @@ class StreamingJob:
         self.start(stage, rows.writeStream.outputMode("update").foreachBatch(run_handler))
 
     def each_recorded_batch(self, stage: str, rows: DataFrame, handle: Callable[[RecordedBatch], None]) -> None:
-        """Record each batch of rows with a time `ts` in the job's journal, and hand it on unless it is empty.
-
-        The journal is kept by hour for the many small batches of a live job, and by day for a backlog.
-        """
-        journal = Journal(self.warehouse.location("journals", self.name), HOUR_MS if self.live else DAY_MS)
+        """Record each batch of rows with a time `ts` in the job's journal, and hand it on unless it is empty."""
+        period_ms = _LIVE_JOURNAL_PERIOD_MS if self.live else _BACKLOG_JOURNAL_PERIOD_MS
+        journal = Journal(self.warehouse.location("journals", self.name), period_ms)
 
         def record_and_handle(batch: DataFrame, batch_id: int) -> None:
             if recorded := journal.record(batch, batch_id):
@@ -111,6 +120,19 @@ class StreamingJob:
 
         self.each_batch(stage, rows, record_and_handle)
 
+    def gather_late(self, logs: DataFrame, every_s: int | None) -> DataFrame:
+        """The same stream of logs, except that the late ones come in bulk every `every_s` seconds.
+
+        A late row makes its batch read the history around its own time, and on a large feed every batch has
+        some. Gathered, they cost that only now and then. The choice is part of the job's checkpoint.
+        """
+        if not every_s:
+            return logs
+        path = self.warehouse.location("topics", f"{self.name}_late")
+        self.start("gather_late", logs.where(is_late()).writeStream.format("parquet").option("path", path), every_s)
+        self.catch_up()
+        return stack(logs.where(~is_late()), file_stream(logs.sparkSession, logs.schema, path))
+
     def quarantine(self, refused: DataFrame) -> None:
         """Append a stream of quarantine rows to the job's quarantine, exactly once."""
         table = self.warehouse.quarantine(self.name)

@@ -13,16 +13,18 @@ from shopstream.functions.numbers import quotient
 from shopstream.operators.orders import JOIN_BUFFER_S, clean_lines, clean_orders
 from shopstream.operators.relational.joins import lookup, stack
 from shopstream.operators.sales import (
+    SOLD_LINE_FIELDS,
+    SOLD_ORDER_FIELDS,
     buffered_messages,
-    line_side,
-    match_lines,
-    order_side,
+    sale_versions,
     with_buyer_at_sale,
+    without_buyer,
     without_partner,
 )
 from shopstream.operators.search import hourly_keyword_hits
 from shopstream.operators.users import clean_users
-from shopstream.sources.folders import make_folder
+from shopstream.operators.validation import FEED_ORDER
+from shopstream.sources.folders import file_stream, make_folder
 from shopstream.sources.tables import KeyedTable, days_in
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob, with_move_marks
@@ -36,43 +38,43 @@ def _orders_and_lines(job: StreamingJob) -> tuple[DataFrame, DataFrame]:
 
 
 def _messages(job: StreamingJob, with_buyers: bool) -> DataFrame:
-    """The feeds as one stream, so that one batch sees a consistent step of all of them.
-
-    Each row has its arrival `ts` and exactly one of the structs `order`, `line` and `account`.
-    """
+    """The feeds as one stream, told apart by `kind`, so that one batch sees a consistent step of all of them."""
     orders, lines = _orders_and_lines(job)
-    messages = stack(
-        order_side(orders).select(quotient("at_us", 1000).alias("ts"), F.struct("*").alias("order")),
-        line_side(lines).select(quotient("at_us", 1000).alias("ts"), F.struct("*").alias("line")),
-    )
-    if not with_buyers:
-        return messages.withColumn("account", F.lit(None).cast(f"struct<{job.warehouse.user_history.columns}>"))
-    users = clean_users(job.source.stream("user_info"))
-    return stack(messages, users.select(arrival_ms().alias("ts"), F.struct("*").alias("account")))
+    kinds = {
+        "order": orders.select(*FEED_ORDER, "arrival_ts", "id", *SOLD_ORDER_FIELDS),
+        "line": lines.select(*FEED_ORDER, "arrival_ts", "order_id", *SOLD_LINE_FIELDS),
+    }
+    if with_buyers:
+        kinds["account"] = clean_users(job.source.stream("user_info"))
+    return stack(*(rows.withColumns({"kind": F.lit(kind), "ts": arrival_ms()}) for kind, rows in kinds.items()))
 
 
 def _only(messages: DataFrame, kind: str) -> DataFrame:
-    return messages.where(F.isnotnull(kind)).select(f"{kind}.*")
+    return messages.where(F.col("kind") == kind)
+
 
+def _having(rows: DataFrame, column: str, *wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` holds a value of one of the single-column frames."""
+    return lookup(rows, stack(*(values.toDF(column) for values in wanted)).distinct(), [column], "left_semi")
 
-def _sales_changed_by(batch: RecordedBatch, earlier_accounts: DataFrame) -> DataFrame:
-    """The sales that a batch adds or alters.
+
+def _sales_changed_by(batch: RecordedBatch, earlier_accounts: DataFrame | None) -> DataFrame:
+    """The versions of sales that a batch adds; their buyers stay unknown without `earlier_accounts`.
 
     A message can only affect sales that are complete at or after its own arrival, and only those of its own
     order or, for an account version, of that buyer's orders. Only these are matched again.
     """
-    orders, lines, users = (_only(batch.rows, kind) for kind in ("order", "line", "account"))
-    buffered = batch.earlier(Reach.between(batch.reach.first - _BUFFER_MS, sys.maxsize))
-    buffered_orders = _only(buffered, "order")
-    changed_buyers = users.select(F.col("id").alias("user_id")).distinct()
-    of_changed_buyers = lookup(buffered_orders.select("order_id", "order.user_id"), changed_buyers, ["user_id"])
-    touched = stack(*(rows.select("order_id") for rows in (orders, lines, of_changed_buyers))).distinct()
-
-    orders = stack(orders, lookup(buffered_orders, touched, ["order_id"], "left_semi"))
-    lines = stack(lines, lookup(_only(buffered, "line"), touched, ["order_id"], "left_semi"))
-    buyers = orders.select(F.col("order.user_id").alias("id")).distinct()
-    users = stack(users, lookup(earlier_accounts, buyers, ["id"], "left_semi"))
-    return with_buyer_at_sale(match_lines(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first), users)
+    orders, lines, accounts = (_only(batch.rows, kind) for kind in ("order", "line", "account"))
+    if batch.id > 0:
+        buffered = batch.earlier(Reach.between(batch.reach.first - _BUFFER_MS, sys.maxsize))
+        of_changed_buyers = _having(_only(buffered, "order"), "user_id", accounts.select("id"))
+        touched = orders.select("id"), lines.select("order_id"), of_changed_buyers.select("id")
+        orders = stack(orders, _having(_only(buffered, "order"), "id", *touched))
+        lines = stack(lines, _having(_only(buffered, "line"), "order_id", *touched))
+    changed = sale_versions(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first)
+    if earlier_accounts is None:
+        return without_buyer(changed)
+    return with_buyer_at_sale(changed, stack(accounts, _having(earlier_accounts, "id", orders.select("user_id"))))
 
 
 def _start_matching(job: StreamingJob, sales: KeyedTable, with_buyers: bool) -> DataFrame:
@@ -81,12 +83,12 @@ def _start_matching(job: StreamingJob, sales: KeyedTable, with_buyers: bool) ->
     make_folder(sales.spark, versions)
 
     def match(batch: RecordedBatch) -> None:
-        _sales_changed_by(batch, history.stored.read()).write.parquet(versions, mode="append")
+        _sales_changed_by(batch, history.stored.read() if with_buyers else None).write.parquet(versions, mode="append")
         if with_buyers:
             history.upsert(_only(batch.rows, "account"))
 
     job.each_recorded_batch("match", _messages(job, with_buyers), match)
-    return sales.spark.readStream.schema(sales.columns).parquet(versions)
+    return file_stream(sales.spark, sales.columns, versions)
 
 
 def sale_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
@@ -104,6 +106,16 @@ def sale_job(spark: SparkSession, source: Source, output: str, live: bool = Fals
     return job.queries
 
 
+def order_join_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+    """Keep every line with the order that arrived within ten minutes of it: the sale table without its buyers."""
+    with StreamingJob(spark, "order_join", source, output, live) as job:
+        matches = job.warehouse.matched_lines
+        versions = _start_matching(job, matches, with_buyers=False)
+        job.catch_up()
+        job.each_batch("upsert", with_move_marks(versions, matches), lambda batch, _: matches.upsert(batch))
+    return job.queries
+
+
 def keyword_watch_job(
     spark: SparkSession, source: Source, output: str, live: bool = False, *, keywords: DataFrame
 ) -> list[StreamingQuery]:
@@ -136,7 +148,8 @@ def unmatched_message_job(spark: SparkSession, source: Source, output: str, live
 
         def judge(batch: RecordedBatch) -> None:
             reach, touched = batch.reach.widened(_BUFFER_MS), batch.rows.select("order_id").distinct()
-            waiting = lookup(table.read_before(batch.id, reach.days()), touched, ["order_id"], "left_semi")
+            recent = table.read_before(batch.id, reach.days(), since=F.timestamp_millis(F.lit(reach.first)))
+            waiting = lookup(recent, touched, ["order_id"], "left_semi")
             buffered = lookup(batch.earlier(reach), touched, ["order_id"], "left_semi")
             alone = without_partner(stack(batch.rows, waiting).drop("ts", table.partition), stack(batch.rows, buffered))
             table.revise(batch.id, alone.withColumn(table.partition, day_text(arrival_ms())), waiting)

@@ -1,18 +1,24 @@
-"""Stream operators that keep their history in Spark's state store and forget it behind a watermark.
+"""Operators and jobs that keep their history in Spark's state store and forget it behind a watermark.
 
 They suit feeds whose disorder has a known bound, which `estimate_arrival_lag` helps to find. A batch then
-costs no more than its own rows, but rows later than `max_delay` are dropped. The jobs in this package count
-rows however late they are.
+costs no more than its own rows, but rows later than `max_delay` are dropped. The other jobs in this package
+count rows however late they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions.clock import day_text
 from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
+from shopstream.operators.logs import with_log_time
 from shopstream.operators.orders import JOIN_BUFFER_S
+from shopstream.operators.relational.joins import stack
 from shopstream.operators.sales import line_side, order_side
+from shopstream.operators.validation import CHECKED_FEEDS
+from shopstream.streaming.runtime import BATCH_INTERVAL_S, Source, StreamingJob
 
 
 def first_launches_within(launches: DataFrame, max_delay: str) -> DataFrame:
@@ -33,14 +39,48 @@ def first_launches_within(launches: DataFrame, max_delay: str) -> DataFrame:
 def order_line_pairs_within(
     orders: DataFrame, lines: DataFrame, max_delay: str, buffer_s: int = JOIN_BUFFER_S
 ) -> DataFrame:
-    """From streams of cleaned messages, each line with every `order` that arrived at most `buffer_s` from it."""
+    """From streams of cleaned messages, each line with every `order` that arrived at most `buffer_s` from it.
+
+    The state store keeps an order's messages together, so this is for shops without huge or much resent orders.
+    `sales.order_join_job` has no such limit.
+    """
 
     def watermarked(side: DataFrame, name: str) -> DataFrame:
         return side.withColumn(name, F.timestamp_micros("at_us")).withWatermark(name, max_delay)
 
     lines = line_side(lines)
-    waiting_orders = watermarked(order_side(orders), "order_at").select(F.col("order_id").alias("id"), "order", "order_at")
+    orders = watermarked(order_side(orders), "order_at").select(F.col("order_id").alias("id"), "order", "order_at")
     buffer = F.expr(f"INTERVAL {buffer_s} SECONDS")
     in_time = F.col("line_at").between(F.col("order_at") - buffer, F.col("order_at") + buffer)
-    pairs = watermarked(lines, "line_at").join(waiting_orders, (F.col("order_id") == F.col("id")) & in_time)
+    pairs = watermarked(lines, "line_at").join(orders, (F.col("order_id") == F.col("id")) & in_time)
     return pairs.select(*lines.columns, "order")
+
+
+def bounded_dau_job(
+    spark: SparkSession, source: Source, output: str, live: bool = False, max_delay: str = "27 hours"
+) -> list[StreamingQuery]:
+    """Keep the active device table from state, which forgets a day once `max_delay` has passed."""
+    with StreamingJob(spark, "bounded_dau", source, output, live) as job:
+        table = job.warehouse.active_devices
+        updates = first_launches_within(with_log_time(job.accepted("startup_log")), max_delay)
+        job.each_batch("upsert", updates, lambda batch, _: table.upsert(batch))
+    return job.queries
+
+
+def feed_load_job(
+    spark: SparkSession, source: Source, output: str, live: bool = False, max_delay: str = "1 hour"
+) -> list[StreamingQuery]:
+    """Keep the number of messages that each topic receives per batch interval, which the jobs must be sized for."""
+    with StreamingJob(spark, "feed_load", source, output, live) as job:
+        table = job.warehouse.feed_load
+        feeds = [job.source.stream(feed).select(F.lit(feed).alias("source"), "arrival_ts") for feed in CHECKED_FEEDS]
+        load = (
+            stack(*feeds)
+            .withWatermark("arrival_ts", max_delay)
+            .groupBy("source", F.window("arrival_ts", f"{BATCH_INTERVAL_S} seconds"))
+            .agg(F.count("*").alias("messages"))
+            .withColumn("batch_start", F.col("window.start"))
+            .withColumn(table.partition, day_text(F.unix_millis("batch_start")))
+        )
+        job.each_batch("upsert", load, lambda batch, batch_id: table.revise(batch_id, batch))
+    return job.queries

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from shopstream.batch.devices import backfill_active_devices, load_launches, replay_archived_day
+from shopstream.batch.orders import backfill_orders, load_accounts, write_line_batch
 from shopstream.batch.quality import MESSAGE_AUDIT, POST_DECODING, audit_messages, decode_posted_logs
 from shopstream.batch.sales import (
     SALE_BACKFILL,
@@ -13,7 +14,6 @@ from shopstream.batch.sales import (
     backfill_sales_from_changes,
     build_buyer_products,
     repair_sale_buyers,
-    write_line_batch,
 )
 from shopstream.operators.validation import CHECKED_FEEDS
 from shopstream.plans.devices import archive_day_replay

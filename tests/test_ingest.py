@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from shopstream.operators.changes import malformed_entries, route_changes
 from shopstream.operators.logs import decode_posts, posted_actions, refused_posts, route_logs, stamp_logs
-from shopstream.plans import ingest, steps
+from shopstream.plans import ingest
+from shopstream.plans.steps import ingest as steps
 from shopstream.schemas import INPUT_SCHEMAS
 from tests.comparison import run_sql
 from tests.rows import change, line, millis, order, post, user, values
