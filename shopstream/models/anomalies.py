@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import HOUR_MS, arrival_ms, date_of, hour_text
+from shopstream.functions.clock import DAY_MS, HOUR_MS, arrival_ms, date_of, hour_text
 from shopstream.functions.numbers import floor_to
 from shopstream.functions.values import or_unknown
 from shopstream.models.forecast import is_weekend
-from shopstream.operators.relational.joins import stack
 from shopstream.session import materialize
 
 _SEGMENT = ("dimension", "segment")
@@ -17,9 +16,20 @@ _SEGMENT = ("dimension", "segment")
 # Turns the median of absolute deviations into a standard deviation, for normally distributed noise.
 _MEDIAN_TO_SIGMA = 1.4826
 
+# A longer silence of the whole shop is a gap in the data, as after one launch with a wild clock.
+_LONGEST_OUTAGE_MS = 2 * DAY_MS
+
+
+def _watched_hours(counts: DataFrame) -> Column:
+    """The list of hours with launches and of the silent ones that follow them, up to the last launch."""
+    (last,) = counts.agg(F.max("hour_ms")).first()
+    following = F.sequence("hour_ms", F.least(F.col("hour_ms") + _LONGEST_OUTAGE_MS, F.lit(last)), F.lit(HOUR_MS))
+    hours = counts.select("hour_ms").distinct().select(F.explode(following).alias("hour_ms"))
+    return hours.select(F.collect_set("hour_ms")).scalar()
+
 
 def _hourly_launches(launches: DataFrame) -> DataFrame:
-    """Launches per segment in every hour from the first launch to the last, with 0 for silent hours.
+    """Launches per segment in every watched hour, with 0 for silent hours.
 
     Besides each area and channel there are two shop-wide segments: launches by their own time, and by the
     time they were received. A drop in the second alone is an outage of the delivery path.
@@ -42,13 +52,14 @@ def _hourly_launches(launches: DataFrame) -> DataFrame:
         .groupBy(*_SEGMENT, "hour_ms")
         .agg(F.count("*").alias("launches"))
     )
-    first, last = counts.where(F.col("dimension") == "ch").agg(F.min("hour_ms"), F.max("hour_ms")).first()
-    first, last = F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
-    every_hour = counts.select(*_SEGMENT).distinct().withColumn("hour_ms", F.explode(F.sequence(first, last, F.lit(HOUR_MS))))
-    return (
-        stack(counts.where(F.col("hour_ms").between(first, last)), every_hour)
-        .groupBy(*_SEGMENT, date_of("hour_ms").alias("report_date"), hour_text("hour_ms").alias("report_hour"))
-        .agg(F.zeroifnull(F.sum("launches")).alias("launches"))
+    hours = _watched_hours(counts.where(F.col("dimension") == "ch"))
+    segments = counts.select(*_SEGMENT).distinct().withColumn("hours", hours)
+    every_hour = segments.select(*_SEGMENT, F.explode("hours").alias("hour_ms"))
+    return every_hour.join(counts, [*_SEGMENT, "hour_ms"], "left").select(
+        *_SEGMENT,
+        date_of("hour_ms").alias("report_date"),
+        hour_text("hour_ms").alias("report_hour"),
+        F.zeroifnull("launches").alias("launches"),
     )
 
 

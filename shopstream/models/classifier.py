@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,9 @@ def fit_classifier(examples: DataFrame, features: Mapping[str, Column], label: C
         F.col("id").cast("double").alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    labelled = examples.select(feature_vector(features), label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    labelled = examples.select(
+        feature_vector(features), label.cast("double").alias("label"), F.lit(1.0).alias("weight")
+    )
     return LogisticRegression(weightCol="weight", regParam=0.005, maxIter=50, tol=1e-5).fit(stack(labelled, prior))
 
 

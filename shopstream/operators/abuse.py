@@ -13,7 +13,7 @@ from shopstream.functions.text import mask_phone
 from shopstream.functions.values import matches_whole, non_empty
 from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, abusive_spans, is_coupon, on_shared_devices
 from shopstream.operators.relational.graphs import connected_components, nearest_sources
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.relational.ranking import last_per_key
 from shopstream.operators.relational.runs import with_run_number
 from shopstream.operators.relational.temporal import as_of_join
@@ -122,7 +122,7 @@ def alerted_account_orders(
     """
     orders = orders.select(F.col("id").alias("order_id"), "user_id", "create_time", "total_amount")
     steps = materialize(_suspicion_steps(alerts, before_ms, after_ms))
-    of_suspects = lookup(orders, steps.select("user_id").distinct(), ["user_id"], "left_semi")
+    of_suspects = among(orders, steps, "user_id")
     return (
         as_of_join(of_suspects.withColumn("ts", time_ms("create_time")), steps, "user_id", "ts", "suspicion", HOUR_MS)
         .where(F.col("suspicion.alerts") > 0)

@@ -10,6 +10,7 @@ A window is named by `window_ts`, its last millisecond, and belongs to the block
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -216,15 +217,15 @@ def with_evidence(windows: DataFrame, actions: DataFrame, rule: CouponRule = DEF
     )
 
 
-def coupon_alerts(actions: DataFrame, rule: CouponRule = DEFAULT_RULE, in_two_passes: bool = True) -> DataFrame:
+def coupon_alerts(
+    actions: DataFrame, rule: CouponRule = DEFAULT_RULE, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """At most one alert per device and minute, with its evidence; `ts` is its window's last millisecond.
 
-    With `in_two_passes` the alerting windows are stored first. Knowing how few they are, Spark can then pick
-    out their evidence without shuffling all actions. For a small batch that is not worth a write.
+    The alerting windows are stored first, by `keep`. Knowing how few they are, Spark can then pick out their
+    evidence without shuffling all actions.
     """
-    windows = throttle_windows(abusive_windows(actions, rule))
-    if in_two_passes:
-        windows = materialize(windows)
+    windows = keep(throttle_windows(abusive_windows(actions, rule)))
     return with_evidence(windows, actions, rule).withColumnRenamed("window_ts", "ts")
 
 

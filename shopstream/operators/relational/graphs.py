@@ -27,11 +27,8 @@ def tree_roots(links: DataFrame) -> DataFrame:
     has nodes at every depth, so a step that brings none to its root leaves only loops unfinished.
     """
     finished = F.count_if("at_root")
-    paths = materialize(
-        links.select(
-            "node", F.col("parent").alias("ancestor"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("at_root")
-        )
-    )
+    first_step = {"ancestor": F.col("parent"), "depth": F.lit(1).cast("long"), "at_root": F.lit(False)}
+    paths = materialize(links.withColumns(first_step).select("node", *first_step))
     finished_before, finished_now = -1, 0
     while finished_now > finished_before:
         onward = paths.select(F.col("node").alias("ancestor"), F.struct(*paths.columns).alias("onward"))

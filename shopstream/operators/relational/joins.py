@@ -28,6 +28,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     return routed.drop("_route")
 
 
+def among(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs in `others`, however often."""
+    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
+
+
 def frequent_keys(rows: DataFrame, key: str, most: int) -> DataFrame | None:
     """The keys that have more than `most` rows, stored so that Spark knows how few they are; None without any."""
     keys = rows.groupBy(key).count().where(F.col("count") > most).select(key)

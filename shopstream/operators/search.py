@@ -15,7 +15,7 @@ from shopstream.functions.payloads import KEEP_NULLS
 from shopstream.functions.text import tokens
 from shopstream.functions.values import empty_to_null, non_empty
 from shopstream.operators.orders import with_order_time
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.relational.ranking import in_sequence, top_per_key
 from shopstream.operators.sales import SALE_COLUMNS
 from shopstream.session import materialize
@@ -221,7 +221,7 @@ def requested_pages(hits: DataFrame, requests: DataFrame, order: Sequence[str])
     depth = depth or 1
     numbered = top_per_key(hits, SEARCH, order, depth, "hit_no").withColumn("hit_no", F.col("hit_no").cast("bigint"))
     if any_deep:
-        deep_hits = lookup(hits, requests.where(is_deep).select(*SEARCH).distinct(), SEARCH, "left_semi")
+        deep_hits = among(hits, requests.where(is_deep), *SEARCH)
         deep_hits = in_sequence(deep_hits, SEARCH, order).withColumn("hit_no", F.col("rows_before") + 1)
         numbered = stack(numbered, deep_hits.where(F.col("hit_no") > depth).select(*numbered.columns))
     paged = lookup(numbered, requests.select(*SEARCH, "page_size").distinct(), SEARCH)

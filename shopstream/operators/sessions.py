@@ -82,5 +82,6 @@ def session_accounts(sessions: DataFrame, sightings: DataFrame, idle_ms: int = I
 
 def with_account_counts(sessions: DataFrame, sightings: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     """Add each session's number of distinct `accounts`."""
-    counts = session_accounts(sessions, sightings, idle_ms).groupBy("mid", "start_ts").count()
-    return sessions.join(counts, ["mid", "start_ts"], "left").withColumn("accounts", F.zeroifnull("count")).drop("count")
+    session = ["mid", "start_ts"]
+    counts = session_accounts(sessions, sightings, idle_ms).groupBy(*session).agg(F.count("*").alias("accounts"))
+    return sessions.join(counts, session, "left").fillna(0, ["accounts"])

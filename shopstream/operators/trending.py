@@ -26,15 +26,15 @@ def trend_window_ends(ts: Column | str) -> Column:
     return F.explode(F.array(*(F.timestamp_millis(floor_to(ts, TREND_SLIDE_MS) + end) for end in ends)))
 
 
-def trending_items(clicks: DataFrame, size: int = 5) -> DataFrame:
-    """The `size` most clicked items of every window. Clicks are counted per slide before windows share them."""
-    counts = (
-        clicks.distinct()
-        .groupBy(floor_to("ts", TREND_SLIDE_MS).alias("slide"), "itemid")
-        .count()
-        .withColumn("window_end", trend_window_ends("slide"))
-        .groupBy("window_end", "itemid")
-        .agg(F.sum("count").alias("clicks"))
-    )
-    ranked = top_per_key(counts, ["window_end"], [F.desc("clicks"), "itemid"], size)
+def click_counts(clicks: DataFrame) -> DataFrame:
+    """Each item's distinct `clicks` per slide of the window, which begins at `ts`."""
+    slide = floor_to("ts", TREND_SLIDE_MS).alias("ts")
+    return clicks.distinct().groupBy(slide, "itemid").agg(F.count("*").alias("clicks"))
+
+
+def trending_items(counts: DataFrame, size: int = 5) -> DataFrame:
+    """From counts per slide, the `size` most clicked items of every window."""
+    windowed = counts.withColumn("window_end", trend_window_ends("ts"))
+    totals = windowed.groupBy("window_end", "itemid").agg(F.sum("clicks").alias("clicks"))
+    ranked = top_per_key(totals, ["window_end"], [F.desc("clicks"), "itemid"], size)
     return ranked.select("window_end", "place", "itemid", "clicks")

@@ -47,4 +47,5 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message that the jobs refuse, with the reason."""
-    return run(audit_messages, spark, data_dir).quarantined(MESSAGE_AUDIT).select("source", "seq", "arrival_ts", "reason")
+    refused = run(audit_messages, spark, data_dir).quarantined(MESSAGE_AUDIT)
+    return refused.select("source", "seq", "arrival_ts", "reason")

@@ -48,7 +48,8 @@ def with_user_age(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -
 
 def with_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted order message with the date and hour under which it counts."""
-    return InputFolder(spark, data_dir).order_messages().select("seq", "id", "create_time", "create_date", "create_hour")
+    messages = InputFolder(spark, data_dir).order_messages()
+    return messages.select("seq", "id", "create_time", "create_date", "create_hour")
 
 
 def mask_phones(spark: SparkSession, data_dir: str) -> DataFrame:

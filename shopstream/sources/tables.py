@@ -176,3 +176,10 @@ class RevisedTable(KeyedTable):
     def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[str] = ()) -> None:
         """Rebuilt rows rank below every batch, so that the streaming job can go on revising them."""
         super().replace_partitions(rows.withColumn(BATCH_ID, F.lit(-1)), even_if_empty)
+
+    def compact(self, only: Iterable[str] | None = None) -> None:
+        """Merge all batches but the last, which may yet be tried again and must then find the rows before it."""
+        stored = self.stored.read(only)
+        is_last = F.col(BATCH_ID) == stored.agg(F.max(BATCH_ID)).first()[0]
+        settled = self._winners(stored.where(~is_last)).where(~F.col(DELETED))
+        self.stored.replace_partitions(stack(settled, self._winners(stored.where(is_last))))

@@ -106,11 +106,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopics(Topics):
-    """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path."""
+    """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
+
+    A new consumer starts at the earliest offset, since a stage may subscribe only after the one before has run.
+    """
 
     spark: SparkSession
     servers: str
-    starting_offsets: str = "latest"
+    starting_offsets: str = "earliest"
     max_offsets_per_batch: int | None = None
 
     def publisher(self, messages: DataFrame, raw_feed: str) -> DataStreamWriter:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.clock import day_text
 from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, as_evidence, coupon_alerts
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, stack
 from shopstream.streaming.journal import RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
 
 def _near(rows: DataFrame, batch: RecordedBatch, rule: CouponRule, *offsets: int) -> DataFrame:
     """The rows that lie the given numbers of blocks from an action of the same device in the batch."""
-    blocks = batch.rows.select("mid", rule.blocks_near("ts", *offsets).alias("block")).distinct()
-    return lookup(rows.withColumn("block", rule.block("ts")), blocks, ["mid", "block"], "left_semi").drop("block")
+    blocks = batch.rows.select("mid", rule.blocks_near("ts", *offsets).alias("block"))
+    return among(rows.withColumn("block", rule.block("ts")), blocks, "mid", "block").drop("block")
 
 
 def alert_job(
@@ -33,15 +35,16 @@ def alert_job(
     completes it, and a click or a late row revises or withdraws it.
     """
     with StreamingJob(spark, "alerts", source, output, live) as job:
-        table = job.warehouse.alerts
+        table, keep_windows = job.warehouse.alerts, functools.partial(job.set_aside, "windows")
 
         def decide(batch: RecordedBatch) -> None:
             reach = batch.reach.widened(2 * rule.window_ms)
-            context = _near(batch.earlier(reach), batch, rule, -1, 0, 1)
-            fresh = coupon_alerts(stack(batch.rows, context), rule, in_two_passes=not live)
-            if batch.id > 0:
+            if batch.id == 0:
+                fresh = coupon_alerts(batch.rows, rule, keep=keep_windows)
+            else:
+                context = job.set_aside("context", _near(batch.earlier(reach), batch, rule, -1, 0, 1))
                 # Windows at the edge of the context see only part of their actions.
-                fresh = _near(fresh, batch, rule, 0, 1)
+                fresh = _near(coupon_alerts(stack(batch.rows, context), rule, keep=keep_windows), batch, rule, 0, 1)
             stale = _near(table.read_before(batch.id, reach.days()), batch, rule, 0, 1)
             table.revise(batch.id, fresh.withColumn(table.partition, day_text("ts")), stale)
 

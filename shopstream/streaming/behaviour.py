@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.clock import HOUR_MS, SECOND_MS, arrival_ms, day_text
 from shopstream.operators.deliveries import MAX_LAG_MS, RETRY_GAP_S, as_bursts, is_late, merge_bursts
 from shopstream.operators.logs import with_log_time
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.sessions import (
     IDLE_MS,
     merge_sessions,
@@ -18,8 +18,7 @@ from shopstream.operators.sessions import (
     visit_rows,
     with_account_counts,
 )
-from shopstream.operators.trending import TREND_WINDOW_MS, item_clicks, trend_window_ends, trending_items
-from shopstream.session import materialize
+from shopstream.operators.trending import TREND_WINDOW_MS, click_counts, item_clicks, trend_window_ends, trending_items
 from shopstream.sources.tables import PartitionedTable, RevisedTable
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
@@ -74,12 +73,12 @@ def session_job(
 
         def extend(batch: RecordedBatch) -> None:
             reopened = _reopened_sessions(table, batch, idle_ms)
-            counted = batch.earlier(batch.reach).select("seq", "is_launch").distinct()
-            new_rows = lookup(batch.rows, counted, counted.columns, "left_anti")
-            sessions = materialize(merge_sessions(stack(session_pieces(new_rows, idle_ms), reopened), idle_ms))
+            pieces = stack(session_pieces(batch.unseen("seq", "is_launch"), idle_ms), reopened)
+            sessions = job.set_aside("sessions", merge_sessions(pieces, idle_ms))
 
-            sightings = stack(batch.rows, batch.earlier(batch.reach.hull().widened(idle_ms + _LONG_SESSION_MS)))
-            fresh = with_account_counts(sessions, stack(sightings, noted.read()), idle_ms)
+            nearby = batch.earlier(batch.reach.hull().widened(idle_ms + _LONG_SESSION_MS))
+            sightings = stack(batch.rows, among(nearby, sessions, "mid"))
+            fresh = with_account_counts(sessions, stack(sightings, among(noted.read(), sessions, "mid")), idle_ms)
             table.revise(batch.id, fresh.withColumn(table.partition, day_text("end_ts")), reopened)
             _note_accounts(sessions.where(_is_long()), sightings, noted, idle_ms)
 
@@ -91,14 +90,19 @@ def session_job(
 def trending_item_job(
     spark: SparkSession, source: Source, output: str, live: bool = False, late_every_s: int | None = None
 ) -> list[StreamingQuery]:
-    """Keep the most clicked products of every sliding hour; a batch ranks the windows of its clicks anew."""
+    """Keep the most clicked products of every sliding hour.
+
+    A batch records the counts of its new clicks and ranks their windows anew, from recorded counts alone.
+    """
     with StreamingJob(spark, "trending_items", source, output, live) as job:
-        table = job.warehouse.trending_items
+        table, journal = job.warehouse.trending_items, job.journal("counts")
 
         def rank(batch: RecordedBatch) -> None:
-            ranking = trending_items(stack(batch.rows, batch.earlier(batch.reach.widened(TREND_WINDOW_MS))))
-            touched = batch.rows.select(trend_window_ends("ts").alias("window_end")).distinct()
-            fresh = ranking.join(touched, "window_end", "left_semi")
+            counts = journal.record(click_counts(batch.unseen("seq")).repartitionByRange("ts"), batch.id)
+            if counts is None:
+                return
+            ranking = trending_items(stack(counts.rows, counts.earlier(counts.reach.widened(TREND_WINDOW_MS))))
+            fresh = among(ranking, counts.rows.select(trend_window_ends("ts").alias("window_end")), "window_end")
             table.revise(batch.id, fresh.withColumn(table.partition, day_text(F.unix_millis("window_end"))))
 
         job.each_recorded_batch("rank", item_clicks(job.gather_late(job.accepted("event_log"), late_every_s)), rank)
@@ -149,7 +153,7 @@ def retry_filter_job(
                 return
             since = first_ms - gap_s * SECOND_MS
             recent = table.read_before(batch_id, _days_from(table, since), since=F.timestamp_millis(F.lit(since)))
-            reopened = lookup(recent, batch.select("payload").distinct(), ["payload"], "left_semi")
+            reopened = among(recent, batch, "payload")
             kept = merge_bursts(stack(batch, reopened), gap_s)
             table.revise(batch_id, kept.withColumn(table.partition, day_text(end_ms)), reopened)
 

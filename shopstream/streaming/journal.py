@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopstream.functions.clock import DAY_MS
 from shopstream.functions.numbers import floor_to
+from shopstream.operators.relational.joins import lookup
 from shopstream.sources.folders import partition_values, read_partitions
 from shopstream.sources.tables import BATCH_ID
 
@@ -123,3 +124,7 @@ class RecordedBatch:
     def earlier(self, reach: Reach) -> DataFrame:
         """The rows that earlier batches recorded for some stretches of time."""
         return self.journal.before(self.id, reach, self.rows)
+
+    def unseen(self, *identity: str) -> DataFrame:
+        """The rows of which no earlier batch had a copy. Copies share their time, so only that is searched."""
+        return lookup(self.rows, self.earlier(self.reach).select(*identity).distinct(), identity, "left_anti")

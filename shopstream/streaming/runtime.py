@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shopstream.functions.clock import DAY_MS, MINUTE_MS
 from shopstream.operators.deliveries import is_late
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import accepted, rejected
-from shopstream.session import ADAPTIVE_SETTING
+from shopstream.session import ADAPTIVE_SETTING, scratch_location
 from shopstream.sources.folders import file_stream
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import DELETED, KeyedTable
@@ -109,10 +110,14 @@ class StreamingJob:
 
         self.start(stage, rows.writeStream.outputMode("update").foreachBatch(run_handler))
 
+    def journal(self, name: str) -> Journal:
+        """One of the job's journals."""
+        period_ms = _LIVE_JOURNAL_PERIOD_MS if self.live else _BACKLOG_JOURNAL_PERIOD_MS
+        return Journal(self.warehouse.location("journals", self.name, name), period_ms)
+
     def each_recorded_batch(self, stage: str, rows: DataFrame, handle: Callable[[RecordedBatch], None]) -> None:
         """Record each batch of rows with a time `ts` in the job's journal, and hand it on unless it is empty."""
-        period_ms = _LIVE_JOURNAL_PERIOD_MS if self.live else _BACKLOG_JOURNAL_PERIOD_MS
-        journal = Journal(self.warehouse.location("journals", self.name), period_ms)
+        journal = self.journal("input")
 
         def record_and_handle(batch: DataFrame, batch_id: int) -> None:
             if recorded := journal.record(batch, batch_id):
@@ -120,6 +125,16 @@ class StreamingJob:
 
         self.each_batch(stage, rows, record_and_handle)
 
+    @cached_property
+    def _scratch(self) -> str:
+        return scratch_location(self.warehouse.spark, self.name)
+
+    def set_aside(self, step: str, frame: DataFrame) -> DataFrame:
+        """`materialize` for a step of a handler. Each batch replaces the copy that this run made for the last."""
+        path = f"{self._scratch}/{step}"
+        frame.write.parquet(path, mode="overwrite")
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
     def gather_late(self, logs: DataFrame, every_s: int | None) -> DataFrame:
         """The same stream of logs, except that the late ones come in bulk every `every_s` seconds.
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.clock import SECOND_MS, arrival_ms, day_text
 from shopstream.functions.numbers import quotient
 from shopstream.operators.orders import JOIN_BUFFER_S, clean_lines, clean_orders
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, stack
 from shopstream.operators.sales import (
     SOLD_LINE_FIELDS,
     SOLD_ORDER_FIELDS,
@@ -41,11 +41,11 @@ def _messages(job: StreamingJob, with_buyers: bool) -> DataFrame:
     """The feeds as one stream, told apart by `kind`, so that one batch sees a consistent step of all of them."""
     orders, lines = _orders_and_lines(job)
     kinds = {
-        "order": orders.select(*FEED_ORDER, "arrival_ts", "id", *SOLD_ORDER_FIELDS),
+        "order": orders.select(*FEED_ORDER, "arrival_ts", F.col("id").alias("order_id"), *SOLD_ORDER_FIELDS),
         "line": lines.select(*FEED_ORDER, "arrival_ts", "order_id", *SOLD_LINE_FIELDS),
     }
     if with_buyers:
-        kinds["account"] = clean_users(job.source.stream("user_info"))
+        kinds["account"] = clean_users(job.source.stream("user_info")).withColumnRenamed("id", "user_id")
     return stack(*(rows.withColumns({"kind": F.lit(kind), "ts": arrival_ms()}) for kind, rows in kinds.items()))
 
 
@@ -53,39 +53,44 @@ def _only(messages: DataFrame, kind: str) -> DataFrame:
     return messages.where(F.col("kind") == kind)
 
 
-def _having(rows: DataFrame, column: str, *wanted: DataFrame) -> DataFrame:
-    """The rows whose `column` holds a value of one of the single-column frames."""
-    return lookup(rows, stack(*(values.toDF(column) for values in wanted)).distinct(), [column], "left_semi")
+def _accounts(batch: RecordedBatch) -> DataFrame:
+    return _only(batch.rows, "account").withColumnRenamed("user_id", "id")
 
 
-def _sales_changed_by(batch: RecordedBatch, earlier_accounts: DataFrame | None) -> DataFrame:
-    """The versions of sales that a batch adds; their buyers stay unknown without `earlier_accounts`.
+def _buffered_for(batch: RecordedBatch) -> DataFrame:
+    """The messages of earlier batches that have to be matched again.
 
     A message can only affect sales that are complete at or after its own arrival, and only those of its own
-    order or, for an account version, of that buyer's orders. Only these are matched again.
+    order or, for an account version, of that buyer's orders.
     """
-    orders, lines, accounts = (_only(batch.rows, kind) for kind in ("order", "line", "account"))
-    if batch.id > 0:
-        buffered = batch.earlier(Reach.between(batch.reach.first - _BUFFER_MS, sys.maxsize))
-        of_changed_buyers = _having(_only(buffered, "order"), "user_id", accounts.select("id"))
-        touched = orders.select("id"), lines.select("order_id"), of_changed_buyers.select("id")
-        orders = stack(orders, _having(_only(buffered, "order"), "id", *touched))
-        lines = stack(lines, _having(_only(buffered, "line"), "order_id", *touched))
-    changed = sale_versions(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first)
-    if earlier_accounts is None:
+    buffered = batch.earlier(Reach.between(batch.reach.first - _BUFFER_MS, sys.maxsize))
+    of_changed_buyers = among(_only(buffered, "order"), _only(batch.rows, "account"), "user_id")
+    return among(buffered, stack(batch.rows, of_changed_buyers), "order_id")
+
+
+def _sales_changed_by(batch: RecordedBatch, job: StreamingJob, with_buyers: bool) -> DataFrame:
+    """The versions of sales that a batch adds."""
+    messages = batch.rows if batch.id == 0 else stack(batch.rows, job.set_aside("buffered", _buffered_for(batch)))
+    orders = _only(messages, "order").withColumn("id", F.col("order_id"))
+    changed = sale_versions(orders, _only(messages, "line")).where(quotient("at_us", 1000) >= batch.reach.first)
+    if not with_buyers:
         return without_buyer(changed)
-    return with_buyer_at_sale(changed, stack(accounts, _having(earlier_accounts, "id", orders.select("user_id"))))
+    accounts, history = _accounts(batch), job.warehouse.user_history
+    if history.stored.partitions():
+        earlier = among(history.read_unmerged(), orders.select(F.col("user_id").alias("id")), "id")
+        accounts = stack(accounts, job.set_aside("accounts", earlier))
+    return with_buyer_at_sale(changed, accounts)
 
 
 def _start_matching(job: StreamingJob, sales: KeyedTable, with_buyers: bool) -> DataFrame:
     """Start the stage that appends every new version of a sale to a folder, and return that folder's stream."""
-    history, versions = job.warehouse.user_history, job.warehouse.location("topics", f"{job.name}_versions")
+    versions = job.warehouse.location("topics", f"{job.name}_versions")
     make_folder(sales.spark, versions)
 
     def match(batch: RecordedBatch) -> None:
-        _sales_changed_by(batch, history.stored.read() if with_buyers else None).write.parquet(versions, mode="append")
+        _sales_changed_by(batch, job, with_buyers).write.parquet(versions, mode="append")
         if with_buyers:
-            history.upsert(_only(batch.rows, "account"))
+            job.warehouse.user_history.upsert(_accounts(batch))
 
     job.each_recorded_batch("match", _messages(job, with_buyers), match)
     return file_stream(sales.spark, sales.columns, versions)
@@ -147,10 +152,9 @@ def unmatched_message_job(spark: SparkSession, source: Source, output: str, live
         table = job.warehouse.unmatched_messages
 
         def judge(batch: RecordedBatch) -> None:
-            reach, touched = batch.reach.widened(_BUFFER_MS), batch.rows.select("order_id").distinct()
+            reach = batch.reach.widened(_BUFFER_MS)
             recent = table.read_before(batch.id, reach.days(), since=F.timestamp_millis(F.lit(reach.first)))
-            waiting = lookup(recent, touched, ["order_id"], "left_semi")
-            buffered = lookup(batch.earlier(reach), touched, ["order_id"], "left_semi")
+            waiting, buffered = (among(rows, batch.rows, "order_id") for rows in (recent, batch.earlier(reach)))
             alone = without_partner(stack(batch.rows, waiting).drop("ts", table.partition), stack(batch.rows, buffered))
             table.revise(batch.id, alone.withColumn(table.partition, day_text(arrival_ms())), waiting)
 

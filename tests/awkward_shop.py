@@ -133,13 +133,20 @@ class AwkwardShop:
 
     def change(self) -> dict:
         table, build = self.pick(
-            ("order_info", self.order), ("order_info", self.order), ("order_detail", self.line), ("user_info", self.user)
+            ("order_info", self.order),
+            ("order_info", self.order),
+            ("order_detail", self.line),
+            ("user_info", self.user),
         )
         kind = self.pick("INSERT", "INSERT", "INSERT", "UPDATE", "UPDATE", "DELETE", "insert")
         images = [build() for _ in range(self.pick(0, 1, 1, 2, 4))]
         entry = change(self.when(300, 8), self.mostly(table, table.upper()), kind, *images)
         text = entry["payload"]
-        misshapen = (text.replace("[", "[7, "), text.replace("[{", '[{"n": 7, '), '{"entry_type": "ROWDATA", "data": {}}')
+        misshapen = (
+            text.replace("[", "[7, "),
+            text.replace("[{", '[{"n": 7, '),
+            '{"entry_type": "ROWDATA", "data": {}}',
+        )
         return entry | {"payload": self.mostly(text, text.replace("ROWDATA", "HEARTBEAT"), *misshapen, *_BROKEN_JSON)}
 
     def review(self, review_id: int) -> dict:

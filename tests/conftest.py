@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -82,3 +83,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in originals.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def run_cases(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Starts `check(name, data_dir)` for all selected cases of a module; a small query leaves most cores idle."""
+    pool = ThreadPoolExecutor(max_workers=5)
+
+    def start(check: Callable) -> dict[str, Future]:
+        items = [item for item in request.session.items if item.module is request.module]
+        cases = {item.name: item.callspec.params for item in items if "outcomes" in item.fixturenames}
+        return {
+            test: pool.submit(check, case["name"], request.getfixturevalue(case["tables"]))
+            for test, case in cases.items()
+        }
+
+    yield start
+    pool.shutdown(cancel_futures=True)

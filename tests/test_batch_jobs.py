@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from shopstream.batch.alerts import backfill_alerts
 from shopstream.batch.devices import backfill_active_devices, load_launches, replay_archived_day
 from shopstream.batch.orders import backfill_orders, load_accounts, write_line_batch
 from shopstream.batch.quality import MESSAGE_AUDIT, POST_DECODING, audit_messages, decode_posted_logs
@@ -19,14 +20,17 @@ from shopstream.operators.validation import CHECKED_FEEDS
 from shopstream.plans.devices import archive_day_replay
 from shopstream.plans.sql import sql_for
 from shopstream.streaming.ingest import log_ingest_job
+from shopstream.streaming.sales import sale_job
 from tests.comparison import run_sql
-from tests.rows import change, launch, line, order, post, user, values
+from tests.rows import action, change, deliver, launch, line, order, post, user, values
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [
         (backfill_active_devices, "active_devices"),
+        (backfill_orders, "orders"),
+        (backfill_alerts, "alerts"),
         (backfill_sales, "sales"),
         (backfill_sales_from_changes, "sales"),
         (build_buyer_products, "buyer_products"),
@@ -40,6 +44,28 @@ def test_rerun_leaves_the_same_rows_on_disk(spark, awkward_dir, warehouse, job,
     assert rows_after_run() == rows_after_run()
 
 
+def test_rebuild_of_some_days_empties_them_if_need_be_and_leaves_the_others(spark, given, warehouse):
+    backfill_orders(spark, given(order_info=[order("a", "2024-01-14"), order("b", "2024-01-15")]).path, warehouse.root)
+    resent = given(order_info=[order("a", "2024-01-16"), order("b", "2024-01-15", total_amount="1")])
+    backfill_orders(spark, resent.path, warehouse.root, days=["2024-01-14", "2024-01-16"])
+    stored = values(warehouse.orders.read(), "id", "create_date", "total_amount")
+    assert stored == [("a", "2024-01-16", 10), ("b", "2024-01-15", 10)]
+
+
+def test_rebuilt_day_of_alerts_sees_the_coupons_from_before_midnight(spark, given, warehouse):
+    inputs = given(event_log=[action("d", "2024-01-14 23:58", "coupon", uid) for uid in "abc"])
+    backfill_alerts(spark, inputs.path, warehouse.root, days=["2024-01-15"])
+    assert values(warehouse.alerts.read(), "alert_date") == ["2024-01-15"] * 3
+
+
+def test_sale_job_knows_the_buyers_of_an_initial_load(spark, given, warehouse, tmp_path):
+    export = deliver(tmp_path / "export", user_info=[user("u", 0, gender="M"), user("u", 1, gender="F"), user("", 0)])
+    for _ in range(2):
+        load_accounts(spark, export, warehouse.root)
+    sale_job(spark, given(order_info=[order("o", 100)], order_detail=[line("l", "o", 100)]), warehouse.root)
+    assert values(warehouse.sales.read(), "user_gender") == values(warehouse.users.read(), "gender") == ["F"]
+
+
 def test_load_adds_only_unseen_devices_and_never_replaces(given, warehouse):
     rows = [launch("a", "2024-01-15 09:00"), launch("a", "2024-01-15 08:00"), launch("a", "2024-01-16 07:00")]
     launches = given(startup_log=rows).launches()
@@ -80,7 +106,12 @@ def test_repair_fills_only_sales_that_had_no_buyer(spark, given, warehouse):
     inputs = given(
         order_info=[order(buyer, 100, user_id=buyer) for buyer in buyers],
         order_detail=[line(buyer, buyer, 100) for buyer in buyers],
-        user_info=[user("blank", 0), user("blank", 200, gender="M"), user("late", 300, gender="M"), user("late", 200, gender="F")],
+        user_info=[
+            user("blank", 0),
+            user("blank", 200, gender="M"),
+            user("late", 300, gender="M"),
+            user("late", 200, gender="F"),
+        ],
     )
     backfill_sales(spark, inputs.path, warehouse.root)
     assert values(repair_sale_buyers(spark, inputs.path, warehouse.root), "user_id") == ["late"]
@@ -106,7 +137,8 @@ def test_rebuild_from_changes_quarantines_entries_and_images(spark, given, wareh
 
 
 def test_decoding_quarantines_payloads_unchanged(spark, given, warehouse):
-    decode_posted_logs(spark, given(raw_logs=[post(0, " {"), post(0, "{ }"), post(0, '{"mid":1}')]).path, warehouse.root)
+    inputs = given(raw_logs=[post(0, " {"), post(0, "{ }"), post(0, '{"mid":1}')])
+    decode_posted_logs(spark, inputs.path, warehouse.root)
     assert values(warehouse.quarantined(POST_DECODING), "reason", "record") == [("bad_key", "{ }"), ("malformed", " {")]
 
 

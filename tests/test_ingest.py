@@ -27,6 +27,10 @@ NOT_ONE_OBJECT = (
     '{"mid":"a"},"other":{}',
     '{"mid":"a"},"body":{"mid":"b"}',
     '{"mid":"a",}',
+    '{"mid":"a"}}',
+    '{"mid":"a}',
+    '{"mid":"a","ext":{}',
+    '{"mid":"a","list":[}',
     "{'mid':'a'}",
     '{"mid":"a","n":NaN}',
     '{"mid":"a","n":007}',
@@ -65,6 +69,21 @@ def test_client_time_is_replaced_however_it_is_written(given):
     assert set(values(stamped, "message")) == {'{"ts":2000}'}
 
 
+def test_only_the_top_level_time_is_replaced(given):
+    payloads = (
+        '{ "ts" : -1.5e3 , "note": "ts" }',
+        '{"note": "ts", "at": "a,b}"}',
+        '{"ts": "a,b}", "n": 1}',
+        '{"ext": {"ts": 1}}',
+        '{"ts": [1, 2], "ext": {"ts": 1}}',
+        r'{"note": "\"ts\": 1"}',
+        '{"ts": 1, "ts": 2, "ext": {}}',
+    )
+    stamped = stamp_logs(given(raw_logs=[post(2, payload) for payload in payloads]).table("raw_logs"))
+    for payload, message in values(stamped, "payload", "message"):
+        assert json.loads(message) == json.loads(payload) | {"ts": 2000}
+
+
 def test_only_the_exact_type_startup_goes_to_the_startup_topic(given):
     topics = {
         '{"type":"startup"}': "startup",
@@ -109,7 +128,7 @@ def test_changes_are_routed_by_table_and_kind(given):
 
 def test_images_must_be_objects_of_strings_and_nulls(given):
     well_formed = ("null", "[]", "[{}]", '[{"a": null, "b": "x\\\\\\"y: 1"}]', json.dumps([{"long": '"\\' * 20000}]))
-    misshapen = ("7", "{}", "[7]", "[null]", '[{"a": 7}]', '[{"a": "x"}, {"a": {}}]')
+    misshapen = ("7", "{}", "[7]", "[null]", '[{"a": 7}]', '[{"a" : 7}]', '[{"a": "x"}, {"a": {}}]')
     entries = given(change_log=[post(0, f'{{"data":{data}}}') for data in well_formed + misshapen]).change_entries()
     assert values(malformed_entries(entries), "record") == sorted(f'{{"data":{data}}}' for data in misshapen)
 

@@ -72,7 +72,9 @@ def test_held_out_genders_change_no_gender_score(given):
     inputs = given(
         user_info=[user("f", 0, gender="F"), user("m", 0, gender="M"), user("odd", 0, gender="f"), user("idle", 0)]
         + [user("new", ACCOUNT_BORDER)],
-        event_log=[action("d", 0, "addCart", uid, itemid=item) for uid, item in zip(("f", "m", "new", "odd", "guest"), "12191")],
+        event_log=[
+            action("d", 0, "addCart", uid, itemid=item) for uid, item in zip(("f", "m", "new", "odd", "guest"), "12191")
+        ],
         sku_info=[{"sku_id": item, "category3_name": item} for item in "12"],
     )
     as_woman = values(scores("F"), "user_id", "split", "female_score")
@@ -98,7 +100,8 @@ def test_churn_scores_rank_the_held_out_week(spark, large_sample_dir, warehouse)
 def test_held_out_launches_change_no_churn_score(spark, sample_dir):
     launches = InputFolder(spark, sample_dir).launches()
     history = launches.where(F.col("log_date") < str(TODAY))
-    assert values(predict_churn(launches, TODAY), "mid", "score") == values(predict_churn(history, TODAY), "mid", "score")
+    with_future, without = (values(predict_churn(rows, TODAY), "mid", "score") for rows in (launches, history))
+    assert with_future == without
 
 
 def test_classifier_without_labels_is_undecided(spark, given):
@@ -108,7 +111,8 @@ def test_classifier_without_labels_is_undecided(spark, given):
 
 def test_recommendations_beat_the_most_bought_products(spark, large_sample_dir, warehouse):
     statement = f"""
-        SELECT user_id, sku_id, min(dt) < '{TODAY}' AS early FROM ({sql_for("ordered_lines")}) JOIN sku_info USING (sku_id)
+        SELECT user_id, sku_id, min(dt) < '{TODAY}' AS early
+        FROM ({sql_for("ordered_lines")}) JOIN sku_info USING (sku_id)
         WHERE user_id <> '' GROUP BY ALL"""
     purchases = run_sql(large_sample_dir, statement).to_pandas()
     owned, later = (purchases[purchases.early == early].groupby("user_id").sku_id.agg(set) for early in (True, False))
@@ -144,7 +148,8 @@ def test_buyer_gets_what_remains_of_a_small_catalogue(spark, given):
 
 def test_segments_are_tight_and_buyers_lie_nearest_their_own(spark, large_sample_dir, warehouse):
     buyers = training.buyer_segments(spark, large_sample_dir, warehouse.root).toPandas()
-    points = np.column_stack([buyers.recency_days, np.log(buyers.orders), np.log1p(buyers.amount.astype(float).clip(0))])
+    spend = np.log1p(buyers.amount.astype(float).clip(0))
+    points = np.column_stack([buyers.recency_days, np.log(buyers.orders), spend])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[buyers.segment == segment].mean(axis=0) for segment in range(5)])
     assert ((points - centres[buyers.segment]) ** 2).sum() <= 0.35 * (points**2).sum()
@@ -193,6 +198,11 @@ def test_bought_traffic_and_an_outage_are_flagged_and_nothing_else(given):
     ]
 
 
+def test_launch_with_a_wild_clock_does_not_stretch_the_watch_over_decades(given):
+    launches = given(startup_log=[launch("d", when) for when in (0, "2024-01-01", "2024-01-01 05:00")]).launches()
+    assert traffic_anomalies(launches).where("segment = 'launched'").count() == 49 + 6
+
+
 def test_promotion_day_of_the_sample_stands_out(spark, large_sample_dir):
     hours = predictions.traffic_anomalies(spark, large_sample_dir).toPandas()
     surges = hours[hours.verdict == "surge"]

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators.logs import decode_posts, posted_actions
 from shopstream.operators.relational.joins import lookup
 from shopstream.operators.relational.ranking import last_per_key
 from shopstream.plans.catalog import QUERIES
+from shopstream.sources.inputs import InputFolder
 
 
 @pytest.fixture
@@ -57,7 +59,10 @@ def test_latest_version_is_picked_before_the_shuffle_without_unused_columns(spar
 
 
 def test_payloads_are_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(QUERIES["parse_events"](spark, sample_dir)).count("from_json(") == 1
+    plan = plan_of(posted_actions(decode_posts(InputFolder(spark, sample_dir).table("raw_logs"))))
+    (parse,) = [line for line in plan.splitlines() if "from_json(" in line]
+    assert [branch.count("from_json(") for branch in parse.split(" ELSE transform(")] == [1, 1]
+    assert "from_json(" not in plan_of(QUERIES["parse_events"](spark, sample_dir))
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, plan_of):

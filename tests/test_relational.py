@@ -4,12 +4,13 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.operators.baskets import bought_together
 from shopstream.operators.relational.graphs import connected_components, nearest_sources, page_rank, tree_roots
-from shopstream.operators.relational.joins import as_of_join, best_within, none_within
 from shopstream.operators.relational.ranking import in_sequence
 from shopstream.operators.relational.runs import with_run_number
+from shopstream.operators.relational.temporal import as_of_join, best_within, interval_join, none_within
 from tests.rows import values
 
 
@@ -19,18 +20,27 @@ def timed(spark):
     chance = random.Random(1)
     facts = list(itertools.product(("hot", "rare", "none", None), range(-40, 40)))
     valued = [(chance.choice(("hot", "hot", "hot", "rare", None)), chance.randrange(-30, 30), n) for n in range(30)]
-    frames = spark.createDataFrame(facts, "key string, t long"), spark.createDataFrame(valued, "key string, t long, v int")
+    valued += [(key, at, value + 100) for key, at, value in valued[:5]] + valued[5:8]
+    frames = (
+        spark.createDataFrame(facts, "key string, t long"),
+        spark.createDataFrame(valued, "key string, t long, v int"),
+    )
     return facts, [row for row in valued if row[0]], *frames
 
 
+# Under these limits every key is crowded, only the hot one is, and none is.
+CROWDING = pytest.mark.parametrize("most", [0, 12, 100])
+
+
+@CROWDING
 @pytest.mark.parametrize("period", [1, 7, 1000])
-def test_as_of_join_finds_the_last_version_for_any_period(timed, period):
+def test_as_of_join_finds_the_last_version_for_any_period(timed, period, most):
     facts, versions, *frames = timed
     expected = {
         (key, t): max(((at, v) for k, at, v in versions if k == key and at <= t), default=(None, None))[1]
         for key, t in facts
     }
-    joined = values(as_of_join(*frames, "key", "t", "v", period))
+    joined = values(as_of_join(*frames, "key", "t", "v", period, most))
     assert len(joined) == len(facts) and {(key, t): v for key, t, v in joined} == expected
 
 
@@ -44,6 +54,24 @@ def test_nearby_rows_are_found_up_to_the_tolerance(timed, tolerance):
     assert len(alone) + len(best) == len(facts) and not any(nearby[fact] for fact in alone)
 
 
+@CROWDING
+def test_interval_join_gives_only_true_pairs_and_always_the_greatest(timed, most):
+    facts, others, *frames = timed
+    true_pairs = {(key, t, v) for key, t in facts for k, at, v in others if k == key and abs(at - t) <= 4}
+    pairs = values(interval_join(*frames, "key", "t", "v", 4, most))
+    assert set(pairs) <= true_pairs
+    assert {(key, t): v for key, t, v in pairs} == {(key, t): v for key, t, v in sorted(true_pairs)}
+
+
+@pytest.mark.parametrize(("join", "width"), [(as_of_join, 1000), (interval_join, 10**6)])
+def test_key_with_very_many_rows_on_both_sides_forms_no_pairs(spark, join, width):
+    size = 200_000
+    facts = spark.range(size).select(F.lit("hot").alias("key"), F.col("id").alias("t"))
+    joined = join(facts, facts.withColumn("v", F.col("t")), "key", "t", "v", width)
+    expected = F.col("t") if join is as_of_join else F.lit(size - 1)
+    assert values(joined.agg(F.count("*"), F.count_if(F.col("v") == expected).alias("right"))) == [(size, size)]
+
+
 def test_sequence_continues_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sizes = {"a": 1, "hot": 200, "z": 3}
@@ -54,7 +82,9 @@ def test_sequence_continues_across_ranges(spark, configure):
 
 
 def test_span_inside_a_longer_one_does_not_end_the_run(spark):
-    spans = spark.createDataFrame([("k", 0, 100), ("k", 10, 20), ("k", 105, 105), ("k", 111, 111)], "k string, a int, z int")
+    spans = spark.createDataFrame(
+        [("k", 0, 100), ("k", 10, 20), ("k", 105, 105), ("k", 111, 111)], "k string, a int, z int"
+    )
     assert values(with_run_number(spans, ["k"], "a", "z", 5), "a", "run_no") == [(0, 1), (10, 1), (105, 1), (111, 2)]
 
 
@@ -82,7 +112,9 @@ def test_search_reaches_each_node_from_its_smallest_nearest_source(spark):
 
 
 def test_one_step_of_page_rank_by_hand(spark):
-    edges = spark.createDataFrame([("a", "b", 3), ("a", "c", 1), ("b", "b", 5)], "node string, target string, weight long")
+    edges = spark.createDataFrame(
+        [("a", "b", 3), ("a", "c", 1), ("b", "b", 5)], "node string, target string, weight long"
+    )
     from_dead_end = 1 / 9
     received = [from_dead_end, from_dead_end + 1 / 4 + 1 / 3, from_dead_end + 1 / 12]
     scores = [score for _, score in values(page_rank(edges, iterations=1, damping=0.85), "node", "score")]
@@ -91,7 +123,9 @@ def test_one_step_of_page_rank_by_hand(spark):
 
 def test_baskets_larger_than_a_tile_count_in_full(spark):
     baskets = {"huge": range(400), "large": range(200, 500), "small": (0, 1, 250, 499), "other": (0, 499, 777)}
-    lines = spark.createDataFrame([(key, f"{n:03d}") for key in baskets for n in baskets[key]], "order_id string, sku_id string")
+    items = [(key, f"{n:03d}") for key in baskets for n in baskets[key]]
+    lines = spark.createDataFrame(items, "order_id string, sku_id string")
     held = {f"{n:03d}": {key for key in baskets if n in baskets[key]} for n in range(800)}
-    expected = [(a, b, len(held[a] & held[b])) for a, b in itertools.permutations(held, 2) if len(held[a] & held[b]) > 1]
+    pairs = [(a, b, len(held[a] & held[b])) for a, b in itertools.permutations(held, 2)]
+    expected = [(a, b, together) for a, b, together in pairs if together > 1]
     assert values(bought_together(lines), "sku_id", "other_sku_id", "together") == expected

@@ -21,17 +21,22 @@ def test_last_line_with_a_partner_wins_with_the_last_of_its_partners(given, send
     assert values(sales, "sku_price", "order_status") == [(-599, "1")]
 
 
-def test_buyer_is_the_version_known_at_the_later_arrival(given):
-    versions = [user("u", second, user_level=level) for second, level in ((-9000, "1"), (100, "2"), (100, "3"), (101, "4"))]
-    inputs = given(order_info=[order("o", 50)], order_detail=[line("a", "o", 0), line("b", "o", 100)], user_info=versions)
+@pytest.mark.parametrize("copies", [1, 100], ids=["compared", "merged"])
+def test_buyer_is_the_version_known_at_the_later_arrival(given, copies):
+    versions = [user("u", second, user_level=level) for second, level in zip((-9000, 100, 100, 101), "1234")]
+    lines = [line("a", "o", 0), line("b", "o", 100)]
+    inputs = given(order_info=[order("o", 50)], order_detail=lines, user_info=versions * copies)
     assert values(inputs.sales(), "order_detail_id", "user_level") == [("a", "1"), ("b", "3")]
     assert values(with_latest_buyer(inputs.matched_lines(), inputs.user_messages()), "user_level") == ["4", "4"]
 
 
 def test_sale_without_a_known_buyer_is_kept(given):
-    inputs = given(order_info=[order("o", 0, user_id="")], order_detail=[line("l", "o", 0)], user_info=[user("", 0, gender="F")])
+    inputs = given(
+        order_info=[order("o", 0, user_id="")], order_detail=[line("l", "o", 0)], user_info=[user("", 0, gender="F")]
+    )
     assert values(inputs.sales(), "user_gender", "user_age", "user_level") == [(None, 0, None)]
-    assert values(with_buyer_at_sale(inputs.matched_lines(), inputs.user_messages(), unknown_age=None), "user_age") == [None]
+    ageless = with_buyer_at_sale(inputs.matched_lines(), inputs.user_messages(), unknown_age=None)
+    assert values(ageless, "user_age") == [None]
 
 
 def test_outer_join_keeps_both_kinds_of_orphan(given):

@@ -6,7 +6,7 @@ import pytest
 
 from shopstream.operators.dictionary import compare_dictionary_search
 from shopstream.operators.relevance import search_by_relevance
-from shopstream.operators.search import SHARES, match_keyword, refused_requests, search_sales
+from shopstream.operators.search import SHARES, match_keyword, refused_requests, search_pages, search_sales
 from shopstream.plans.search import sale_search
 from shopstream.plans.sql import sql_for
 from shopstream.session import materialize
@@ -45,6 +45,18 @@ def test_pages_are_disjoint_and_follow_the_text_order_of_ids(sold):
     assert {answer.total for answer in answers} == {11}
 
 
+def test_shallow_and_deep_pages_of_one_search_fit_together(sold):
+    paging = [(1, 10), (100, 10), (101, 10), (2, 900), (121, 10)]
+    requests = [request(number, "cup", *pair) for number, pair in enumerate(paging)]
+    inputs = sold(*["cup"] * 1200, search_requests=requests)
+    numbered = list(enumerate(sorted(map(str, range(1200))), start=1))
+    expected = [
+        (number, *hit) for number, (page, size) in enumerate(paging) for hit in numbered[(page - 1) * size :][:size]
+    ]
+    pages = search_pages(inputs.sales(), inputs.table("search_requests"))
+    assert values(pages, "request_id", "hit_no", "order_detail_id") == expected
+
+
 @pytest.mark.parametrize("paging", [{"page": 0}, {"page": -1}, {"page_size": 0}])
 def test_page_below_one_is_refused(spark, awkward_dir, paging):
     with pytest.raises(ValueError, match="at least 1"):
@@ -52,7 +64,12 @@ def test_page_below_one_is_refused(spark, awkward_dir, paging):
 
 
 def test_shares_keep_unknown_genders_in_the_total(given):
-    buyers = {"19": ("2004-06-01", "M"), "20": ("2003-06-01", "M"), "29": ("1994-06-01", "m"), "30": ("1993-06-01", None)}
+    buyers = {
+        "19": ("2004-06-01", "M"),
+        "20": ("2003-06-01", "M"),
+        "29": ("1994-06-01", "m"),
+        "30": ("1993-06-01", None),
+    }
     sales = given(
         order_info=[order(age, DAY, user_id=age) for age in buyers],
         order_detail=[line(age, age, DAY, sku_name="cup") for age in buyers],
@@ -79,14 +96,15 @@ def test_response_holds_the_page_and_the_shares_of_the_sample(spark, sample_dir)
 
 def test_requests_without_valid_paging_are_refused(given):
     paging = [(1, 1), (0, 5), (1, 0), (None, 5), (1, None), (-1, -1)]
-    requests = given(search_requests=[request(n, "cup", *pair) for n, pair in enumerate(paging)]).table("search_requests")
-    assert values(refused_requests(requests), "request_id") == [1, 2, 3, 4, 5]
+    inputs = given(search_requests=[request(n, "cup", *pair) for n, pair in enumerate(paging)])
+    assert values(refused_requests(inputs.table("search_requests")), "request_id") == [1, 2, 3, 4, 5]
 
 
 def test_short_names_and_repeated_tokens_rank_first(sold):
     inputs = sold("cup with a very long name", "cup", "red cup", "cup cup", "mug", search_requests=[request(1, "cup")])
     ranked = search_by_relevance(inputs.sales(), inputs.table("search_requests"))
-    assert [name for _, name in values(ranked, "hit_no", "sku_name")] == ["cup cup", "cup", "red cup", "cup with a very long name"]
+    names = [name for _, name in values(ranked, "hit_no", "sku_name")]
+    assert names == ["cup cup", "cup", "red cup", "cup with a very long name"]
 
 
 @pytest.mark.parametrize(("words", "total"), [([], 3), (["手机"], 2), (["手机", "手机壳"], 1), ([" 手机", "手机x", ""], 3)])

@@ -1,12 +1,17 @@
 """The dashboard's requests against a stored warehouse, directly and from the command line."""
 
+import json
 from datetime import date
 
 import pytest
 
 from shopstream import cli, serving
+from shopstream.operators.alerts import CouponRule
+from shopstream.plans.sql import sql_for
+from shopstream.plans.steps.orders import encode_results
 from shopstream.sources.topics import FolderTopics, KafkaTopics
 from shopstream.sources.warehouse import Warehouse
+from tests.comparison import run_sql
 from tests.rows import deliver, launch, line, order, values
 
 MARCH_FIRST = date(2024, 3, 1)
@@ -43,7 +48,8 @@ def test_totals_of_a_day(filled):
 
 def test_day_without_data_has_zero_devices_no_revenue_and_24_empty_hours(filled):
     assert values(serving.daily_totals(filled, date(2020, 1, 1)), "position", "value") == [(1, 0), (2, 0), (3, None)]
-    assert values(serving.hourly_comparison(filled, "order_amount", date(2020, 1, 1)), "today", "yesterday") == [(0, 0)] * 24
+    hours = serving.hourly_comparison(filled, "order_amount", date(2020, 1, 1))
+    assert values(hours, "today", "yesterday") == [(0, 0)] * 24
 
 
 def test_hours_count_first_launches_and_read_only_two_days(filled):
@@ -54,6 +60,26 @@ def test_hours_count_first_launches_and_read_only_two_days(filled):
     assert days_read(hours) == {"2024-02-29", "2024-03-01"}
 
 
+def test_answers_as_json(filled):
+    totals = json.loads(serving.daily_totals(filled, date(2020, 1, 1), as_json=True).first().response)
+    assert {figure["id"]: figure["value"] for figure in totals} == {"dau": 0, "new_mid": 0, "order_amount": None}
+    hours = json.loads(serving.hourly_comparison(filled, "dau", MARCH_FIRST, as_json=True).first().response)
+    assert (hours["today"]["09"], hours["yesterday"]["09"], hours["yesterday"]["23"]) == (1, 0, 1)
+
+
+def test_responses_of_all_days_decode_to_the_figures(spark, awkward_dir):
+    expected = {}
+    for row in run_sql(awkward_dir, f"{sql_for('daily_totals')} ORDER BY position").to_pylist():
+        figure = {name: row[name] for name in ("id", "name", "value")}
+        expected.setdefault((row["report_date"], "totals"), []).append(figure)
+    for row in run_sql(awkward_dir, sql_for("hourly_comparison")).to_pylist():
+        curves = expected.setdefault((row["report_date"], row["id"]), {"today": {}, "yesterday": {}})
+        for day, curve in curves.items():
+            curve[row["report_hour"]] = row[day]
+    responses = values(encode_results(spark, awkward_dir), "report_date", "id", "response")
+    assert {(day, name): json.loads(response) for day, name, response in responses} == expected
+
+
 def test_unknown_metric_is_refused(filled):
     with pytest.raises(ValueError, match="unknown metric"):
         serving.hourly_comparison(filled, "new_mid", MARCH_FIRST)
@@ -87,3 +113,10 @@ def test_sources_are_told_apart_by_their_prefix(spark):
     assert cli.open_source(spark, "kafka:one:9092,two:9092") == KafkaTopics(spark, "one:9092,two:9092")
     assert cli.open_source(spark, "topics:hdfs:///shop/topics") == FolderTopics(spark, "hdfs:///shop/topics")
     assert cli.open_source(spark, "hdfs:///shop/input") == "hdfs:///shop/input"
+
+
+def test_command_line_takes_a_coupon_rule_and_refuses_a_bad_one():
+    words = ["stream", "alerts", "--source", "in", "--output", "out", "--rule"]
+    assert cli.build_parser().parse_args([*words, "900,10,4"]).rule == CouponRule(900, 10, 4)
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*words, "900,7,4"])

@@ -59,6 +59,24 @@ def test_revision_deletes_only_the_stale_keys_that_are_not_renewed(spark, rows,
     assert table.read_before(1).count() == 3
 
 
+def test_batch_can_be_tried_again_after_a_compaction(spark, rows, tmp_path):
+    table = RevisedTable(spark, str(tmp_path / "table"), f"{COLUMNS}, batch_id bigint", ("k",), partition="day")
+    table.revise(0, rows(("a", 0, "1"), ("gone", 0, "1")))
+    table.revise(1, rows(("a", 1, "1")), stale=table.read_before(1))
+    table.revise(2, rows(("a", 2, "1")))
+    table.compact()
+    assert values(table.stored.read(), "k", "v") == [("a", 1), ("a", 2)]
+    assert values(table.read_before(2), "v") == [1] and values(table.read(), "v") == [2]
+
+
+def test_recent_rows_do_not_include_deleted_ones(spark, rows, tmp_path):
+    columns = f"{COLUMNS}, batch_id bigint"
+    table = RevisedTable(spark, str(tmp_path / "table"), columns, ("k",), partition="day", clock="v")
+    table.revise(0, rows(("old", 1, "1"), ("advanced", 1, "1"), ("gone", 7, "1")))
+    table.revise(1, rows(("advanced", 5, "1")), stale=table.read_before(1).where("k != 'old'"))
+    assert values(table.read_before(2, since=F.lit(5)), "k") == ["advanced"]
+
+
 def test_journal_returns_earlier_batches_once_and_opens_only_their_periods(spark, tmp_path):
     def batch(*times):
         return spark.createDataFrame([(ts,) for ts in times], "ts bigint")

@@ -1,24 +1,27 @@
 """How jobs revise what they have stored as more rows arrive, live and from run to run."""
 
+import logging
+import time
 from datetime import timedelta
 
-from shopstream.operators.logs import with_log_time
 from shopstream.operators.order_history import overdue
 from shopstream.operators.orders import clean_lines, clean_orders
 from shopstream.streaming.alerts import alert_job
 from shopstream.streaming.behaviour import late_action_job, retry_filter_job, session_job
 from shopstream.streaming.devices import dau_job
+from shopstream.streaming.monitoring import ProgressLog
 from shopstream.streaming.orders import order_job, order_mirror_job, unpaid_order_job
 from shopstream.streaming.paths import changes_to_sales
 from shopstream.streaming.runtime import StreamingJob
 from shopstream.streaming.sales import sale_job
-from shopstream.streaming.watermarked import first_launches_within, order_line_pairs_within
-from tests.rows import action, change, launch, line, millis, moment, order, post, user, values
+from shopstream.streaming.watermarked import bounded_dau_job, order_line_pairs_within
+from tests.rows import action, change, launch, line, millis, moment, order, post, values
 
 
 def test_earlier_launch_that_arrives_later_replaces_the_stored_one(spark, given, warehouse):
     dau_job(spark, given(startup_log=[launch("a", "2024-01-15 09:10", uid="late")]), warehouse.root)
-    dau_job(spark, given(startup_log=[launch("a", "2024-01-15 08:59"), launch("a", "2024-01-15 10:00")]), warehouse.root)
+    later = [launch("a", "2024-01-15 08:59"), launch("a", "2024-01-15 10:00")]
+    dau_job(spark, given(startup_log=later), warehouse.root)
     assert values(warehouse.active_devices.read(), "mid", "log_hour", "uid") == [("a", "08", None)]
 
 
@@ -53,7 +56,8 @@ def test_sale_that_moves_is_found_only_in_its_new_day(spark, given, warehouse):
 
 def test_late_click_withdraws_alerts(spark, given, warehouse):
     coupons = [action("d", second, "coupon", uid) for second, uid in zip((6000, 6010, 6020), "abc")]
-    for arrivals, alerts in ((coupons, 5), ([action("d", 6030, "clickItem")], 1), ([action("d", 6015, "clickItem")], 0)):
+    after, between = action("d", 6030, "clickItem"), action("d", 6015, "clickItem")
+    for arrivals, alerts in ((coupons, 5), ([after], 1), ([between], 0)):
         alert_job(spark, given(event_log=arrivals), warehouse.root)
         assert warehouse.alerts.read().count() == alerts
 
@@ -67,6 +71,19 @@ def test_late_row_joins_two_sessions_across_midnight(spark, given, warehouse):
     assert values(warehouse.sessions.read()) == [joined]
 
 
+def test_device_that_is_never_idle_keeps_exact_counts_over_many_batches(spark, given, warehouse):
+    def hours(first, last, *accounts):
+        """An action every half hour, whose middle ones, far from the other deliveries, name the accounts."""
+        filler = [action("d", second, None) for second in range(first * 3600, last * 3600, 1800)]
+        return filler + [action("d", (first + last) * 1800, "coupon", uid) for uid in accounts]
+
+    morning, night = hours(0, 8, "a", "b"), hours(24, 32, "b", "c")
+    for delivery in (morning, night + hours(8, 16, "a", "d"), hours(16, 24, "e") + morning):
+        session_job(spark, given(event_log=delivery), warehouse.root)
+    assert values(warehouse.sessions.read(), "start_ts", "actions", "coupons", "accounts") == [(0, 71, 7, 5)]
+    assert values(warehouse.long_session_accounts.read(), "uid") == ["a", "b", "b", "c", "d", "e"]
+
+
 def test_late_post_turns_a_kept_one_into_a_retry(spark, given, warehouse):
     first, between, last = post(0, "x"), post(10, "x"), post(20, "x")
     retry_filter_job(spark, given(raw_logs=[first, last]), warehouse.root)
@@ -121,11 +138,10 @@ def test_live_path_picks_up_rows_that_arrive_while_it_runs(spark, given, warehou
 
 def test_watermarked_dedup_corrects_within_its_delay_and_forgets_older_days(spark, given, warehouse):
     for when in ("2024-01-10 09:00", "2024-01-10 08:00", "2024-01-15 09:00", "2024-01-10 07:00"):
-        with StreamingJob(spark, "dedup", given(startup_log=[launch("a", when)]), warehouse.root, live=False) as job:
-            updates = first_launches_within(with_log_time(job.source.stream("startup_log")), "1 hour")
-            job.each_batch("upsert", updates, lambda batch, _: warehouse.active_devices.upsert(batch))
-    assert values(warehouse.active_devices.read(), "log_date", "log_hour") == [("2024-01-10", "08"), ("2024-01-15", "09")]
-    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+        (query,) = bounded_dau_job(spark, given(startup_log=[launch("a", when)]), warehouse.root, max_delay="1 hour")
+    stored = values(warehouse.active_devices.read(), "log_date", "log_hour")
+    assert stored == [("2024-01-10", "08"), ("2024-01-15", "09")]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_watermarked_join_matches_across_batches_in_either_order(spark, given, warehouse):
@@ -136,7 +152,23 @@ def test_watermarked_join_matches_across_batches_in_either_order(spark, given, w
     )
     for tables in deliveries:
         with StreamingJob(spark, "join", given(**tables), warehouse.root, live=False) as job:
-            orders, lines = clean_orders(job.source.stream("order_info")), clean_lines(job.source.stream("order_detail"))
+            orders = clean_orders(job.source.stream("order_info"))
+            lines = clean_lines(job.source.stream("order_detail"))
             writer = order_line_pairs_within(orders, lines, "1 minute").writeStream.format("parquet")
             job.start("join", writer.option("path", warehouse.location("pairs")))
     assert values(spark.read.parquet(warehouse.location("pairs")), "order_detail_id") == ["early", "late"]
+
+
+def test_batches_are_logged_with_their_counts_and_slow_ones_as_warnings(spark, given, warehouse, caplog):
+    caplog.set_level(logging.INFO, "shopstream")
+    listener = ProgressLog(slow_s=0)
+    spark.streams.addListener(listener)
+    try:
+        dau_job(spark, given(startup_log=[launch(mid, 0) for mid in "aab"]), warehouse.root)
+        deadline = time.monotonic() + 30
+        while "batch 0 read 3 rows" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert "batch 0 had 3 launches, of which 2 were a device's first" in caplog.text
+    assert {record.levelname for record in caplog.records if "read 3 rows" in record.getMessage()} == {"WARNING"}

@@ -1,17 +1,19 @@
 """What a job stores does not depend on the order of its input, on batch borders, restarts or crashes."""
 
+import functools
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shopstream.plans import support
+from shopstream.plans import behaviour, support
 from shopstream.plans.catalog import QUERIES
 from shopstream.plans.sql import sql_for
 from shopstream.schemas import TOPICS
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import RevisedTable
+from shopstream.streaming import alerts
 from shopstream.streaming.alerts import alert_job
 from shopstream.streaming.sales import sale_job
 from tests.comparison import assert_matches_sql, run_sql
@@ -55,6 +57,7 @@ def run_in_pieces(spark, awkward_tables, warehouse, tmp_path, monkeypatch):
         "stream_revenue_hourly",
         "stream_unpaid_orders",
         "stream_unmatched_orders",
+        "stream_order_join",
         "stream_keyword_watch",
         "stream_device_sessions",
         "stream_trending_items",
@@ -87,11 +90,25 @@ def test_table_and_quarantine_are_complete(run_in_pieces, warehouse, awkward_tab
     assert values(warehouse.quarantined(job), "source", "seq", "reason") == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "holder", "job"),
+    [
+        ("alert_job", alerts, "alert_job"),
+        ("stream_device_sessions", behaviour, "session_job"),
+        ("stream_trending_items", behaviour, "trending_item_job"),
+    ],
+)
+def test_gathering_late_rows_changes_no_result(run_in_pieces, awkward_dir, monkeypatch, name, holder, job):
+    monkeypatch.setattr(holder, job, functools.partial(getattr(holder, job), late_every_s=600))
+    assert assert_matches_sql(run_in_pieces(name), awkward_dir, sql_for(name)) > 0
+
+
 def test_every_post_is_published_and_archived_once(run_in_pieces, warehouse, awkward_tables):
     result = run_in_pieces("log_ingest_job")
     payloads = {row["seq"]: row["payload"] for row in awkward_tables["raw_logs"]}
     assert values(result, "seq") == sorted(payloads)
-    assert values(warehouse.archive.read(), "dt", "value") == values(result.where("topic != 'rejected'"), "dt", "message")
+    published = values(result.where("topic != 'rejected'"), "dt", "message")
+    assert values(warehouse.archive.read(), "dt", "value") == published
     refused = [(seq, payloads[seq]) for seq in values(result.where("topic = 'rejected'"), "seq")]
     assert refused and values(warehouse.quarantined("log_ingest"), "seq", "record") == refused
 
