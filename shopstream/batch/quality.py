@@ -1,4 +1,4 @@
-"""Batch jobs that keep the warehouse in order: they set refused input aside and compact tables."""
+"""Batch jobs that keep the warehouse in order: they set refused input aside, and compact and export tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import CHECKED_FEEDS, acceptance_counts, rejected
 from shopstream.session import materialize
 from shopstream.sources.inputs import InputFolder
-from shopstream.sources.tables import KeyedTable, PartitionedTable
 from shopstream.sources.warehouse import Warehouse
 
 MESSAGE_AUDIT = "message_audit"
@@ -36,7 +35,9 @@ def decode_posted_logs(spark: SparkSession, source: str, output: str) -> DataFra
 
 def compact_table(spark: SparkSession, output: str, table: str, days: Sequence[str] | None = None) -> None:
     """Rewrite a table, or some of its days, into few files without replaced rows. Stop its job first."""
-    found = getattr(Warehouse(spark, output), table, None)
-    if not isinstance(found, KeyedTable | PartitionedTable):
-        raise ValueError(f"the warehouse has no table {table!r}")
-    found.compact(days)
+    Warehouse(spark, output).table(table).compact(days)
+
+
+def export_table(warehouse: Warehouse, table: str, days: Sequence[str] | None = None) -> DataFrame:
+    """A table's current rows, or those of some days, for tools that cannot pick each key's winning row."""
+    return warehouse.table(table).read(days)

@@ -65,9 +65,10 @@ def backfill_sales_from_changes(
 def repair_sale_buyers(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge buyer details into the stored sales that had none; returns those sales as they are stored now."""
     sales = Warehouse(spark, output).sales
-    repairs = materialize(repair_buyers(sales.read(), InputFolder(spark, source).user_messages()))
+    suspects = materialize(sales.read_unmerged().where(F.isnull("buyer_version")).select(*sales.key))
+    repairs = materialize(repair_buyers(sales.read_keys(suspects), InputFolder(spark, source).user_messages()))
     sales.upsert(repairs)
-    return sales.read().join(repairs, [sales.partition, *sales.key], "left_semi")
+    return sales.read_keys(repairs)
 
 
 def build_buyer_products(spark: SparkSession, source: str, output: str) -> None:

@@ -73,6 +73,7 @@ BATCH_JOBS = {
     "buyer-segments": training.buyer_segments,
     "forecast": training.hourly_forecast,
     "compact": quality.compact_table,
+    "export": quality.export_table,
 }
 
 REQUESTS = {"totals": serving.daily_totals, "hours": serving.hourly_comparison, "search": serving.sale_search}

@@ -60,7 +60,8 @@ def parse_object(payload: Column | str, members: str) -> Column:
 
 def is_object_of_strings(compact_json: Column) -> Column:
     """Whether a JSON text without spacing is an object whose values are all strings or null."""
-    other_values = F.replace(F.replace(compact_json, F.lit('":"')), F.lit('":null')).contains('":')
+    without_strings = F.replace(compact_json, F.lit('":"'), F.lit('"'))
+    other_values = F.replace(without_strings, F.lit('":null')).contains('":')
     plainly_so = compact_json.startswith('{"') & compact_json.endswith("}") & ~other_values
     return compact_json.isNotNull() & (plainly_so | matches_whole(compact_json, _OBJECT_OF_STRINGS))
 

@@ -6,11 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstream.operators.relational.joins import stack
+from shopstream.operators.relational.joins import among, stack
 from shopstream.operators.relational.ranking import first_per_key
 from shopstream.session import ADAPTIVE_SETTING
 from shopstream.sources.folders import partition_values, read_partitions
@@ -70,6 +70,10 @@ class PartitionedTable:
         return rows.write.partitionBy(self.partition)
 
 
+def _visible(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col(DELETED)).drop(DELETED, UNDATED, BATCH_ID)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A partitioned table in which readers see one row per `key`: the one with the highest `version`.
@@ -94,20 +98,32 @@ class KeyedTable:
         undated = f", {UNDATED} string" if self.partition == UNDATED else ""
         return PartitionedTable(self.spark, self.path, f"{self.columns}, {DELETED} boolean{undated}", self.partition)
 
-    def read(self, only: Iterable[str] | None = None, among: Column | None = None) -> DataFrame:
-        """The current rows, of `only` some partitions if given; `among` limits the stored rows that compete."""
-        stored = self.stored.read(only)
-        winners = self._winners(stored if among is None else stored.where(among))
-        return winners.where(~F.col(DELETED)).drop(DELETED, UNDATED)
+    def partitions(self) -> list[str]:
+        """The partitions that exist, in ascending order."""
+        return self.stored.partitions()
+
+    def read(self, only: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of `only` some partitions if given."""
+        return self._current(self.stored.read(only))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys; no other row is shuffled if the keys are few."""
+        return self._current(among(self.stored.read(), keys, *self.key))
 
     def read_unmerged(self, only: Iterable[str] | None = None) -> DataFrame:
         """Current and replaced rows, without a shuffle. After a rebuild or compaction there are no replaced ones."""
-        return self.stored.read(only).where(~F.col(DELETED)).drop(DELETED, UNDATED, BATCH_ID)
+        return _visible(self.stored.read(only))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. Rows with a true `deleted` column delete their key instead."""
         self.stored.append(self._as_stored(rows))
 
+    def upsert_noting_partitions(self, rows: DataFrame) -> list[str]:
+        """`upsert`, and return the partitions that it touched, as observed during the write."""
+        written = Observation()
+        self.upsert(rows.observe(written, F.collect_set(self.partition).alias("partitions")))
+        return written.get.get("partitions", [])
+
     def rebuild(self, rows: DataFrame, only: Sequence[str] | None = None) -> None:
         """Replace the partitions that occur in `rows`, or exactly those that `only` names."""
         if only is None:
@@ -137,6 +153,9 @@ class KeyedTable:
             rows = rows.withColumn(UNDATED, F.lit("all"))
         return rows
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return _visible(self._winners(stored))
+
     def _winners(self, stored: DataFrame) -> DataFrame:
         direction = F.asc if self.lowest_wins else F.desc
         scope = list(dict.fromkeys((*self.key, self.partition)))
@@ -154,16 +173,13 @@ class RevisedTable(KeyedTable):
     version: tuple[str, ...] = (BATCH_ID,)
     clock: str | None = None
 
-    def read(self, only: Iterable[str] | None = None, among: Column | None = None) -> DataFrame:
-        return super().read(only, among).drop(BATCH_ID)
-
     def read_before(self, batch_id: int, only: Iterable[str] | None = None, since: Column | None = None) -> DataFrame:
         """The rows as they were before a batch, whatever a failed attempt at that batch has written.
 
         With `since`, file statistics skip everything but the rows whose `clock` has reached that value.
         """
-        earlier = F.col(BATCH_ID) < batch_id
-        return self.read(only, among=earlier if since is None else earlier & (F.col(self.clock) >= since))
+        earlier = self.stored.read(only).where(F.col(BATCH_ID) < batch_id)
+        return self._current(earlier if since is None else earlier.where(F.col(self.clock) >= since))
 
     def revise(self, batch_id: int, fresh: DataFrame, stale: DataFrame | None = None) -> None:
         """Upsert `fresh`, and delete the keys of `stale` that are not among them."""

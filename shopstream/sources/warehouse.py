@@ -51,6 +51,24 @@ class Warehouse:
         """A path inside the warehouse."""
         return "/".join((self.root.rstrip("/"), *parts))
 
+    def tables(self) -> dict[str, KeyedTable | PartitionedTable]:
+        """All result tables by name, whether or not a job has written them yet."""
+        members = {name: getattr(self, name) for name, kind in vars(Warehouse).items() if isinstance(kind, property)}
+        return {name: member for name, member in members.items() if isinstance(member, KeyedTable | PartitionedTable)}
+
+    def table(self, name: str) -> KeyedTable | PartitionedTable:
+        """One result table by its name."""
+        tables = self.tables()
+        if name not in tables:
+            raise ValueError(f"the warehouse has no table {name!r}; choose from {', '.join(tables)}")
+        return tables[name]
+
+    def create_views(self) -> None:
+        """Offer the current rows of every table that has any to Spark SQL, as temporary views of the same names."""
+        for name, table in self.tables().items():
+            if table.partitions():
+                table.read().createOrReplaceTempView(name)
+
     def _plain(self, name: str, columns: str, partition: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.location("tables", name), columns, partition)
 

@@ -29,7 +29,7 @@ _LONG_SESSION_MS = HOUR_MS
 def _days_from(table: RevisedTable, moment_ms: int) -> list[str]:
     """The stored days from that of a moment on."""
     (first_day,) = Reach.between(moment_ms, moment_ms).days()
-    return [day for day in table.stored.partitions() if day >= first_day]
+    return [day for day in table.partitions() if day >= first_day]
 
 
 def _is_long() -> Column:
@@ -49,7 +49,10 @@ def _note_accounts(long_sessions: DataFrame, sightings: DataFrame, table: Partit
     """Add to a table the accounts of long sessions that it does not hold yet."""
     (last_ts,) = long_sessions.agg(F.max("end_ts")).first()
     if last_ts is not None:
-        seen, noted = (session_accounts(long_sessions, rows, idle_ms) for rows in (sightings, table.read()))
+        seen, noted = (
+            session_accounts(long_sessions, among(rows, long_sessions, "mid"), idle_ms)
+            for rows in (sightings, table.read())
+        )
         added = seen.join(noted, ["mid", "start_ts", "uid"], "left_anti")
         table.append(added.withColumn(table.partition, day_text(F.lit(last_ts))))
 
@@ -80,7 +83,7 @@ def session_job(
             sightings = stack(batch.rows, among(nearby, sessions, "mid"))
             fresh = with_account_counts(sessions, stack(sightings, among(noted.read(), sessions, "mid")), idle_ms)
             table.revise(batch.id, fresh.withColumn(table.partition, day_text("end_ts")), reopened)
-            _note_accounts(sessions.where(_is_long()), sightings, noted, idle_ms)
+            _note_accounts(job.set_aside("long", sessions.where(_is_long())), sightings, noted, idle_ms)
 
         rows = job.gather_late(visit_rows(job.accepted("startup_log"), job.accepted("event_log")), late_every_s)
         job.each_recorded_batch("extend", rows.drop("arrival_ts"), extend)
@@ -157,5 +160,5 @@ def retry_filter_job(
             kept = merge_bursts(stack(batch, reopened), gap_s)
             table.revise(batch_id, kept.withColumn(table.partition, day_text(end_ms)), reopened)
 
-        job.each_batch("merge", as_bursts(job.source.stream("raw_logs")), merge, cache=True)
+        job.each_batch("merge", as_bursts(job.source.stream("raw_logs")), merge, cache=live)
     return job.queries

@@ -11,7 +11,7 @@ from shopstream.operators.dashboard import revenue_hourly, with_running_amount
 from shopstream.operators.order_history import last_changes, payment_outcomes
 from shopstream.operators.orders import clean_orders
 from shopstream.operators.users import clean_users, latest_users
-from shopstream.sources.tables import DELETED, days_in
+from shopstream.sources.tables import DELETED
 from shopstream.streaming.runtime import Source, StreamingJob, with_move_marks
 
 
@@ -27,14 +27,13 @@ def order_job(
         orders, revenue = job.warehouse.orders, job.warehouse.hourly_revenue
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            orders.upsert(batch)
-            if hourly_revenue:
-                days = days_in(batch, orders.partition)
+            days = orders.upsert_noting_partitions(batch)
+            if hourly_revenue and days:
                 figures = with_running_amount(revenue_hourly(orders.read(days)))
                 revenue.revise(batch_id, figures, revenue.read_before(batch_id, days))
 
         upserts = with_move_marks(clean_orders(job.source.stream("order_info")), orders)
-        job.each_batch("upsert", upserts, store, cache=hourly_revenue)
+        job.each_batch("upsert", upserts, store)
         job.quarantine_rejects("order_info")
     return job.queries
 

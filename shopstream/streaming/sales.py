@@ -25,7 +25,7 @@ from shopstream.operators.search import hourly_keyword_hits
 from shopstream.operators.users import clean_users
 from shopstream.operators.validation import FEED_ORDER
 from shopstream.sources.folders import file_stream, make_folder
-from shopstream.sources.tables import KeyedTable, days_in
+from shopstream.sources.tables import KeyedTable
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob, with_move_marks
 
@@ -76,7 +76,7 @@ def _sales_changed_by(batch: RecordedBatch, job: StreamingJob, with_buyers: bool
     if not with_buyers:
         return without_buyer(changed)
     accounts, history = _accounts(batch), job.warehouse.user_history
-    if history.stored.partitions():
+    if history.partitions():
         earlier = among(history.read_unmerged(), orders.select(F.col("user_id").alias("id")), "id")
         accounts = stack(accounts, job.set_aside("accounts", earlier))
     return with_buyer_at_sale(changed, accounts)
@@ -132,13 +132,12 @@ def keyword_watch_job(
         sales, hits = job.warehouse.watched_sales, job.warehouse.keyword_hits
 
         def count(batch: DataFrame, batch_id: int) -> None:
-            sales.upsert(batch)
-            days = days_in(batch, sales.partition)
+            days = sales.upsert_noting_partitions(batch)
             hits.revise(batch_id, hourly_keyword_hits(sales.read(days), keywords), hits.read_before(batch_id, days))
 
         versions = _start_matching(job, sales, with_buyers=False)
         job.catch_up()
-        job.each_batch("count", with_move_marks(versions, sales), count, cache=True)
+        job.each_batch("count", with_move_marks(versions, sales), count)
     return job.queries
 
 

@@ -109,6 +109,13 @@ def test_command_line_compacts_known_tables_only(spark, filled):
         run(spark, "batch", "compact", "--output", filled.root, "--table", "root")
 
 
+def test_tables_can_be_exported_and_queried_in_sql(spark, filled, tmp_path):
+    run(spark, "batch", "export", "--warehouse", filled.root, "--table", "sales", "--save", tmp_path / "sales")
+    filled.create_views()
+    exported = values(spark.read.parquet(str(tmp_path / "sales")))
+    assert len(exported) == 3 and exported == values(spark.sql("SELECT * FROM sales"))
+
+
 def test_sources_are_told_apart_by_their_prefix(spark):
     assert cli.open_source(spark, "kafka:one:9092,two:9092") == KafkaTopics(spark, "one:9092,two:9092")
     assert cli.open_source(spark, "topics:hdfs:///shop/topics") == FolderTopics(spark, "hdfs:///shop/topics")
