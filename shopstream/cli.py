@@ -136,7 +136,9 @@ def _add_target(targets: Any, name: str, function: Callable[..., object]) -> Non
             flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
             parser.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[parameter.name])
     if signature.return_annotation == "DataFrame":
-        parser.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
+        parser.add_argument("--save", help="write the whole result to this new folder or index instead of showing it")
+        parser.add_argument("--format", default="parquet", help="any Spark data source on the class path")
+        parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for that data source")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -175,7 +177,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if options.get("live"):
         spark.streams.awaitAnyTermination()
     elif isinstance(result, DataFrame) and arguments.save:
-        result.write.parquet(arguments.save)
+        sink_options = dict(option.split("=", 1) for option in arguments.option)
+        result.write.format(arguments.format).options(**sink_options).save(arguments.save)
     elif isinstance(result, DataFrame):
         result.show(50, truncate=False)
 

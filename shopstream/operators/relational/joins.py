@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.session import materialize
 
+CROWDED = "_crowded"
+MAX_LISTED_KEYS = 200
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
@@ -33,7 +36,16 @@ def among(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")
 
 
-def frequent_keys(rows: DataFrame, key: str, most: int) -> DataFrame | None:
-    """The keys that have more than `most` rows, stored so that Spark knows how few they are; None without any."""
+def crowd_marker(rows: DataFrame, key: str, most: int) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that adds `CROWDED` to a frame: whether its key has more than `most` of `rows`. None if none has.
+
+    A short list of such keys becomes a filter that scans can evaluate. A long one is stored and joined.
+    """
     keys = rows.groupBy(key).count().where(F.col("count") > most).select(key)
-    return None if keys.isEmpty() else materialize(keys)
+    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if not listed:
+        return None
+    if len(listed) <= MAX_LISTED_KEYS:
+        return lambda frame: frame.withColumn(CROWDED, F.isnotnull(key) & F.col(key).isin(listed))
+    marks = materialize(keys).withColumn(CROWDED, F.lit(True))
+    return lambda frame: lookup(frame, marks, [key], "left").fillna(False, [CROWDED])

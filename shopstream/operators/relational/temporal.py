@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.numbers import floor_to
-from shopstream.operators.relational.joins import frequent_keys, lookup, stack
+from shopstream.operators.relational.joins import CROWDED, crowd_marker, stack
 from shopstream.session import materialize
 
 # A key is crowded beyond this many versions, of which a fact keeps one, or partners, of which it may keep all.
@@ -37,17 +37,18 @@ def _join_in_time(
     leaves it open. For keys with more than `most` rows, `answer` gives each distinct fact time its one value.
     """
     key, time, value = others.columns
-    crowded = frequent_keys(others, key, most)
-    if crowded is None:
+    mark = crowd_marker(others, key, most)
+    # As in `lookup`, the route lets Spark split the facts of a hot key. It also leads facts to their answer.
+    if mark is None:
         routed = facts.withColumn("_route", F.hash(key))
         reaches = reaches_of(others).withColumn("_reach_route", F.hash(key))
     else:
-        flagged = lookup(facts, crowded.withColumn("_crowded", F.lit(True)), [key], "left")
-        routed = flagged.withColumn("_route", F.when(F.col("_crowded"), F.hash(key, time)).otherwise(F.hash(key)))
-        moments = lookup(facts.select(key, time), crowded, [key], "left_semi").distinct()
-        answers = materialize(answer(moments, lookup(others, crowded, [key], "left_semi").distinct()))
+        others, crowded = mark(others), F.col(CROWDED)
+        routed = mark(facts).withColumn("_route", F.when(crowded, F.hash(key, time)).otherwise(F.hash(key)))
+        moments = routed.where(crowded).select(key, time).distinct()
+        answers = materialize(answer(moments, others.where(crowded).distinct()))
         reaches = stack(
-            reaches_of(lookup(others, crowded, [key], "left_anti")).withColumn("_reach_route", F.hash(key)),
+            reaches_of(others.where(~crowded)).withColumn("_reach_route", F.hash(key)),
             answers.withColumns({"_from": F.col(time), "_to": F.col(time), "_reach_route": F.hash(key, time)}),
         )
     applies = (

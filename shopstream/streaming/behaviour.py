@@ -32,10 +32,6 @@ def _days_from(table: RevisedTable, moment_ms: int) -> list[str]:
     return [day for day in table.partitions() if day >= first_day]
 
 
-def _is_long() -> Column:
-    return F.col("end_ts") - F.col("start_ts") > _LONG_SESSION_MS
-
-
 def _reopened_sessions(table: RevisedTable, batch: RecordedBatch, idle_ms: int) -> DataFrame:
     """The stored sessions that the rows of a batch could extend or join."""
     since = batch.reach.first - idle_ms
@@ -45,16 +41,10 @@ def _reopened_sessions(table: RevisedTable, batch: RecordedBatch, idle_ms: int)
     return lookup(recent, extents, ["mid"]).where(touched)
 
 
-def _note_accounts(long_sessions: DataFrame, sightings: DataFrame, table: PartitionedTable, idle_ms: int) -> None:
-    """Add to a table the accounts of long sessions that it does not hold yet."""
-    (last_ts,) = long_sessions.agg(F.max("end_ts")).first()
-    if last_ts is not None:
-        seen, noted = (
-            session_accounts(long_sessions, among(rows, long_sessions, "mid"), idle_ms)
-            for rows in (sightings, table.read())
-        )
-        added = seen.join(noted, ["mid", "start_ts", "uid"], "left_anti")
-        table.append(added.withColumn(table.partition, day_text(F.lit(last_ts))))
+def _unnoted_accounts(sessions: DataFrame, sightings: DataFrame, noted: DataFrame, idle_ms: int) -> DataFrame:
+    """The accounts sighted in some sessions that are not among those noted for them."""
+    seen, known = (session_accounts(sessions, among(rows, sessions, "mid"), idle_ms) for rows in (sightings, noted))
+    return seen.join(known, ["mid", "start_ts", "uid"], "left_anti")
 
 
 def session_job(
@@ -83,7 +73,10 @@ def session_job(
             sightings = stack(batch.rows, among(nearby, sessions, "mid"))
             fresh = with_account_counts(sessions, stack(sightings, among(noted.read(), sessions, "mid")), idle_ms)
             table.revise(batch.id, fresh.withColumn(table.partition, day_text("end_ts")), reopened)
-            _note_accounts(job.set_aside("long", sessions.where(_is_long())), sightings, noted, idle_ms)
+
+            is_long = F.col("end_ts") - F.col("start_ts") > _LONG_SESSION_MS
+            added = _unnoted_accounts(job.set_aside("long", sessions.where(is_long)), sightings, noted.read(), idle_ms)
+            noted.append(added.withColumn(noted.partition, day_text(F.lit(batch.reach.last))))
 
         rows = job.gather_late(visit_rows(job.accepted("startup_log"), job.accepted("event_log")), late_every_s)
         job.each_recorded_batch("extend", rows.drop("arrival_ts"), extend)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.sources.topics import Topics
 from shopstream.sources.warehouse import Warehouse
 from shopstream.streaming.alerts import alert_job
 from shopstream.streaming.devices import dau_job
@@ -15,30 +16,39 @@ from shopstream.streaming.orders import order_job
 from shopstream.streaming.runtime import Source
 from shopstream.streaming.sales import sale_job
 
-Job = Callable[[SparkSession, Source, str, bool], list[StreamingQuery]]
+Job = Callable[..., list[StreamingQuery]]
 
 
 def _chain(
-    publish: Job, consume: Job, spark: SparkSession, source: Source, output: str, live: bool
+    publish: Job, consume: Job, spark: SparkSession, source: Source, output: str, live: bool, topics: Topics | None
 ) -> list[StreamingQuery]:
-    return publish(spark, source, output, live) + consume(spark, Warehouse(spark, output).topics, output, live)
+    topics = topics or Warehouse(spark, output).topics
+    return publish(spark, source, output, live, topics) + consume(spark, topics, output, live)
 
 
-def logs_to_dau(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+def logs_to_dau(
+    spark: SparkSession, source: Source, output: str, live: bool = False, topics: Topics | None = None
+) -> list[StreamingQuery]:
     """From posted logs through the startup topic to the active device table."""
-    return _chain(log_ingest_job, dau_job, spark, source, output, live)
+    return _chain(log_ingest_job, dau_job, spark, source, output, live, topics)
 
 
-def logs_to_alerts(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+def logs_to_alerts(
+    spark: SparkSession, source: Source, output: str, live: bool = False, topics: Topics | None = None
+) -> list[StreamingQuery]:
     """From posted logs through the event topic to the alert table."""
-    return _chain(log_ingest_job, alert_job, spark, source, output, live)
+    return _chain(log_ingest_job, alert_job, spark, source, output, live, topics)
 
 
-def changes_to_orders(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+def changes_to_orders(
+    spark: SparkSession, source: Source, output: str, live: bool = False, topics: Topics | None = None
+) -> list[StreamingQuery]:
     """From the change log through the order topic to the order table."""
-    return _chain(changelog_job, order_job, spark, source, output, live)
+    return _chain(changelog_job, order_job, spark, source, output, live, topics)
 
 
-def changes_to_sales(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+def changes_to_sales(
+    spark: SparkSession, source: Source, output: str, live: bool = False, topics: Topics | None = None
+) -> list[StreamingQuery]:
     """From the change log through the order, line and user topics to the sale table."""
-    return _chain(changelog_job, sale_job, spark, source, output, live)
+    return _chain(changelog_job, sale_job, spark, source, output, live, topics)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators.baskets import bought_together
+from shopstream.operators.relational import joins
 from shopstream.operators.relational.graphs import connected_components, nearest_sources, page_rank, tree_roots
 from shopstream.operators.relational.ranking import in_sequence
 from shopstream.operators.relational.runs import with_run_number
@@ -44,6 +45,13 @@ def test_as_of_join_finds_the_last_version_for_any_period(timed, period, most):
     assert len(joined) == len(facts) and {(key, t): v for key, t, v in joined} == expected
 
 
+def test_crowded_keys_that_are_too_many_to_list_are_joined(timed, monkeypatch):
+    *_, facts, versions = timed
+    listed = values(as_of_join(facts, versions, "key", "t", "v", 7, most=12))
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    assert values(as_of_join(facts, versions, "key", "t", "v", 7, most=12)) == listed
+
+
 @pytest.mark.parametrize("tolerance", [0, 2, 9])
 def test_nearby_rows_are_found_up_to_the_tolerance(timed, tolerance):
     facts, others, *frames = timed

@@ -101,6 +101,13 @@ def test_command_line_saves_a_query(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["report_date", "dau", "new_mid"]
 
 
+def test_command_line_saves_to_other_data_sources(spark, filled, tmp_path):
+    sink = ("--save", tmp_path / "totals", "--format", "csv", "--option", "header=true", "--option", "sep==")
+    run(spark, "ask", "totals", "--warehouse", filled.root, "--day", MARCH_FIRST, *sink)
+    saved = spark.read.csv(str(tmp_path / "totals"), header=True, sep="=")
+    assert values(saved, "id", "value") == [("dau", "2.0"), ("new_mid", "1.0"), ("order_amount", "0.1")]
+
+
 def test_command_line_compacts_known_tables_only(spark, filled):
     before = values(filled.orders.read())
     run(spark, "batch", "compact", "--output", filled.root, "--table", "orders", "--days", MARCH_FIRST)
