@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.payloads import may_hold_string
 from shopstream.operators.devices import exclude_seen_devices, first_launches
 from shopstream.operators.estimates import daily_device_sketches
-from shopstream.operators.logs import decode_stamped, is_launch, with_log_time
+from shopstream.operators.logs import LAUNCH_TYPE, decode_stamped, is_launch, with_log_time
 from shopstream.operators.validation import accepted
 from shopstream.schemas import LAUNCH_FIELDS
 from shopstream.session import materialize
@@ -39,7 +40,7 @@ def replay_archived_day(spark: SparkSession, output: str, day: date) -> DataFram
     warehouse = Warehouse(spark, output)
     # The archive keeps no feed positions. A hash of the line breaks ties the same way in every replay.
     lines = warehouse.archive.read(str(day)).select(F.xxhash64("value").alias("seq"), "value")
-    logs = decode_stamped(lines, LAUNCH_FIELDS)
+    logs = decode_stamped(lines.where(may_hold_string("value", LAUNCH_TYPE)), LAUNCH_FIELDS)
     launches = materialize(with_log_time(accepted(logs.where(is_launch()), "startup_log")))
     warehouse.active_devices.replace_partitions(first_launches(launches), even_if_empty=[str(day)])
     return launches.groupBy("mid").agg(F.count("*").alias("launches"))

@@ -34,7 +34,7 @@ def abuse_scores(spark: SparkSession, source: str, output: str, train_before: da
 
 
 def gender_scores(spark: SparkSession, source: str, output: str, train_before: datetime) -> DataFrame:
-    """Score accounts for gender, and judge the scores on the accounts that arrived from `train_before` on."""
+    """Score accounts for gender, and evaluate the scores on the accounts that arrived from `train_before` on."""
     inputs = InputFolder(spark, source)
     scores = infer_gender(inputs.actions(), inputs.user_messages(), inputs.table("sku_info"), train_before)
     quality = ranking_quality(scores.where(F.col("split") == "test"), F.col("gender") == "F", "female_score")
@@ -43,14 +43,14 @@ def gender_scores(spark: SparkSession, source: str, output: str, train_before: d
 
 
 def churn_scores(spark: SparkSession, source: str, output: str, today: date) -> DataFrame:
-    """Score devices for staying away in the week from `today`, and judge the scores on that week."""
+    """Score devices for staying away in the week from `today`, and evaluate the scores on that week."""
     scores = predict_churn(InputFolder(spark, source).launches(), today)
     Warehouse(spark, output).reports.publish("churn_model", ranking_quality(scores, F.col("churned")))
     return scores
 
 
 def recommendations(spark: SparkSession, source: str, output: str, today: date) -> DataFrame:
-    """Store every buyer's recommendations from `today` on, and judge them on the purchases since."""
+    """Store every buyer's recommendations from `today` on, and evaluate them on the purchases since."""
     inputs, warehouse = InputFolder(spark, source), Warehouse(spark, output)
     products, table = inputs.table("sku_info"), warehouse.recommendations
     purchases = materialize(first_purchases(inputs.ordered_lines(), products))

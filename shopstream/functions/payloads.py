@@ -58,6 +58,11 @@ def parse_object(payload: Column | str, members: str) -> Column:
     return F.explode(F.when(flat, _parse_directly(text, members)).otherwise(_parse_wrapped(text, members)))
 
 
+def may_hold_string(payload: Column | str, word: str) -> Column:
+    """False if a JSON text cannot have this ASCII word as a name or value, which spares parsing it."""
+    return as_column(payload).contains(f'"{word}"') | as_column(payload).contains("\\u00")
+
+
 def is_object_of_strings(compact_json: Column) -> Column:
     """Whether a JSON text without spacing is an object whose values are all strings or null."""
     without_strings = F.replace(compact_json, F.lit('":"'), F.lit('"'))
@@ -83,7 +88,7 @@ def with_number_member(json_object: Column | str, name: str, number: Column) ->
     # An object that repeats a name cannot be taken apart. Readers keep a name's last value, so this one goes last.
     appended = F.concat(F.lit("{"), F.regexp_replace(rest, r"\}\s*\z", ","), member, F.lit("}"))
     return (
-        F.when(~text.contains(f'"{name}"') & ~text.contains("\\u00"), added)
+        F.when(~may_hold_string(text, name), added)
         .when(text.rlike(rf'\A\s*\{{(?=[^{{\[\\]*+\z)(?s:.*)"{name}"\s*:'), replaced)
         .when(F.array_contains(F.json_object_keys(text), name), F.coalesce(rewritten, appended))
         .otherwise(added)

@@ -1,4 +1,4 @@
-"""Training, storing and judging the yes-or-no classifiers."""
+"""Training, storing and evaluating the yes-or-no classifiers."""
 
 from __future__ import annotations
 

@@ -94,9 +94,9 @@ def hit_rates(recommended: DataFrame, candidates: DataFrame, later_purchases: Da
         .agg(*((F.count(name) > 0).alias(name) for name in flags))
         .groupBy("user_id")
         .agg(
-            (F.bool_or("bought") & F.bool_or("hit_rate")).alias("judged"),
+            (F.bool_or("bought") & F.bool_or("hit_rate")).alias("returned"),
             *(F.bool_or(F.col(name) & F.col("bought")).alias(name) for name in lists),
         )
-        .where("judged")
+        .where("returned")
         .agg(F.count("*").alias("buyers"), *(F.avg(F.col(name).cast("int")).alias(name) for name in lists))
     )

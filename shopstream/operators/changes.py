@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.payloads import is_object_of_strings, parse_object
+from shopstream.functions.payloads import is_object_of_strings, may_hold_string, parse_object
 from shopstream.operators.validation import malformed
 from shopstream.schemas import DEAD_LETTER_TOPICS, LINE_FIELDS, ORDER_FIELDS, TOPICS, USER_FIELDS, text_columns
 
@@ -84,5 +84,5 @@ def table_changes(
 
     By default these are the rows that the table's topic carries, with all of their fields.
     """
-    wanted = entries.where(_is_change_of(table, kinds or PUBLISHED_CHANGES[table]))
+    wanted = entries.where(may_hold_string("payload", table) & _is_change_of(table, kinds or PUBLISHED_CHANGES[table]))
     return decode_images(flatten_changes(wanted).drop("table"), fields or TABLE_FIELDS[table])

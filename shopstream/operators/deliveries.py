@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import MINUTE_MS, SECOND_US, arrival_ms, arrival_us
-from shopstream.functions.numbers import floor_to
+from shopstream.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_US, arrival_ms, arrival_us, date_of
+from shopstream.functions.numbers import floor_to, percentage
 from shopstream.operators.alerts import is_coupon
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.relational.runs import with_run_number
@@ -39,6 +41,20 @@ def lateness_hourly(timely: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
+def day_completeness(launches: DataFrame, orders: DataFrame, waits_h: Sequence[int]) -> DataFrame:
+    """Of each day's final devices and current orders, how many had arrived `wait_h` hours after its end."""
+    devices = launches.groupBy("mid", date_of("ts").alias("report_date")).agg(F.min("arrival_ts").alias("arrival_ts"))
+    orders = orders.select(F.col("create_date").cast("date").alias("report_date"), "arrival_ts")
+    counted = stack(devices.withColumn("id", F.lit("dau")), orders.withColumn("id", F.lit("orders")))
+    deadline_ms = (F.unix_date("report_date").cast("bigint") + 1) * DAY_MS + F.col("wait_h").cast("bigint") * HOUR_MS
+    return (
+        counted.withColumn("wait_h", F.explode(F.lit(list(waits_h))))
+        .groupBy("report_date", "id", "wait_h")
+        .agg(F.count_if(arrival_ms() < deadline_ms).alias("arrived"), F.count("*").alias("total"))
+        .withColumn("share", percentage("arrived", "total"))
+    )
+
+
 def as_bursts(posts: DataFrame) -> DataFrame:
     """Every post with a payload as a burst of its own: a post, its `retries`, and when the last one arrived."""
     return posts.where(F.isnotnull("payload")).select(

@@ -12,6 +12,8 @@ from shopstream.functions.payloads import parse_object, with_number_member
 from shopstream.operators.validation import MALFORMED, quarantine_rows, rejection_reason
 from shopstream.schemas import ACTION_FIELDS, DEAD_LETTER_TOPICS, LAUNCH_FIELDS, TOPICS, text_columns
 
+LAUNCH_TYPE = "startup"
+
 _DEVICE_COLUMNS = ("mid", "uid", "appid", "area", "os", "ch", "log_type")
 _TIME_COLUMNS = ("log_date", "log_hour", "ts")
 LAUNCH_COLUMNS = ("seq", *_DEVICE_COLUMNS, "vs", *_TIME_COLUMNS)
@@ -30,7 +32,7 @@ def _field_columns(fields: Sequence[str]) -> list[Column]:
 
 def is_launch() -> Column:
     """Only the exact type 'startup' is a launch. Any other type, or none, is an action."""
-    return F.col("log_type").eqNullSafe("startup")
+    return F.col("log_type").eqNullSafe(LAUNCH_TYPE)
 
 
 def with_log_time(logs: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import SECOND_US, arrival_ms, arrival_us, date_of
-from shopstream.functions.values import non_empty, parse_amount, parse_time
+from shopstream.functions.values import non_empty, or_unknown, parse_amount, parse_time
 from shopstream.operators.changes import table_changes
-from shopstream.operators.orders import mask_phones
+from shopstream.operators.orders import mask_phones, with_order_time
 from shopstream.operators.relational.ranking import in_sequence, last_per_key
-from shopstream.operators.validation import FEED_ORDER
+from shopstream.operators.validation import FEED_ORDER, rejection_reason
 
 _WRITES = ("INSERT", "UPDATE")
+_CHANGES = (*_WRITES, "DELETE")
 
 
 def last_changes(entries: DataFrame) -> DataFrame:
     """Each order's last insert, update or delete, named in `last_type`, with its image typed and masked."""
-    changes = table_changes(entries, "order_info", (*_WRITES, "DELETE")).where(non_empty("id"))
+    changes = table_changes(entries, "order_info", _CHANGES).where(non_empty("id"))
     return (
         mask_phones(last_per_key(changes, ["id"], FEED_ORDER))
         .withColumn("total_amount", parse_amount("total_amount"))
@@ -27,6 +28,25 @@ def last_changes(entries: DataFrame) -> DataFrame:
     )
 
 
+def settled_revenue(entries: DataFrame) -> DataFrame:
+    """Each day's orders and revenue by the `fate` that they have met since: their last status, or 'deleted'.
+
+    The dashboard counts orders as they were inserted, so a day's rows add up to the revenue that it shows.
+    """
+    changes = table_changes(entries, "order_info", _CHANGES, ("id", "order_status", "create_time", "total_amount"))
+    counts = (F.col("type") == "INSERT") & rejection_reason("order_info").isNull()
+    counted = F.struct(*FEED_ORDER, "create_date", parse_amount("total_amount").alias("amount"))
+    fate = F.when(F.col("type") == "DELETE", "deleted").otherwise(or_unknown("order_status"))
+    return (
+        with_order_time(changes)
+        .groupBy("id")
+        .agg(F.max(F.when(counts, counted)).alias("counted"), F.max_by(fate, F.struct(*FEED_ORDER)).alias("fate"))
+        .where(F.isnotnull("counted"))
+        .groupBy("counted.create_date", "fate")
+        .agg(F.count("*").alias("orders"), F.sum("counted.amount").alias("order_amount"))
+    )
+
+
 def status_flow(entries: DataFrame) -> DataFrame:
     """Per day, how many orders moved from one status to another and how long they had been in the first."""
     changes = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +109,22 @@ def outer_join_orders(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_
     )
 
 
+def buffer_losses(orders: DataFrame, lines: DataFrame, buffers_s: Sequence[int]) -> DataFrame:
+    """For each length of the join buffer, the current lines, and their amount, that would miss their current order."""
+    heads = orders.select(F.col("id").alias("order_id"), "create_date", arrival_us().alias("order_us"))
+    misses = F.abs(arrival_us() - F.col("order_us")) > F.col("buffer_s").cast("bigint") * SECOND_US
+    return (
+        lookup(lines, heads, ["order_id"])
+        .withColumn("buffer_s", F.explode(F.lit(list(buffers_s))))
+        .groupBy("create_date", "buffer_s")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(misses).alias("lost_lines"),
+            F.zeroifnull(F.sum(F.when(misses, line_amount()))).alias("lost_amount"),
+        )
+    )
+
+
 def reconcile_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The current orders whose total is not what their lines add up to, each with a `finding`."""
     sums = lines.groupBy("order_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, date_of, time_ms
-from shopstream.functions.numbers import floor_to
+from shopstream.functions.numbers import floor_to, percentage
 from shopstream.functions.values import UNKNOWN, empty_to_null, non_empty, or_unknown
 from shopstream.operators.alerts import ADD_TO_CART, CLICK, COUPON
 from shopstream.operators.orders import line_amount
@@ -79,6 +79,25 @@ def top_products_by_province(ordered_lines: DataFrame, provinces: DataFrame, siz
     )
 
 
+def brand_repurchases(ordered_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month and brand: its buyers, and those of them who ordered it on at least two and at least three days."""
+    brands = products.where(non_empty("tm_id")).select("sku_id", "tm_id")
+    # The days of a month fit in the bits of one number, which counts them without a distinct aggregate.
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.substring("dt", 9, 2).cast("int"))
+    return (
+        lookup(ordered_lines.where(non_empty("user_id")), brands, ["sku_id"])
+        .groupBy(F.substring("dt", 1, 7).alias("month"), "tm_id", "user_id")
+        .agg(F.bit_count(F.bit_or(day_bit)).alias("days"))
+        .groupBy("month", "tm_id")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if(F.col("days") >= 2).alias("repeat_buyers"),
+            F.count_if(F.col("days") >= 3).alias("loyal_buyers"),
+        )
+        .withColumn("repeat_share", percentage("repeat_buyers", "buyers"))
+    )
+
+
 def _item_actions(actions: DataFrame, evid: str) -> DataFrame:
     named = actions.where((F.col("evid") == evid) & non_empty("uid") & non_empty("itemid"))
     # Joins add this filter by themselves. Stating it lets a join and an aggregate share one scan and shuffle.

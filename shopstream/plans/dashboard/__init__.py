@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import dashboard
+from shopstream.operators import dashboard, deliveries
 from shopstream.operators.dashboard import HOURLY_METRICS
 from shopstream.operators.devices import device_days
 from shopstream.plans.support import for_export, run
@@ -63,3 +63,9 @@ def changes_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly and running daily revenue as the order job keeps it, with replaced orders taken back."""
     return for_export(run(order_job, spark, data_dir, hourly_revenue=True).hourly_revenue.read())
+
+
+def day_completeness(spark: SparkSession, data_dir: str, waits_h: Sequence[int] = (0, 1, 6, 24)) -> DataFrame:
+    """How complete each day's devices and orders were at midnight and some hours later: when a day is final."""
+    inputs = InputFolder(spark, data_dir)
+    return deliveries.day_completeness(inputs.launches(), inputs.orders(), waits_h)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import orders
-from shopstream.operators.order_history import status_flow
+from shopstream.operators.order_history import settled_revenue, status_flow
 from shopstream.operators.users import validity_ranges
 from shopstream.plans.support import for_export, run
 from shopstream.schemas import ORDER_FIELDS, USER_FIELDS
@@ -61,3 +63,16 @@ def order_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders move between statuses each day, and how long they wait."""
     return status_flow(InputFolder(spark, data_dir).change_entries())
+
+
+def revenue_by_fate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's dashboard revenue was later paid, cancelled, refunded or deleted."""
+    return for_export(settled_revenue(InputFolder(spark, data_dir).change_entries()))
+
+
+def join_buffer_losses(
+    spark: SparkSession, data_dir: str, buffers_s: Sequence[int] = (60, 300, 600, 1800, 3600)
+) -> DataFrame:
+    """The lines and revenue that the sale table would lose each day with a shorter or longer join buffer."""
+    inputs = InputFolder(spark, data_dir)
+    return for_export(orders.buffer_losses(inputs.orders(), inputs.lines(), buffers_s))

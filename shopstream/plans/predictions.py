@@ -1,4 +1,4 @@
-"""Queries that learn a model, each judged on data that it has not seen."""
+"""Queries that learn a model, each evaluated on data that it has not seen."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from shopstream.models.words import discover_words
 from shopstream.plans.support import for_export, new_warehouse
 from shopstream.sources.inputs import InputFolder
 
-# Models learn from the days before this one and are judged on those from it on.
+# Models learn from the days before this one and are evaluated on those from it on.
 FIRST_HELD_OUT_DAY = date(2024, 1, 24)
 
 

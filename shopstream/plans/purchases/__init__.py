@@ -55,3 +55,9 @@ def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day by the install channel of each buyer's latest launch."""
     inputs = InputFolder(spark, data_dir)
     return for_export(purchases.channel_revenue(inputs.launches(), inputs.orders()))
+
+
+def brand_repurchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each brand's buyers order it again on another day of the month."""
+    inputs = InputFolder(spark, data_dir)
+    return purchases.brand_repurchases(inputs.ordered_lines(), inputs.table("sku_info"))

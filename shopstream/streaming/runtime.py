@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from shopstream.functions.clock import DAY_MS, MINUTE_MS
 from shopstream.operators.deliveries import is_late
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import accepted, rejected
-from shopstream.session import ADAPTIVE_SETTING, scratch_location
+from shopstream.session import ADAPTIVE_SETTING, scratch_location, temporary_settings
 from shopstream.sources.folders import file_stream
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.tables import DELETED, KeyedTable
@@ -40,17 +39,13 @@ _HANDLER_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-
-@contextmanager
-def _handler_settings(stream_session: SparkSession) -> Iterator[None]:
-    before = {name: stream_session.conf.get(name) for name in _HANDLER_SETTINGS}
-    try:
-        for name, value in _HANDLER_SETTINGS.items():
-            stream_session.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            stream_session.conf.set(name, value)
+# State has a row per order or device and would outgrow the heap. A session's own choice takes precedence.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamingJob:
@@ -60,6 +55,7 @@ class StreamingJob:
     """
 
     def __init__(self, spark: SparkSession, name: str, source: Source, output: str, live: bool) -> None:
+        self.spark = spark
         self.name = name
         self.live = live
         self.source = InputFolder(spark, source) if isinstance(source, str) else source
@@ -93,7 +89,9 @@ class StreamingJob:
         trigger = {"processingTime": f"{interval_s} seconds"} if self.live else {"availableNow": True}
         checkpoint = self.warehouse.location("checkpoints", self.name, stage)
         writer = writer.queryName(f"{self.name}.{stage} at {self.warehouse.root}")
-        self.queries.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
+        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        with temporary_settings(self.spark, unset):
+            self.queries.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
 
     def each_batch(self, stage: str, rows: DataFrame, handle: BatchHandler, cache: bool = False) -> None:
         """Hand each batch of new or updated rows to `handle`, which must be safe to repeat after a failure.
@@ -102,7 +100,7 @@ class StreamingJob:
         """
 
         def run_handler(batch: DataFrame, batch_id: int) -> None:
-            with _handler_settings(batch.sparkSession):
+            with temporary_settings(batch.sparkSession, _HANDLER_SETTINGS):
                 try:
                     handle(batch.persist() if cache else batch, batch_id)
                 finally:
@@ -127,7 +125,7 @@ class StreamingJob:
 
     @cached_property
     def _scratch(self) -> str:
-        return scratch_location(self.warehouse.spark, self.name)
+        return scratch_location(self.spark, self.name)
 
     def set_aside(self, step: str, frame: DataFrame) -> DataFrame:
         """`materialize` for a step of a handler. Each batch replaces the copy that this run made for the last."""
@@ -146,7 +144,7 @@ class StreamingJob:
         path = self.warehouse.location("topics", f"{self.name}_late")
         self.start("gather_late", logs.where(is_late()).writeStream.format("parquet").option("path", path), every_s)
         self.catch_up()
-        return stack(logs.where(~is_late()), file_stream(logs.sparkSession, logs.schema, path))
+        return stack(logs.where(~is_late()), file_stream(self.spark, logs.schema, path))
 
     def quarantine(self, refused: DataFrame) -> None:
         """Append a stream of quarantine rows to the job's quarantine, exactly once."""

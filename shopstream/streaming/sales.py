@@ -150,7 +150,7 @@ def unmatched_message_job(spark: SparkSession, source: Source, output: str, live
     with StreamingJob(spark, "unmatched_messages", source, output, live) as job:
         table = job.warehouse.unmatched_messages
 
-        def judge(batch: RecordedBatch) -> None:
+        def settle(batch: RecordedBatch) -> None:
             reach = batch.reach.widened(_BUFFER_MS)
             recent = table.read_before(batch.id, reach.days(), since=F.timestamp_millis(F.lit(reach.first)))
             waiting, buffered = (among(rows, batch.rows, "order_id") for rows in (recent, batch.earlier(reach)))
@@ -158,5 +158,5 @@ def unmatched_message_job(spark: SparkSession, source: Source, output: str, live
             table.revise(batch.id, alone.withColumn(table.partition, day_text(arrival_ms())), waiting)
 
         messages = buffered_messages(*_orders_and_lines(job))
-        job.each_recorded_batch("judge", messages.withColumn("ts", arrival_ms()), judge)
+        job.each_recorded_batch("settle", messages.withColumn("ts", arrival_ms()), settle)
     return job.queries

@@ -191,6 +191,7 @@ class AwkwardShop:
             "province_info": [{"province_id": number, "province_name": f"province {number}"} for number in "123"],
             "sku_info": [
                 {"sku_id": sku_id, "category1_name": "goods", "category2_name": sku_id[0], "category3_name": narrow}
+                | {"tm_id": narrow and narrow[0]}
                 for sku_id, narrow in zip(_PRODUCTS, ("cases", "phones", "", None, "unknown", "cases"))
             ],
         }

@@ -126,6 +126,12 @@ def test_changes_are_routed_by_table_and_kind(given):
     assert routed == [("order", 0), ("order", 1), ("order_detail", 0), ("user", 0), ("user", 0)]
 
 
+def test_table_name_may_be_written_with_escapes(given):
+    entry = change(0, "user_info", "INSERT", user("u", 0))
+    inputs = given(change_log=[post(0, entry["payload"].replace("user_info", r"user\u005finfo"))])
+    assert values(inputs.changed_rows("user_info"), "id") == ["u"]
+
+
 def test_images_must_be_objects_of_strings_and_nulls(given):
     well_formed = ("null", "[]", "[{}]", '[{"a": null, "b": "x\\\\\\"y: 1"}]', json.dumps([{"long": '"\\' * 20000}]))
     misshapen = ("7", "{}", "[7]", "[null]", '[{"a": 7}]', '[{"a" : 7}]', '[{"a": "x"}, {"a": {}}]')

@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, and must not learn from it."""
+"""Models are evaluated on data that they have not seen, and must not learn from it."""
 
 import json
 import random
@@ -126,14 +126,14 @@ def test_recommendations_beat_the_most_bought_products(spark, large_sample_dir,
         assert places == list(range(1, 11)) and scores == sorted(scores, reverse=True)
         assert len(set(offered) - owned[user_id]) == 10
 
-    judged = owned.index.intersection(later.index)
-    hits = sum(bool(later[buyer] & set(lists.sku_id[buyer])) for buyer in judged)
+    scored = owned.index.intersection(later.index)
+    hits = sum(bool(later[buyer] & set(lists.sku_id[buyer])) for buyer in scored)
     plain_hits = sum(
         bool(wanted & set([sku_id for sku_id in most_bought if sku_id not in has][:10]))
-        for wanted, has in zip(later[judged], owned[judged])
+        for wanted, has in zip(later[scored], owned[scored])
     )
     assert hits > 1.3 * plain_hits
-    rates = {"buyers": len(judged), "hit_rate": hits / len(judged), "most_bought_hit_rate": plain_hits / len(judged)}
+    rates = {"buyers": len(scored), "hit_rate": hits / len(scored), "most_bought_hit_rate": plain_hits / len(scored)}
     assert report(warehouse, "recommendations") == [pytest.approx(rates)]
 
 
@@ -167,10 +167,10 @@ def test_equal_buyers_share_a_segment(spark, given):
 def test_forecast_beats_the_mean_hour(spark, large_sample_dir, warehouse):
     forecasts = training.hourly_forecast(spark, large_sample_dir, warehouse.root, TODAY).toPandas()
     hours = run_sql(large_sample_dir, sql_for("hourly_comparison")).to_pandas()
-    judged = forecasts.merge(hours, on=["id", "report_date", "report_hour"])
-    assert len(forecasts) == len(judged) == 336 and np.allclose(judged.actual, judged.today, rtol=1e-12)
+    evaluated = forecasts.merge(hours, on=["id", "report_date", "report_hour"])
+    assert len(forecasts) == len(evaluated) == 336 and np.allclose(evaluated.actual, evaluated.today, rtol=1e-12)
     errors = {row["id"]: row["mean_absolute_error"] for row in report(warehouse, "hourly_forecast")}
-    for curve, week in judged.groupby("id"):
+    for curve, week in evaluated.groupby("id"):
         mean_hour = hours[(hours.id == curve) & (hours.report_date < TODAY)].today.mean()
         assert errors[curve] == pytest.approx((week.actual - week.forecast).abs().mean())
         assert errors[curve] <= 0.7 * (week.actual - mean_hour).abs().mean()

@@ -7,7 +7,7 @@ from datetime import timedelta
 from shopstream.operators.order_history import overdue
 from shopstream.operators.orders import clean_lines, clean_orders
 from shopstream.streaming.alerts import alert_job
-from shopstream.streaming.behaviour import late_action_job, retry_filter_job, session_job
+from shopstream.streaming.behaviour import late_action_job, retry_filter_job, session_job, trending_item_job
 from shopstream.streaming.devices import dau_job
 from shopstream.streaming.monitoring import ProgressLog
 from shopstream.streaming.orders import order_job, order_mirror_job, unpaid_order_job
@@ -84,6 +84,13 @@ def test_device_that_is_never_idle_keeps_exact_counts_over_many_batches(spark, g
     assert values(warehouse.long_session_accounts.read(), "uid") == ["a", "b", "b", "c", "d", "e"]
 
 
+def test_batch_of_nothing_but_repeated_clicks_changes_no_ranking(spark, given, warehouse):
+    clicks = [action("d", 0, "clickItem", itemid="1")]
+    for _ in range(2):
+        trending_item_job(spark, given(event_log=clicks), warehouse.root)
+    assert values(warehouse.trending_items.read(), "clicks") == [1] * 4
+
+
 def test_late_post_turns_a_kept_one_into_a_retry(spark, given, warehouse):
     first, between, last = post(0, "x"), post(10, "x"), post(20, "x")
     retry_filter_job(spark, given(raw_logs=[first, last]), warehouse.root)
@@ -141,7 +148,8 @@ def test_watermarked_dedup_corrects_within_its_delay_and_forgets_older_days(spar
         (query,) = bounded_dau_job(spark, given(startup_log=[launch("a", when)]), warehouse.root, max_delay="1 hour")
     stored = values(warehouse.active_devices.read(), "log_date", "log_hour")
     assert stored == [("2024-01-10", "08"), ("2024-01-15", "09")]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and "rocksdbGetCount" in state.customMetrics
 
 
 def test_watermarked_join_matches_across_batches_in_either_order(spark, given, warehouse):
