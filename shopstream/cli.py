@@ -91,8 +91,17 @@ def _utc_moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _from_one(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
+
+
 def _coupon_rule(text: str) -> CouponRule:
-    return CouponRule(*map(int, text.split(",")))
+    try:
+        return CouponRule(*map(int, text.split(",")))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 # Each parameter of these names becomes an option of the commands whose function has it.
@@ -104,12 +113,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "topics": {"help": "publish to kafka:<servers> or topics:<folder> instead of the warehouse's own topics"},
     "keywords": {"help": "a Parquet table with a column `keyword`"},
     "live": {"action": "store_true", "help": "keep running, with a batch every five seconds"},
-    "late_every_s": {"type": int, "help": "take in late rows only this often; fixed for the life of a checkpoint"},
+    "late_every_s": {"type": _from_one, "help": "take in late rows only this often; choose before the first run"},
     "max_delay": {"help": "how late a row may be before it is dropped, such as '2 hours'"},
     "rule": {"type": _coupon_rule, "metavar": "WINDOW_S,SLIDE_S,ACCOUNTS", "help": "the coupon rule; 300,5,3 if unset"},
-    "idle_ms": {"type": int, "help": "the gap that ends a session"},
+    "idle_ms": {"type": _from_one, "help": "the gap that ends a session"},
     "max_lag_ms": {"type": int, "help": "the lag beyond which an action is late"},
-    "gap_s": {"type": int, "help": "how soon an equal post counts as a retry"},
+    "gap_s": {"type": _from_one, "help": "how soon an equal post counts as a retry"},
     "as_json": {"action": "store_true", "help": "answer with the JSON text that the dashboard fetches"},
     "hourly_revenue": {"action": "store_true", "help": "also keep the table of hourly revenue"},
     "latest_buyers": {"action": "store_true", "help": "describe buyers as they are now"},
@@ -121,8 +130,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "train_before": {"type": _utc_moment, "help": "the moment from which labels are held out"},
     "metric": {"choices": HOURLY_METRICS},
     "keyword": {"help": "the text to search for"},
-    "page": {"type": int, "help": "counted from 1"},
-    "page_size": {"type": int},
+    "page": {"type": _from_one, "help": "counted from 1"},
+    "page_size": {"type": _from_one},
 }
 
 
