@@ -13,7 +13,7 @@ from shopstream.models.churn import predict_churn
 from shopstream.models.classifier import ranking_quality
 from shopstream.models.forecast import forecast_errors, forecast_hours
 from shopstream.models.gender import infer_gender
-from shopstream.models.recommendations import first_purchases, hit_rates, recommend, score_candidates
+from shopstream.models.recommendations import first_purchases, hit_rates, rank_on_shelves, recommend
 from shopstream.models.segments import segment_buyers, segment_profiles
 from shopstream.operators.buyers import buyer_summaries
 from shopstream.operators.dashboard import hourly_series
@@ -54,10 +54,11 @@ def recommendations(spark: SparkSession, source: str, output: str, today: date)
     inputs, warehouse = InputFolder(spark, source), Warehouse(spark, output)
     products, table = inputs.table("sku_info"), warehouse.recommendations
     purchases = materialize(first_purchases(inputs.ordered_lines(), products))
-    candidates = materialize(score_candidates(purchases.where(F.col("dt") < today), products))
-    table.replace_partitions(recommend(candidates).withColumn(table.partition, F.lit(str(today))))
+    earlier, later = purchases.where(F.col("dt") < today), purchases.where(F.col("dt") >= today)
+    shelves = materialize(rank_on_shelves(earlier, products))
+    table.replace_partitions(recommend(earlier, shelves).withColumn(table.partition, F.lit(str(today))))
     stored = table.read([str(today)]).drop(table.partition)
-    warehouse.reports.publish("recommendations", hit_rates(stored, candidates, purchases.where(F.col("dt") >= today)))
+    warehouse.reports.publish("recommendations", hit_rates(stored, earlier, shelves, later))
     return stored
 
 

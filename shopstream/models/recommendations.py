@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.values import non_empty
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.relational.ranking import in_sequence, top_per_key
 from shopstream.schemas import CATEGORY_FIELDS
 from shopstream.session import materialize
@@ -29,64 +29,64 @@ def first_purchases(ordered_lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.groupBy("user_id", "sku_id").agg(F.min(F.col("dt").cast("date")).alias("dt"))
 
 
-def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product on its two shelves, with its `rank` there by buyers and its `share` of the shelf's buyers."""
+def rank_on_shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The model: each product on its two shelves, with its `rank` and `share` there and its shop-wide `popularity`."""
     buyers = purchases.groupBy("sku_id").count()
     category = F.concat_ws("/", F.lit(""), *CATEGORY_FIELDS)
-    shelved = products.join(buyers, "sku_id", "left").select(
-        "sku_id",
-        F.explode(F.array(category, F.lit(_WHOLE_SHOP))).alias("shelf"),
-        (F.zeroifnull("count") + 0.5).alias("appeal"),
+    shelved = materialize(
+        products.join(buyers, "sku_id", "left").select(
+            "sku_id",
+            F.explode(F.array(category, F.lit(_WHOLE_SHOP))).alias("shelf"),
+            (F.zeroifnull("count") + 0.5).alias("appeal"),
+        )
     )
     ranked = in_sequence(shelved.withColumn("shortfall", -F.col("appeal")), ["shelf"], ["shortfall", "sku_id"])
     totals = shelved.groupBy("shelf").agg(F.sum("appeal").alias("total"))
+    shop_total = shelved.where(F.col("shelf") == _WHOLE_SHOP).select(F.sum("appeal")).scalar()
     return lookup(ranked, totals, ["shelf"]).select(
-        "shelf", "sku_id", (F.col("rows_before") + 1).alias("rank"), (F.col("appeal") / F.col("total")).alias("share")
+        "shelf",
+        "sku_id",
+        (F.col("rows_before") + 1).alias("rank"),
+        (F.col("appeal") / F.col("total")).alias("share"),
+        (F.col("appeal") / shop_total).alias("popularity"),
     )
 
 
-def score_candidates(purchases: DataFrame, products: DataFrame, size: int = 10) -> DataFrame:
-    """Per buyer, unbought products that include their best `size`, by personal `score` and by `popularity`.
+def recommend(purchases: DataFrame, shelves: DataFrame, size: int = 10) -> DataFrame:
+    """Each buyer's best unbought products, from `place` 1.
 
-    Within a shelf both follow the ranking, so it is enough to go as far down each of the buyer's shelves as
-    `size` plus what they own there. No buyer is paired with the whole catalogue.
+    Within a shelf scores follow the ranking, so the first `size` unbought products on each of the buyer's shelves
+    are the only candidates. The catalogue bounds a buyer's distinct purchases. They are therefore gathered by
+    buyer once, and while the shelves are small enough to broadcast, no candidate is ever shuffled.
     """
-    shelves = materialize(_shelves(purchases, products))
-    whole_shop = F.col("shelf") == _WHOLE_SHOP
+    owned = F.count("*")
+    unbought_ranks = F.slice(F.array_except(F.sequence(F.lit(1), owned + size), F.collect_list("rank")), 1, size)
     reached = (
-        lookup(purchases, shelves, ["sku_id"])
+        lookup(purchases.repartition("user_id"), shelves, ["sku_id"])
         .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + size)))
+        .agg(owned.alias("owned"), unbought_ranks.alias("ranks"))
+        .withColumn("rank", F.explode("ranks"))
     )
-    weight = F.when(whole_shop, _PRIOR_PURCHASES).otherwise(F.col("owned"))
-    return (
-        stack(lookup(reached, shelves, ["shelf", "rank"]), purchases.withColumn("bought", F.lit(True)))
+    taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("owned") * F.col("share"))
+    candidates = (
+        lookup(reached, shelves, ["shelf", "rank"])
         .groupBy("user_id", "sku_id")
-        .agg(
-            F.sum(weight * F.col("share")).alias("score"),
-            F.max(F.when(whole_shop, F.col("share"))).alias("popularity"),
-            F.count("bought").alias("bought"),
-        )
-        .where(F.col("bought") == 0)
-        .drop("bought")
+        .agg(F.max(taste + _PRIOR_PURCHASES * F.col("popularity")).alias("score"))
     )
+    best = top_per_key(candidates, ["user_id"], [F.desc("score"), "sku_id"], size)
+    return best.select("user_id", "place", "sku_id", "score")
 
 
-def recommend(candidates: DataFrame, by: str = "score", size: int = 10) -> DataFrame:
-    """Each buyer's best candidates, from `place` 1."""
-    best = top_per_key(candidates, ["user_id"], [F.desc(by), "sku_id"], size)
-    return best.select("user_id", "place", "sku_id", F.col(by).alias("score"))
-
-
-def hit_rates(recommended: DataFrame, candidates: DataFrame, later_purchases: DataFrame) -> DataFrame:
+def hit_rates(
+    recommended: DataFrame, purchases: DataFrame, shelves: DataFrame, later_purchases: DataFrame
+) -> DataFrame:
     """Of the known `buyers` who later bought something new, the share who were offered such a product.
 
     The recommendations are set against simply offering the most bought products that a buyer does not own.
     """
-    returning = later_purchases.select("user_id").distinct()
-    recommended, candidates = (rows.join(returning, "user_id", "left_semi") for rows in (recommended, candidates))
-    lists = {"hit_rate": recommended, "most_bought_hit_rate": recommend(candidates, by="popularity")}
+    recommended, purchases = (among(rows, later_purchases, "user_id") for rows in (recommended, purchases))
+    most_bought = recommend(purchases, shelves.where(F.col("shelf") == _WHOLE_SHOP))
+    lists = {"hit_rate": recommended, "most_bought_hit_rate": most_bought}
     flags = {**lists, "bought": later_purchases}
     return (
         stack(*(rows.select("user_id", "sku_id", F.lit(True).alias(name)) for name, rows in flags.items()))

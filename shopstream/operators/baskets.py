@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.numbers import quotient
 from shopstream.functions.values import non_empty
-from shopstream.operators.relational.joins import lookup
+from shopstream.operators.relational.joins import among, lookup
 from shopstream.session import materialize
 
 # A basket's products meet in tiles of about this many, which spreads a large basket over many tasks.
@@ -39,13 +39,14 @@ def bought_together(lines: DataFrame) -> DataFrame:
     every product can sit out its largest basket and each such pair is still found. The largest basket of all
     thus forms no pairs. At most one shared basket goes uncounted, and one lookup per pair adds it back.
     """
-    items = materialize(lines.where(non_empty("sku_id")).select("order_id", "sku_id").distinct())
+    items = lines.where(non_empty("sku_id")).select("order_id", "sku_id").distinct()
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = lookup(items, sizes, ["order_id"])
+    sized = materialize(lookup(items, sizes, ["order_id"]))
     products = materialize(
         sized.groupBy("sku_id").agg(F.count("*").alias("baskets"), F.max(F.struct("size", "order_id")).alias("largest"))
     )
-    pairs = _count_pairs(lookup(sized, products, ["sku_id"]).where(F.col("order_id") != F.col("largest.order_id")))
+    paired = lookup(sized.where(F.col("size") > 1), products, ["sku_id"])
+    pairs = _count_pairs(paired.where(F.col("order_id") != F.col("largest.order_id")))
     others = products.toDF("other_sku_id", "other_baskets", "other_largest")
     pairs = lookup(lookup(pairs, products, ["sku_id"]), others, ["other_sku_id"])
 
@@ -54,7 +55,8 @@ def bought_together(lines: DataFrame) -> DataFrame:
         "order_id": F.least("largest", "other_largest")["order_id"],
         "partner": F.when(F.col("largest") < F.col("other_largest"), F.col("other_sku_id")).otherwise(F.col("sku_id")),
     }
-    holds = items.select("order_id", F.col("sku_id").alias("partner"), F.lit(1).alias("held"))
+    in_largest = among(sized, products.select("largest.order_id"), "order_id")
+    holds = in_largest.select("order_id", F.col("sku_id").alias("partner"), F.lit(1).alias("held"))
     counted = (
         lookup(pairs.withColumns(sat_out), holds, list(sat_out), "left")
         .withColumn("together", F.col("count") + F.zeroifnull("held"))
@@ -65,7 +67,7 @@ def bought_together(lines: DataFrame) -> DataFrame:
         confidence = (F.col("together") / F.col(baskets)).alias("confidence")
         return F.struct(F.col(one).alias("sku_id"), F.col(other).alias("other_sku_id"), "together", confidence)
 
-    basket_count = items.select(F.count_distinct("order_id")).scalar()
+    basket_count = sized.groupBy("size").count().select(F.sum(quotient("count", F.col("size")))).scalar()
     lift = F.col("together") / F.col("baskets") * basket_count / F.col("other_baskets")
     both = F.array(direction("sku_id", "other_sku_id", "baskets"), direction("other_sku_id", "sku_id", "other_baskets"))
     return counted.withColumn("lift", lift).select(F.inline(both), "lift")

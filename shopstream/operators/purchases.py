@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, date_of, time_ms
@@ -46,22 +46,42 @@ def buyer_product_daily(ordered_lines: DataFrame, users: DataFrame, products: Da
 
 
 def category_revenue(ordered_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each day's units, amount, orders and buyers at every `depth` of the category tree, 0 being the top."""
-    levels = [["dt", *CATEGORY_FIELDS[:depth]] for depth in range(len(CATEGORY_FIELDS) + 1)]
-    measures = {
-        "units": F.sum("units"),
-        "amount": F.sum(line_amount()),
-        "orders": F.count_distinct("order_id"),
-        "buyers": F.count_distinct(empty_to_null("user_id")),
-    }
-    depth = F.array_size(F.array_compact(F.array(*CATEGORY_FIELDS)))
-    return (
+    """Each day's units, amount, orders and buyers at every `depth` of the category tree, 0 being the top.
+
+    Two distinct counts at four levels would copy every line twelve times. Instead the few categories of each order
+    and buyer are sorted, and each counts from the depth at which it departs from the one before. That adds up.
+    """
+    sums = [F.sum(name).alias(name) for name in ("units", "amount")]
+    in_order = Window.partitionBy("member", "kind", "dt").orderBy(*CATEGORY_FIELDS)
+    departures = [F.when(F.col(name) != F.lag(name).over(in_order), n) for n, name in enumerate(CATEGORY_FIELDS, 1)]
+    leaves = (
         lookup(ordered_lines, products.select("sku_id", *CATEGORY_FIELDS), ["sku_id"], "left")
         .where(F.isnotnull("units"))
         .fillna(UNKNOWN, list(CATEGORY_FIELDS))
-        .groupingSets(levels, "dt", *CATEGORY_FIELDS)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select("dt", depth.alias("depth"), *CATEGORY_FIELDS, *measures)
+        .withColumn("amount", line_amount())
+        .unpivot(["dt", *CATEGORY_FIELDS, "units", "amount"], ["order_id", "user_id"], "kind", "member")
+        .where(non_empty("member"))
+        .groupBy("dt", "kind", "member", *CATEGORY_FIELDS)
+        .agg(*sums)
+        .withColumn("counts_from", F.coalesce(*departures, F.lit(0)))
+        .groupBy("dt", "kind", "counts_from", *CATEGORY_FIELDS)
+        .agg(*sums, F.count("*").alias("members"))
+    )
+
+    def total(kind: str, measure: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, measure)))
+
+    path = [F.when(F.col("depth") >= n, F.col(name)).alias(name) for n, name in enumerate(CATEGORY_FIELDS, 1)]
+    members = F.when(F.col("counts_from") <= F.col("depth"), F.col("members"))
+    return (
+        leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(CATEGORY_FIELDS)))))
+        .groupBy("dt", "depth", *path)
+        .agg(
+            total("order_id", F.col("units")).alias("units"),
+            total("order_id", F.col("amount")).alias("amount"),
+            total("order_id", members).alias("orders"),
+            total("user_id", members).alias("buyers"),
+        )
     )
 
 
@@ -121,23 +141,18 @@ def _second_of(ts: Column | str) -> Column:
 def item_funnel(actions: DataFrame, ordered_lines: DataFrame) -> DataFrame:
     """Per day and item: accounts that clicked it, of those the ones that then carted it, and then ordered it."""
     clicks = _item_actions(actions, CLICK).groupBy(*_ACCOUNT_ITEM_DAY).agg(F.min("ts").alias("clicked_at"))
-    carts = (
-        lookup(_item_actions(actions, ADD_TO_CART), clicks, _ACCOUNT_ITEM_DAY)
-        .where(F.col("ts") >= F.col("clicked_at"))
-        .withColumnRenamed("ts", "carted_at")
+    carts = lookup(_item_actions(actions, ADD_TO_CART), clicks, _ACCOUNT_ITEM_DAY)
+    later_steps = (
+        stack(carts.where(F.col("ts") >= F.col("clicked_at")), _item_orders(ordered_lines))
+        .groupBy(*_ACCOUNT_ITEM_DAY)
+        .agg(F.min("ts").alias("carted_at"), F.max("ordered_at").alias("ordered_at"))
+        .where(F.isnotnull("carted_at"))
     )
     return (
-        stack(clicks, carts, _item_orders(ordered_lines))
-        .groupBy(*_ACCOUNT_ITEM_DAY)
-        .agg(
-            F.min("clicked_at").alias("clicked_at"),
-            F.min("carted_at").alias("carted_at"),
-            F.max("ordered_at").alias("ordered_at"),
-        )
-        .where(F.isnotnull("clicked_at"))
+        stack(clicks, later_steps)
         .groupBy("report_date", "itemid")
         .agg(
-            F.count("*").alias("clicked"),
+            F.count("clicked_at").alias("clicked"),
             F.count("carted_at").alias("carted"),
             F.count_if(F.col("ordered_at") >= _second_of("carted_at")).alias("ordered"),
         )
