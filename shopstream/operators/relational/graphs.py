@@ -17,7 +17,7 @@ def _store_step(frame: DataFrame, figure: Column) -> tuple[DataFrame, float]:
     """Materialize one step and return it with the value of an aggregate over its rows; 0 without rows."""
     observation = Observation()
     stored = materialize(frame.observe(observation, figure.alias("figure")))
-    return stored, observation.get.get("figure") or 0
+    return stored, observation.get["figure"] or 0
 
 
 def tree_roots(links: DataFrame) -> DataFrame:

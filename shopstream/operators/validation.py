@@ -21,7 +21,7 @@ MALFORMED = "malformed"
 FEED_ORDER = ("seq", "pos")
 
 
-def _checks(feed: str) -> dict[str, Column]:
+def _requirements(feed: str) -> dict[str, Column]:
     """What must hold for a feed's rows, by the reason given if it does not, in order of precedence."""
     match feed:
         case "startup_log" | "event_log":
@@ -41,7 +41,7 @@ def _checks(feed: str) -> dict[str, Column]:
 
 def rejection_reason(feed: str) -> Column:
     """The first check that a row fails; null if it passes them all."""
-    return F.coalesce(*(F.when(~holds, reason) for reason, holds in _checks(feed).items()))
+    return F.coalesce(*(F.when(~holds, reason) for reason, holds in _requirements(feed).items()))
 
 
 def with_pos(rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def with_pos(rows: DataFrame) -> DataFrame:
 
 def accepted(rows: DataFrame, feed: str) -> DataFrame:
     """The rows that pass all of their feed's checks."""
-    return rows.where(functools.reduce(operator.and_, _checks(feed).values()))
+    return rows.where(functools.reduce(operator.and_, _requirements(feed).values()))
 
 
 def quarantine_rows(rows: DataFrame, feed: str, reason: Column, record: Column) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,13 @@ def days_in(rows: DataFrame, column: str) -> list[str]:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
+class Written(NamedTuple):
+    """How many rows a write added, and to which partitions."""
+
+    rows: int
+    partitions: list[str]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with the declared `columns`, one of which, usually a day, partitions it."""
@@ -51,23 +59,33 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._arranged(rows).write.parquet(self.path, mode="append", partitionBy=self.partition)
+
+    def append_observed(self, rows: DataFrame) -> Written:
+        """`append`, and tell what was written without a second pass."""
+        # Observed after the last shuffle: adaptive execution drops whatever lies before an empty one.
+        written = Observation()
+        figures = F.count("*").alias("rows"), F.collect_set(self.partition).alias("partitions")
+        observed = self._arranged(rows).observe(written, *figures)
+        observed.write.parquet(self.path, mode="append", partitionBy=self.partition)
+        return Written(**written.get)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others untouched."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
 
     def compact(self, only: Iterable[str] | None = None) -> None:
         """Rewrite partitions into few files. The table's job must be stopped meanwhile."""
         self.replace_partitions(self.read(only))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         # Adaptive execution merges small days into one task and splits large ones over many. Without it,
         # the same shuffle would send a whole day to one task.
         if rows.sparkSession.conf.get(ADAPTIVE_SETTING) == "true":
             rows = rows.hint("rebalance") if self.partition == UNDATED else rows.hint("rebalance", self.partition)
-        return rows.write.partitionBy(self.partition)
+        return rows
 
 
 def _visible(stored: DataFrame) -> DataFrame:
@@ -118,11 +136,9 @@ class KeyedTable:
         """Insert or replace rows by key. Rows with a true `deleted` column delete their key instead."""
         self.stored.append(self._as_stored(rows))
 
-    def upsert_noting_partitions(self, rows: DataFrame) -> list[str]:
-        """`upsert`, and return the partitions that it touched, as observed during the write."""
-        written = Observation()
-        self.upsert(rows.observe(written, F.collect_set(self.partition).alias("partitions")))
-        return written.get.get("partitions", [])
+    def upsert_observed(self, rows: DataFrame) -> Written:
+        """`upsert`, and tell what was written."""
+        return self.stored.append_observed(self._as_stored(rows))
 
     def rebuild(self, rows: DataFrame, only: Sequence[str] | None = None) -> None:
         """Replace the partitions that occur in `rows`, or exactly those that `only` names."""

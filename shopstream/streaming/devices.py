@@ -29,9 +29,10 @@ def dau_job(
         table = job.warehouse.active_devices
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            before, after, count = Observation(), Observation(), F.count("*").alias("rows")
-            table.upsert(first_launches(batch.observe(before, count)).observe(after, count))
-            launches, kept = (observed.get.get("rows", 0) for observed in (before, after))
+            received = Observation()
+            kept = table.upsert_observed(first_launches(batch.observe(received, F.count("*").alias("rows")))).rows
+            # An empty batch is planned away together with its observation.
+            launches = received.get["rows"] if kept else 0
             logger.info("dau: batch %d had %d launches, of which %d were a device's first", batch_id, launches, kept)
 
         job.each_batch("upsert", with_log_time(job.accepted("startup_log"), zone), store)

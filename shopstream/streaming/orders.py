@@ -27,7 +27,7 @@ def order_job(
         orders, revenue = job.warehouse.orders, job.warehouse.hourly_revenue
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            days = orders.upsert_noting_partitions(batch)
+            days = orders.upsert_observed(batch).partitions
             if hourly_revenue and days:
                 figures = with_running_amount(revenue_hourly(orders.read(days)))
                 revenue.revise(batch_id, figures, revenue.read_before(batch_id, days))

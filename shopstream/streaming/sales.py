@@ -132,7 +132,7 @@ def keyword_watch_job(
         sales, hits = job.warehouse.watched_sales, job.warehouse.keyword_hits
 
         def count(batch: DataFrame, batch_id: int) -> None:
-            days = sales.upsert_noting_partitions(batch)
+            days = sales.upsert_observed(batch).partitions
             hits.revise(batch_id, hourly_keyword_hits(sales.read(days), keywords), hits.read_before(batch_id, days))
 
         versions = _start_matching(job, sales, with_buyers=False)

@@ -4,8 +4,12 @@ import logging
 import time
 from datetime import timedelta
 
+import pytest
+
+from shopstream.cli import STREAMING_JOBS
 from shopstream.operators.order_history import overdue
 from shopstream.operators.orders import clean_lines, clean_orders
+from shopstream.schemas import TOPICS
 from shopstream.streaming.alerts import alert_job
 from shopstream.streaming.behaviour import late_action_job, retry_filter_job, session_job, trending_item_job
 from shopstream.streaming.devices import dau_job
@@ -18,6 +22,14 @@ from shopstream.streaming.watermarked import bounded_dau_job, order_line_pairs_w
 from tests.rows import action, change, launch, line, millis, moment, order, post, values
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMING_JOBS if name != "feed-load"])
+def test_batch_of_nothing_but_refused_rows_stops_no_job(spark, given, warehouse, name):
+    inputs = given(**{feed: [post(0, None)] for feed in TOPICS})
+    options = {"keywords": inputs.table("search_requests")} if name == "keyword-watch" else {}
+    STREAMING_JOBS[name](spark, inputs, warehouse.root, **options)
+    assert not any(table.partitions() for table in warehouse.tables().values())
+
+
 def test_earlier_launch_that_arrives_later_replaces_the_stored_one(spark, given, warehouse):
     dau_job(spark, given(startup_log=[launch("a", "2024-01-15 09:10", uid="late")]), warehouse.root)
     later = [launch("a", "2024-01-15 08:59"), launch("a", "2024-01-15 10:00")]
