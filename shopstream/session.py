@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Once a step is stored, nothing needs its shuffle files, which would else stay until the next garbage collection.
+_STORING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # These can only be set when a session starts. Jobs build the same long plans every few seconds, so they keep
 # more generated classes, and do without noting the Python call site of every expression.
 _STARTUP_SETTINGS = {
@@ -80,12 +83,48 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, so that code outside Spark's readers resolves it to the same file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _store(frame: DataFrame, location: str) -> DataFrame:
+    spark = frame.sparkSession
+    with temporary_settings(spark, _STORING_SETTINGS):
+        frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and return the stored copy.
 
     The copy survives the loss of any executor, has no lineage, and tells the planner its true size.
     """
-    spark = frame.sparkSession
-    path = scratch_location(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_location(frame.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, which is deleted when the block ends."""
+    location = scratch_location(spark, "scratch")
+    try:
+        yield location
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Store]:
+    """Gives a `materialize` for steps that nothing reads after the block, and then frees their space."""
+    with scratch_folder(spark) as folder:
+        yield lambda frame: _store(frame, f"{folder}/step-{uuid.uuid4().hex}")
