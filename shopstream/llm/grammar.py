@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from shopstream.llm.arrays import narrowed, offsets_of
+from shopstream.llm.words import scramble
 
 # A rule takes the room of about four symbols, so it has to replace more pairs than that.
 MIN_USES = 5
@@ -69,8 +70,9 @@ def build_grammar(ids: np.ndarray) -> Grammar:
         pairs = sequence[:-1] << half | sequence[1:]
         kinds, counts = np.unique(pairs, return_counts=True)
         least = max(MIN_USES, min(least, counts.max()) // _FREQUENCY_STEP)
-        frequent = np.flatnonzero(counts >= least)
-        chosen = kinds[frequent[np.argsort(-counts[frequent], kind="stable")]][: (1 << half) - len(lengths)]
+        kinds, counts = kinds[counts >= least], counts[counts >= least]
+        # Ties are drawn by hash: in the order of their symbols, only one pair of a long phrase might win a pass.
+        chosen = kinds[np.lexsort((scramble(kinds), -counts))][: (1 << half) - len(lengths)]
 
         places, ranks = _occurrences(pairs, chosen)
         pays = np.bincount(ranks, minlength=len(chosen)) >= MIN_USES
