@@ -60,14 +60,11 @@ def archive_inventory(spark: SparkSession, location: str) -> DataFrame:
     response that it refers to, whose `page_id` is `refers_to`; its own block is not read.
     """
     page = "record_type string, page_id long, target_uri string"
-    responses = read_warc(spark, location, f"{page}, record_id string, payload binary")
-    responses = materialize(
-        responses.where(F.col("record_type") == "response")
-        .withColumns({"payload_bytes": F.length("payload").cast("long"), "sha1": F.sha1("payload")})
-        .drop("payload")
-    )
+    payloads = read_warc(spark, location, f"{page}, record_id string, payload binary", "record_type = 'response'")
+    measures = {"payload_bytes": F.length("payload").cast("long"), "sha1": F.sha1("payload")}
+    responses = materialize(payloads.withColumns(measures).drop("payload"))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "payload_bytes", "sha1").distinct()
-    revisits = read_warc(spark, location, f"{page}, refers_to string").where(F.col("record_type") == "revisit")
+    revisits = read_warc(spark, location, f"{page}, refers_to string", "record_type = 'revisit'")
     resolved = lookup(revisits.withColumnRenamed("refers_to", "record_id"), originals, ["record_id"], "left")
     return stack(responses, resolved).select(
         "page_id",

@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
@@ -71,11 +72,18 @@ def register_warc(spark: SparkSession) -> None:
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
 
 
-def read_warc(spark: SparkSession, location: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """The records of an archive, or of all archives under a folder. A field that a record lacks is null."""
+def read_warc(
+    spark: SparkSession, location: str, schema: str = DEFAULT_SCHEMA, where: Column | str = "true"
+) -> DataFrame:
+    """The records of an archive, or of all archives under a folder. A field that a record lacks is null.
+
+    What `where` says about header fields is pushed down to the reader. Later filters run in Spark.
+    """
     register_warc(spark)
-    reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)
-    return reader.load(qualified(spark, location))
+    options = {"pushFilters": "true", "minPartitions": spark.sparkContext.defaultParallelism}
+    records = spark.read.format("warc").schema(schema).options(**options).load(qualified(spark, location))
+    # No filter passes a generator, so all scans of this frame push the same ones.
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, location: str) -> None:
@@ -85,7 +93,11 @@ def write_warc(records: DataFrame, location: str) -> None:
 
 
 class WarcDataSource(ds.DataSource):
-    """Options: `maxPartitionBytes` and `minPartitions` for reading; `maxFileBytes` and `level` for writing."""
+    """Options: `maxPartitionBytes`, `minPartitions` and `pushFilters` to read; `maxFileBytes` and `level` to write.
+
+    Spark 4.1 lets all scans of one loaded Python source share the filters that were pushed last, which loses
+    rows if a frame is filtered in two ways. `pushFilters` is therefore off by default; `read_warc` uses it safely.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -96,7 +108,8 @@ class WarcDataSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("maxPartitionBytes", _DEFAULT_BYTES))
-        return WarcReader(self.options["path"], schema, partition_bytes, int(self.options.get("minPartitions", 1)))
+        min_partitions, push = int(self.options.get("minPartitions", 1)), self.options.get("pushFilters") == "true"
+        return WarcReader(self.options["path"], schema, partition_bytes, min_partitions, push)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -130,9 +143,14 @@ class WarcReader(ds.DataSourceReader):
     """Deals whole files to partitions of similar size, and reads the records whose heads pass the filters."""
 
     def __init__(
-        self, location: str, schema: StructType, partition_bytes: int = _DEFAULT_BYTES, min_partitions: int = 1
+        self,
+        location: str,
+        schema: StructType,
+        partition_bytes: int = _DEFAULT_BYTES,
+        min_partitions: int = 1,
+        push_filters: bool = True,
     ) -> None:
-        self._location, self._schema = location, to_arrow_schema(schema)
+        self._location, self._schema, self._push_filters = location, to_arrow_schema(schema), push_filters
         self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
         self._fields = {name: _field_name(name).lower() for name in schema.names if name not in _BLOCK_COLUMNS}
         self._numbers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
@@ -142,7 +160,7 @@ class WarcReader(ds.DataSourceReader):
         for condition in filters:
             test = _innermost(condition)
             known = isinstance(test, (*_COMPARISONS, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe))
-            if known and test.attribute[0] in self._fields:
+            if self._push_filters and known and test.attribute[0] in self._fields:
                 self._filters.append(condition)
             else:
                 yield condition

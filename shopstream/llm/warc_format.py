@@ -71,7 +71,14 @@ def _sized_record(file: BinaryIO, opening: bytes, end: int) -> Record:
         inflated += inflater.decompress(file.read(min(max(_HEAD_READ_BYTES, len(inflated)), end - file.tell())))
     head, _, begun = bytes(inflated).partition(END_OF_HEAD)
     fields = _parse_head(head)
-    return fields, lambda: (begun + inflater.decompress(file.read(end - file.tell())))[: int(fields["content-length"])]
+
+    def read_block() -> bytes:
+        block = begun + inflater.decompress(file.read(end - file.tell()))
+        if not inflater.eof:
+            raise ValueError("a record does not end where it should")
+        return block[: int(fields["content-length"])]
+
+    return fields, read_block
 
 
 def _scan_stream(stream: BinaryIO) -> Iterator[Record]:
