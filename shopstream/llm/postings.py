@@ -27,6 +27,8 @@ _POSTINGS_PER_BLOCK = 2
 # WAND may leave lists unread while their bounds add up to less than the threshold. Stopping well short of it
 # reads a few more postings, and leaves far fewer pivots.
 _UNREAD_SHARE = 0.45
+# With more pivots than this, the most promising ones are scored first to raise the threshold for the others.
+_PIVOTS_PER_HIT = 4
 
 
 @dataclass(frozen=True)
@@ -116,13 +118,19 @@ class Searcher:
         is_long = self._long_rows[lists] >= 0
         short, long = lists[~is_long], lists[is_long]
         long = long[np.argsort(self._bounds[long])]
-        threshold = threshold or self._first_threshold(short, long, k)
+        if not threshold:
+            all_docs = np.arange(len(self._ids))
+            threshold = self._score_reached(all_docs, self._read(short), self._long_rows[long, None], k)
 
         # The lists with the lowest bounds cannot lift a document to the threshold on their own, and stay unread.
         n_unread = np.searchsorted(np.cumsum(self._bounds[long]), _UNREAD_SHARE * threshold)
         unread = self._long_rows[long[:n_unread], None]
         scores = self._read(np.append(short, long[n_unread:]))
-        pivots = np.flatnonzero(scores >= threshold - self._bounds[long[:n_unread]].sum())
+        unread_bound = self._bounds[long[:n_unread]].sum()
+        pivots = np.flatnonzero(scores >= threshold - unread_bound)
+        if len(pivots) > _PIVOTS_PER_HIT * k:
+            threshold = max(threshold, self._score_reached(pivots, scores, unread, k))
+            pivots = pivots[scores[pivots] >= threshold - unread_bound]
         pivots = pivots[scores[pivots] + self._block_maxima[unread, pivots // BLOCK_DOCS].sum(axis=0) >= threshold]
 
         self.fully_scored += len(pivots)
@@ -137,11 +145,9 @@ class Searcher:
         docs = np.frombuffer(self._docs.take(chosen).buffers()[2], self._doc_type)
         return np.bincount(docs, np.frombuffer(self._scores.take(chosen).buffers()[2], np.int32), len(self._ids))
 
-    def _first_threshold(self, short: np.ndarray, long: np.ndarray, k: int) -> int:
-        """A score that `k` documents reach: the lowest among those that do best on the rare terms."""
-        if len(self._ids) <= k:
+    def _score_reached(self, docs: np.ndarray, scores: np.ndarray, unread: np.ndarray, k: int) -> int:
+        """A score that `k` documents reach: the lowest full score among the `docs` with the best `scores` so far."""
+        if len(docs) <= k:
             return 1
-        scores = self._read(short)
-        promising = np.argpartition(-scores, k)[:k]
-        rest = self._by_document[self._long_rows[long, None], promising].sum(axis=0)
-        return max(int((scores[promising] + rest).min()), 1)
+        promising = docs[np.argpartition(-scores[docs], k)[:k]]
+        return max(int((scores[promising] + self._by_document[unread, promising].sum(axis=0)).min()), 1)
