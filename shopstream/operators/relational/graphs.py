@@ -1,7 +1,8 @@
 """Graph walks as loops of joins and aggregates.
 
 Every step is written to the shared folder, so plans stay short and a lost executor costs one step at most.
-The figure that decides whether to go on is observed during that write and needs no job of its own.
+The figure that decides whether to go on is observed during that write and needs no job of its own. When a walk
+ends, its result is stored and the steps are freed.
 """
 
 from __future__ import annotations
@@ -10,17 +11,17 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstream.operators.relational.joins import lookup, stack
-from shopstream.session import materialize
+from shopstream.session import Store, materialize, passing_steps
 
 
-def _store_step(frame: DataFrame, figure: Column) -> tuple[DataFrame, float]:
-    """Materialize one step and return it with the value of an aggregate over its rows; 0 without rows."""
+def _store_step(store: Store, frame: DataFrame, figure: Column) -> tuple[DataFrame, float]:
+    """Store one step and return it with the value of an aggregate over its rows; 0 without rows."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, figure.alias("figure")))
+    stored = store(frame.observe(observation, figure.alias("figure")))
     return stored, observation.get["figure"] or 0
 
 
-def tree_roots(links: DataFrame) -> DataFrame:
+def tree_roots(links: DataFrame, keep: Store = materialize) -> DataFrame:
     """From links (`node`, `parent`), one per node, to (`node`, `root`, `depth`); nulls where parents loop.
 
     Every step replaces a node's ancestor by that ancestor's own, so the distance covered doubles. A chain
@@ -28,23 +29,21 @@ def tree_roots(links: DataFrame) -> DataFrame:
     """
     finished = F.count_if("at_root")
     first_step = {"ancestor": F.col("parent"), "depth": F.lit(1).cast("long"), "at_root": F.lit(False)}
-    paths = materialize(links.withColumns(first_step).select("node", *first_step))
-    finished_before, finished_now = -1, 0
-    while finished_now > finished_before:
-        onward = paths.select(F.col("node").alias("ancestor"), F.struct(*paths.columns).alias("onward"))
-        doubled = lookup(paths.where(~F.col("at_root")), onward, ["ancestor"], "left").select(
-            "node",
-            F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-            F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
-        )
-        finished_before = finished_now
-        paths, finished_now = _store_step(stack(paths.where("at_root"), doubled), finished)
-    return paths.select(
-        "node",
-        F.when(F.col("at_root"), F.col("ancestor")).alias("root"),
-        F.when(F.col("at_root"), F.col("depth")).alias("depth"),
-    )
+    with passing_steps(links.sparkSession) as store:
+        paths = store(links.withColumns(first_step).select("node", *first_step))
+        finished_before, finished_now = -1, 0
+        while finished_now > finished_before:
+            onward = paths.select(F.col("node").alias("ancestor"), F.struct(*paths.columns).alias("onward"))
+            doubled = lookup(paths.where(~F.col("at_root")), onward, ["ancestor"], "left").select(
+                "node",
+                F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
+                (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+                F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
+            )
+            finished_before = finished_now
+            paths, finished_now = _store_step(store, stack(paths.where("at_root"), doubled), finished)
+        root, depth = (F.when(F.col("at_root"), F.col(name)) for name in ("ancestor", "depth"))
+        return keep(paths.select("node", root.alias("root"), depth.alias("depth")))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -64,52 +63,101 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction: every node merges into its neighbour, or itself, with the lowest hash. The hash
     differs from step to step, so any graph, a long chain too, loses a steady share of its nodes each time.
     """
-    edges = materialize(edges)
-    merges: list[DataFrame] = []
-    edges_left = True
-    while edges_left:
-        own, neighbour = (
-            F.struct(F.xxhash64(name, F.lit(len(merges))).alias("lot"), F.col(name).alias("name"))
-            for name in ("node", "other")
-        )
-        leaders = materialize(
-            _both_ways(edges).groupBy("node").agg(F.min(F.least(own, neighbour))["name"].alias("leader"))
-        )
-        merges.append(leaders)
-        contracted = (
-            _relabel(_relabel(edges, "node", leaders), "other", leaders)
-            .where(F.col("node") != F.col("other"))
-            .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-            .distinct()
-        )
-        edges, edges_left = _store_step(contracted, F.count("*"))
+    with passing_steps(edges.sparkSession) as store:
+        edges = store(edges)
+        merges: list[DataFrame] = []
+        edges_left = True
+        while edges_left:
+            own, neighbour = (
+                F.struct(F.xxhash64(name, F.lit(len(merges))).alias("lot"), F.col(name).alias("name"))
+                for name in ("node", "other")
+            )
+            leader = F.min(F.least(own, neighbour))["name"]
+            leaders = store(_both_ways(edges).groupBy("node").agg(leader.alias("leader")))
+            merges.append(leaders)
+            contracted = (
+                _relabel(_relabel(edges, "node", leaders), "other", leaders)
+                .where(F.col("node") != F.col("other"))
+                .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+                .distinct()
+            )
+            edges, edges_left = _store_step(store, contracted, F.count("*"))
+
+        leaders = merges.pop()
+        for earlier in reversed(merges):
+            followed = _relabel(earlier.withColumnRenamed("leader", "component"), "component", leaders)
+            leaders = followed.withColumnRenamed("component", "leader")
+        return materialize(leaders.select("node", F.col("leader").alias("component")))
+
+
+def _member(name: str) -> Column:
+    return F.struct(F.col(name).alias("member"), F.lit(None).cast("string").alias("hub"))
+
+
+def _half_hops(edge: str) -> Column:
+    """An edge's length: 2 between two members, and 1 between a member and the hub of a group."""
+    return F.when(F.isnull(f"{edge}.node.hub") & F.isnull(f"{edge}.other.hub"), 2).otherwise(1)
+
+
+def _group_edges(memberships: DataFrame) -> DataFrame:
+    """Edges both ways. A group of one gives none, one of two links its members, and a larger one gets a hub."""
+    groups = memberships.groupBy("group").agg(
+        F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last")
+    )
+    pairs = groups.where(F.col("size") == 2).select(_member("first").alias("node"), _member("last").alias("other"))
+    hub = F.struct(F.when(F.lit(False), F.col("node")).alias("member"), F.col("group").cast("string").alias("hub"))
+    in_larger_groups = lookup(memberships, groups.where(F.col("size") > 2), ["group"], "left_semi")
+    spokes = in_larger_groups.select(_member("node").alias("node"), hub.alias("other"))
+    return _both_ways(stack(pairs, spokes).where(F.col("node") != F.col("other")).distinct())
+
+
+def _shortcuts(edges: DataFrame, stops: DataFrame, store: Store) -> DataFrame:
+    """Edges (`node`, `other`, `length`) that lead to every node from the far end of each chain that it lies on.
 
-    leaders = merges.pop()
-    for earlier in reversed(merges):
-        followed = _relabel(earlier.withColumnRenamed("leader", "component"), "component", leaders)
-        leaders = followed.withColumnRenamed("component", "leader")
-    return leaders.select("node", F.col("leader").alias("component"))
+    A chain runs through members with exactly two neighbours, unless they are among the `stops`.
+    """
+    passages = (
+        edges.where(F.isnull("other.hub"))
+        .groupBy("other")
+        .agg(F.count("*").alias("degree"), F.min("node").alias("first"), F.max("node").alias("last"))
+        .where(F.col("degree") == 2)
+        .join(stops.select(F.col("node").alias("other")), "other", "left_anti")
+    )
+    edge = F.struct("node", "other").alias("node")
+    beyond = F.when(F.col("node") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    next_edge = F.struct(F.col("other").alias("node"), beyond.alias("other")).alias("parent")
+    last_edges = tree_roots(lookup(edges, passages, ["other"]).select(edge, next_edge), store)
+    rest = F.zeroifnull(2 * (F.col("depth") - 1) + _half_hops("root"))
+    return lookup(edges.select(edge), last_edges, ["node"], "left").select(
+        F.coalesce("root.other", "node.other").alias("node"),
+        F.col("node.node").alias("other"),
+        (_half_hops("node") + rest).alias("length"),
+    )
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from `sources` (`node`) among nodes that share a group in (`node`, `group`).
+    """Shortest paths from `sources` (`node`) among nodes that share a group in (`node`, `group`).
 
-    Returns (`node`, `hops`, `source`) with the smallest of the nearest sources. The search passes through
-    the groups, so their members are never paired. A step can only reach its own layer and the two beside it,
-    which is why earlier layers are not read again.
+    Returns (`node`, `hops`, `source`) with the smallest of the nearest sources. Paths pass through the groups, so
+    their members are never paired. Chains are first contracted by doubling, and the search then takes one step per
+    branching point on a path instead of one per hop.
     """
-    frontier, size = _store_step(
-        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), F.count("*")
-    )
-    layers = [frontier]
-    nearest = [F.min("hops").alias("hops"), F.min("source").alias("source")]
-    while size:
-        groups = lookup(memberships, frontier, ["node"]).groupBy("group").agg(*nearest)
-        reached = lookup(memberships, groups, ["group"]).groupBy("node").agg(*nearest)
-        unseen = reached.join(stack(*layers[-2:]), "node", "left_anti")
-        frontier, size = _store_step(unseen.withColumn("hops", F.col("hops") + 1), F.count("*"))
-        layers.append(frontier)
-    return stack(*layers)
+    with passing_steps(memberships.sparkSession) as store:
+        way = F.struct(F.lit(0).cast("long").alias("length"), F.col("node").alias("source"))
+        start = sources.select(way.alias("way"), _member("node").alias("node"), F.lit(True).alias("improved"))
+        best, improved = _store_step(store, start, F.count("*"))
+        shortcuts = store(_shortcuts(store(_group_edges(memberships)), best, store))
+        onward = F.col("way").withField("length", F.col("way.length") + F.col("length"))
+        while improved:
+            offers = lookup(shortcuts, best.where("improved"), ["node"]).select(
+                F.col("other").alias("node"), onward.alias("way"), "improved"
+            )
+            known = best.withColumn("improved", F.lit(False))
+            chosen = stack(known, offers).groupBy("node").agg(F.min(F.struct("way", "improved")).alias("chosen"))
+            best, improved = _store_step(store, chosen.select("node", "chosen.*"), F.count_if("improved"))
+        hops = (F.col("way.length") / 2).cast("int")
+        members = best.where(F.isnull("node.hub"))
+        return materialize(members.select(F.col("node.member").alias("node"), hops.alias("hops"), "way.source"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -118,31 +166,32 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Returns (`node`, `score`, `weight_in`, `weight_out`). Nodes without outgoing edges share their score
     among all nodes.
     """
-    edges = materialize(edges)
-    ends = stack(
-        edges.select("node", F.col("weight").alias("weight_out")),
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
-    )
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")]
-    nodes, node_count = _store_step(ends.groupBy("node").agg(*totals), F.count("*"))
-    share = damping * F.col("weight") / F.col("weight_out")
-    # A loop that passes nothing keeps the nodes that no edge leads to in every step.
-    shares = materialize(
-        stack(
-            lookup(edges, nodes, ["node"]).select("node", "target", share.alias("share")),
-            nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")),
+    with passing_steps(edges.sparkSession) as store:
+        edges = store(edges)
+        ends = stack(
+            edges.select("node", F.col("weight").alias("weight_out")),
+            edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
         )
-    )
-
-    # Scores add up to 1, so whatever does not travel along an edge is spread evenly.
-    even_share = 1 / max(node_count, 1)
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
-    for _ in range(iterations):
-        inflow = (
-            lookup(shares, scores, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")]
+        nodes, node_count = _store_step(store, ends.groupBy("node").agg(*totals), F.count("*"))
+        share = damping * F.col("weight") / F.col("weight_out")
+        # A loop that passes nothing keeps the nodes that no edge leads to in every step.
+        shares = store(
+            stack(
+                lookup(edges, nodes, ["node"]).select("node", "target", share.alias("share")),
+                nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")),
+            )
         )
-        inflow, travelled = _store_step(inflow, F.sum("inflow"))
-        scores = inflow.select("node", (F.col("inflow") + (1 - travelled) * even_share).alias("score"))
-    return scores.join(nodes, "node")
+
+        # Scores add up to 1, so whatever does not travel along an edge is spread evenly.
+        even_share = 1 / max(node_count, 1)
+        scores = nodes.select("node", F.lit(even_share).alias("score"))
+        for _ in range(iterations):
+            inflow = (
+                lookup(shares, scores, ["node"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+            )
+            inflow, travelled = _store_step(store, inflow, F.sum("inflow"))
+            scores = inflow.select("node", (F.col("inflow") + (1 - travelled) * even_share).alias("score"))
+        return materialize(scores.join(nodes, "node"))

@@ -27,6 +27,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     join gets a partitioning of its own: the key and its hash. Small sides are still broadcast by size.
     """
     route = F.hash(*key)
+    if any(facts.schema[name].dataType != dimension.schema[name].dataType for name in key):
+        # Equal values of different types hash differently, so both sides hash the type that a union gives them.
+        common = facts.select(*key).union(dimension.select(*key)).schema
+        route = F.hash(*(F.col(field.name).cast(field.dataType) for field in common))
     routed = facts.withColumn("_route", route).join(dimension.withColumn("_route", route), [*key, "_route"], how)
     return routed.drop("_route")
 

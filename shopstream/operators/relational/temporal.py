@@ -17,7 +17,7 @@ from shopstream.functions.numbers import floor_to
 from shopstream.operators.relational.joins import CROWDED, crowd_marker, stack
 from shopstream.session import materialize
 
-# A key is crowded beyond this many versions, of which a fact keeps one, or partners, of which it may keep all.
+# A key is crowded beyond this many versions or partners. That changes the plan, never the result.
 MAX_COMPARED_VERSIONS = 128
 MAX_JOINED_PARTNERS = 32
 
@@ -103,6 +103,27 @@ def as_of_join(
     )
 
 
+def _unrivalled_reaches(partners: DataFrame, key: str, time: str, value: str, tolerance: int) -> DataFrame:
+    """For keys with few partners, the range of times in which each is the greatest within `tolerance`.
+
+    All reaches are equally long, so greater partners can only cut one short at its ends.
+    """
+    own, at = F.col("_own"), F.col("_own")[time]
+    earlier = F.array_max(F.filter("_all", lambda rival: (rival > own) & (rival[time] <= at))[time])
+    later = F.array_min(F.filter("_all", lambda rival: (rival > own) & (rival[time] >= at))[time])
+    return (
+        partners.groupBy(key)
+        .agg(F.collect_list(F.struct(value, time)).alias("_all"))
+        .withColumn("_own", F.explode(F.array_distinct("_all")))
+        .select(
+            key,
+            own[value].alias(value),
+            F.greatest(at - tolerance, earlier + tolerance + 1).alias("_from"),
+            F.least(at + tolerance, later - tolerance - 1).alias("_to"),
+        )
+    )
+
+
 def interval_join(
     facts: DataFrame,
     partners: DataFrame,
@@ -112,16 +133,15 @@ def interval_join(
     tolerance: int,
     most: int = MAX_JOINED_PARTNERS,
 ) -> DataFrame:
-    """Pair facts with the `value` of their key's partners at most `tolerance` away in `time`.
+    """Give facts the greatest `value` among their key's partners at most `tolerance` away in `time`.
 
-    The greatest such value of every fact is always among the pairs. Of a crowded key it is the only one.
+    Facts without such a partner are left out. This is `best_within` for facts that are too wide to be sorted.
     """
-    reach = {"_from": F.col(time) - tolerance, "_to": F.col(time) + tolerance}
     return _join_in_time(
         facts,
         partners.where(F.isnotnull(key)).select(key, time, value),
         most=most,
-        reaches_of=lambda rows: rows.withColumns(reach),
+        reaches_of=lambda rows: _unrivalled_reaches(rows, key, time, value, tolerance),
         answer=lambda moments, rows: best_within(moments, rows, key, time, value, tolerance),
         how="inner",
     )

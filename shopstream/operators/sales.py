@@ -67,7 +67,7 @@ def winning_sales(versions: DataFrame) -> DataFrame:
 
 
 def sale_versions(orders: DataFrame, lines: DataFrame, buffer_s: int = JOIN_BUFFER_S) -> DataFrame:
-    """From cleaned messages, a version of the sale for each line and order that arrived within `buffer_s`."""
+    """From cleaned messages, a version of the sale for each line, with the last order message within `buffer_s`."""
     pairs = interval_join(line_side(lines), order_side(orders), "order_id", "at_us", "order", buffer_s * SECOND_US)
     return project_sales(pairs)
 

@@ -7,9 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.sources.folders import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
@@ -30,6 +33,10 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Store = Callable[[DataFrame], DataFrame]
+
+_current_store: ContextVar[Store | None] = ContextVar("current_store", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` and the cluster's own take precedence."""
@@ -85,15 +92,10 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as a full URI, so that code outside Spark's readers resolves it to the same file system."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
 def _store(frame: DataFrame, location: str) -> DataFrame:
     spark = frame.sparkSession
     with temporary_settings(spark, _STORING_SETTINGS):
@@ -106,7 +108,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The copy survives the loss of any executor, has no lineage, and tells the planner its true size.
     """
-    return _store(frame, scratch_location(frame.sparkSession, "step"))
+    store = _current_store.get()
+    return store(frame) if store else _store(frame, scratch_location(frame.sparkSession, "step"))
 
 
 @contextmanager
@@ -116,15 +119,23 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield location
     finally:
-        file_system, path = _resolve(spark, location)
+        file_system, path = resolve(spark, location)
         file_system.delete(path, True)
 
 
-Store = Callable[[DataFrame], DataFrame]
-
-
 @contextmanager
 def passing_steps(spark: SparkSession) -> Iterator[Store]:
     """Gives a `materialize` for steps that nothing reads after the block, and then frees their space."""
     with scratch_folder(spark) as folder:
         yield lambda frame: _store(frame, f"{folder}/step-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def leaving_no_steps(spark: SparkSession) -> Iterator[None]:
+    """Frees all that `materialize` stores within the block, for work whose results are written elsewhere."""
+    with passing_steps(spark) as store:
+        outer = _current_store.set(store)
+        try:
+            yield
+        finally:
+            _current_store.reset(outer)

@@ -12,32 +12,33 @@ from pyspark.sql.types import StructType
 BACKLOG_STEP_BYTES = 256 * 1024**3
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at this location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether this location is a single file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
 
 
 def partition_values(spark: SparkSession, location: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly under a location, without listing their files."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
     # Fetched as one text `{path,path}`, since asking Java for each entry on its own takes longer than the listing.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators.baskets import bought_together
-from shopstream.operators.relational import joins
+from shopstream.operators.relational import graphs, joins
 from shopstream.operators.relational.graphs import connected_components, nearest_sources, page_rank, tree_roots
 from shopstream.operators.relational.ranking import in_sequence
 from shopstream.operators.relational.runs import with_run_number
@@ -63,12 +63,17 @@ def test_nearby_rows_are_found_up_to_the_tolerance(timed, tolerance):
 
 
 @CROWDING
-def test_interval_join_gives_only_true_pairs_and_always_the_greatest(timed, most):
+@pytest.mark.parametrize("tolerance", [0, 4])
+def test_interval_join_gives_each_fact_its_greatest_partner_however_crowded(timed, most, tolerance):
     facts, others, *frames = timed
-    true_pairs = {(key, t, v) for key, t in facts for k, at, v in others if k == key and abs(at - t) <= 4}
-    pairs = values(interval_join(*frames, "key", "t", "v", 4, most))
-    assert set(pairs) <= true_pairs
-    assert {(key, t): v for key, t, v in pairs} == {(key, t): v for key, t, v in sorted(true_pairs)}
+    nearby = {(key, t): [v for k, at, v in others if k == key and abs(at - t) <= tolerance] for key, t in facts}
+    best = sorted((*fact, max(found)) for fact, found in nearby.items() if found)
+    assert values(interval_join(*frames, "key", "t", "v", tolerance, most)) == best
+
+
+def test_lookup_matches_keys_of_different_types(spark):
+    facts, dimension = (spark.range(5).select(F.col("id").cast(kind)) for kind in ("int", "bigint"))
+    assert joins.lookup(facts, dimension, ["id"]).count() == 5
 
 
 @pytest.mark.parametrize(("join", "width"), [(as_of_join, 1000), (interval_join, 10**6)])
@@ -119,6 +124,32 @@ def test_search_reaches_each_node_from_its_smallest_nearest_source(spark):
     assert values(reached) == [("a", 0, "a"), ("b", 1, "z"), ("c", 2, "a"), ("d", 1, "a"), ("e", 3, "a"), ("z", 0, "z")]
 
 
+def test_search_along_a_chain_of_a_thousand_takes_few_steps(spark, monkeypatch):
+    steps, store_step = [], graphs._store_step
+    monkeypatch.setattr(graphs, "_store_step", lambda *arguments: steps.append(1) or store_step(*arguments))
+    chain = [(node, f"{link}{twin}") for link in range(1000) for twin in "ab" for node in (link, link + 1)]
+    own_groups = [(node, str(node)) for node in range(1001)]
+    memberships = spark.createDataFrame(chain + own_groups, "node int, group string")
+    reached = nearest_sources(memberships, spark.createDataFrame([(0,)], "node int"))
+    assert values(reached) == [(node, node, 0) for node in range(1001)]
+    assert len(steps) < 20
+
+
+def test_search_agrees_with_a_walk_hop_by_hop_among_chains_loops_and_large_groups(spark):
+    chance, sources = random.Random(4), (7, 50, 51, 120)
+    groups = [chance.sample(range(150), chance.choice((1, 2, 2, 2, 2, 2, 5))) for _ in range(110)]
+    groups += [[7, 200], [200, 201], [201, 7], [300, 301], [301, 302], [302, 300]]
+    expected = {node: (0, node) for node in sources}
+    for _, group in itertools.product(range(150), groups):
+        if known := [expected[node] for node in group if node in expected]:
+            offer = (min(known)[0] + 1, min(known)[1])
+            expected |= {node: min(expected.get(node, offer), offer) for node in group}
+    memberships = [(node, number) for number, group in enumerate(groups) for node in group]
+    starts = spark.createDataFrame([(node,) for node in sources], "node int")
+    reached = nearest_sources(spark.createDataFrame(memberships, "node int, group int"), starts)
+    assert values(reached) == sorted((node, *way) for node, way in expected.items())
+
+
 def test_one_step_of_page_rank_by_hand(spark):
     edges = spark.createDataFrame(
         [("a", "b", 3), ("a", "c", 1), ("b", "b", 5)], "node string, target string, weight long"
