@@ -25,6 +25,7 @@ _STRICT_JSON = {
 _MARKER = f"m{secrets.token_hex(6)}"
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_UP_TO_MARK = rf'\G(?:[^"{{}}\[\],]++|{_STRING})*+[{{}}\[\],]'
 _OBJECT_OF_STRINGS = rf"\{{(?:{_STRING}:(?:{_STRING}|null),?)*+\}}"
 
 
@@ -71,11 +72,28 @@ def is_object_of_strings(compact_json: Column) -> Column:
     return compact_json.isNotNull() & (plainly_so | matches_whole(compact_json, _OBJECT_OF_STRINGS))
 
 
+def _members(after_brace: Column) -> Column:
+    """The texts of a well-formed object's members, given all that follows its opening brace."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        mark, end = F.right(piece, F.lit(1)), state["end"] + F.length(piece)
+        depth = state["depth"] + F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        cuts = F.when((state["depth"] == 0) & (depth <= 0), F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        cuts = state["cuts"]
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, n: F.substring(after_brace, cuts[n] + 1, end - cuts[n] - 1))
+
+    start = F.struct(F.lit(0), F.lit(0), F.lit([0])).cast("struct<depth: int, end: int, cuts: array<int>>")
+    return F.aggregate(F.regexp_extract_all(after_brace, F.lit(_UP_TO_MARK), 0), start, advance, between_cuts)
+
+
 def with_number_member(json_object: Column | str, name: str, number: Column) -> Column:
     """A well-formed JSON object on one line, with its top-level member `name` set to `number`.
 
-    The member is added to the text, or replaced in it, which leaves every other byte alone. Only objects that
-    hold the member beside nesting or escapes are taken apart and written anew.
+    The member is added to the text, or replaced in it, so all other values keep their very characters.
     """
     text = as_column(json_object)
     member = F.concat(F.lit(f'"{name}":'), number.cast("string"))
@@ -83,13 +101,11 @@ def with_number_member(json_object: Column | str, name: str, number: Column) ->
     added = F.concat(F.lit("{"), member, F.when(text.contains('"'), ",").otherwise(""), rest)
     replaced = F.concat(F.lit("{"), F.regexp_replace(rest, rf'"{name}"\s*:\s*(?:"[^"]*"|[^,}}]+)', member))
 
-    others = F.map_filter(F.try_parse_json(text).try_cast("map<string,variant>"), lambda key, _: key != name)
-    rewritten = F.to_json(F.map_concat(others, F.create_map(F.lit(name), number.cast("variant"))))
-    # An object that repeats a name cannot be taken apart. Readers keep a name's last value, so this one goes last.
-    appended = F.concat(F.lit("{"), F.regexp_replace(rest, r"\}\s*\z", ","), member, F.lit("}"))
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    others = F.filter(F.transform(F.array(rest), _members)[0], lambda other: ~other.rlike(rf'\A\s*"{spellings}"'))
+    rebuilt = F.concat(F.lit("{"), F.concat_ws(",", member, others), F.lit("}"))
     return (
         F.when(~may_hold_string(text, name), added)
         .when(text.rlike(rf'\A\s*\{{(?=[^{{\[\\]*+\z)(?s:.*)"{name}"\s*:'), replaced)
-        .when(F.array_contains(F.json_object_keys(text), name), F.coalesce(rewritten, appended))
-        .otherwise(added)
+        .otherwise(rebuilt)
     )

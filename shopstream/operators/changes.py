@@ -19,15 +19,36 @@ PUBLISHED_CHANGES = {"order_info": ("INSERT",), "order_detail": ("INSERT",), "us
 
 # Images are kept as JSON text, so that only those of a wanted table are ever split into fields.
 _ENTRY_MEMBERS = "entry_type string, table string, type string, data array<string>"
+_HEADERS = ("entry_type", "table", "type")
+
+
+def _has_declared_types() -> Column:
+    """Whether the headers of a parsed `entry` were strings and its images objects, where they were not null.
+
+    Read as text, a number looks like a string, and a string that holds an object like that object. The few
+    payloads in which this could have happened are read a second time, with their types.
+    """
+    doubtful = F.col("payload").contains('"{') | F.col("payload").contains("\\u007")
+    doubtful |= F.concat_ws(" ", F.lit(""), *(f"entry.{name}" for name in _HEADERS)).rlike(r" ([-\d{\[]|true|false)")
+
+    def as_declared(typed: Column) -> Column:
+        kinds = F.array_compact(F.array(*(F.schema_of_variant(typed[name]) for name in _HEADERS)))
+        return typed.unreadable.isNull() & F.forall(kinds, lambda kind: kind.isin("STRING", "VOID"))
+
+    members = ", ".join(f"{name} variant" for name in _HEADERS)
+    schema = f"{members}, data array<struct<id: string>>, unreadable string"
+    typed = F.from_json("payload", schema, {"columnNameOfCorruptRecord": "unreadable"})
+    return F.when(doubtful, F.forall(F.array(typed), as_declared)).otherwise(True)
 
 
 def parse_entries(change_log: DataFrame) -> DataFrame:
     """Add `entry_type`, `table`, `type`, the row images `data` as JSON texts, and `well_formed`.
 
-    An entry is well formed if it is one JSON object whose images are objects of strings and nulls.
+    An entry is well formed if it is one JSON object with headers that are strings, and images that are objects
+    of strings. Any of these values may be null.
     """
     flat_images = F.forall("entry.data", is_object_of_strings)
-    well_formed = F.col("entry").isNotNull() & F.coalesce(flat_images, F.lit(True))
+    well_formed = F.col("entry").isNotNull() & F.coalesce(flat_images, F.lit(True)) & _has_declared_types()
     return change_log.withColumn("entry", parse_object("payload", _ENTRY_MEMBERS)).select(
         *change_log.columns, "entry.*", well_formed.alias("well_formed")
     )

@@ -59,12 +59,14 @@ class FolderTopics(Topics):
 
     spark: SparkSession
     path: str
+    max_files_per_batch: int | None = None
 
     def publisher(self, messages: DataFrame, raw_feed: str) -> DataStreamWriter:
         return messages.writeStream.format("parquet").partitionBy("topic").option("path", f"{self.path}/{raw_feed}")
 
     def subscribe(self, *topics: str) -> DataFrame:
-        return file_stream(self.spark, MESSAGE_SCHEMA, self._folder(topics)).where(F.col("topic").isin(*topics))
+        messages = file_stream(self.spark, MESSAGE_SCHEMA, self._folder(topics), self.max_files_per_batch)
+        return messages.where(F.col("topic").isin(*topics))
 
     def read(self, *topics: str) -> DataFrame:
         """The messages that some topics hold now."""
@@ -89,15 +91,24 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. Those of other producers get their envelope from offset and broker time."""
+    """Messages from Kafka records. Those of other producers get their envelope from the broker.
+
+    The versions of one table row may lie in any partition, and offsets of different partitions do not compare.
+    Such messages are therefore ordered by time, then partition, then offset, which takes `pos` as well. Logs are
+    ordered by their own time, and need a `seq` that tells them apart on its own; so do change entries, which an
+    exporter keeps in one partition per row.
+    """
 
     def header(name: str) -> Column:
         found = F.try_element_at(F.filter("headers", lambda entry: entry.key == name), F.lit(1))
         return found["value"].cast("string").try_cast("bigint")
 
+    is_table_row = F.col("topic").isin(*PUBLISHED_TOPICS["change_log"])
+    place = F.when(is_table_row, F.unix_millis("timestamp")).otherwise(F.col("offset"))
+    pos = F.when(is_table_row & header("seq").isNull(), F.col("offset") % (1 << 31)).otherwise(0)
     return records.select(
-        F.coalesce(header("seq"), F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
-        F.zeroifnull(header("pos").try_cast("int")).alias("pos"),
+        F.coalesce(header("seq"), place * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        F.coalesce(header("pos").try_cast("int"), pos.cast("int")).alias("pos"),
         F.coalesce(F.timestamp_micros(header("arrival_us")), "timestamp").alias("arrival_ts"),
         F.col("value").cast("string"),
         "topic",
@@ -108,7 +119,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopics(Topics):
     """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
 
-    A new consumer starts at the earliest offset, since a stage may subscribe only after the one before has run.
+    By default a new consumer starts at the earliest offset, since a stage may subscribe only after the one before
+    has run. `starting_offsets` may also be 'latest', or Spark's JSON of offsets by topic and partition.
     """
 
     spark: SparkSession

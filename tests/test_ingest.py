@@ -84,6 +84,13 @@ def test_only_the_top_level_time_is_replaced(given):
         assert json.loads(message) == json.loads(payload) | {"ts": 2000}
 
 
+def test_stamping_keeps_the_very_text_of_other_values(given):
+    others = r'"far":1e400,"long":123456789012345678901234567890123456789012,"half":"\ud800x","ext":{"ts":[1,"},😀"]}'
+    payloads = (f'{{"ts":5,{others}}}', f'{{{others},"t\\u0073":{{"a":[]}}}}')
+    stamped = stamp_logs(given(raw_logs=[post(2, payload) for payload in payloads]).table("raw_logs"))
+    assert values(stamped, "message") == [f'{{"ts":2000,{others}}}'] * 2
+
+
 def test_only_the_exact_type_startup_goes_to_the_startup_topic(given):
     topics = {
         '{"type":"startup"}': "startup",
@@ -139,6 +146,23 @@ def test_images_must_be_objects_of_strings_and_nulls(given):
     assert values(malformed_entries(entries), "record") == sorted(f'{{"data":{data}}}' for data in misshapen)
 
 
+def test_strings_do_not_pass_for_images_nor_other_values_for_headers(given):
+    header = '"entry_type":"ROWDATA","table":"order_info","type":"INSERT"'
+    refused = [
+        rf'{{{header},"data":["{{\"junk}}"]}}',
+        rf'{{{header},"data":[{{"id":"1"}},"{{\"id\":\"2\"}}"]}}',
+        rf'{{{header},"data":["\u007b}}"]}}',
+        '{"entry_type":7}',
+        '{"table":["order_info"]}',
+        '{"type":true}',
+        '{"type":{}}',
+    ]
+    accepted = [f'{{{header},"data":[{{"id":"{{1}}"}}]}}', '{"entry_type":"7","table":null,"type":"true"}']
+    entries = given(change_log=[post(0, payload) for payload in refused + accepted]).change_entries()
+    assert values(malformed_entries(entries), "record") == sorted(refused)
+    assert values(route_changes(entries).where("topic = 'order'"), "value") == ['{"id":"{1}"}']
+
+
 def decoded_or_none(payload):
     try:
         document = json.loads(payload or "")

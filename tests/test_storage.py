@@ -1,13 +1,16 @@
 """Keyed tables, journals, reports, the Kafka record mapping and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import DAY_MS, HOUR_MS
-from shopstream.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from shopstream.operators.relational.graphs import page_rank
+from shopstream.operators.users import clean_users, latest_users
+from shopstream.session import SHARED_FOLDER_SETTING, leaving_no_steps, materialize, shared_folder
 from shopstream.sources.tables import KeyedTable, RevisedTable
 from shopstream.sources.topics import MESSAGE_SCHEMA, decode_messages, from_kafka_records, to_kafka_records
 from shopstream.streaming.journal import Journal, Reach
@@ -113,7 +116,20 @@ def test_envelope_survives_kafka_and_foreign_records_get_one(spark):
 
     foreign = from_kafka_records(records.withColumn("headers", F.lit(None).cast(records.schema["headers"].dataType)))
     decoded = decode_messages(foreign, "user_info").withColumn("second", F.unix_seconds("arrival_ts"))
-    assert values(decoded, "seq", "pos", "second", "id") == [(2 * 65536 + 3, 0, 9, "新")]
+    assert values(decoded, "seq", "pos", "second", "id") == [(9000 * 65536 + 3, 2, 9, "新")]
+
+
+def test_later_foreign_record_wins_across_partitions_and_within_a_millisecond(spark):
+    sent = [(0, 900, moment(1), "1"), (1, 5, moment(2), "2"), (1, 6, moment(2), "3")]
+    records = spark.createDataFrame(
+        [(*place, f'{{"id":"u","user_level":"{level}"}}'.encode(), "user", None) for *place, level in sent],
+        "partition int, offset long, timestamp timestamp, value binary, topic string, "
+        "headers array<struct<key: string, value: binary>>",
+    )
+    users = clean_users(decode_messages(from_kafka_records(records), "user_info"))
+    assert values(latest_users(users), "user_level") == ["3"]
+    logs = from_kafka_records(records.withColumn("topic", F.lit("event")))
+    assert len(set(values(logs, "seq"))) == 3
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -121,6 +137,16 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in path
 
 
+def test_steps_are_freed_and_only_results_stay(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with leaving_no_steps(spark):
+        assert materialize(spark.range(3)).count() == 3
+    assert set(shared.iterdir()) == before
+    scores = page_rank(spark.createDataFrame([(1, 2, 1)], "node int, target int, weight long"), 3, 0.85)
+    assert scores.count() == 2 and len(set(shared.iterdir()) - before) == 1
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
