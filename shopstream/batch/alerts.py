@@ -14,10 +14,14 @@ from shopstream.sources.warehouse import Warehouse
 
 
 def backfill_alerts(
-    spark: SparkSession, source: str, output: str, rule: CouponRule = DEFAULT_RULE, days: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str | InputFolder,
+    output: str,
+    rule: CouponRule = DEFAULT_RULE,
+    days: Sequence[str] | None = None,
 ) -> None:
     """Rebuild the days of the alert table that have alerts, or exactly the given `days`, as after a change of rule."""
-    actions, table = InputFolder(spark, source).actions(), Warehouse(spark, output).alerts
+    actions, table = InputFolder.of(spark, source).actions(), Warehouse(spark, output).alerts
     if days is not None:
         reaches_into_days = day_text(F.col("ts") + rule.window_ms).isin(*days)
         actions = actions.where(F.col("log_date").isin(*days) | reaches_into_days)

@@ -21,11 +21,19 @@ from shopstream.sources.warehouse import Warehouse
 
 
 def backfill_active_devices(
-    spark: SparkSession, source: str, output: str, zone: str = "UTC", days: Sequence[str] | None = None
+    spark: SparkSession, source: str | InputFolder, output: str, zone: str = "UTC", days: Sequence[str] | None = None
 ) -> None:
     """Rebuild the active device table, or some `days` of it, with days and hours in `zone`."""
-    launches = with_log_time(InputFolder(spark, source).launches(), zone)
-    Warehouse(spark, output).active_devices.rebuild(first_launches(launches), days)
+    launches, warehouse = with_log_time(InputFolder.of(spark, source).launches(), zone), Warehouse(spark, output)
+    warehouse.active_devices.rebuild(first_launches(launches), days)
+    rebuild_first_days(warehouse)
+
+
+def rebuild_first_days(warehouse: Warehouse) -> None:
+    """Derive every device's first day anew from the active device table."""
+    firsts = warehouse.active_devices.read_unmerged().groupBy("mid").agg(F.min("ts"), F.min("log_date"))
+    table = warehouse.first_days
+    table.replace_partitions(firsts.toDF("mid", "ts", "log_date"), even_if_empty=table.partitions())
 
 
 def load_launches(launches: DataFrame, output: str, load_no: int) -> None:
@@ -43,6 +51,7 @@ def replay_archived_day(spark: SparkSession, output: str, day: date) -> DataFram
     logs = decode_stamped(lines.where(may_hold_string("value", LAUNCH_TYPE)), LAUNCH_FIELDS)
     launches = materialize(with_log_time(accepted(logs.where(is_launch()), "startup_log")))
     warehouse.active_devices.replace_partitions(first_launches(launches), even_if_empty=[str(day)])
+    rebuild_first_days(warehouse)
     return launches.groupBy("mid").agg(F.count("*").alias("launches"))
 
 

@@ -8,20 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.values import non_empty
+from shopstream.operators.dashboard import revenue_hourly, with_running_amount
 from shopstream.operators.users import latest_users
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.warehouse import Warehouse
 
 
-def backfill_orders(spark: SparkSession, source: str, output: str, days: Sequence[str] | None = None) -> None:
+def backfill_orders(
+    spark: SparkSession, source: str | InputFolder, output: str, days: Sequence[str] | None = None
+) -> None:
     """Rebuild the order table, or some `days` of it."""
-    Warehouse(spark, output).orders.rebuild(InputFolder(spark, source).orders(), days)
+    warehouse = Warehouse(spark, output)
+    warehouse.orders.rebuild(InputFolder.of(spark, source).orders(), days)
+    if warehouse.hourly_revenue.partitions():
+        rebuild_hourly_revenue(warehouse, warehouse.orders.read())
 
 
-def load_accounts(spark: SparkSession, source: str, output: str) -> None:
+def rebuild_hourly_revenue(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Make the table of hourly revenue that of these orders; the order job adds its changes to it."""
+    table = warehouse.hourly_revenue
+    table.replace_partitions(with_running_amount(revenue_hourly(orders)), even_if_empty=table.partitions())
+
+
+def load_accounts(spark: SparkSession, source: str | InputFolder, output: str) -> None:
     """Load exported accounts, so that live jobs know the buyers who registered before their topic begins."""
-    accounts, warehouse = InputFolder(spark, source).user_messages(), Warehouse(spark, output)
-    warehouse.user_history.upsert(accounts)
+    accounts, warehouse = InputFolder.of(spark, source).user_messages(), Warehouse(spark, output)
+    warehouse.user_history.add(accounts)
     warehouse.users.upsert(latest_users(accounts))
 
 

@@ -17,9 +17,9 @@ MESSAGE_AUDIT = "message_audit"
 POST_DECODING = "post_decoding"
 
 
-def audit_messages(spark: SparkSession, source: str, output: str) -> None:
+def audit_messages(spark: SparkSession, source: str | InputFolder, output: str) -> None:
     """Quarantine every topic message that the jobs refuse, once each, and report the counts per feed."""
-    inputs, warehouse = InputFolder(spark, source), Warehouse(spark, output)
+    inputs, warehouse = InputFolder.of(spark, source), Warehouse(spark, output)
     feeds = {feed: inputs.table(feed) for feed in CHECKED_FEEDS}
     refused = stack(*(rejected(rows, feed) for feed, rows in feeds.items()))
     warehouse.quarantine(MESSAGE_AUDIT).replace_partitions(refused.distinct())

@@ -36,13 +36,17 @@ def _rebuild_sales(
 
 
 def backfill_sales(
-    spark: SparkSession, source: str, output: str, latest_buyers: bool = False, days: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str | InputFolder,
+    output: str,
+    latest_buyers: bool = False,
+    days: Sequence[str] | None = None,
 ) -> None:
     """Rebuild the sale table, or some `days` of it, from the order, line and user tables.
 
     Buyers are described as the live job would have, or with `latest_buyers` as they are now.
     """
-    inputs = InputFolder(spark, source)
+    inputs = InputFolder.of(spark, source)
     feeds = {feed: inputs.table(feed) for feed in TABLE_FIELDS}
     _rebuild_sales(Warehouse(spark, output), feeds, with_latest_buyer if latest_buyers else with_buyer_at_sale, days)
 

@@ -21,18 +21,20 @@ from shopstream.operators.alerts import CouponRule
 from shopstream.operators.dashboard import HOURLY_METRICS
 from shopstream.plans.catalog import QUERIES
 from shopstream.session import build_session
-from shopstream.sources.topics import FolderTopics, KafkaTopics, Topics
+from shopstream.sources.inputs import InputFolder
+from shopstream.sources.sinks import Sink
+from shopstream.sources.topics import FolderTopics, KafkaTopics
 from shopstream.sources.warehouse import Warehouse
-from shopstream.streaming import alerts, behaviour, devices, ingest, orders, paths, sales, watermarked
+from shopstream.streaming import alerts, behaviour, cutover, dashboard, devices, ingest, orders, paths, sales
 from shopstream.streaming.monitoring import ProgressLog
-from shopstream.streaming.runtime import BATCH_INTERVAL_S
+from shopstream.streaming.runtime import BATCH_INTERVAL_S, Source
 
 STREAMING_JOBS = {
     "log-ingest": ingest.log_ingest_job,
     "changelog": ingest.changelog_job,
-    "feed-load": watermarked.feed_load_job,
+    "feed-load": ingest.feed_load_job,
     "dau": devices.dau_job,
-    "bounded-dau": watermarked.bounded_dau_job,
+    "bounded-dau": devices.bounded_dau_job,
     "device-register": devices.device_register_job,
     "activity-estimates": devices.activity_estimate_job,
     "orders": orders.order_job,
@@ -52,6 +54,8 @@ STREAMING_JOBS = {
     "logs-to-alerts": paths.logs_to_alerts,
     "changes-to-orders": paths.changes_to_orders,
     "changes-to-sales": paths.changes_to_sales,
+    "live-dashboard": dashboard.live_dashboard_job,
+    "cutover": cutover.cut_over,
 }
 
 BATCH_JOBS = {
@@ -76,7 +80,12 @@ BATCH_JOBS = {
     "export": quality.export_table,
 }
 
-REQUESTS = {"totals": serving.daily_totals, "hours": serving.hourly_comparison, "search": serving.sale_search}
+REQUESTS = {
+    "totals": serving.daily_totals,
+    "hours": serving.hourly_comparison,
+    "search": serving.sale_search,
+    "latest": serving.latest_figures,
+}
 
 COMMANDS = {
     "stream": ("run a streaming job", STREAMING_JOBS),
@@ -114,7 +123,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "keywords": {"help": "a Parquet table with a column `keyword`"},
     "live": {"action": "store_true", "help": "keep running, with a batch every five seconds"},
     "late_every_s": {"type": _from_one, "help": "take in late rows only this often; choose before the first run"},
-    "max_delay": {"help": "how late a row may be before it is dropped, such as '2 hours'"},
+    "max_delay": {"help": "how long after its end a day stays in state, such as '2 hours'"},
+    "border": {"type": _utc_moment, "help": "the time of arrival at which the backfill ends and the streams begin"},
+    "sink": {"metavar": "LOCATION", "help": "also write every batch here; {table} stands for the table's name"},
     "rule": {"type": _coupon_rule, "metavar": "WINDOW_S,SLIDE_S,ACCOUNTS", "help": "the coupon rule; 300,5,3 if unset"},
     "idle_ms": {"type": _from_one, "help": "the gap that ends a session"},
     "max_lag_ms": {"type": int, "help": "the lag beyond which an action is late"},
@@ -138,14 +149,18 @@ OPTIONS: dict[str, dict[str, Any]] = {
 def _add_target(targets: Any, name: str, function: Callable[..., object]) -> None:
     summary = inspect.getdoc(function).splitlines()[0]
     parser = targets.add_parser(name, help=summary, description=summary)
-    parser.set_defaults(function=function, save=None)
+    parser.set_defaults(function=function, save=None, starting_offsets="earliest", max_batch=None)
     signature = inspect.signature(function)
     for parameter in signature.parameters.values():
         if parameter.name in OPTIONS:
             flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
             parser.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[parameter.name])
+    if function in STREAMING_JOBS.values():
+        parser.add_argument("--starting-offsets", help="where a new Kafka consumer begins: earliest, latest or JSON")
+        parser.add_argument("--max-batch", type=_from_one, help="the most Kafka records or files of a feed in a batch")
     if signature.return_annotation == "DataFrame":
         parser.add_argument("--save", help="write the whole result to this new folder or index instead of showing it")
+    if signature.return_annotation == "DataFrame" or "sink" in signature.parameters:
         parser.add_argument("--format", default="parquet", help="any Spark data source on the class path")
         parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for that data source")
 
@@ -161,18 +176,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def open_source(spark: SparkSession, location: str) -> str | Topics:
+def open_source(
+    spark: SparkSession, location: str, starting_offsets: str = "earliest", max_batch: int | None = None
+) -> Source:
     """The topics that `kafka:<servers>` or `topics:<folder>` names; anything else is a folder of input tables."""
     scheme, _, rest = location.partition(":")
     if scheme == "kafka":
-        return KafkaTopics(spark, rest)
-    return FolderTopics(spark, rest) if scheme == "topics" else location
+        return KafkaTopics(spark, rest, starting_offsets, max_batch)
+    if starting_offsets != "earliest":
+        raise ValueError("only Kafka topics have starting offsets; `stream cutover` starts a folder at a border")
+    if scheme == "topics":
+        return FolderTopics(spark, rest, max_batch)
+    return InputFolder(spark, location, max_batch) if max_batch else location
+
+
+def _store_options(arguments: argparse.Namespace) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in arguments.option)
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command line."""
     openers = {
-        "source": open_source,
+        "source": lambda session, path: open_source(session, path, arguments.starting_offsets, arguments.max_batch),
+        "sink": lambda _, path: Sink(path, arguments.format, _store_options(arguments)),
         "topics": open_source,
         "warehouse": Warehouse,
         "keywords": lambda session, path: session.read.schema("keyword string").parquet(path),
@@ -186,8 +212,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if options.get("live"):
         spark.streams.awaitAnyTermination()
     elif isinstance(result, DataFrame) and arguments.save:
-        sink_options = dict(option.split("=", 1) for option in arguments.option)
-        result.write.format(arguments.format).options(**sink_options).save(arguments.save)
+        result.write.format(arguments.format).options(**_store_options(arguments)).save(arguments.save)
     elif isinstance(result, DataFrame):
         result.show(50, truncate=False)
 

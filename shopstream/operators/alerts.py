@@ -10,7 +10,6 @@ A window is named by `window_ts`, its last millisecond, and belongs to the block
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -183,50 +182,45 @@ def as_evidence(actions: DataFrame) -> DataFrame:
     return actions.select("mid", "ts", "seq", "evid", *on_coupons)
 
 
-def with_evidence(windows: DataFrame, actions: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
-    """Add each window's sorted coupon `uids` and `item_ids`, its `events` in order, and its `actions` count.
+def with_evidence(
+    windows: DataFrame, actions: DataFrame, rule: CouponRule = DEFAULT_RULE, events: bool = True
+) -> DataFrame:
+    """Add each window's sorted coupon `uids` and `item_ids`, its `events` in order if wanted, and its `actions` count.
 
-    The windows of a block overlap, so the actions that any of them holds are gathered and sorted once, and
-    each window takes its part. Nothing is gathered that is not reported as evidence.
+    Actions are summed up per device and slide, which spreads a busy device over tasks, and each window then
+    combines its slides. Without `events` no list of actions is built at all.
     """
     blocks = windows.groupBy("mid", rule.block("window_ts").alias("block")).agg(
-        F.min("window_ts").alias("first_window"), F.max("window_ts").alias("last_window")
+        (F.min("window_ts") - rule.window_ms + 1).alias("first_ts"), F.max("window_ts").alias("last_ts")
     )
-    timelines = (
+    per_slide = {"uids": F.collect_set("uid"), "item_ids": F.collect_set("itemid")}
+    per_window = {name: F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))) for name in per_slide}
+    if events:
+        per_slide["events"] = F.array_compact(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid")))["evid"])
+        per_window["events"] = F.flatten(F.sort_array(F.collect_list(F.struct("slide", "events")))["events"])
+
+    slides = (
         _with_actions_in_reach(blocks, as_evidence(actions), rule)
-        .where((F.col("ts") > F.col("first_window") - rule.window_ms) & (F.col("ts") <= F.col("last_window")))
-        .groupBy("mid", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid"))).alias("timeline"))
+        .where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
+        .groupBy("mid", "block", floor_to("ts", rule.slide_ms).alias("slide"))
+        .agg(*(value.alias(name) for name, value in per_slide.items()), F.count("*").alias("actions"))
     )
-    held = F.filter("timeline", lambda action: (F.col("window_ts") - action.ts).between(0, rule.window_ms - 1))
-
-    def distinct(values: str) -> Column:
-        return F.sort_array(F.array_compact(F.array_distinct(values)))
-
     return (
-        windows.withColumn("block", rule.block("window_ts"))
-        .join(timelines, ["mid", "block"])
-        .withColumn("held", held)
-        .select(
-            *windows.columns,
-            distinct("held.uid").alias("uids"),
-            distinct("held.itemid").alias("item_ids"),
-            F.array_compact("held.evid").alias("events"),
-            F.array_size("held").cast("bigint").alias("actions"),
-        )
+        lookup(slides, windows.withColumn("block", rule.block("window_ts")), ["mid", "block"])
+        .where((F.col("window_ts") - F.col("slide")).between(0, rule.window_ms - 1))
+        .groupBy(*windows.columns)
+        .agg(*(value.alias(name) for name, value in per_window.items()), F.sum("actions").alias("actions"))
     )
 
 
-def coupon_alerts(
-    actions: DataFrame, rule: CouponRule = DEFAULT_RULE, keep: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+def coupon_alerts(actions: DataFrame, rule: CouponRule = DEFAULT_RULE, events: bool = True) -> DataFrame:
     """At most one alert per device and minute, with its evidence; `ts` is its window's last millisecond.
 
-    The alerting windows are stored first, by `keep`. Knowing how few they are, Spark can then pick out their
-    evidence without shuffling all actions.
+    The alerting windows are stored first. Knowing how few they are, Spark can then pick out their evidence
+    without shuffling all actions.
     """
-    windows = keep(throttle_windows(abusive_windows(actions, rule)))
-    return with_evidence(windows, actions, rule).withColumnRenamed("window_ts", "ts")
+    windows = materialize(throttle_windows(abusive_windows(actions, rule)))
+    return with_evidence(windows, actions, rule, events).withColumnRenamed("window_ts", "ts")
 
 
 def window_end() -> Column:

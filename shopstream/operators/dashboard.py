@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ HOURLY_METRICS = ("dau", "order_amount")
 HEADLINES = {"dau": "Active devices", "new_mid": "New devices", "order_amount": "Order revenue"}
 
 
+def or_today(day: date | None) -> date:
+    """The day asked for, or else today in UTC."""
+    return day or datetime.now(UTC).date()
+
+
 def with_day_before(day: date) -> list[str]:
     """The two days that a comparison with yesterday reads."""
     return [str(day - timedelta(days=1)), str(day)]
@@ -81,6 +86,20 @@ def daily_totals(active_devices: DataFrame, orders: DataFrame, report_date: date
     else:
         that_day = orders.where(F.col("create_date") == str(report_date))
         figures = stack(_dau_on(active_devices, report_date), revenue_daily(that_day))
+    return _as_headlines(figures)
+
+
+def totals_of_day(active_devices: DataFrame, new_devices: DataFrame, orders: DataFrame, day: date) -> DataFrame:
+    """`daily_totals` from one day's own active devices, new devices and orders."""
+    figures = stack(
+        active_devices.agg(F.count("*").alias("dau")),
+        new_devices.agg(F.count("*").alias("new_mid")),
+        orders.agg(F.sum("total_amount").alias("order_amount")),
+    )
+    return _as_headlines(figures.withColumn("report_date", F.lit(day)))
+
+
+def _as_headlines(figures: DataFrame) -> DataFrame:
     daily = figures.groupBy("report_date").agg(*(F.sum(name).cast("double").alias(name) for name in HEADLINES))
     rows = [
         F.struct(

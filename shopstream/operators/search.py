@@ -5,6 +5,7 @@ Figures count sold lines, not buyers or units.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -114,9 +115,16 @@ def check_paging(page: int, page_size: int) -> None:
 
 
 def page_of(hits: DataFrame, page: int, page_size: int) -> DataFrame:
-    """One page of hits in the order of their line ids. Pages count from 1."""
+    """One page of hits in the order of their line ids. Pages count from 1.
+
+    A page near the top takes each task's first hits. For a deeper one the hits are numbered in ranges.
+    """
     check_paging(page, page_size)
-    return hits.orderBy("order_detail_id").offset((page - 1) * page_size).limit(page_size)
+    skipped, end = (min(pages * page_size, sys.maxsize) for pages in (page - 1, page))
+    if end <= _SHALLOW_HITS:
+        return hits.orderBy("order_detail_id").offset(skipped).limit(page_size)
+    on_page = in_sequence(hits, [], ["order_detail_id"]).where(F.col("rows_before").between(skipped, end - 1))
+    return on_page.select(*hits.columns).orderBy("order_detail_id")
 
 
 def search_sales(sales: DataFrame, keyword: str | None, page: int = 1, page_size: int = 5) -> DataFrame:
@@ -238,13 +246,17 @@ def search_pages(sales: DataFrame, requests: DataFrame) -> DataFrame:
     return requested_pages(hits, requests, ["order_detail_id"]).select("request_id", "hit_no", *HIT_COLUMNS)
 
 
-def hourly_keyword_hits(sales: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Hits and the sum of their prices per hour, for every distinct `keyword` as it is written."""
+def hourly_keyword_hits(sales: DataFrame, keywords: DataFrame, weight: str | None = None) -> DataFrame:
+    """Hits and the sum of their prices per hour, for every distinct `keyword` as it is written.
+
+    `weight` names a column that says how often each sale counts.
+    """
+    times = F.col(weight) if weight else F.lit(1)
     keywords = keywords.select("keyword").distinct().withColumn("query", as_query(tokens("keyword")))
     names = (
         with_order_time(sales)
         .groupBy("dt", "create_hour", "sku_name")
-        .agg(F.count("*").alias("hits"), F.sum("sku_price").alias("price_sum"))
+        .agg(F.sum(times).alias("hits"), F.sum(times * F.col("sku_price")).alias("price_sum"))
     )
     hourly = (
         match_queries(with_name_tokens(names), keywords, within=())

@@ -40,7 +40,7 @@ def device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A device's alerts in consecutive minutes, merged into one case."""
-    return abuse.alert_episodes(alerts.coupon_alerts(InputFolder(spark, data_dir).actions()))
+    return abuse.alert_episodes(alerts.coupon_alerts(InputFolder(spark, data_dir).actions(), events=False))
 
 
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed within a day after their buyer appeared in a coupon alert."""
     inputs = InputFolder(spark, data_dir)
-    return for_export(abuse.alerted_account_orders(alerts.coupon_alerts(inputs.actions()), inputs.orders()))
+    raised = alerts.coupon_alerts(inputs.actions(), events=False)
+    return for_export(abuse.alerted_account_orders(raised, inputs.orders()))
 
 
 def shared_phone_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

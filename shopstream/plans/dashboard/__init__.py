@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import dashboard, deliveries
 from shopstream.operators.dashboard import HOURLY_METRICS
 from shopstream.operators.devices import device_days
-from shopstream.plans.support import for_export, run
+from shopstream.operators.ticks import shown_figures
+from shopstream.plans.support import DEFAULT_LOAD_BORDER, for_export, run
 from shopstream.sources.inputs import InputFolder
+from shopstream.streaming import dashboard as jobs
+from shopstream.streaming.cutover import cut_over, cutover_report
 from shopstream.streaming.orders import order_job
 from shopstream.streaming.paths import changes_to_orders, logs_to_dau
 
@@ -69,3 +72,13 @@ def day_completeness(spark: SparkSession, data_dir: str, waits_h: Sequence[int]
     """How complete each day's devices and orders were at midnight and some hours later: when a day is final."""
     inputs = InputFolder(spark, data_dir)
     return deliveries.day_completeness(inputs.launches(), inputs.orders(), waits_h)
+
+
+def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three headline figures as the dashboard showed them at each five-second refresh."""
+    return for_export(shown_figures(run(jobs.live_dashboard_job, spark, data_dir).live_figures.read()))
+
+
+def warehouse_cutover(spark: SparkSession, data_dir: str, border: datetime = DEFAULT_LOAD_BORDER) -> DataFrame:
+    """Each table's rows per day after a backfill up to `border`, and after the live jobs have taken over."""
+    return cutover_report(run(cut_over, spark, data_dir, border=border))

@@ -30,7 +30,7 @@ def sale_search(
 ) -> DataFrame:
     """One search over a day of the stored sale table: the total, one page, and age and gender shares."""
     search.check_paging(page, page_size)
-    return serving.sale_search(run(backfill_sales, spark, data_dir), day, keyword, page, page_size)
+    return serving.sale_search(run(backfill_sales, spark, data_dir, days=[str(day)]), day, keyword, page, page_size)
 
 
 def search_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shopstream.batch.devices import backfill_active_devices
 from shopstream.operators import dashboard, devices, logs
 from shopstream.operators.devices import ACTIVE_DEVICE_COLUMNS
-from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, SHOP_ZONE, run, run_as_one_batch
+from shopstream.plans.support import DEFAULT_DAY, DEFAULT_LOAD_BORDER, SHOP_ZONE, run
 from shopstream.sources.inputs import InputFolder
-from shopstream.streaming.watermarked import bounded_dau_job
+from shopstream.streaming.devices import bounded_dau_job
 
 
 def with_log_time(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
@@ -40,8 +40,8 @@ def dedup_counts(spark: SparkSession, data_dir: str, batch_s: int = 3600) -> Dat
 
 
 def stream_daily_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active device table as kept from watermarked state, which forgets past days."""
-    return run_as_one_batch(bounded_dau_job, spark, data_dir).active_devices.read().select(*ACTIVE_DEVICE_COLUMNS)
+    """The active device table as kept with the devices of recent days in watermarked state."""
+    return run(bounded_dau_job, spark, data_dir).active_devices.read().select(*ACTIVE_DEVICE_COLUMNS)
 
 
 def write_dau(spark: SparkSession, data_dir: str) -> DataFrame:

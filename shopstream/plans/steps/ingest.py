@@ -9,12 +9,11 @@ from shopstream.functions.clock import arrival_ms, day_text
 from shopstream.operators import changes, logs
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import FEED_ORDER
-from shopstream.plans.support import run, run_as_one_batch
+from shopstream.plans.support import run
 from shopstream.schemas import TOPICS
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.topics import PUBLISHED_TOPICS, decode_messages
-from shopstream.streaming.ingest import changelog_job, log_ingest_job
-from shopstream.streaming.watermarked import feed_load_job
+from shopstream.streaming.ingest import changelog_job, feed_load_job, log_ingest_job
 
 
 def _change_kind() -> list[Column]:
@@ -79,4 +78,4 @@ def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages that each topic brings to each five-second batch."""
-    return run_as_one_batch(feed_load_job, spark, data_dir).feed_load.read().drop("arrival_date")
+    return run(feed_load_job, spark, data_dir).feed_load.read().drop("arrival_date")

@@ -35,11 +35,6 @@ def run(job: Callable[..., object], spark: SparkSession, source: str | InputFold
     return warehouse
 
 
-def run_as_one_batch(job: Callable[..., object], spark: SparkSession, data_dir: str) -> Warehouse:
-    """`run` for a job with a watermark, which then drops nothing, however the rows are spread over the files."""
-    return run(job, spark, InputFolder(spark, data_dir, max_files_per_batch=2**31 - 1))
-
-
 def for_export(rows: DataFrame) -> DataFrame:
     """Turn exact amounts into doubles and lists into comma-joined text, which any client can show."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

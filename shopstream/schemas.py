@@ -57,6 +57,8 @@ INPUT_SCHEMAS = {
     "search_requests": "request_id bigint, search_date string, keyword string, start_page int, page_size int",
     "search_words": "word string",
 }
+INPUT_SCHEMAS["overseas_startup_log"] = INPUT_SCHEMAS["startup_log"]
+INPUT_SCHEMAS["market_order_detail"] = INPUT_SCHEMAS["order_detail"]
 
 # The topic that carries each feed.
 TOPICS = {

@@ -1,29 +1,45 @@
-"""The dashboard's three requests, answered from a warehouse that the jobs keep. Each reads only its days."""
+"""The dashboard's requests, answered from a warehouse that the jobs keep.
+
+Each reads only its days. Without a day, it is about today in UTC.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstream.operators import dashboard
+from shopstream.operators.dashboard import or_today
 from shopstream.operators.search import search_sales
+from shopstream.operators.ticks import shown_figures
 from shopstream.sources.warehouse import Warehouse
 
 
-def daily_totals(warehouse: Warehouse, day: date, as_json: bool = False) -> DataFrame:
-    """A day's active devices, new devices and revenue. Telling new devices takes the earlier days' ids too."""
-    totals = dashboard.daily_totals(warehouse.active_devices.read_unmerged(), warehouse.orders.read([str(day)]), day)
+def daily_totals(warehouse: Warehouse, day: date | None = None, as_json: bool = False) -> DataFrame:
+    """A day's active devices, new devices and revenue."""
+    day = or_today(day)
+    tables = (warehouse.active_devices, warehouse.first_days, warehouse.orders)
+    totals = dashboard.totals_of_day(*(table.read([str(day)]) for table in tables), day)
     return dashboard.totals_as_json(totals) if as_json else totals
 
 
-def hourly_comparison(warehouse: Warehouse, metric: str, day: date, as_json: bool = False) -> DataFrame:
+def latest_figures(warehouse: Warehouse, day: date | None = None) -> DataFrame:
+    """A day's headline figures at its last refresh, as the live dashboard job keeps them; no row before the first."""
+    return shown_figures(warehouse.live_figures.read([str(or_today(day))])).orderBy(F.desc("tick")).limit(1)
+
+
+def hourly_comparison(warehouse: Warehouse, metric: str, day: date | None = None, as_json: bool = False) -> DataFrame:
     """The 24 hours of 'dau' or 'order_amount' on a day and on the day before."""
+    day = or_today(day)
     days = dashboard.with_day_before(day)
     hours = dashboard.hourly_comparison(warehouse.active_devices.read(days), warehouse.orders.read(days), [metric], day)
     return dashboard.comparison_as_json(hours) if as_json else hours
 
 
-def sale_search(warehouse: Warehouse, day: date, keyword: str | None, page: int = 1, page_size: int = 5) -> DataFrame:
+def sale_search(
+    warehouse: Warehouse, day: date | None = None, keyword: str | None = None, page: int = 1, page_size: int = 5
+) -> DataFrame:
     """A day's sales that match a keyword: their total, one page of them, and age and gender shares."""
-    return search_sales(warehouse.sales.read([str(day)]), keyword, page, page_size)
+    return search_sales(warehouse.sales.read([str(or_today(day))]), keyword, page, page_size)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators.changes import parse_entries, table_changes
 from shopstream.operators.devices import first_launches
@@ -19,15 +21,25 @@ from shopstream.sources.folders import file_stream, is_file
 
 @dataclass(frozen=True)
 class InputFolder:
-    """Holds `<name>.parquet` for the tables of `INPUT_SCHEMAS`, each a file or a folder that gains files."""
+    """Holds `<name>.parquet` for the tables of `INPUT_SCHEMAS`, each a file or a folder that gains files.
+
+    Of the message tables, only the rows that arrived from `since` on and before `until` are seen.
+    """
 
     spark: SparkSession
     path: str
     max_files_per_batch: int | None = None
+    since: datetime | None = None
+    until: datetime | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | InputFolder) -> InputFolder:
+        """The folder at a path, or one that is already described."""
+        return cls(spark, source) if isinstance(source, str) else source
 
     def table(self, name: str) -> DataFrame:
         """One input table as it is."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self._in_period(self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet"))
 
     def stream(self, feed: str) -> DataFrame:
         """One input table as a stream of its present and future files."""
@@ -35,11 +47,18 @@ class InputFolder:
         if is_file(self.spark, location):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it fits.
             location = f"{self.path}/{{{feed}.parquet}}"
-        return file_stream(self.spark, INPUT_SCHEMAS[feed], location, self.max_files_per_batch)
+        return self._in_period(file_stream(self.spark, INPUT_SCHEMAS[feed], location, self.max_files_per_batch))
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
+        if self.since and "arrival_ts" in rows.columns:
+            rows = rows.where(F.col("arrival_ts") >= self.since)
+        if self.until and "arrival_ts" in rows.columns:
+            rows = rows.where(F.col("arrival_ts") < self.until)
+        return rows
 
-    def launches(self) -> DataFrame:
+    def launches(self, feed: str = "startup_log") -> DataFrame:
         """Accepted launches with their UTC date and hour; repeated rows are still there."""
-        return with_log_time(accepted(self.table("startup_log"), "startup_log"))
+        return with_log_time(accepted(self.table(feed), "startup_log"))
 
     def active_devices(self) -> DataFrame:
         """Each device's first launch of each UTC day."""
@@ -65,9 +84,9 @@ class InputFolder:
         """The current version of every order."""
         return current_orders(self.order_messages())
 
-    def lines(self) -> DataFrame:
+    def lines(self, feed: str = "order_detail") -> DataFrame:
         """The current version of every order line."""
-        return current_lines(self.line_messages())
+        return current_lines(clean_lines(self.table(feed)))
 
     def ordered_lines(self) -> DataFrame:
         """The current lines that have an order, with that order's buyer, province and time."""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +18,9 @@ from shopstream.sources.folders import partition_values, read_partitions
 DELETED = "deleted"
 BATCH_ID = "batch_id"
 
+# The batch number of rows that a batch job has written. They rank below every micro-batch.
+REBUILT = -1
+
 # A table without a day has this partition column with a single value, and is otherwise handled alike.
 UNDATED = "part"
 
@@ -28,13 +30,6 @@ def days_in(rows: DataFrame, column: str) -> list[str]:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
-class Written(NamedTuple):
-    """How many rows a write added, and to which partitions."""
-
-    rows: int
-    partitions: list[str]
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with the declared `columns`, one of which, usually a day, partitions it."""
@@ -59,26 +54,20 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._arranged(rows).write.parquet(self.path, mode="append", partitionBy=self.partition)
-
-    def append_observed(self, rows: DataFrame) -> Written:
-        """`append`, and tell what was written without a second pass."""
-        # Observed after the last shuffle: adaptive execution drops whatever lies before an empty one.
-        written = Observation()
-        figures = F.count("*").alias("rows"), F.collect_set(self.partition).alias("partitions")
-        observed = self._arranged(rows).observe(written, *figures)
-        observed.write.parquet(self.path, mode="append", partitionBy=self.partition)
-        return Written(**written.get)
+        self._writer(self._arranged(rows)).parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others untouched."""
-        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
 
     def compact(self, only: Iterable[str] | None = None) -> None:
         """Rewrite partitions into few files. The table's job must be stopped meanwhile."""
         self.replace_partitions(self.read(only))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         # Adaptive execution merges small days into one task and splits large ones over many. Without it,
@@ -98,8 +87,8 @@ class KeyedTable:
 
     Writes only append, so a micro-batch costs as much as its own rows however large the table is, and
     writing rows again or out of order changes nothing. A row marked `deleted` hides lower versions of its
-    key. Versions compete within a partition, so that one day can be read alone; a writer whose keys change
-    partition marks them deleted in the old one. With `lowest_wins`, the lowest version is seen instead.
+    key. Versions compete within a partition, so that one day can be read alone; keys that change
+    partition need a `MovingKeyTable`. With `lowest_wins`, the lowest version is seen instead.
     """
 
     spark: SparkSession
@@ -136,10 +125,6 @@ class KeyedTable:
         """Insert or replace rows by key. Rows with a true `deleted` column delete their key instead."""
         self.stored.append(self._as_stored(rows))
 
-    def upsert_observed(self, rows: DataFrame) -> Written:
-        """`upsert`, and tell what was written."""
-        return self.stored.append_observed(self._as_stored(rows))
-
     def rebuild(self, rows: DataFrame, only: Sequence[str] | None = None) -> None:
         """Replace the partitions that occur in `rows`, or exactly those that `only` names."""
         if only is None:
@@ -207,7 +192,7 @@ class RevisedTable(KeyedTable):
 
     def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[str] = ()) -> None:
         """Rebuilt rows rank below every batch, so that the streaming job can go on revising them."""
-        super().replace_partitions(rows.withColumn(BATCH_ID, F.lit(-1)), even_if_empty)
+        super().replace_partitions(rows.withColumn(BATCH_ID, F.lit(REBUILT)), even_if_empty)
 
     def compact(self, only: Iterable[str] | None = None) -> None:
         """Merge all batches but the last, which may yet be tried again and must then find the rows before it."""

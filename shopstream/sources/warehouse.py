@@ -19,6 +19,7 @@ from shopstream.schemas import (
     text_columns,
 )
 from shopstream.sources.archive import LogArchive
+from shopstream.sources.histories import HISTORY_COLUMNS, History, MovingKeyTable
 from shopstream.sources.reports import Reports
 from shopstream.sources.tables import BATCH_ID, UNDATED, KeyedTable, PartitionedTable, RevisedTable
 from shopstream.sources.topics import FolderTopics
@@ -75,6 +76,15 @@ class Warehouse:
     def _keyed(self, name: str, columns: str, **layout) -> KeyedTable:
         return KeyedTable(self.spark, self.location("tables", name), columns, **layout)
 
+    def _moving(self, name: str, columns: str, key: str, **layout) -> MovingKeyTable:
+        return MovingKeyTable(self.spark, self.location("tables", name), columns, (key,), **layout)
+
+    def _sold_lines(self, name: str, *measures: str) -> MovingKeyTable:
+        return self._moving(name, _SALE, "order_detail_id", version=SALE_VERSION, partition="dt", measures=measures)
+
+    def _history(self, name: str, columns: str, key: str) -> History:
+        return History(self.spark, self.location("tables", name), f"{columns}, {HISTORY_COLUMNS}", key=key)
+
     def _revised(
         self, name: str, columns: str, key: tuple[str, ...], partition: str = UNDATED, clock: str | None = None
     ) -> RevisedTable:
@@ -109,7 +119,7 @@ class Warehouse:
     def feed_load(self) -> RevisedTable:
         """The number of messages that each topic received per batch interval."""
         columns = "source string, batch_start timestamp, messages bigint, arrival_date string"
-        return self._revised("feed_load", columns, ("source", "batch_start"), "arrival_date")
+        return self._revised("feed_load", columns, ("source", "batch_start"), "arrival_date", clock="batch_start")
 
     @property
     def active_devices(self) -> KeyedTable:
@@ -117,6 +127,38 @@ class Warehouse:
         earliest_wins = {"version": ("ts", "seq"), "lowest_wins": True}
         return self._keyed("active_devices", _ACTIVE_DEVICE, key=("mid",), partition="log_date", **earliest_wins)
 
+    @property
+    def first_days(self) -> MovingKeyTable:
+        """Every device under the first day on which it was active."""
+        earliest_wins = {"version": ("ts",), "lowest_wins": True}
+        columns = "mid string, ts bigint, log_date string"
+        return self._moving("first_days", columns, "mid", partition="log_date", **earliest_wins)
+
+    @property
+    def live_figures(self) -> RevisedTable:
+        """The headline figures at each tick at which they were shown or changed."""
+        columns = (
+            f"tick bigint, dau bigint, new_mid bigint, orders bigint, order_amount {_MONEY_SUM}, shown boolean, "
+            "report_date string"
+        )
+        return self._revised("live_figures", columns, ("tick",), "report_date")
+
+    @property
+    def device_sightings(self) -> History:
+        """The tick at which each device was first known to be active on each day."""
+        return self._history("device_sightings", "mid string, log_date string, tick bigint", "mid")
+
+    @property
+    def order_sightings(self) -> History:
+        """The day and amount of each order at each tick at which it was sent."""
+        columns = f"id string, tick bigint, {_FEED_POSITION}, create_date string, total_amount {MONEY}"
+        return self._history("order_sightings", columns, "id")
+
+    @property
+    def cutover_baseline(self) -> PartitionedTable:
+        """A digest of every row that the backfill before a cutover wrote."""
+        return self._plain("cutover_baseline", "day string, key string, digest string, table_name string", "table_name")
+
     @property
     def loaded_devices(self) -> PartitionedTable:
         """Daily active devices as added by numbered batch loads, in which the first load wins."""
@@ -143,10 +185,11 @@ class Warehouse:
         return self._revised("activity_estimates", columns, ("log_hour",), "log_date")
 
     @property
-    def orders(self) -> KeyedTable:
+    def orders(self) -> MovingKeyTable:
         """The current version of every order, with its phone masked."""
         columns = f"{_ORDER}, create_date string, create_hour string, {_FEED_POSITION}"
-        return self._keyed("orders", columns, key=("id",), version=FEED_ORDER, partition="create_date")
+        layout = {"version": FEED_ORDER, "partition": "create_date", "measures": ("create_hour", "total_amount")}
+        return self._moving("orders", columns, "id", **layout)
 
     @property
     def order_lines(self) -> KeyedTable:
@@ -190,14 +233,14 @@ class Warehouse:
         return self._keyed("users", _USER, key=("id",), version=FEED_ORDER)
 
     @property
-    def user_history(self) -> KeyedTable:
+    def user_history(self) -> History:
         """Every version of every account, from which sales take their buyer."""
-        return self._keyed("user_history", _USER, key=("id", "arrival_ts"), version=FEED_ORDER)
+        return self._history("user_history", _USER, "id")
 
     @property
-    def sales(self) -> KeyedTable:
+    def sales(self) -> MovingKeyTable:
         """The wide sale table: one row per sold line."""
-        return self._keyed("sales", _SALE, key=("order_detail_id",), version=SALE_VERSION, partition="dt")
+        return self._sold_lines("sales")
 
     @property
     def buyer_products(self) -> PartitionedTable:
@@ -213,14 +256,14 @@ class Warehouse:
         return self._plain("recommendations", columns, "valid_from")
 
     @property
-    def matched_lines(self) -> KeyedTable:
+    def matched_lines(self) -> MovingKeyTable:
         """The sales without buyers, for consumers that need not wait for accounts."""
-        return self._keyed("matched_lines", _SALE, key=("order_detail_id",), version=SALE_VERSION, partition="dt")
+        return self._sold_lines("matched_lines")
 
     @property
-    def watched_sales(self) -> KeyedTable:
+    def watched_sales(self) -> MovingKeyTable:
         """The sales, without buyers, from which watched keywords are counted."""
-        return self._keyed("watched_sales", _SALE, key=("order_detail_id",), version=SALE_VERSION, partition="dt")
+        return self._sold_lines("watched_sales", "create_time", "sku_name", "sku_price")
 
     @property
     def keyword_hits(self) -> RevisedTable:
@@ -249,7 +292,7 @@ class Warehouse:
     @property
     def long_session_accounts(self) -> PartitionedTable:
         """One sighting of each account in each session that is too long for its rows to be read again."""
-        return self._plain("long_session_accounts", "mid string, uid string, ts bigint, added_on string", "added_on")
+        return self._plain("long_session_accounts", "mid string, uid string, ts bigint, seen_on string", "seen_on")
 
     @property
     def trending_items(self) -> RevisedTable:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.clock import day_text
 from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, as_evidence, coupon_alerts
 from shopstream.operators.relational.joins import among, stack
+from shopstream.session import materialize
+from shopstream.sources.inputs import InputFolder
+from shopstream.sources.sinks import Sink
+from shopstream.sources.tables import DELETED
 from shopstream.streaming.journal import RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
@@ -20,6 +23,12 @@ def _near(rows: DataFrame, batch: RecordedBatch, rule: CouponRule, *offsets: int
     return among(rows.withColumn("block", rule.block("ts")), blocks, "mid", "block").drop("block")
 
 
+def seed_alert_job(spark: SparkSession, source: str | InputFolder, output: str) -> None:
+    """Let the alert job's first windows see the actions that came before its stream."""
+    job = StreamingJob(spark, "alerts", source, output, live=False)
+    job.journal("input").seed(as_evidence(job.source.actions()))
+
+
 def alert_job(
     spark: SparkSession,
     source: Source,
@@ -27,6 +36,7 @@ def alert_job(
     live: bool = False,
     rule: CouponRule = DEFAULT_RULE,
     late_every_s: int | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Keep the alert table: at most one alert per device and minute in which a window breaks the coupon rule.
 
@@ -35,18 +45,23 @@ def alert_job(
     completes it, and a click or a late row revises or withdraws it.
     """
     with StreamingJob(spark, "alerts", source, output, live) as job:
-        table, keep_windows = job.warehouse.alerts, functools.partial(job.set_aside, "windows")
+        table = job.warehouse.alerts
 
         def decide(batch: RecordedBatch) -> None:
             reach = batch.reach.widened(2 * rule.window_ms)
-            if batch.id == 0:
-                fresh = coupon_alerts(batch.rows, rule, keep=keep_windows)
-            else:
-                context = job.set_aside("context", _near(batch.earlier(reach), batch, rule, -1, 0, 1))
+            if batch.has_past:
+                context = materialize(_near(batch.earlier(reach), batch, rule, -1, 0, 1))
                 # Windows at the edge of the context see only part of their actions.
-                fresh = _near(coupon_alerts(stack(batch.rows, context), rule, keep=keep_windows), batch, rule, 0, 1)
+                fresh = _near(coupon_alerts(stack(batch.rows, context), rule), batch, rule, 0, 1)
+            else:
+                fresh = coupon_alerts(batch.rows, rule)
+            fresh = fresh.withColumn(table.partition, day_text("ts"))
             stale = _near(table.read_before(batch.id, reach.days()), batch, rule, 0, 1)
-            table.revise(batch.id, fresh.withColumn(table.partition, day_text("ts")), stale)
+            if sink:
+                fresh = materialize(fresh)
+                withdrawn = stale.join(fresh, "alert_id", "left_anti").withColumn(DELETED, F.lit(True))
+                sink.write("alerts", stack(fresh.withColumn(DELETED, F.lit(False)), withdrawn), batch.id)
+            table.revise(batch.id, fresh, stale)
 
         actions = job.gather_late(job.accepted("event_log"), late_every_s)
         job.each_recorded_batch("decide", as_evidence(actions), decide)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.clock import HOUR_MS, SECOND_MS, arrival_ms, day_text
+from shopstream.functions.clock import HOUR_MS, SECOND_MS, arrival_ms, date_of, day_text
+from shopstream.functions.numbers import floor_to
 from shopstream.operators.deliveries import MAX_LAG_MS, RETRY_GAP_S, as_bursts, is_late, merge_bursts
 from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import among, lookup, stack
@@ -19,7 +20,8 @@ from shopstream.operators.sessions import (
     with_account_counts,
 )
 from shopstream.operators.trending import TREND_WINDOW_MS, click_counts, item_clicks, trend_window_ends, trending_items
-from shopstream.sources.tables import PartitionedTable, RevisedTable
+from shopstream.session import materialize
+from shopstream.sources.tables import PartitionedTable, RevisedTable, days_in
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
@@ -36,9 +38,19 @@ def _reopened_sessions(table: RevisedTable, batch: RecordedBatch, idle_ms: int)
     """The stored sessions that the rows of a batch could extend or join."""
     since = batch.reach.first - idle_ms
     recent = table.read_before(batch.id, _days_from(table, since), since=F.lit(since))
-    extents = batch.rows.groupBy("mid").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+    stretches = F.sequence(floor_to("start_ts", idle_ms) - idle_ms, F.col("end_ts") + idle_ms, F.lit(idle_ms))
+    extents = batch.rows.groupBy("mid", floor_to("ts", idle_ms).alias("stretch")).agg(
+        F.min("ts").alias("since"), F.max("ts").alias("until")
+    )
     touched = (F.col("end_ts") >= F.col("since") - idle_ms) & (F.col("start_ts") <= F.col("until") + idle_ms)
-    return lookup(recent, extents, ["mid"]).where(touched)
+    nearby = lookup(recent.withColumn("stretch", F.explode(stretches)), extents, ["mid", "stretch"])
+    return nearby.where(touched).select(*recent.columns).distinct()
+
+
+def _days_spanned(sessions: DataFrame, idle_ms: int) -> list[str]:
+    """The days under which accounts of these sessions can be noted."""
+    days = F.sequence(date_of(floor_to("start_ts", idle_ms)), date_of("end_ts"))
+    return days_in(sessions.select(F.explode(days.cast("array<string>")).alias("day")), "day")
 
 
 def _unnoted_accounts(sessions: DataFrame, sightings: DataFrame, noted: DataFrame, idle_ms: int) -> DataFrame:
@@ -67,16 +79,17 @@ def session_job(
         def extend(batch: RecordedBatch) -> None:
             reopened = _reopened_sessions(table, batch, idle_ms)
             pieces = stack(session_pieces(batch.unseen("seq", "is_launch"), idle_ms), reopened)
-            sessions = job.set_aside("sessions", merge_sessions(pieces, idle_ms))
+            sessions = materialize(merge_sessions(pieces, idle_ms))
+            long_ones = sessions.where(F.col("end_ts") - F.col("start_ts") > _LONG_SESSION_MS)
+            known = noted.read(_days_spanned(long_ones, idle_ms) if noted.partitions() else [])
 
-            nearby = batch.earlier(batch.reach.hull().widened(idle_ms + _LONG_SESSION_MS))
+            nearby = batch.earlier(batch.reach.widened(idle_ms + _LONG_SESSION_MS))
             sightings = stack(batch.rows, among(nearby, sessions, "mid"))
-            fresh = with_account_counts(sessions, stack(sightings, among(noted.read(), sessions, "mid")), idle_ms)
+            fresh = with_account_counts(sessions, stack(sightings, among(known, long_ones, "mid")), idle_ms)
             table.revise(batch.id, fresh.withColumn(table.partition, day_text("end_ts")), reopened)
 
-            is_long = F.col("end_ts") - F.col("start_ts") > _LONG_SESSION_MS
-            added = _unnoted_accounts(job.set_aside("long", sessions.where(is_long)), sightings, noted.read(), idle_ms)
-            noted.append(added.withColumn(noted.partition, day_text(F.lit(batch.reach.last))))
+            added = _unnoted_accounts(long_ones, sightings, known, idle_ms)
+            noted.append(added.withColumn(noted.partition, day_text("ts")))
 
         rows = job.gather_late(visit_rows(job.accepted("startup_log"), job.accepted("event_log")), late_every_s)
         job.each_recorded_batch("extend", rows.drop("arrival_ts"), extend)

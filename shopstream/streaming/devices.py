@@ -8,38 +8,94 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.devices import device_register, first_launches
+from shopstream.batch.devices import rebuild_first_days
+from shopstream.operators.devices import device_register, exclude_beaten_launches, first_launches
 from shopstream.operators.estimates import estimate_activity
 from shopstream.operators.logs import with_log_time
-from shopstream.operators.relational.joins import stack
+from shopstream.operators.relational.joins import lookup, stack
+from shopstream.session import materialize
+from shopstream.sources.sinks import Sink
+from shopstream.sources.tables import days_in
+from shopstream.sources.warehouse import Warehouse
 from shopstream.streaming.runtime import Source, StreamingJob
 
 logger = logging.getLogger(__name__)
 
 
+def _not_yet_stored(firsts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The first launches of a batch whose device is not stored for their day, or only with a later launch."""
+    table = warehouse.active_devices
+    if not table.partitions():
+        return firsts
+    firsts = materialize(firsts)
+    return exclude_beaten_launches(firsts, table.read_unmerged(days_in(firsts, table.partition)))
+
+
+def _store(firsts: DataFrame, warehouse: Warehouse, batch_id: int, sink: Sink | None) -> int:
+    """Write first launches and count them. The device table comes last, since a repeated batch skips what it has."""
+    if warehouse.active_devices.partitions() and not warehouse.first_days.partitions():
+        rebuild_first_days(warehouse)
+    firsts = materialize(firsts)
+    if kept := firsts.count():
+        warehouse.first_days.merge(firsts, batch_id)
+        if sink:
+            sink.write("dau", firsts, batch_id)
+        warehouse.active_devices.upsert(firsts)
+    return kept
+
+
 def dau_job(
-    spark: SparkSession, source: Source, output: str, live: bool = False, zone: str = "UTC"
+    spark: SparkSession, source: Source, output: str, live: bool = False, zone: str = "UTC", sink: Sink | None = None
 ) -> list[StreamingQuery]:
     """Keep each device's first launch of each day in `zone`.
 
-    The job needs no state: a batch upserts its own first launches, and in the table the earliest one wins,
-    however late it arrives.
+    The job needs no state. A batch drops the devices that its days already hold, unless it has an earlier launch
+    of them, which then wins in the table however late it arrives.
     """
     with StreamingJob(spark, "dau", source, output, live) as job:
-        table = job.warehouse.active_devices
 
         def store(batch: DataFrame, batch_id: int) -> None:
             received = Observation()
-            kept = table.upsert_observed(first_launches(batch.observe(received, F.count("*").alias("rows")))).rows
+            firsts = first_launches(batch.observe(received, F.count("*").alias("rows")))
             # An empty batch is planned away together with its observation.
-            launches = received.get["rows"] if kept else 0
-            logger.info("dau: batch %d had %d launches, of which %d were a device's first", batch_id, launches, kept)
+            if kept := _store(_not_yet_stored(firsts, job.warehouse), job.warehouse, batch_id, sink):
+                summary = "dau: batch %d had %d launches, of which %d were a device's first"
+                logger.info(summary, batch_id, received.get["rows"], kept)
 
         job.each_batch("upsert", with_log_time(job.accepted("startup_log"), zone), store)
         job.quarantine_rejects("startup_log")
     return job.queries
 
 
+def bounded_dau_job(
+    spark: SparkSession, source: Source, output: str, live: bool = False, max_delay: str = "27 hours"
+) -> list[StreamingQuery]:
+    """Keep the active device table with the devices of recent days in state, so that a batch reads no stored day.
+
+    State forgets a day once `max_delay` has passed. It gives no answer for launches of such a day, and those
+    are checked against the table instead, so none is lost.
+    """
+    with StreamingJob(spark, "bounded_dau", source, output, live) as job:
+        launches = with_log_time(job.accepted("startup_log"))
+        answers = (
+            launches.withColumn("launched", F.timestamp_millis("ts"))
+            .withWatermark("launched", max_delay)
+            .groupBy(F.window("launched", "1 day"), "mid", "log_date")
+            .agg(F.min(F.struct("ts", "seq")).alias("earliest"))
+            .drop("window")
+        )
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            answered = batch.where(F.isnotnull("earliest")).select(*answers.columns)
+            firsts = lookup(first_launches(batch.where(F.isnull("earliest"))), answered, ["mid", "log_date"], "left")
+            earliest = firsts.where(F.struct("ts", "seq") == F.col("earliest"))
+            forgotten = _not_yet_stored(firsts.where(F.isnull("earliest")), job.warehouse)
+            _store(stack(earliest, forgotten).drop("earliest"), job.warehouse, batch_id, sink=None)
+
+        job.each_batch("upsert", stack(launches, answers), store, cache=True)
+    return job.queries
+
+
 def device_register_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
     """Keep every device's first and latest launch. The state is one small row per device and never expires."""
     with StreamingJob(spark, "device_register", source, output, live) as job:

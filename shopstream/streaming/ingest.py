@@ -1,16 +1,21 @@
-"""The two jobs at the front: they split raw app logs and the change log into topics."""
+"""The jobs at the front: they split raw app logs and the change log into topics, and measure those."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions.clock import SECOND_MS, arrival_ms, day_text
+from shopstream.functions.numbers import floor_to
 from shopstream.operators.changes import parse_entries, route_changes
 from shopstream.operators.logs import route_logs, stamp_logs
-from shopstream.operators.validation import malformed
+from shopstream.operators.relational.joins import among, stack
+from shopstream.operators.validation import CHECKED_FEEDS, malformed
 from shopstream.schemas import DEAD_LETTER_TOPICS
+from shopstream.session import materialize
 from shopstream.sources.topics import PUBLISHED_TOPICS, Topics
-from shopstream.streaming.runtime import Source, StreamingJob
+from shopstream.streaming.runtime import BATCH_INTERVAL_S, Source, StreamingJob
 
 
 def _quarantine_dead_letters(job: StreamingJob, topics: Topics, raw_feed: str) -> None:
@@ -45,3 +50,27 @@ def changelog_job(
         job.catch_up()
         _quarantine_dead_letters(job, topics, "change_log")
     return job.queries
+
+
+def feed_load_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+    """Keep the number of messages that each topic receives per batch interval, which the jobs must be sized for.
+
+    A batch adds its counts to the stored ones, so the job needs no state and counts a message however late.
+    """
+    with StreamingJob(spark, "feed_load", source, output, live) as job:
+        table = job.warehouse.feed_load
+        interval = [*table.key, table.partition]
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            counts = materialize(batch.groupBy(*interval).agg(F.count("*").alias("messages")))
+            days, first = counts.agg(F.collect_set(table.partition), F.min(F.unix_millis("batch_start"))).first()
+            if days:
+                stored = among(table.read_before(batch_id, days, F.timestamp_millis(F.lit(first))), counts, *table.key)
+                totals = stack(stored, counts).groupBy(*interval).agg(F.sum("messages").alias("messages"))
+                table.revise(batch_id, totals)
+
+        start = floor_to(arrival_ms(), BATCH_INTERVAL_S * SECOND_MS)
+        place = F.timestamp_millis(start).alias("batch_start"), day_text(start).alias(table.partition)
+        feeds = (job.source.stream(feed).select(F.lit(feed).alias("source"), *place) for feed in CHECKED_FEEDS)
+        job.each_batch("add", stack(*feeds), add)
+    return job.queries

@@ -6,20 +6,25 @@ and each batch recomputes only the results it can affect, from only the periods
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shopstream.functions.clock import DAY_MS
+from shopstream.functions.clock import DAY_MS, MINUTE_MS
 from shopstream.functions.numbers import floor_to
 from shopstream.operators.relational.joins import lookup
-from shopstream.sources.folders import partition_values, read_partitions
-from shopstream.sources.tables import BATCH_ID
+from shopstream.sources.folders import exists, make_folder, partition_values, read_partitions
+from shopstream.sources.tables import BATCH_ID, REBUILT
 
 _PERIOD = "period"
+_SEEDED = "_seeded"
+
+# How finely a batch notes where its rows lie. Periods are multiples of this.
+_SLOT_MS = 10 * MINUTE_MS
 
 
 def _bounds(period: str) -> tuple[int, int]:
@@ -46,9 +51,9 @@ class Reach:
     def last(self) -> int:
         return self.spans[-1][1]
 
-    def hull(self) -> Reach:
-        """The one stretch that covers them all."""
-        return Reach.between(self.first, self.last)
+    def and_all_from(self, first: int) -> Reach:
+        """These stretches, and all time from `first` on."""
+        return Reach((*(span for span in self.spans if span[0] < first), (first, sys.maxsize)))
 
     def widened(self, margin_ms: int) -> Reach:
         """The same stretches with a margin on both sides."""
@@ -79,33 +84,44 @@ class Journal:
         """Store a batch and return the stored copy; None if it is empty.
 
         Feeds come roughly in time order, so each task writes few files without a shuffle. The write also
-        notes which periods it touched, a list that the calendar bounds.
+        notes which slots of time it touched, a list that the calendar bounds.
         """
         start = floor_to("ts", self.period_ms)
         period = F.concat_ws("_", start.cast("string"), (start + self.period_ms).cast("string"))
         written = Observation()
         (
-            rows.observe(written, F.collect_set(start).alias("starts"), F.min("ts"), F.max("ts"))
+            rows.observe(written, F.collect_set(floor_to("ts", _SLOT_MS)).alias("slots"), F.min("ts"), F.max("ts"))
             .withColumns({_PERIOD: period, BATCH_ID: F.lit(batch_id)})
             .write.partitionBy(_PERIOD, BATCH_ID)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite")
         )
-        starts, first, last = written.get.values()
-        if not starts:
+        slots, first, last = written.get.values()
+        if not (slots := set(slots)):
             return None
-        periods = [(start, start + self.period_ms) for start in sorted(starts)]
-        reach = Reach(tuple((max(start, first), min(end - 1, last)) for start, end in periods))
+        openings = sorted(slot for slot in slots if slot - _SLOT_MS not in slots)
+        closings = sorted(slot + _SLOT_MS for slot in slots if slot + _SLOT_MS not in slots)
+        reach = Reach(tuple((max(start, first), min(end - 1, last)) for start, end in zip(openings, closings)))
+        periods = [(start, start + self.period_ms) for start in {slot - slot % self.period_ms for slot in slots}]
         stored = self._read(rows, [f"{_PERIOD}={start}_{end}/{BATCH_ID}={batch_id}" for start, end in periods])
         return RecordedBatch(batch_id, stored.select(*rows.columns), reach, self)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Give a job that has not run yet the rows that came before its stream."""
+        self.record(rows, REBUILT)
+        make_folder(rows.sparkSession, f"{self.path}/{_SEEDED}")
+
+    def has_past(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether anything can have been recorded before a batch."""
+        return batch_id > 0 or exists(spark, f"{self.path}/{_SEEDED}")
+
     def before(self, batch_id: int, reach: Reach, like: DataFrame) -> DataFrame:
         """The rows of earlier batches within `reach`, and maybe some between its stretches."""
         periods = partition_values(like.sparkSession, self.path, _PERIOD)
         rows = self._read(like, [f"{_PERIOD}={period}" for period in periods if reach.overlaps(*_bounds(period))])
         wanted = (F.col(BATCH_ID) < batch_id) & F.col("ts").between(reach.first, reach.last)
         # The literal tells the optimizer that a first batch has no past, which saves its joins with it.
-        return rows.where(F.lit(batch_id > 0) & wanted).select(*like.columns)
+        return rows.where(F.lit(self.has_past(like.sparkSession, batch_id)) & wanted).select(*like.columns)
 
     def _read(self, like: DataFrame, folders: list[str]) -> DataFrame:
         schema = StructType([*like.schema, StructField(_PERIOD, StringType()), StructField(BATCH_ID, LongType())])
@@ -121,6 +137,10 @@ class RecordedBatch:
     reach: Reach
     journal: Journal
 
+    @property
+    def has_past(self) -> bool:
+        return self.journal.has_past(self.rows.sparkSession, self.id)
+
     def earlier(self, reach: Reach) -> DataFrame:
         """The rows that earlier batches recorded for some stretches of time."""
         return self.journal.before(self.id, reach, self.rows)

@@ -6,34 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.batch.orders import rebuild_hourly_revenue
 from shopstream.operators.changes import malformed_entries, parse_entries
-from shopstream.operators.dashboard import revenue_hourly, with_running_amount
+from shopstream.operators.dashboard import with_running_amount
 from shopstream.operators.order_history import last_changes, payment_outcomes
 from shopstream.operators.orders import clean_orders
+from shopstream.operators.relational.joins import stack
 from shopstream.operators.users import clean_users, latest_users
-from shopstream.sources.tables import DELETED
-from shopstream.streaming.runtime import Source, StreamingJob, with_move_marks
+from shopstream.sources.sinks import Sink
+from shopstream.sources.tables import DELETED, days_in
+from shopstream.sources.warehouse import Warehouse
+from shopstream.streaming.runtime import Source, StreamingJob
+
+
+def _revise_revenue(warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
+    """Add a batch's new orders to the stored hours, and take back those that they replace."""
+    orders, revenue = warehouse.orders, warehouse.hourly_revenue
+    if not revenue.partitions():
+        rebuild_hourly_revenue(warehouse, orders.measures_before(batch_id))
+    amounts = {"orders": F.col("sign"), "order_amount": F.col("sign") * F.col("total_amount")}
+    differences = orders.differences(changes).withColumns(amounts)
+    stored = revenue.read_before(batch_id, days_in(differences, revenue.partition))
+    hours = stack(stored, differences).groupBy("create_date", "create_hour")
+    figures = hours.agg(*(F.sum(name).alias(name) for name in amounts)).where(F.col("orders") > 0)
+    revenue.revise(batch_id, with_running_amount(figures), stored)
 
 
 def order_job(
-    spark: SparkSession, source: Source, output: str, live: bool = False, hourly_revenue: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    live: bool = False,
+    hourly_revenue: bool = False,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Keep the order table, with date and hour derived and phones masked.
 
-    With `hourly_revenue`, each batch also sums the days that it touched anew. A replaced order leaves a
-    deletion mark in its former day, so that day is among them and the old amount is taken back.
+    With `hourly_revenue`, and from then on, the job also keeps the table of hourly revenue.
     """
     with StreamingJob(spark, "orders", source, output, live) as job:
-        orders, revenue = job.warehouse.orders, job.warehouse.hourly_revenue
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            days = orders.upsert_observed(batch).partitions
-            if hourly_revenue and days:
-                figures = with_running_amount(revenue_hourly(orders.read(days)))
-                revenue.revise(batch_id, figures, revenue.read_before(batch_id, days))
+            changes = job.warehouse.orders.merge(batch, batch_id)
+            if sink:
+                sink.write("orders", changes.drop("replaced"), batch_id)
+            if hourly_revenue or job.warehouse.hourly_revenue.partitions():
+                _revise_revenue(job.warehouse, changes, batch_id)
 
-        upserts = with_move_marks(clean_orders(job.source.stream("order_info")), orders)
-        job.each_batch("upsert", upserts, store)
+        job.each_batch("merge", clean_orders(job.source.stream("order_info")), store)
         job.quarantine_rejects("order_info")
     return job.queries
 

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstream.functions.clock import DAY_MS, MINUTE_MS
 from shopstream.operators.deliveries import is_late
 from shopstream.operators.relational.joins import stack
 from shopstream.operators.validation import accepted, rejected
-from shopstream.session import ADAPTIVE_SETTING, scratch_location, temporary_settings
+from shopstream.session import ADAPTIVE_SETTING, leaving_no_steps, temporary_settings
 from shopstream.sources.folders import file_stream
 from shopstream.sources.inputs import InputFolder
-from shopstream.sources.tables import DELETED, KeyedTable
 from shopstream.sources.topics import Topics
 from shopstream.sources.warehouse import Warehouse
 from shopstream.streaming.journal import Journal, RecordedBatch
@@ -96,11 +93,12 @@ class StreamingJob:
     def each_batch(self, stage: str, rows: DataFrame, handle: BatchHandler, cache: bool = False) -> None:
         """Hand each batch of new or updated rows to `handle`, which must be safe to repeat after a failure.
 
-        A handler that reads its batch more than once asks for it to be cached meanwhile.
+        A handler that reads its batch more than once asks for it to be cached meanwhile. What it materializes
+        is freed when the batch ends.
         """
 
         def run_handler(batch: DataFrame, batch_id: int) -> None:
-            with temporary_settings(batch.sparkSession, _HANDLER_SETTINGS):
+            with temporary_settings(batch.sparkSession, _HANDLER_SETTINGS), leaving_no_steps(self.spark):
                 try:
                     handle(batch.persist() if cache else batch, batch_id)
                 finally:
@@ -123,16 +121,6 @@ class StreamingJob:
 
         self.each_batch(stage, rows, record_and_handle)
 
-    @cached_property
-    def _scratch(self) -> str:
-        return scratch_location(self.spark, self.name)
-
-    def set_aside(self, step: str, frame: DataFrame) -> DataFrame:
-        """`materialize` for a step of a handler. Each batch replaces the copy that this run made for the last."""
-        path = f"{self._scratch}/{step}"
-        frame.write.parquet(path, mode="overwrite")
-        return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
     def gather_late(self, logs: DataFrame, every_s: int | None) -> DataFrame:
         """The same stream of logs, except that the late ones come in bulk every `every_s` seconds.
 
@@ -155,23 +143,3 @@ class StreamingJob:
     def quarantine_rejects(self, *feeds: str) -> None:
         """Quarantine the rows of these feeds that fail validation."""
         self.quarantine(stack(*(rejected(self.source.stream(feed), feed) for feed in feeds)))
-
-
-def with_move_marks(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """A stream of upserts for `table`, plus deletion marks for the partitions that a key has moved out of.
-
-    Looking for a key's former day in the table would scan all days in every batch. The state store answers
-    that by key instead. It holds only each key's days and best version; the rows themselves pass it by.
-    """
-    day = table.partition
-    marks = (
-        rows.groupBy(*table.key)
-        .agg(F.max(F.struct(*table.version, day)).alias("best"), F.collect_set(day).alias("days"))
-        .select(
-            *table.key,
-            *(F.col("best")[name].alias(name) for name in table.version),
-            F.explode(F.array_remove("days", F.col("best")[day])).alias(day),
-            F.lit(True).alias(DELETED),
-        )
-    )
-    return stack(rows.withColumn(DELETED, F.lit(False)), marks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,28 +24,35 @@ from shopstream.operators.sales import (
 from shopstream.operators.search import hourly_keyword_hits
 from shopstream.operators.users import clean_users
 from shopstream.operators.validation import FEED_ORDER
-from shopstream.sources.folders import file_stream, make_folder
-from shopstream.sources.tables import KeyedTable
-from shopstream.streaming.journal import Reach, RecordedBatch
-from shopstream.streaming.runtime import Source, StreamingJob, with_move_marks
+from shopstream.session import materialize
+from shopstream.sources.histories import History
+from shopstream.sources.inputs import InputFolder
+from shopstream.sources.sinks import Sink
+from shopstream.sources.tables import days_in
+from shopstream.sources.warehouse import Warehouse
+from shopstream.streaming.journal import RecordedBatch
+from shopstream.streaming.runtime import Source, StreamingJob
 
 # Journals keep time in milliseconds and the buffer is measured in microseconds, hence the extra one.
 _BUFFER_MS = JOIN_BUFFER_S * SECOND_MS + 1
 
+# Gives a feed's rows, as a stream or as a table.
+Reader = Callable[[str], DataFrame]
 
-def _orders_and_lines(job: StreamingJob) -> tuple[DataFrame, DataFrame]:
-    return clean_orders(job.source.stream("order_info")), clean_lines(job.source.stream("order_detail"))
 
+def _orders_and_lines(read: Reader) -> tuple[DataFrame, DataFrame]:
+    return clean_orders(read("order_info")), clean_lines(read("order_detail"))
 
-def _messages(job: StreamingJob, with_buyers: bool) -> DataFrame:
-    """The feeds as one stream, told apart by `kind`, so that one batch sees a consistent step of all of them."""
-    orders, lines = _orders_and_lines(job)
+
+def _messages(read: Reader, with_buyers: bool) -> DataFrame:
+    """The feeds as one, told apart by `kind`, so that one batch sees a consistent step of all of them."""
+    orders, lines = _orders_and_lines(read)
     kinds = {
         "order": orders.select(*FEED_ORDER, "arrival_ts", F.col("id").alias("order_id"), *SOLD_ORDER_FIELDS),
         "line": lines.select(*FEED_ORDER, "arrival_ts", "order_id", *SOLD_LINE_FIELDS),
     }
     if with_buyers:
-        kinds["account"] = clean_users(job.source.stream("user_info")).withColumnRenamed("id", "user_id")
+        kinds["account"] = clean_users(read("user_info")).withColumnRenamed("id", "user_id")
     return stack(*(rows.withColumns({"kind": F.lit(kind), "ts": arrival_ms()}) for kind, rows in kinds.items()))
 
 
@@ -57,87 +64,109 @@ def _accounts(batch: RecordedBatch) -> DataFrame:
     return _only(batch.rows, "account").withColumnRenamed("user_id", "id")
 
 
-def _buffered_for(batch: RecordedBatch) -> DataFrame:
-    """The messages of earlier batches that have to be matched again.
+def _with_buffered(batch: RecordedBatch) -> DataFrame:
+    """A batch's messages, and those of earlier batches that have to be matched again.
 
-    A message can only affect sales that are complete at or after its own arrival, and only those of its own
-    order or, for an account version, of that buyer's orders.
+    An order or a line only meets the messages of its order within the buffer. An account version bears on all
+    later sales of that buyer, so only an account that is delivered late makes a batch look further ahead.
     """
-    buffered = batch.earlier(Reach.between(batch.reach.first - _BUFFER_MS, sys.maxsize))
-    of_changed_buyers = among(_only(buffered, "order"), _only(batch.rows, "account"), "user_id")
-    return among(buffered, stack(batch.rows, of_changed_buyers), "order_id")
+    if not batch.has_past:
+        return batch.rows
+    accounts, reach = _only(batch.rows, "account"), batch.reach.widened(_BUFFER_MS)
+    (first_account,) = accounts.agg(F.min("ts")).first()
+    buffered = batch.earlier(reach if first_account is None else reach.and_all_from(first_account - _BUFFER_MS))
+    of_changed_buyers = among(_only(buffered, "order"), accounts, "user_id")
+    return stack(batch.rows, materialize(among(buffered, stack(batch.rows, of_changed_buyers), "order_id")))
 
 
-def _sales_changed_by(batch: RecordedBatch, job: StreamingJob, with_buyers: bool) -> DataFrame:
-    """The versions of sales that a batch adds."""
-    messages = batch.rows if batch.id == 0 else stack(batch.rows, job.set_aside("buffered", _buffered_for(batch)))
+def _matches(messages: DataFrame, batch: RecordedBatch) -> DataFrame:
+    """The sales among some messages that a batch can have changed: those complete at or after its first message."""
     orders = _only(messages, "order").withColumn("id", F.col("order_id"))
-    changed = sale_versions(orders, _only(messages, "line")).where(quotient("at_us", 1000) >= batch.reach.first)
-    if not with_buyers:
-        return without_buyer(changed)
-    accounts, history = _accounts(batch), job.warehouse.user_history
+    return sale_versions(orders, _only(messages, "line")).where(quotient("at_us", 1000) >= batch.reach.first)
+
+
+def _sales(batch: RecordedBatch, history: History) -> DataFrame:
+    messages, accounts = _with_buffered(batch), _accounts(batch)
     if history.partitions():
-        earlier = among(history.read_unmerged(), orders.select(F.col("user_id").alias("id")), "id")
-        accounts = stack(accounts, job.set_aside("accounts", earlier))
-    return with_buyer_at_sale(changed, accounts)
+        buyers = _only(messages, "order").select(F.col("user_id").alias("id"))
+        accounts = stack(accounts, materialize(history.of_keys(buyers, batch.id)))
+    return with_buyer_at_sale(_matches(messages, batch), accounts)
 
 
-def _start_matching(job: StreamingJob, sales: KeyedTable, with_buyers: bool) -> DataFrame:
-    """Start the stage that appends every new version of a sale to a folder, and return that folder's stream."""
-    versions = job.warehouse.location("topics", f"{job.name}_versions")
-    make_folder(sales.spark, versions)
+def _matched_lines(batch: RecordedBatch) -> DataFrame:
+    return without_buyer(_matches(_with_buffered(batch), batch))
 
-    def match(batch: RecordedBatch) -> None:
-        _sales_changed_by(batch, job, with_buyers).write.parquet(versions, mode="append")
-        if with_buyers:
-            job.warehouse.user_history.upsert(_accounts(batch))
 
-    job.each_recorded_batch("match", _messages(job, with_buyers), match)
-    return file_stream(sales.spark, sales.columns, versions)
+def seed_sale_job(spark: SparkSession, source: str | InputFolder, output: str) -> None:
+    """Let the sale job's first messages meet the orders and lines that came before its streams."""
+    job = StreamingJob(spark, "sales", source, output, live=False)
+    job.journal("input").seed(_messages(job.source.table, with_buyers=False))
 
 
-def sale_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
+def sale_job(
+    spark: SparkSession, source: Source, output: str, live: bool = False, sink: Sink | None = None
+) -> list[StreamingQuery]:
     """Keep the wide sale table, with each buyer as known when the sale was complete.
 
-    The first stage matches messages and emits versioned sales; the second upserts them by line id. A sale
-    whose buyer's account is delivered after it is corrected then.
+    A batch reads the journal around its own messages, and looks up accounts and stored sales by key. A sale whose
+    buyer's account is delivered after it is corrected then.
     """
     with StreamingJob(spark, "sales", source, output, live) as job:
-        sales = job.warehouse.sales
-        versions = _start_matching(job, sales, with_buyers=True)
+        history = job.warehouse.user_history
+
+        def match(batch: RecordedBatch) -> None:
+            changes = job.warehouse.sales.merge(_sales(batch, history), batch.id)
+            history.add(_accounts(batch), batch.id)
+            if sink:
+                sink.write("sales", changes.drop("replaced"), batch.id)
+
+        job.each_recorded_batch("match", _messages(job.source.stream, with_buyers=True), match)
         job.quarantine_rejects("order_info", "order_detail", "user_info")
-        job.catch_up()
-        job.each_batch("upsert", with_move_marks(versions, sales), lambda batch, _: sales.upsert(batch))
     return job.queries
 
 
 def order_join_job(spark: SparkSession, source: Source, output: str, live: bool = False) -> list[StreamingQuery]:
     """Keep every line with the order that arrived within ten minutes of it: the sale table without its buyers."""
     with StreamingJob(spark, "order_join", source, output, live) as job:
-        matches = job.warehouse.matched_lines
-        versions = _start_matching(job, matches, with_buyers=False)
-        job.catch_up()
-        job.each_batch("upsert", with_move_marks(versions, matches), lambda batch, _: matches.upsert(batch))
+        table, messages = job.warehouse.matched_lines, _messages(job.source.stream, with_buyers=False)
+        job.each_recorded_batch("match", messages, lambda batch: table.merge(_matched_lines(batch), batch.id))
     return job.queries
 
 
+def _adopt_keywords(warehouse: Warehouse, keywords: DataFrame, batch_id: int) -> None:
+    """Count the sales before a batch anew if the keywords are not those of the last run."""
+    digest = keywords.select("keyword").distinct().agg(F.bit_xor(F.xxhash64("keyword")).alias("digest"))
+    last_run = warehouse.reports.read("watched_keywords").select(F.get_json_object("record", "$.digest").cast("long"))
+    if last_run.first() != digest.first():
+        if batch_id > 0:
+            hits = hourly_keyword_hits(warehouse.watched_sales.measures_before(batch_id), keywords)
+            warehouse.keyword_hits.replace_partitions(hits, even_if_empty=warehouse.keyword_hits.partitions())
+        warehouse.reports.publish("watched_keywords", digest)
+
+
 def keyword_watch_job(
     spark: SparkSession, source: Source, output: str, live: bool = False, *, keywords: DataFrame
 ) -> list[StreamingQuery]:
     """Keep the hourly hits of every `keyword` in `keywords` as orders and lines arrive; accounts play no part.
 
-    Each batch upserts its sales and counts the days that it touched anew, which takes back replaced lines.
+    Each batch adds its new sales to the stored hours, and takes back those that they replace.
     """
     with StreamingJob(spark, "keyword_watch", source, output, live) as job:
         sales, hits = job.warehouse.watched_sales, job.warehouse.keyword_hits
-
-        def count(batch: DataFrame, batch_id: int) -> None:
-            days = sales.upsert_observed(batch).partitions
-            hits.revise(batch_id, hourly_keyword_hits(sales.read(days), keywords), hits.read_before(batch_id, days))
-
-        versions = _start_matching(job, sales, with_buyers=False)
-        job.catch_up()
-        job.each_batch("count", with_move_marks(versions, sales), count)
+        hour, adopted = [*hits.key, hits.partition], False
+
+        def count(batch: RecordedBatch) -> None:
+            nonlocal adopted
+            differences = sales.differences(sales.merge(_matched_lines(batch), batch.id))
+            if not adopted:
+                _adopt_keywords(job.warehouse, keywords, batch.id)
+                adopted = True
+            gains = materialize(hourly_keyword_hits(differences, keywords, weight="sign"))
+            stored = among(hits.read_before(batch.id, days_in(gains, hits.partition)), gains, *hour)
+            totals = stack(stored, gains).groupBy(*hour).agg(*(F.sum(n).alias(n) for n in ("hits", "price_sum")))
+            hits.revise(batch.id, totals.where(F.col("hits") > 0), stored)
+
+        job.each_recorded_batch("match", _messages(job.source.stream, with_buyers=False), count)
     return job.queries
 
 
@@ -157,6 +186,6 @@ def unmatched_message_job(spark: SparkSession, source: Source, output: str, live
             alone = without_partner(stack(batch.rows, waiting).drop("ts", table.partition), stack(batch.rows, buffered))
             table.revise(batch.id, alone.withColumn(table.partition, day_text(arrival_ms())), waiting)
 
-        messages = buffered_messages(*_orders_and_lines(job))
+        messages = buffered_messages(*_orders_and_lines(job.source.stream))
         job.each_recorded_batch("settle", messages.withColumn("ts", arrival_ms()), settle)
     return job.queries

@@ -51,6 +51,22 @@ def test_evidence_is_that_of_the_last_window_before_a_click(given):
     assert values(coupon_alerts(given(event_log=rows).actions())) == [alert]
 
 
+def test_device_that_never_clicks_and_has_a_third_of_all_actions(spark):
+    number, is_bot = F.col("id"), F.col("id") % 3 == 0
+    actions = spark.range(360_000).select(
+        F.when(is_bot, "bot").otherwise(number.cast("string")).alias("mid"),
+        number.alias("ts"),
+        number.alias("seq"),
+        F.lit("coupon").alias("evid"),
+        (number % 7).cast("string").alias("uid"),
+        F.lit("1").alias("itemid"),
+    )
+    in_window = [20_000 * minutes for minutes in (1, 2, 3, 4, 5, 5, 4, 3, 2, 1)]
+    alerts = coupon_alerts(actions).select("ts", F.size("uids").alias("accounts"), F.size("events").alias("events"))
+    at_full_minutes = [(60_000 * minute - 1, 7, size) for minute, size in enumerate(in_window, 1)]
+    assert values(alerts) == [*at_full_minutes, (654_999, 7, 1666)]
+
+
 @pytest.mark.parametrize("rule", [CouponRule(), CouponRule(60, 20, 2), CouponRule(420, 1, 5)], ids=str)
 def test_blocks_give_the_same_windows_as_copying_every_action(spark, awkward_dir, rule):
     actions = InputFolder(spark, awkward_dir).actions()

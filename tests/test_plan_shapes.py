@@ -47,6 +47,10 @@ def test_no_python_workers_no_cross_joins_and_no_forced_broadcasts(spark, sample
     assert not re.findall("EvalPython|InPandas|CartesianProduct|Broadcast", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+def test_alerts_without_events_collect_no_lists_of_actions(spark, sample_dir, plan_of):
+    assert "collect_list" not in plan_of(QUERIES["alert_episodes"](spark, sample_dir))
+
+
 def test_scan_reads_only_the_needed_columns_and_gets_the_checks(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["dau_hourly"](spark, sample_dir))
     assert "ReadSchema: struct<mid:string,ts:bigint>" in plan

@@ -1,7 +1,7 @@
 """The dashboard's requests against a stored warehouse, directly and from the command line."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -44,6 +44,18 @@ def days_read(frame):
 def test_totals_of_a_day(filled):
     totals = serving.daily_totals(filled, MARCH_FIRST)
     assert values(totals, "position", "id", "value") == [(1, "dau", 2), (2, "new_mid", 1), (3, "order_amount", 0.1)]
+    assert days_read(totals) == {"2024-03-01"}
+
+
+def test_requests_are_about_today_by_default(spark, given, warehouse):
+    now = datetime.now(UTC)
+    inputs = given(startup_log=[launch("a", now), launch("b", "2024-03-01")], order_info=[order("o", now)])
+    run(spark, "stream", "live-dashboard", "--source", inputs.path, "--output", warehouse.root)
+    latest = serving.latest_figures(warehouse)
+    assert values(latest, "report_date", "dau", "new_mid", "order_amount") == [(now.date(), 1, 1, 10)]
+    assert days_read(latest) == {str(now.date())}
+    for answer in (serving.daily_totals(warehouse), serving.hourly_comparison(warehouse, "dau")):
+        assert set(values(answer, "report_date")) == {now.date()}
 
 
 def test_day_without_data_has_zero_devices_no_revenue_and_24_empty_hours(filled):
@@ -91,6 +103,20 @@ def test_search_reads_only_its_day(filled):
     assert days_read(answer) == {"2024-03-01"}
 
 
+@pytest.mark.parametrize(("page", "page_size", "ids"), [(500_000_000, 5, ""), (1, 10**20, "2024-03-01 00:00:01")])
+def test_search_takes_pages_of_any_depth(filled, page, page_size, ids):
+    assert values(serving.sale_search(filled, MARCH_FIRST, "cup", page, page_size), "total", "page_ids") == [(1, ids)]
+
+
+def test_command_line_limits_batches_and_copies_them_to_another_store(spark, given, warehouse, tmp_path):
+    given(order_info=[order("a", 0)])
+    source = given(order_info=[order("b", 0)]).path
+    sink = ("--sink", tmp_path / "copy", "--format", "csv", "--option", "header=true")
+    run(spark, "stream", "orders", "--source", source, "--output", warehouse.root, "--max-batch", 1, *sink)
+    copied = spark.read.csv(str(tmp_path / "copy" / "orders"), header=True)
+    assert values(copied, "id") == ["a", "b"] and values(copied, "batch_id") == [0, 1]
+
+
 def test_command_line_shows_an_answer(spark, filled, capsys):
     run(spark, "ask", "search", "--warehouse", filled.root, "--day", MARCH_FIRST, "--keyword", "cup", "--page-size", 1)
     assert '"sku_name":"red cup"' in capsys.readouterr().out
@@ -127,6 +153,7 @@ def test_sources_are_told_apart_by_their_prefix(spark):
     assert cli.open_source(spark, "kafka:one:9092,two:9092") == KafkaTopics(spark, "one:9092,two:9092")
     assert cli.open_source(spark, "topics:hdfs:///shop/topics") == FolderTopics(spark, "hdfs:///shop/topics")
     assert cli.open_source(spark, "hdfs:///shop/input") == "hdfs:///shop/input"
+    assert cli.open_source(spark, "kafka:one:9092", "latest", 500) == KafkaTopics(spark, "one:9092", "latest", 500)
 
 
 def test_command_line_takes_a_coupon_rule_and_refuses_a_bad_one():

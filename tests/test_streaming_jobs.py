@@ -8,17 +8,14 @@ import pytest
 
 from shopstream.cli import STREAMING_JOBS
 from shopstream.operators.order_history import overdue
-from shopstream.operators.orders import clean_lines, clean_orders
 from shopstream.schemas import TOPICS
 from shopstream.streaming.alerts import alert_job
 from shopstream.streaming.behaviour import late_action_job, retry_filter_job, session_job, trending_item_job
-from shopstream.streaming.devices import dau_job
+from shopstream.streaming.devices import bounded_dau_job, dau_job
 from shopstream.streaming.monitoring import ProgressLog
 from shopstream.streaming.orders import order_job, order_mirror_job, unpaid_order_job
 from shopstream.streaming.paths import changes_to_sales
-from shopstream.streaming.runtime import StreamingJob
 from shopstream.streaming.sales import sale_job
-from shopstream.streaming.watermarked import bounded_dau_job, order_line_pairs_within
 from tests.rows import action, change, launch, line, millis, moment, order, post, values
 
 
@@ -155,30 +152,17 @@ def test_live_path_picks_up_rows_that_arrive_while_it_runs(spark, given, warehou
             query.stop()
 
 
-def test_watermarked_dedup_corrects_within_its_delay_and_forgets_older_days(spark, given, warehouse):
-    for when in ("2024-01-10 09:00", "2024-01-10 08:00", "2024-01-15 09:00", "2024-01-10 07:00"):
-        (query,) = bounded_dau_job(spark, given(startup_log=[launch("a", when)]), warehouse.root, max_delay="1 hour")
+def test_watermarked_dedup_forgets_older_days_but_loses_none_of_their_launches(spark, given, warehouse):
+    for when in ("10 09:00", "10 08:00", "10 10:00", "15 09:00", "10 07:00", "10 11:00"):
+        inputs = given(startup_log=[launch("a", f"2024-01-{when}")])
+        (query,) = bounded_dau_job(spark, inputs, warehouse.root, max_delay="1 hour")
     stored = values(warehouse.active_devices.read(), "log_date", "log_hour")
-    assert stored == [("2024-01-10", "08"), ("2024-01-15", "09")]
+    assert stored == [("2024-01-10", "07"), ("2024-01-15", "09")]
+    assert values(warehouse.active_devices.stored.read(), "log_hour") == ["07", "08", "09", "09"]
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsTotal == 1 and "rocksdbGetCount" in state.customMetrics
 
 
-def test_watermarked_join_matches_across_batches_in_either_order(spark, given, warehouse):
-    deliveries = (
-        {"order_detail": [line("early", "o", 1000), line("too early", "o", 999)]},
-        {"order_info": [order("o", 1600)]},
-        {"order_detail": [line("late", "o", 2200), line("too late", "o", 2201)]},
-    )
-    for tables in deliveries:
-        with StreamingJob(spark, "join", given(**tables), warehouse.root, live=False) as job:
-            orders = clean_orders(job.source.stream("order_info"))
-            lines = clean_lines(job.source.stream("order_detail"))
-            writer = order_line_pairs_within(orders, lines, "1 minute").writeStream.format("parquet")
-            job.start("join", writer.option("path", warehouse.location("pairs")))
-    assert values(spark.read.parquet(warehouse.location("pairs")), "order_detail_id") == ["early", "late"]
-
-
 def test_batches_are_logged_with_their_counts_and_slow_ones_as_warnings(spark, given, warehouse, caplog):
     caplog.set_level(logging.INFO, "shopstream")
     listener = ProgressLog(slow_s=0)

@@ -53,6 +53,9 @@ def run_in_pieces(spark, awkward_tables, warehouse, tmp_path, monkeypatch):
     "name",
     [
         "new_devices",
+        "stream_daily_dedup",
+        "stream_micro_batches",
+        "live_dashboard_job",
         "order_mirror_merge",
         "stream_revenue_hourly",
         "stream_unpaid_orders",
