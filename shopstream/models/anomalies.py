@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import DAY_MS, HOUR_MS, arrival_ms, date_of, hour_text
+from shopstream.functions.clock import HOUR_MS, arrival_ms, date_of, hour_text
 from shopstream.functions.numbers import floor_to
 from shopstream.functions.values import or_unknown
 from shopstream.models.forecast import is_weekend
+from shopstream.operators.relational.joins import lookup, stack
 from shopstream.session import materialize
 
 _SEGMENT = ("dimension", "segment")
@@ -16,20 +17,12 @@ _SEGMENT = ("dimension", "segment")
 # Turns the median of absolute deviations into a standard deviation, for normally distributed noise.
 _MEDIAN_TO_SIGMA = 1.4826
 
-# A longer silence of the whole shop is a gap in the data, as after one launch with a wild clock.
-_LONGEST_OUTAGE_MS = 2 * DAY_MS
-
-
-def _watched_hours(counts: DataFrame) -> Column:
-    """The list of hours with launches and of the silent ones that follow them, up to the last launch."""
-    (last,) = counts.agg(F.max("hour_ms")).first()
-    following = F.sequence("hour_ms", F.least(F.col("hour_ms") + _LONGEST_OUTAGE_MS, F.lit(last)), F.lit(HOUR_MS))
-    hours = counts.select("hour_ms").distinct().select(F.explode(following).alias("hour_ms"))
-    return hours.select(F.collect_set("hour_ms")).scalar()
+# A segment's own daily rhythm counts as much as the shop's once it has this many launches per hour of the day.
+_RHYTHM_PRIOR = 50
 
 
 def _hourly_launches(launches: DataFrame) -> DataFrame:
-    """Launches per segment in every watched hour, with 0 for silent hours.
+    """Launches per segment in every `watched` hour, with 0 for silent hours, and in other hours that have any.
 
     Besides each area and channel there are two shop-wide segments: launches by their own time, and by the
     time they were received. A drop in the second alone is an outage of the delivery path.
@@ -52,45 +45,67 @@ def _hourly_launches(launches: DataFrame) -> DataFrame:
         .groupBy(*_SEGMENT, "hour_ms")
         .agg(F.count("*").alias("launches"))
     )
-    hours = _watched_hours(counts.where(F.col("dimension") == "ch"))
-    segments = counts.select(*_SEGMENT).distinct().withColumn("hours", hours)
-    every_hour = segments.select(*_SEGMENT, F.explode("hours").alias("hour_ms"))
-    return every_hour.join(counts, [*_SEGMENT, "hour_ms"], "left").select(
+    received = counts.where((F.col("dimension") == "all") & (F.col("segment") == "received"))
+    first, last = (F.lit(hour).cast("long") for hour in received.agg(F.min("hour_ms"), F.max("hour_ms")).first())
+    watched = F.col("hour_ms").between(first, last)
+    segments = counts.where(watched).groupBy(*_SEGMENT).agg(F.min("hour_ms").alias("opened"))
+    every_hour = segments.select(*_SEGMENT, F.explode(F.sequence("opened", last, F.lit(HOUR_MS))).alias("hour_ms"))
+    return every_hour.join(counts, [*_SEGMENT, "hour_ms"], "full").select(
         *_SEGMENT,
         date_of("hour_ms").alias("report_date"),
         hour_text("hour_ms").alias("report_hour"),
         F.zeroifnull("launches").alias("launches"),
+        watched.alias("watched"),
     )
 
 
 def traffic_anomalies(launches: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Every segment's hours with their `expected` launches, a `deviation` in sigmas, and a `verdict`.
 
-    Expected are the segment's median weekday or weekend day, spread over the hours as the whole shop's
-    launches are. Counts are compared by their square roots, which gives chance the same spread at any volume;
-    segments that are noisier than chance get a wider one. The verdict is 'surge', 'drop' or 'normal'.
+    Every hour from a segment's first launch to the feed's last arrival is judged, however long a silence lasts.
+    Expected are the segment's median weekday or weekend day with traffic, spread over the hours by its own
+    rhythm, or the shop's if it is small. Counts are compared by their square roots, which gives chance the same
+    spread at any volume; segments that are noisier than chance get a wider one.
+
+    The verdict is 'surge', 'drop' or 'normal'. Launches whose clock puts them before the first or after the last
+    arrival are listed under 'unwatched', with no expectation.
     """
-    hours = materialize(_hourly_launches(launches).withColumn("weekend", is_weekend("report_date")))
+    counted = materialize(_hourly_launches(launches).withColumn("weekend", is_weekend("report_date")))
+    hours = counted.where("watched")
     levels = (
         hours.groupBy(*_SEGMENT, "weekend", "report_date")
         .agg(F.avg("launches").alias("day_mean"))
         .groupBy(*_SEGMENT, "weekend")
-        .agg(F.median("day_mean").alias("level"))
-    )
-    rhythm = (
-        hours.groupBy("dimension", "report_hour")
-        .agg(F.avg("launches").alias("hour_mean"))
-        .withColumn("rhythm", F.try_divide("hour_mean", F.avg("hour_mean").over(Window.partitionBy("dimension"))))
+        .agg(F.median(F.nullifzero("day_mean")).alias("level"))
     )
     surprise = 2 * (F.sqrt(F.col("launches") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
-    noise = _MEDIAN_TO_SIGMA * F.median(F.abs("surprise")).over(Window.partitionBy(*_SEGMENT))
+    noise = _MEDIAN_TO_SIGMA * F.median(F.when(F.col("launches") > 0, F.abs("surprise"))).over(_by_segment())
     verdict = F.when(F.col("deviation") > threshold, "surge").when(F.col("deviation") < -threshold, "drop")
-    return (
+    judged = (
         hours.join(levels, [*_SEGMENT, "weekend"])
-        .join(rhythm, ["dimension", "report_hour"])
+        .join(_rhythms(hours), [*_SEGMENT, "report_hour"])
         .withColumn("expected", F.zeroifnull(F.col("level") * F.col("rhythm")))
         .withColumn("surprise", surprise)
         .withColumn("deviation", F.col("surprise") / F.greatest(noise, F.lit(1.0)))
-        .select(*_SEGMENT, "report_date", "report_hour", "launches", "expected", "deviation")
         .withColumn("verdict", verdict.otherwise("normal"))
     )
+    return stack(judged, counted.where(~F.col("watched")).withColumn("verdict", F.lit("unwatched"))).select(
+        *_SEGMENT, "report_date", "report_hour", "launches", "expected", "deviation", "verdict"
+    )
+
+
+def _by_segment() -> WindowSpec:
+    return Window.partitionBy(*_SEGMENT)
+
+
+def _rhythms(hours: DataFrame) -> DataFrame:
+    """How busy each hour of the day is in a segment, as a multiple of its average hour."""
+    shop = (
+        hours.groupBy("dimension", "report_hour")
+        .agg(F.avg("launches").alias("shop_mean"))
+        .withColumn("shop_rhythm", F.try_divide("shop_mean", F.avg("shop_mean").over(Window.partitionBy("dimension"))))
+    )
+    own = hours.groupBy(*_SEGMENT, "report_hour").agg(F.avg("launches").alias("mean"), F.sum("launches").alias("sum"))
+    own_rhythm, weight = F.try_divide("mean", F.avg("mean").over(_by_segment())), F.avg("sum").over(_by_segment())
+    blended = (weight * own_rhythm + _RHYTHM_PRIOR * F.col("shop_rhythm")) / (weight + _RHYTHM_PRIOR)
+    return lookup(own, shop, ["dimension", "report_hour"]).select(*_SEGMENT, "report_hour", blended.alias("rhythm"))

@@ -6,15 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.relational.joins import stack
+from shopstream.operators.relational.ranking import in_sequence
 
 # Scores are rounded so that the order in which tasks add up gradients cannot show in them.
 SCORE_DIGITS = 6
 
-_ROC_DIGITS = 4
 _PRIOR_WEIGHT = 0.5
 
 
@@ -58,13 +58,14 @@ def likelihood(model: LogisticRegressionModel, features: Mapping[str, Column]) -
 def ranking_quality(scored: DataFrame, label: Column, score: str = "score") -> DataFrame:
     """One row: the numbers of `positives` and `negatives`, and the area under the ROC curve `auc`.
 
-    Rows are first counted per score to four digits, so at most 10,001 counts have to be put in order.
+    Rows are counted per exact score, and those counts are put in order range by range.
     """
-    steps = scored.groupBy(F.round(score, _ROC_DIGITS).alias("step")).agg(
+    steps = scored.groupBy(F.col(score).alias("step")).agg(
         F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    return steps.withColumn("outranked", outranked).agg(
+    outranked = F.col("rows_before") + F.col("negatives") / 2
+    ranked = in_sequence(steps, [], ["step"], weight="negatives")
+    return ranked.withColumn("outranked", outranked).agg(
         F.zeroifnull(F.sum("positives")).alias("positives"),
         F.zeroifnull(F.sum("negatives")).alias("negatives"),
         F.try_divide(

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import HAN, tokens
 from shopstream.operators.dictionary import usable_words, with_words_found
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.session import materialize
 
 _COUNTS = ("texts", "sold_lines", "searches")
 
+# Strings up to this length are counted in one pass; few words are longer.
+_FIRST_LENGTHS = 6
+
 
 def _han_runs(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Each unbroken run of Han characters, with the distinct texts, sold lines and searches that hold it.
@@ -33,19 +36,35 @@ def _han_runs(lines: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _strings(runs: DataFrame, max_length: int) -> DataFrame:
-    """Every string `word` of up to `max_length` characters, its counts, and the lesser entropy of its two sides."""
+def _strings(runs: DataFrame, min_texts: int) -> DataFrame:
+    """Every string that could be a word or a part of one, however long.
+
+    The lengths double from step to step. A word's beginning occurs at least as often as the word, and after as
+    many different characters, so only such beginnings are extended.
+    """
+    longest = _FIRST_LENGTHS
+    found = [materialize(_strings_of_lengths(runs, 1, longest))]
+    while True:
+        grows = (F.length("word") == longest) & (F.col("texts") >= min_texts) & F.col("begins_freely")
+        beginnings = found[-1].where(grows).select(F.col("word").alias("beginning"))
+        if beginnings.isEmpty():
+            return stack(*found)
+        found.append(materialize(_strings_of_lengths(runs, longest + 1, 2 * longest, beginnings)))
+        longest *= 2
+
+
+def _strings_of_lengths(runs: DataFrame, shortest: int, longest: int, beginnings: DataFrame | None = None) -> DataFrame:
+    """Each `word` of these lengths that extends one of `beginnings`, its counts, and its sides' lesser entropy."""
     # Each match is a character's left neighbour, a space at the edge of a run, and what follows from there.
-    stretches = F.regexp_extract_all(F.format_string(" %s ", "run"), F.lit(rf"(?=(.\S.{{1,{max_length}}}))"), 1)
-    placed = (
-        runs.withColumn("stretch", F.explode(stretches))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("stretch") - 2)))
-        .select(
-            F.substring("stretch", 2, F.col("length")).alias("word"),
-            F.substring("stretch", 1, 1).alias("before"),
-            F.substring("stretch", F.col("length") + 2, 1).alias("after"),
-            *_COUNTS,
-        )
+    stretches = F.regexp_extract_all(F.format_string(" %s ", "run"), F.lit(rf"(?=(.\S.{{{shortest},{longest}}}))."), 1)
+    starts = runs.withColumn("stretch", F.explode(stretches)).drop("run")
+    if beginnings is not None:
+        starts = among(starts.withColumn("beginning", F.substring("stretch", 2, shortest - 1)), beginnings, "beginning")
+    placed = starts.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.length("stretch") - 2))).select(
+        F.substring("stretch", 2, F.col("length")).alias("word"),
+        F.substring("stretch", 1, 1).alias("before"),
+        F.substring("stretch", F.col("length") + 2, 1).alias("after"),
+        *_COUNTS,
     )
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     # The edge of a run is a certain word border, so every occurrence there counts as a new neighbour.
@@ -55,9 +74,16 @@ def _strings(runs: DataFrame, max_length: int) -> DataFrame:
         .groupBy("word", "side", "neighbour")
         .agg(*sums)
         .groupBy("word", "side")
-        .agg(*sums, (F.log2(F.sum("texts")) - F.sum(sameness) / F.sum("texts")).alias("entropy"))
+        .agg(
+            *sums,
+            (F.log2(F.sum("texts")) - F.sum(sameness) / F.sum("texts")).alias("entropy"),
+            ((F.count("*") > 1) | F.bool_or(F.col("neighbour") == " ")).alias("varies"),
+        )
         .groupBy("word", *_COUNTS)
-        .agg(F.min("entropy").alias("freedom"))
+        .agg(
+            F.min("entropy").alias("freedom"),
+            F.bool_or(F.col("varies") & (F.col("side") == "before")).alias("begins_freely"),
+        )
     )
 
 
@@ -65,7 +91,6 @@ def discover_words(
     lines: DataFrame,
     requests: DataFrame,
     search_words: DataFrame,
-    max_length: int = 6,
     min_texts: int = 3,
     min_cohesion: float = 2.0,
     min_freedom: float = 1.5,
@@ -74,7 +99,7 @@ def discover_words(
 
     A string that is merely several known or discovered words in a row is not proposed.
     """
-    strings = materialize(_strings(_han_runs(lines, requests), max_length))
+    strings = _strings(_han_runs(lines, requests), min_texts)
     characters = strings.where(F.length("word") == 1).select(F.sum("texts")).scalar()
     splits = (
         strings.where((F.length("word") > 1) & (F.col("texts") >= min_texts) & (F.col("freedom") >= min_freedom))
@@ -82,7 +107,9 @@ def discover_words(
         .withColumns({"head": F.left("word", "cut"), "tail": F.substr("word", F.col("cut") + 1)})
     )
     for part in ("head", "tail"):
-        splits = lookup(splits, strings.select("word", "texts").toDF(part, f"{part}_texts"), [part])
+        splits = lookup(splits, strings.select("word", "texts").toDF(part, f"{part}_texts"), [part], "left")
+    # A tail that was not counted always follows the same character, so cutting there is never the weakest bond.
+    splits = splits.withColumn("tail_texts", F.coalesce("tail_texts", "texts"))
     candidates = materialize(
         splits.withColumn("bond", F.log2(F.col("texts") / F.col("head_texts") * characters / F.col("tail_texts")))
         .groupBy("word", *_COUNTS, "freedom")

@@ -50,12 +50,12 @@ def hourly_forecast(spark: SparkSession, data_dir: str, today: date = FIRST_HELD
     return training.hourly_forecast(spark, data_dir, new_warehouse(spark).root, today)
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_anomalies(spark: SparkSession, data_dir: str, feed: str = "startup_log") -> DataFrame:
     """Every area's and channel's hourly launches against what is normal, with surges and drops flagged."""
-    return anomalies.traffic_anomalies(InputFolder(spark, data_dir).launches())
+    return anomalies.traffic_anomalies(InputFolder(spark, data_dir).launches(feed))
 
 
-def dictionary_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_word_discovery(spark: SparkSession, data_dir: str, feed: str = "order_detail") -> DataFrame:
     """Chinese words in sold product names and searches that the search dictionary lacks."""
     inputs = InputFolder(spark, data_dir)
-    return discover_words(inputs.lines(), inputs.table("search_requests"), inputs.table("search_words"))
+    return discover_words(inputs.lines(feed), inputs.table("search_requests"), inputs.table("search_words"))

@@ -1,5 +1,6 @@
 """Models are evaluated on data that they have not seen, and must not learn from it."""
 
+import itertools
 import json
 import random
 from datetime import date, timedelta
@@ -13,6 +14,7 @@ from shopstream.batch import training
 from shopstream.models.abuse import score_devices
 from shopstream.models.anomalies import traffic_anomalies
 from shopstream.models.churn import predict_churn
+from shopstream.models.classifier import ranking_quality
 from shopstream.models.gender import infer_gender
 from shopstream.models.words import discover_words
 from shopstream.plans import predictions
@@ -198,9 +200,42 @@ def test_bought_traffic_and_an_outage_are_flagged_and_nothing_else(given):
     ]
 
 
-def test_launch_with_a_wild_clock_does_not_stretch_the_watch_over_decades(given):
-    launches = given(startup_log=[launch("d", when) for when in (0, "2024-01-01", "2024-01-01 05:00")]).launches()
-    assert traffic_anomalies(launches).where("segment = 'launched'").count() == 49 + 6
+def test_every_hour_of_a_four_day_outage_is_a_drop(given):
+    start, silent = moment("2024-01-01"), range(200, 296)
+    rows = [launch("d", start + timedelta(hours=hour)) for hour in range(480) if hour not in silent for _ in range(25)]
+    hours = traffic_anomalies(given(startup_log=rows).launches()).where("segment = 'launched'")
+    assert values(hours.groupBy("verdict").count()) == [("drop", 96), ("normal", 384)]
+
+
+def test_launch_with_a_wild_clock_is_listed_apart_and_a_late_one_extends_the_watch(given):
+    rows = [launch("d", when, arrival_ts=moment("2024-01-01 05:00")) for when in (0, "2024-01-01 01:00")]
+    hours = traffic_anomalies(given(startup_log=[launch("d", "2024-01-01"), *rows]).launches())
+    assert hours.where("segment = 'launched'").count() == 1 + 6
+    assert values(hours.where("segment = 'launched' AND verdict = 'unwatched'"), "report_date") == [date(1970, 1, 1)]
+    assert values(hours.where("segment = 'received' AND report_hour = '05'"), "launches") == [2]
+
+
+def test_channels_with_rhythms_of_their_own_are_flagged_in_stretches_and_not_at_random(spark, large_sample_dir):
+    hours = predictions.traffic_anomalies(spark, large_sample_dir, "overseas_startup_log").where("dimension = 'ch'")
+    in_order = values(hours, "segment", "report_date", "report_hour", "verdict")
+    stretches = [(kind[1], len(list(run))) for kind, run in itertools.groupby(in_order, lambda row: (row[0], row[-1]))]
+    flagged = [length for verdict, length in stretches if verdict != "normal"]
+    assert flagged.count(1) < 0.05 * sum(flagged) and sum(flagged) < 0.1 * len(in_order)
+    assert max(length for verdict, length in stretches if verdict == "drop") > 96
+
+
+def test_scores_that_differ_in_their_last_digit_are_ranked(spark):
+    scored = spark.createDataFrame([(0.500002, True), (0.500001, False), (0.500002, False)], "score double, y boolean")
+    assert values(ranking_quality(scored, F.col("y"))) == [(1, 2, 0.75)]
+
+
+@pytest.mark.parametrize("length", [7, 30])
+def test_word_of_any_length_is_found(given, length):
+    # Made up for the test: a run of consecutive characters, between others that occur once each.
+    word, others = "".join(map(chr, range(0x5000, 0x5000 + length))), map(chr, range(0x6000, 0x7000))
+    inputs = given(order_detail=[line(str(n), "o", 0, sku_name=next(others) + word + next(others)) for n in range(8)])
+    found = discover_words(inputs.lines(), inputs.table("search_requests"), inputs.table("search_words"))
+    assert values(found, "word") == [word]
 
 
 def test_promotion_day_of_the_sample_stands_out(spark, large_sample_dir):
