@@ -35,6 +35,19 @@ def bigram_sketch(text: Column) -> Column:
     )
 
 
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many characters two texts share at their start, found bit by bit."""
+
+    def search(shortest: Column) -> Column:
+        def extend(known: Column, bit: Column) -> Column:
+            longer = known + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when((longer <= shortest) & left.startswith(F.left(right, longer)), longer).otherwise(known)
+
+        return F.aggregate(F.sequence(F.log2(shortest + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
+
+    return _let(F.least(F.length(left), F.length(right)), search)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it. Spark does not do that within a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -45,17 +58,8 @@ def _any_of(*bits: Column) -> Column:
 
 
 def _after_common_prefix(texts: Column) -> Column:
-    """Two texts without the beginning that they share, whose length is found bit by bit."""
-
-    def trimmed(shortest: Column) -> Column:
-        def extend(known: Column, bit: Column) -> Column:
-            longer = known + F.call_function("shiftleft", F.lit(1), bit)
-            return F.when((longer <= shortest) & texts[0].startswith(F.left(texts[1], longer)), longer).otherwise(known)
-
-        bits = F.sequence(F.log2(shortest + 1).cast("int"), F.lit(0), F.lit(-1))
-        return F.aggregate(bits, F.lit(0), extend, lambda size: F.transform(texts, lambda t: F.substr(t, size + 1)))
-
-    return _let(F.least(F.length(texts[0]), F.length(texts[1])), trimmed)
+    size = common_prefix_length(texts[0], texts[1])
+    return _let(size, lambda shared: F.transform(texts, lambda text: F.substr(text, shared + 1)))
 
 
 def _banded_distance(down: Column, across: Column, limit: int) -> Column:

@@ -4,19 +4,23 @@ Near copies are found by a segment-partition edit join (Pass-Join). A line is cu
 so that `max_edits` edits leave one of them whole. Segments are indexed by length class, number and text. Every
 line probes that index with the few substrings at which such a segment could stand in it, and what it meets is
 verified by edit distance. Lines travel as hashes; only those that meet another one have their text fetched.
+
+Lines from one template crowd into the buckets of its fixed parts. Such a bucket is split by applying the same
+method to what remains of its lines without the text that they share.
 """
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.corpus import KEY, WORD, keyed, unkeyed
-from shopstream.llm.edit_distance import MAX_LIMIT, bigram_sketch, edit_distance
+from shopstream.llm.edit_distance import MAX_LIMIT, bigram_sketch, common_prefix_length, edit_distance
 from shopstream.operators.relational.joins import lookup, stack
-from shopstream.session import materialize, passing_steps
+from shopstream.session import Store, materialize, passing_steps
 
 _PLACE = (*KEY, "line_no")
 
@@ -34,7 +38,7 @@ class LineRule:
     max_edits: int = 2
     min_chars: int = 10
     min_near_chars: int = 30
-    tile_lines: int = 256
+    tile_lines: int = 512
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_edits <= MAX_LIMIT or self.min_near_chars <= self.max_edits or self.tile_lines < 1:
@@ -61,7 +65,8 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
         )
         repeated = distinct.where(F.col("copies") > 1).select("fingerprint", "first")
         copies = lookup(lines, repeated, ["fingerprint"]).where(F.struct(*_PLACE) != F.col("first"))
-        near_copies = _verified(store(_with_line(_meetings(distinct, rule), texts)), rule)
+        meetings = _meetings(_entries(distinct, rule))
+        near_copies = _verified(_split_crowds(store(_with_line(meetings, texts)), rule, store), rule)
         dropped = materialize(
             stack(copies.select(*_PLACE), near_copies)
             .groupBy(*KEY)
@@ -102,28 +107,42 @@ def _hashed_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
     return classed.select(*_PLACE, fingerprint.alias("fingerprint"), F.array_distinct(probes).alias("probes"))
 
 
-def _probes(length_class: Column, rule: LineRule) -> Column:
-    """The index buckets in which near copies of a class would have a segment; the unshifted ones come first.
+def _shifted_segments(rule: LineRule) -> list[tuple[int, int]]:
+    """The segments to look for in a line, and how far each may have moved; the unshifted ones come first.
 
     Some whole segment `n` has `n` edits before it and the rest after it. It has thus moved by `n` at most, and
     the last segment, which is measured from the end of the line, not at all.
     """
-    last = rule.max_edits
-    width = F.floor(length_class / (last + 1)).cast("int")
+    moved = [(number, shift) for number in range(rule.max_edits) for shift in range(-number, number + 1) if shift]
+    return [*((number, 0) for number in range(rule.max_edits + 1)), *moved]
 
-    def bucket(number: int, shift: int) -> Column:
-        start = F.col("size") - width if number == last else F.greatest(number * width + shift, F.lit(0))
-        return F.xxhash64(length_class, F.lit(number), F.substring("line", start + 1, width))
 
-    shifted = [(number, shift) for number in range(last) for shift in range(-number, number + 1) if shift]
-    return F.array(*(bucket(number, 0) for number in range(last + 1)), *(bucket(*probe) for probe in shifted))
+def _span(length_class: Column, number: int, shift: int, rule: LineRule) -> tuple[Column, Column]:
+    """The place, from 1, and the width of a class's segment in a text of `size` characters."""
+    width = F.floor(length_class / (rule.max_edits + 1)).cast("int")
+    start = F.col("size") - width if number == rule.max_edits else number * width + shift
+    return F.greatest(start, F.lit(0)) + 1, width
 
 
-def _meetings(distinct: DataFrame, rule: LineRule) -> DataFrame:
-    """The probes and segments in buckets where a line meets another line's segment, and each bucket's `crowd`."""
-    entries = distinct.select("first.*", F.posexplode("probes").alias("number", "bucket")).select(
+def _probes(length_class: Column, rule: LineRule) -> Column:
+    """The index buckets in which a line's near copies of one class would have a segment."""
+    return F.array(
+        *(
+            F.xxhash64(length_class, F.lit(number), F.substring("line", *_span(length_class, number, shift, rule)))
+            for number, shift in _shifted_segments(rule)
+        )
+    )
+
+
+def _entries(distinct: DataFrame, rule: LineRule) -> DataFrame:
+    """A row for each line and bucket. A line's first probes are its own segments, which make up the index."""
+    return distinct.select("first.*", F.posexplode("probes").alias("number", "bucket")).select(
         *_PLACE, "bucket", (F.col("number") <= rule.max_edits).alias("is_segment")
     )
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """The entries of buckets in which a line meets another line's segment, with the size of their `crowd`."""
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("crowd"), F.bool_or("is_segment").alias("indexed"))
@@ -139,18 +158,69 @@ def _with_line(entries: DataFrame, texts: DataFrame) -> DataFrame:
     )
     split = lookup(texts, wanted, KEY).select(*KEY, "entries", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     filled = F.transform("entries", lambda entry: entry.withField("line", F.get("lines", entry["line_no"])))
-    lines = split.select(*KEY, F.inline(filled)).distinct()
-    sketch = F.when(F.col("crowd") > _SKETCHED_ABOVE, bigram_sketch(F.col("line"))).otherwise(0)
-    return lines.withColumns({"size": F.length("line"), "sketch": sketch})
+    return split.select(*KEY, F.inline(filled)).distinct()
+
+
+def _split_crowds(entries: DataFrame, rule: LineRule, store: Store) -> DataFrame:
+    """The same entries in smaller buckets, in which all near copies still meet.
+
+    A split can multiply entries by the number of segments, so it goes on only while tiles would multiply them more.
+    """
+    settled, open_entries = [], entries.withColumn("rest", F.col("line"))
+    for depth in itertools.count(1):
+        is_crowded = F.col("crowd") > rule.tile_lines * (rule.max_edits + 1) ** depth
+        settled.append(open_entries.where(~is_crowded).drop("rest"))
+        if open_entries.where(is_crowded).isEmpty():
+            break
+        open_entries = store(_meetings(_entries_of_rests(_without_shared_ends(open_entries.where(is_crowded)), rule)))
+    unsplit, *split = settled
+    if not split:
+        return unsplit
+    return stack(unsplit, lookup(stack(*split).distinct(), entries.select(*_PLACE, "line").distinct(), _PLACE))
+
+
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut from each `rest` what all in its bucket begin and end with, and add the bucket's range of sizes."""
+    head, tail = (common_prefix_length(F.min(text), F.max(text)) for text in (F.col("rest"), F.reverse("rest")))
+    shortest, longest = F.min(F.length("rest")), F.max(F.length("rest"))
+    shared = F.least(head + tail, shortest)
+    buckets = entries.groupBy("bucket").agg(
+        head.alias("head"),
+        shared.alias("shared"),
+        (shortest - shared).alias("shortest"),
+        (longest - shared).alias("longest"),
+    )
+    size = F.length("rest") - F.col("shared")
+    cut = {"size": size, "rest": F.substring("rest", F.col("head") + 1, size)}
+    return lookup(entries, buckets, ["bucket"]).withColumns(cut)
+
+
+def _entries_of_rests(entries: DataFrame, rule: LineRule) -> DataFrame:
+    """Index and probe within each bucket, with one class per length. A new `rest` lacks the segment that matched."""
+    size, length_class = F.col("size"), F.col("length_class")
+    classes = F.sequence(F.greatest(size - rule.max_edits, "shortest"), F.least(size + rule.max_edits, "longest"))
+
+    def entry(number: int, shift: int) -> Column:
+        span = _span(length_class, number, shift, rule)
+        return F.struct(
+            F.xxhash64("bucket", length_class, F.lit(number), F.substring("rest", *span)).alias("bucket"),
+            (F.col("is_segment") & (length_class == size) & F.lit(shift == 0)).alias("is_segment"),
+            F.overlay("rest", F.lit(""), *span).alias("rest"),
+        )
+
+    probes = F.array(*itertools.starmap(entry, _shifted_segments(rule)))
+    return entries.withColumn("length_class", F.explode(classes)).select(*_PLACE, F.inline(probes))
 
 
 def _verified(entries: DataFrame, rule: LineRule) -> DataFrame:
     """The places of lines that have an earlier line within `max_edits` in one of their buckets.
 
-    A crowded bucket is cut into a grid of tiles. The semi join yields no pairs and stops at a line's first match.
+    A bucket that is still large is cut into a grid of tiles. The semi join yields no pairs and stops at a line's first match.
     """
     strips = F.ceil(F.col("crowd") / rule.tile_lines)
     own_strip, every_strip = F.pmod(F.xxhash64(*_PLACE), strips), F.explode(F.sequence(F.lit(0), strips - 1))
+    sketch = F.when(F.col("crowd") > _SKETCHED_ABOVE, bigram_sketch(F.col("line"))).otherwise(0)
+    entries = entries.withColumns({"size": F.length("line"), "sketch": sketch})
     line = ("bucket", F.struct(*_PLACE).alias("place"), "line", "size", "sketch")
     probes = entries.select(*line, own_strip.alias("across"), every_strip.alias("down")).alias("probe")
     segments = entries.where("is_segment").select(*line, every_strip.alias("across"), own_strip.alias("down"))

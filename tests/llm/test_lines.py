@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.llm import lines as lines_module
 from shopstream.llm import queries
 from shopstream.llm.edit_distance import bigram_sketch, edit_distance
 from shopstream.llm.lines import LineRule, remove_repeated_lines
@@ -60,6 +61,32 @@ def test_typos_templates_and_odd_rows(spark, rule):
     assert tuples(result, "doc_id", "n_lines", "n_removed", "text") == without_copies(rows, rule)
 
 
+@pytest.mark.parametrize("rule", [LineRule(tile_lines=3), LineRule(1, tile_lines=8)])
+def test_splitting_crowded_buckets_loses_no_near_copy(spark, rule):
+    writer = Writer(14)
+    original = writer.words(12)
+    lines = [writer.mistyped(original, edits, "abcdefgh") for edits in (2, 3, 4) for _ in range(120)]
+    lines += [f"{original[:25]}{''.join(writer.choices('ab', k=n % 12))}{original[25:]}" for n in range(200)]
+    rows = list(enumerate(lines))
+    result = remove_repeated_lines(frame(spark, rows), rule)
+    assert tuples(result, "doc_id", "n_lines", "n_removed", "text") == without_copies(rows, rule)
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    comparisons, verified = [], lines_module._verified
+
+    def count_and_verify(entries, rule):
+        comparisons.append(entries.agg(F.sum("crowd")).first()[0])
+        return verified(entries, rule)
+
+    monkeypatch.setattr(lines_module, "_verified", count_and_verify)
+    code = F.substring(F.md5((F.col("id") % 29_990).cast("string")), 1 + (F.col("id") / 29_990).cast("int"), 16)
+    text = F.concat(F.lit("This page was made by the same template and has the code "), code)
+    result = remove_repeated_lines(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert tuples(result.where("n_removed > 0"), "doc_id") == [(doc_id,) for doc_id in range(29_990, 30_000)]
+    assert comparisons[0] < 20 * 30_000
+
+
 def test_query_matches_all_pairs_without_python(spark, small_dir, small_rows):
     result = queries.deduplicated_lines(spark, small_dir)
     assert tuples(result) == without_copies(small_rows, LineRule())
