@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import array
 import functools
-import itertools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -13,22 +13,39 @@ from tokenizers import Tokenizer
 
 from shopstream.llm.arrays import Ragged, offsets_of
 from shopstream.llm.tasks import sliced
-from shopstream.llm.words import Words
+from shopstream.llm.words import WHITE_SPACE, Words
 
 # Columns named `ids` hold token ids in this type, back to back.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_IDS = 6_000_000
+_REMEMBERED_BYTES = 80 << 20
 _SLICE_BYTES = 3 << 20
-_TEXTS_PER_CALL = 1024
-_PROBE = " One two,  it's 42\n\nthree\t(four)\r\nfive \v\f six "
+_TEXTS_PER_CALL = 512
+_WORD_END = b" \x01 "
+_PROBE = b" One two,  it's 42\n\nThree\t(four)\r\nfive... \v\f six.seven, Eight. "
+
+
+def _with_plain_words(texts: pa.Array) -> pa.Array:
+    """Texts with `Word,` written as `word ,`, for ASCII letters only."""
+    text = Ragged.from_binary(texts.cast(pa.binary()).fill_null(b""))
+    data = np.pad(text.values, 1, constant_values=ord(" "))
+
+    def is_small_letter(places: np.ndarray) -> np.ndarray:
+        return data[places] - np.uint8(ord("a")) < 26
+
+    capitals = np.flatnonzero(data - np.uint8(ord("A")) < 26)
+    data[capitals[np.isin(data[capitals - 1], list(WHITE_SPACE)) & is_small_letter(capitals + 1)]] += 32
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[is_small_letter(marks - 1)] - 1
+    return Ragged(np.insert(data[1:-1], marks, ord(" ")), text.offsets + marks.searchsorted(text.offsets)).to_binary()
 
 
 class Encoder:
     """Encodes texts without special tokens.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each word is then encoded
-    once and remembered by its hash, which is about ten times as fast. Other tokenizers get whole texts.
+    once and remembered by its hash, which is several times as fast. If it also ignores case and splits off
+    punctuation, that is done beforehand, which leaves fewer distinct words. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -37,30 +54,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._tokenize(texts).values for texts in ([_PROBE.encode()], _PROBE.encode().split()))
-        self._drops_white_space = np.array_equal(whole, by_word)
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        whole = self._tokenize([_PROBE]).values
+        self._drops_white_space, self._reads_plain_words = (
+            np.array_equal(whole, self._tokenize(text.split()).values)
+            for text in (_PROBE, _with_plain_words(pa.array([_PROBE]))[0].as_py())
+        )
+        self._word_end = self._tokenize([_WORD_END]).values
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by `end_id`."""
         if self._drops_white_space:
-            ids = self._encode_words(Words.of(texts))
+            ids = self._encode_words(Words.of(_with_plain_words(texts) if self._reads_plain_words else texts))
         else:
             ids = self._tokenize(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-        return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
+        return Ragged(np.insert(ids.values.astype(ID_TYPE), ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
     def _tokenize(self, texts: list[bytes]) -> Ragged:
-        rows: list[list[int]] = []
+        ids, lengths = array.array("I"), []
         for at in range(0, len(texts), _TEXTS_PER_CALL):
             decoded = [text.decode(errors="replace") for text in texts[at : at + _TEXTS_PER_CALL]]
-            rows += [row.ids for row in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        return Ragged(np.fromiter(itertools.chain.from_iterable(rows), ID_TYPE), offsets_of(list(map(len, rows))))
+            for row in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(row.ids)
+                lengths.append(len(row))
+        return Ragged(np.array(ids, self._id_type), offsets_of(lengths))
+
+    def _tokenize_words(self, words: list[bytes]) -> Ragged:
+        """Encode words as one text with a mark after each, which halves the cost, unless the mark is ambiguous."""
+        ids = self._tokenize([_WORD_END.join([*words, b""])]).values
+        ends = np.flatnonzero(np.isin(ids, self._word_end))
+        if len(self._word_end) != 1 or len(ends) != len(words):
+            return self._tokenize(words)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _forget(self) -> None:
         self._hashes, self._rows, self._ids = np.empty(0, np.uint64), np.empty(0, np.int32), self._tokenize([])
 
     def _encode_words(self, words: Words) -> Ragged:
-        if len(self._ids.values) > _REMEMBERED_IDS:
+        remembered = (self._hashes, self._rows, self._ids.values, self._ids.offsets)
+        if sum(values.nbytes for values in remembered) > _REMEMBERED_BYTES:
             self._forget()
         hashes, kinds = np.unique(words.hashes.values, return_inverse=True)
         examples = np.empty(len(hashes), np.int64)
@@ -70,10 +103,11 @@ class Encoder:
         new = places == np.searchsorted(self._hashes, hashes, "right")
         text = words.text.values.tobytes()
         spans = zip(words.starts[examples[new]].tolist(), words.ends[examples[new]].tolist())
-        learned = self._tokenize([text[start:end] for start, end in spans])
+        unknown = [text[start:end] for start, end in spans]
+        calls = (unknown[at : at + _TEXTS_PER_CALL] for at in range(0, len(unknown), _TEXTS_PER_CALL))
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._rows = np.insert(self._rows, places[new], len(self._ids) + np.arange(len(learned)))
-        self._ids = Ragged.concatenate([self._ids, learned])
+        self._rows = np.insert(self._rows, places[new], len(self._ids) + np.arange(len(unknown)))
+        self._ids = Ragged.concatenate([self._ids, *map(self._tokenize_words, calls)])
 
         by_word = self._ids.take(self._rows[places + np.cumsum(new) - new][kinds])
         return Ragged(by_word.values, by_word.offsets[words.hashes.offsets])
