@@ -22,8 +22,8 @@ from tests.rows import action, change, launch, line, millis, moment, order, post
 @pytest.mark.parametrize("name", [name for name in STREAMING_JOBS if name != "feed-load"])
 def test_batch_of_nothing_but_refused_rows_stops_no_job(spark, given, warehouse, name):
     inputs = given(**{feed: [post(0, None)] for feed in TOPICS})
-    options = {"keywords": inputs.table("search_requests")} if name == "keyword-watch" else {}
-    STREAMING_JOBS[name](spark, inputs, warehouse.root, **options)
+    options = {"keyword-watch": {"keywords": inputs.table("search_requests")}, "cutover": {"border": moment(0)}}
+    STREAMING_JOBS[name](spark, inputs, warehouse.root, **options.get(name, {}))
     assert not any(table.partitions() for table in warehouse.tables().values())
 
 
