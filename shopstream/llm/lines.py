@@ -65,7 +65,7 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
         )
         repeated = distinct.where(F.col("copies") > 1).select("fingerprint", "first")
         copies = lookup(lines, repeated, ["fingerprint"]).where(F.struct(*_PLACE) != F.col("first"))
-        meetings = _meetings(_entries(distinct, rule))
+        meetings = store(_meetings(_entries(distinct, rule)))
         near_copies = _verified(_split_crowds(store(_with_line(meetings, texts)), rule, store), rule)
         dropped = materialize(
             stack(copies.select(*_PLACE), near_copies)
