@@ -24,6 +24,8 @@ from shopstream.session import qualified, scratch_location
 
 SLICE_BYTES = 1 << 20
 
+_MAX_TASKS = 200_000
+
 # A task's result: one sequence of values per column, in the order of the schema.
 Columns = Iterable[Iterable]
 
@@ -91,6 +93,20 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: map(to_batch, task(batches)), schema)
 
 
+def map_work(
+    work: DataFrame, n_tasks: int, task: Callable[[Iterator[dict]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Deal small rows that each stand for much data, such as the files of a manifest, to about `n_tasks` tasks.
+
+    Spark takes the result for as small as `work`. The hint keeps it from being broadcast on that ground.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
+        return task(row for batch in batches for row in batch.to_pylist())
+
+    return map_partitions(work.repartition(min(max(n_tasks, 1), _MAX_TASKS)), run, schema).hint("merge")
+
+
 def map_groups(rows: DataFrame, key: str, task: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Run `task` on all rows of each key at once. The caller sees to it that groups are bounded."""
     ship_package(rows.sparkSession)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.arrays import Ragged, narrowed, offsets_of, pack_arrays, unpack_arrays
 from shopstream.llm.corpus import KEY, LAST_ID, doc_id_of, keyed
 from shopstream.llm.grammar import Grammar, build_grammar
-from shopstream.llm.tasks import Columns, create_file, map_partitions, open_file
+from shopstream.llm.tasks import Columns, create_file, map_partitions, map_work, open_file
 from shopstream.llm.tokens import ID_TYPE, encoded
 from shopstream.operators.relational.ranking import in_sequence
 from shopstream.session import materialize, qualified
@@ -63,7 +63,7 @@ def read_token_store(
     n_tokens = shards.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / _TOKENS_PER_READ_TASK))
     read = functools.partial(_read_shards, qualified(spark, f"{location}/shards"), first_id, last_id)
-    docs = map_partitions(shards.repartition(tasks), read, "id long, start long, n_tokens long, ids binary")
+    docs = map_work(shards, tasks, read, "id long, start long, n_tokens long, ids binary")
     return docs.select(doc_id_of("id").alias("doc_id"), "start", "n_tokens", "ids")
 
 
@@ -97,8 +97,8 @@ def _write_shards(
     yield zip(*entries)
 
 
-def _read_shards(folder: str, first_id: int, last_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for shard in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+def _read_shards(folder: str, first_id: int, last_id: int, shards: Iterable[dict]) -> Iterator[Columns]:
+    for shard in shards:
         with open_file(f"{folder}/{shard['file']}") as file:
             documents, lengths, *grammar = unpack_arrays(_MAGIC, file.read_at(shard["n_bytes"], shard["byte_offset"]))
         first, end = np.searchsorted(documents, first_id), np.searchsorted(documents, last_id, "right")
