@@ -10,15 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopstream.schemas import INPUT_SCHEMAS
-
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run a statement over views of the input tables that a folder holds."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            location = Path(data_dir) / f"{name}.parquet"
-            if location.exists():
+        for location in Path(data_dir).glob("*.parquet"):
+            if (name := location.stem) in statement:
                 files = location / "*.parquet" if location.is_dir() else location
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()

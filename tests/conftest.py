@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -16,6 +17,9 @@ from shopstream.sources.warehouse import Warehouse
 from tests.awkward_shop import AwkwardShop
 from tests.rows import deliver
 
+# Spark gives a stage four attempts, so fewer losses than that must never fail a query.
+LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -87,6 +91,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def losing_shuffle_output(spark: SparkSession) -> Iterator[list[int]]:
+    """Makes Spark forget all shuffle output a few times, each time shortly after more jobs have started."""
+    context = spark.sparkContext._jsc.sc()
+    finished, losses = threading.Event(), []
+
+    def lose() -> None:
+        next_loss = context.dagScheduler().numTotalJobs() + 3
+        while len(losses) < LOSSES and not finished.wait(0.01):
+            if (jobs := context.dagScheduler().numTotalJobs()) >= next_loss:
+                context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+                losses.append(jobs)
+                next_loss = jobs + 2
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    yield losses
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="module")
 def run_cases(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
     """Starts `check(name, data_dir)` for all selected cases of a module; a small query leaves most cores idle."""
