@@ -215,7 +215,7 @@ def _entries_of_rests(entries: DataFrame, rule: LineRule) -> DataFrame:
 def _verified(entries: DataFrame, rule: LineRule) -> DataFrame:
     """The places of lines that have an earlier line within `max_edits` in one of their buckets.
 
-    A bucket that is still large is cut into a grid of tiles. The semi join yields no pairs and stops at a line's first match.
+    A large bucket is cut into a grid of tiles. The semi join yields no pairs and stops at a line's first match.
     """
     strips = F.ceil(F.col("crowd") / rule.tile_lines)
     own_strip, every_strip = F.pmod(F.xxhash64(*_PLACE), strips), F.explode(F.sequence(F.lit(0), strips - 1))
