@@ -57,18 +57,14 @@ class History(PartitionedTable):
         """Add rows. Now and then the files of the last batches become one; a crash in between leaves copies."""
         if batch_id > 0 and batch_id % SETTLE_EVERY_BATCHES == 0 and self.partitions():
             self.append(self.read([_RECENT]).withColumn(UNDATED, F.lit(_SETTLED)))
-            self.replace_partitions(stack(self.read([]), self._blanks(_RECENT)))
+            self.replace_partitions(self.blanks([_RECENT]))
         part = _SETTLED if batch_id <= 0 else _RECENT
         self.append(rows.withColumns({BATCH_ID: F.lit(batch_id), UNDATED: F.lit(part)}))
 
     def reset(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
         settled = rows.withColumns({BATCH_ID: F.lit(REBUILT), UNDATED: F.lit(_SETTLED)})
-        self.replace_partitions(stack(settled, self._blanks(_RECENT, _SETTLED)))
-
-    def _blanks(self, *parts: str) -> DataFrame:
-        """Rows without a key, which make a write replace these partitions even if it has nothing else for them."""
-        return self.spark.range(1).select(F.explode(F.lit(list(parts))).alias(UNDATED))
+        self.replace_partitions(stack(settled, self.blanks([_RECENT, _SETTLED])))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         in_order = rows.sortWithinPartitions(UNDATED, self.key)
@@ -91,14 +87,17 @@ class MovingKeyTable(KeyedTable):
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
         return History(self.spark, f"{self.path}_places", f"{columns}, {HISTORY_COLUMNS}", key=self.key[0])
 
-    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows that beat their key's stored one, and return them with what they `replaced`."""
+    def merge(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """Store a batch's rows that beat their key's stored one, and return them with what they `replaced`.
+
+        A stored frame with at least the rows' `keys` saves a step.
+        """
         if self.partitions() and not self.places.partitions():
             self.places.reset(self.read())
         arrived = self._best(rows.to(StructType([field for field in self.stored.schema if field.name != DELETED])))
-        if self.places.partitions():
-            arrived = materialize(arrived)
-        stored = self._best(self.places.of_keys(arrived, batch_id))
+        if keys is None:
+            keys = arrived = materialize(arrived) if self.places.partitions() else arrived
+        stored = self._best(self.places.of_keys(keys, batch_id))
         replaced = stored.select(*self.key, F.struct(*self._noted).alias("replaced"))
         wins = F.isnull("replaced") | self._beats(F.struct(*self.version), "replaced")
         changes = materialize(lookup(arrived, replaced, self.key, "left").where(wins))

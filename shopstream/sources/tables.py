@@ -65,6 +65,10 @@ class PartitionedTable:
         """Rewrite partitions into few files. The table's job must be stopped meanwhile."""
         self.replace_partitions(self.read(only))
 
+    def blanks(self, partitions: list[str]) -> DataFrame:
+        """Rows of nulls, which make a write replace these partitions even if it has nothing else for them."""
+        return self.spark.range(1).select(F.explode(F.lit(partitions)).alias(self.partition)).to(self.schema)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.partition)
 
@@ -134,11 +138,10 @@ class KeyedTable:
 
     def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[str] = ()) -> None:
         """Make `rows` the whole content of their partitions, and of those named in `even_if_empty`."""
-        placeholders = [
-            self.spark.range(1).select(F.lit(value).alias(self.partition), F.lit(True).alias(DELETED))
-            for value in even_if_empty
-        ]
-        self.stored.replace_partitions(stack(self._as_stored(rows), *placeholders))
+        rows = self._as_stored(rows)
+        if emptied := list(even_if_empty):
+            rows = stack(rows, self.stored.blanks(emptied).withColumn(DELETED, F.lit(True)))
+        self.stored.replace_partitions(rows)
 
     def compact(self, only: Iterable[str] | None = None) -> None:
         """Rewrite partitions into few files without replaced rows. The table's job must be stopped meanwhile.

@@ -37,7 +37,7 @@ def _store(firsts: DataFrame, warehouse: Warehouse, batch_id: int, sink: Sink |
         rebuild_first_days(warehouse)
     firsts = materialize(firsts)
     if kept := firsts.count():
-        warehouse.first_days.merge(firsts, batch_id)
+        warehouse.first_days.merge(firsts, batch_id, keys=firsts)
         if sink:
             sink.write("dau", firsts, batch_id)
         warehouse.active_devices.upsert(firsts)

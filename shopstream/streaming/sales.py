@@ -79,22 +79,18 @@ def _with_buffered(batch: RecordedBatch) -> DataFrame:
     return stack(batch.rows, materialize(among(buffered, stack(batch.rows, of_changed_buyers), "order_id")))
 
 
-def _matches(messages: DataFrame, batch: RecordedBatch) -> DataFrame:
-    """The sales among some messages that a batch can have changed: those complete at or after its first message."""
-    orders = _only(messages, "order").withColumn("id", F.col("order_id"))
-    return sale_versions(orders, _only(messages, "line")).where(quotient("at_us", 1000) >= batch.reach.first)
-
-
-def _sales(batch: RecordedBatch, history: History) -> DataFrame:
-    messages, accounts = _with_buffered(batch), _accounts(batch)
+def _merge_sales(batch: RecordedBatch, table: MovingKeyTable, history: History | None = None) -> DataFrame:
+    """Match a batch and merge its sales into `table`, with their buyers if there is a `history` of accounts."""
+    messages = _with_buffered(batch)
+    orders, lines = _only(messages, "order").withColumn("id", F.col("order_id")), _only(messages, "line")
+    # A message can only change sales that are complete at or after its own arrival.
+    matches = sale_versions(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first)
+    if history is None:
+        return table.merge(without_buyer(matches), batch.id, keys=lines)
+    accounts = _accounts(batch)
     if history.partitions():
-        buyers = _only(messages, "order").select(F.col("user_id").alias("id"))
-        accounts = stack(accounts, materialize(history.of_keys(buyers, batch.id)))
-    return with_buyer_at_sale(_matches(messages, batch), accounts)
-
-
-def _matched_lines(batch: RecordedBatch) -> DataFrame:
-    return without_buyer(_matches(_with_buffered(batch), batch))
+        accounts = stack(accounts, materialize(history.of_keys(orders.select(F.col("user_id").alias("id")), batch.id)))
+    return table.merge(with_buyer_at_sale(matches, accounts), batch.id, keys=lines)
 
 
 def seed_sale_job(spark: SparkSession, source: str | InputFolder, output: str) -> None:
@@ -115,7 +111,7 @@ def sale_job(
         history = job.warehouse.user_history
 
         def match(batch: RecordedBatch) -> None:
-            changes = job.warehouse.sales.merge(_sales(batch, history), batch.id)
+            changes = _merge_sales(batch, job.warehouse.sales, history)
             history.add(_accounts(batch), batch.id)
             if sink:
                 sink.write("sales", changes.drop("replaced"), batch.id)
@@ -129,7 +125,7 @@ def order_join_job(spark: SparkSession, source: Source, output: str, live: bool
     """Keep every line with the order that arrived within ten minutes of it: the sale table without its buyers."""
     with StreamingJob(spark, "order_join", source, output, live) as job:
         table, messages = job.warehouse.matched_lines, _messages(job.source.stream, with_buyers=False)
-        job.each_recorded_batch("match", messages, lambda batch: table.merge(_matched_lines(batch), batch.id))
+        job.each_recorded_batch("match", messages, lambda batch: _merge_sales(batch, table))
     return job.queries
 
 
@@ -157,7 +153,7 @@ def keyword_watch_job(
 
         def count(batch: RecordedBatch) -> None:
             nonlocal adopted
-            differences = sales.differences(sales.merge(_matched_lines(batch), batch.id))
+            differences = sales.differences(_merge_sales(batch, sales))
             if not adopted:
                 _adopt_keywords(job.warehouse, keywords, batch.id)
                 adopted = True
