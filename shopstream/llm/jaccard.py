@@ -1,12 +1,15 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian pruning of candidates (BayesLSH-Lite).
 
 1. Texts with the same words become one node, with a MinHash signature.
-2. Nodes that share a band of the signature are candidates. Each node moves in with the first node of its largest
-   bucket, and such a home is cut into cells of bounded size. Every pair thus lies in exactly one tile, a pair of
-   cells, and a node goes only to the tiles in which it can have a candidate.
+2. Nodes that share a band of the signature are candidates. Each node moves in with its best connected candidate,
+   and such a home is cut into cells of bounded size. Every pair thus lies in exactly one tile, a pair of cells,
+   and a node goes only to the tiles in which it can have a candidate.
 3. Within a tile signatures are compared in steps, and a pair is dropped once the posterior probability of
    reaching the threshold is below the tolerance. Only the survivors' texts are fetched, and compared exactly.
 4. A tile reports one row per node, never its pairs, and connected components join what the tiles found.
+
+In a home of several cells, the nodes that are very close to the host form its core. The triangle inequality proves
+them all linked, so a crowd of near copies is counted without comparing its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import minhash
@@ -26,14 +29,17 @@ from shopstream.llm.corpus import KEY, doc_id_of, keyed, row_variant, unkeyed
 from shopstream.llm.minhash import SIGNATURE_TYPE, Similarity
 from shopstream.llm.tasks import Columns, map_groups, map_partitions, sliced
 from shopstream.operators.relational.graphs import connected_components
-from shopstream.operators.relational.joins import lookup, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.relational.ranking import first_per_key
 from shopstream.session import Store, materialize, passing_steps
 
 CELL_TEXTS = 400
 _CELL_SHINGLES = 400_000
 
+_ADDRESS = ("home", "in_core", "cells")
 _SKETCHES = "id long, version int, content binary, n_shingles long, signature binary"
+_HOPEFULS = "tile string, node long, id long, version int, copies long, partners binary"
+_LINKS = "node long, other long, links long"
 
 
 def similarity_classes(
@@ -70,12 +76,16 @@ def _classified(rows: DataFrame, similarity: Similarity, cell_texts: int) -> Dat
             .agg(F.min(F.struct(*KEY, "n_shingles", "signature")).alias("first"), F.count("*").alias("copies"))
             .select(F.monotonically_increasing_id().alias("node"), "content", "copies", "first.*")
         )
-        seats = lookup(_seats(nodes, similarity, cell_texts, store), nodes.drop("content", "n_shingles"), ["node"])
-        schema = "tile binary, node long, id long, version int, copies long, partners binary"
-        hopefuls = store(map_groups(seats, "tile", functools.partial(_prune_tile, similarity), schema))
-        wanted = first_per_key(lookup(texts, hopefuls.select(*KEY).distinct(), KEY, "left_semi"), KEY, KEY)
+        buckets = store(_shared_buckets(nodes, similarity))
+        residents = store(_in_cells(_residents(buckets, nodes), cell_texts))
+        if not (crowded := residents.where(F.col("cells") > 1)).isEmpty():
+            cores = store(_cores(crowded, nodes, texts, similarity, store))
+            marked = residents.drop("in_core", "cells").join(cores, "node", "left").fillna(False, ["in_core"])
+            residents = store(_in_cells(marked, cell_texts))
+        seats = lookup(_seats(buckets, residents), nodes, ["node"])
+        hopefuls = store(map_groups(seats, "tile", functools.partial(_prune_tile, similarity), _HOPEFULS))
         verify = functools.partial(_verify_tile, similarity)
-        found = store(map_groups(lookup(hopefuls, wanted, KEY), "tile", verify, "node long, other long, links long"))
+        found = store(stack(map_groups(_with_text(hopefuls, texts), "tile", verify, _LINKS), _core_links(residents)))
 
         components = connected_components(found.where(F.col("node") != F.col("other")).select("node", "other"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -101,27 +111,81 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield *(batch[name] for name in KEY), contents, sets.lengths, signatures
 
 
-def _seats(nodes: DataFrame, similarity: Similarity, cell_texts: int, store: Store) -> DataFrame:
-    """(`node`, `tile`, `side`) for every tile that a node belongs in. Within a single cell all sides are 0."""
+def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = first_per_key(among(texts, nodes, *KEY), KEY, KEY)
+    return lookup(nodes, wanted, KEY)
+
+
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """(`node`, `bucket`, `crowd`) for every band that a node has in common with others."""
     width = similarity.band_values * SIGNATURE_TYPE.itemsize
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))).select(
         "node", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
     )
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("node").alias("host"))
-    members = store(lookup(banded, shared.where(F.col("crowd") > 1), ["bucket"]))
-
-    largest = F.min(F.struct((-F.col("crowd")).alias("rank"), "host"))["host"]
-    homed = members.groupBy("node").agg(largest.alias("home")).join(nodes.select("node", "n_shingles"), "node")
-    needed = F.greatest(F.count("*") / cell_texts, F.sum(F.least("n_shingles", F.lit(_CELL_SHINGLES))) / _CELL_SHINGLES)
-    homes = homed.groupBy("home").agg(F.ceil(needed).alias("cells"))
-    residents = store(lookup(homed, homes, ["home"]).select("node", "home", "cells"))
-
-    housed = lookup(members, residents, ["node"]).select("bucket", *residents.columns)
-    present = housed.select("bucket", F.col("home").alias("other_home"), F.col("cells").alias("other_cells")).distinct()
-    visits = lookup(housed, present, ["bucket"]).drop("bucket").distinct()
-    visits = visits.withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("other_cells") - 1)))
-    own, other = F.array("home", F.pmod(F.xxhash64("node"), "cells")), F.array("other_home", "other_cell")
-    tile = F.concat(F.least(own, other), F.greatest(own, other)).cast("string").cast("binary")
+    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    return lookup(banded, crowds.where(F.col("crowd") > 1), ["bucket"])
+
+
+def _own_cell() -> Column:
+    return F.pmod(F.xxhash64("node"), "cells")
+
+
+def _every_cell(cells: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(cells) - 1))
+
+
+def _residents(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node that has a candidate, with its `home`, which is named by its host. None is `in_core` yet."""
+    standings = buckets.groupBy("node").agg(F.sum("crowd").alias("standing"))
+    host = F.max(F.struct("standing", "node")).alias("host")
+    hosts = buckets.join(standings, "node").groupBy("bucket").agg(host)
+    homed = lookup(buckets, hosts, ["bucket"]).groupBy("node").agg(F.max("host")["node"].alias("home"))
+    return homed.join(nodes.select("node", *KEY, "copies", "n_shingles", F.lit(False).alias("in_core")), "node")
+
+
+def _in_cells(residents: DataFrame, cell_texts: int) -> DataFrame:
+    """Add the number of `cells` that a home's core, or the rest of that home, is cut into."""
+    shingles = F.sum(F.least("n_shingles", F.lit(_CELL_SHINGLES)))
+    cells = F.ceil(F.greatest(F.count("*") / cell_texts, shingles / _CELL_SHINGLES))
+    return lookup(residents, residents.groupBy("home", "in_core").agg(cells.alias("cells")), ["home", "in_core"])
+
+
+def _cores(crowded: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """(`node`, `in_core`) for residents of large homes. Each cell gets the host's text to compare its own with."""
+    hosts = crowded.select("home", "cells", F.col("home").alias("node")).distinct().join(nodes, "node")
+    guests = stack(
+        crowded.select("home", _own_cell().alias("cell"), "node", *KEY, F.lit(False).alias("is_host")),
+        hosts.select("home", _every_cell("cells").alias("cell"), "node", *KEY, F.lit(True).alias("is_host")),
+    )
+    cells = _with_text(store(guests.withColumn("cell", F.concat_ws(" ", "home", "cell"))), texts)
+    return map_groups(cells, "cell", functools.partial(_find_core, similarity), "node long, in_core boolean")
+
+
+def _find_core(similarity: Similarity, cell: pa.RecordBatch) -> Columns:
+    cell = cell.sort_by("is_host")
+    sets = minhash.shingles(cell["text"], similarity.shingle_words)
+    return cell["node"][:-1], minhash.surely_linked(sets, len(sets) - 1, similarity.threshold)[:-1]
+
+
+def _core_links(residents: DataFrame) -> DataFrame:
+    cores = residents.where("in_core")
+    totals = cores.groupBy("home").agg(F.min("node").alias("other"), F.sum("copies").alias("all_copies"))
+    links = (F.col("all_copies") - F.col("copies")).alias("links")
+    return lookup(cores, totals, ["home"]).select("node", "other", links)
+
+
+def _seats(buckets: DataFrame, residents: DataFrame) -> DataFrame:
+    """(`node`, `tile`, `side`) for every tile that a node belongs in. Within a single cell all sides are 0."""
+    housed = buckets.join(residents, "node")
+    present = housed.groupBy("bucket").agg(F.collect_set(F.struct(*_ADDRESS)).alias("addresses"))
+    addresses = F.array_distinct(F.flatten(F.collect_set("addresses")))
+    visits = lookup(housed, present, ["bucket"]).groupBy("node", *_ADDRESS).agg(F.explode(addresses).alias("other"))
+    same_core = F.col("in_core") & F.col("other.in_core") & (F.col("home") == F.col("other.home"))
+    visits = visits.where(~same_core).withColumn("other_cell", _every_cell("other.cells"))
+
+    own = F.concat_ws(" ", "home", "in_core", _own_cell())
+    other = F.concat_ws(" ", "other.home", "other.in_core", "other_cell")
+    tile = F.concat_ws(" and ", F.least(own, other), F.greatest(own, other))
     side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
     return visits.select("node", tile.alias("tile"), side.alias("side"))
 

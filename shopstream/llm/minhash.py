@@ -95,16 +95,32 @@ def prune(values: np.ndarray, candidates: np.ndarray, similarity: Similarity) ->
     return survivors
 
 
+def _distinct(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle of each set once: the number of the set, and a number for the shingle."""
+    kinds, codes = np.unique(sets.values, return_inverse=True)
+    cells = np.sort(sets.rows() * len(kinds) + codes)
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(kinds))
+
+
+def surely_linked(sets: Ragged, centre: int, threshold: float) -> np.ndarray:
+    """Which sets are so close to set number `centre` that any two such sets reach `threshold`.
+
+    Two sets differ in no more shingles than each differs from the centre, taken together.
+    """
+    rows, codes = _distinct(sets)
+    sizes = np.bincount(rows)
+    apart = sizes + sizes[centre] - 2 * np.bincount(rows, np.isin(codes, codes[rows == centre]))
+    return (sizes - apart) / (sizes + apart) >= threshold
+
+
 def verify(sets: Ragged, candidates: np.ndarray, threshold: float) -> np.ndarray:
     """Clear the pairs of a square matrix whose exact Jaccard similarity is below `threshold`.
 
     Each set is reduced to how it differs from the shingles that most of the sets have. That keeps all
     differences between sets, and leaves little to compare in a crowd of near copies.
     """
-    kinds, codes = np.unique(sets.values, return_inverse=True)
-    cells = np.sort(sets.rows() * len(kinds) + codes)
-    rows, codes = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(kinds))
-    sizes = np.bincount(rows, minlength=len(sets))
+    rows, codes = _distinct(sets)
+    sizes = np.bincount(rows)
 
     usual = np.bincount(codes) * 2 > len(sets)
     lacks = np.ones((len(sets), usual.sum()), bool)
@@ -115,7 +131,7 @@ def verify(sets: Ragged, candidates: np.ndarray, threshold: float) -> np.ndarray
         np.append(codes[~has], np.flatnonzero(usual)[lacked]), np.append(rows[~has], lacking), len(sets)
     )
 
-    links, marked = np.zeros_like(candidates), np.zeros(len(kinds), bool)
+    links, marked = np.zeros_like(candidates), np.zeros(len(usual), bool)
     for row in np.flatnonzero(candidates.any(axis=1)):
         partners = np.flatnonzero(candidates[row])
         own, theirs = differences[row], differences.take(partners)

@@ -5,8 +5,9 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shopstream.llm import minhash, queries
+from shopstream.llm import jaccard, minhash, queries
 from shopstream.llm.jaccard import drop_near_duplicates, similarity_classes
 from shopstream.llm.minhash import Similarity
 from tests.llm.texts import Writer, frame, in_order, odd_rows, tuples, words_of
@@ -56,6 +57,20 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark, rows, cell_texts):
     assert tuples(similarity_classes(frame(spark, rows), cell_texts=cell_texts)) == classes_of(rows)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    seats, seats_of = [], jaccard._seats
+
+    def count_seats(*arguments):
+        seats.append(seats_of(*arguments).count())
+        return seats_of(*arguments)
+
+    monkeypatch.setattr(jaccard, "_seats", count_seats)
+    text = F.concat_ws(" ", F.lit(Writer(8).words(100)), "id")
+    result = similarity_classes(spark.range(5_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert tuples(result.groupBy("class_id", "n_links").count()) == [(0, 4_999, 5_000)]
+    assert seats == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     writer = Writer(8)
     text, other = writer.words(200), writer.words(200)
