@@ -11,7 +11,6 @@ shards, raising each query's threshold as it goes. All shards score alike, so me
 from __future__ import annotations
 
 import functools
-import itertools
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.arrays import Ragged, counting, pack_arrays, unpack_arrays
 from shopstream.llm.corpus import KEY, doc_id_of, keyed
 from shopstream.llm.postings import SCORE_UNITS, Bm25, Searcher, Shard
-from shopstream.llm.tasks import Columns, create_file, map_groups, map_partitions, open_file, sliced
+from shopstream.llm.tasks import Columns, create_file, map_groups, map_partitions, map_work, open_file, sliced
 from shopstream.operators.relational.joins import lookup
 from shopstream.operators.relational.ranking import first_per_key, top_per_key
 from shopstream.session import materialize, passing_steps, qualified, scratch_folder
@@ -34,7 +33,6 @@ BLOCK_TERMS = 400_000
 
 _MAGIC = b"BM25IX01"
 _SHARDS_PER_TASK = 8
-_MAX_TASKS = 200_000
 
 
 def build_search_index(docs: DataFrame, location: str, shard_postings: int = SHARD_POSTINGS) -> None:
@@ -67,8 +65,7 @@ def search(
         terms = store(map_partitions(_valid_texts(numbered, "query"), _query_terms, "query long, term long"))
         n_blocks = max(math.ceil(terms.count() / block_terms), 1)
 
-        list_sizes = functools.partial(_list_sizes, folder)
-        sizes = map_partitions(_spread(manifest, n_shards), list_sizes, "term long, size long")
+        sizes = map_work(manifest, n_shards, functools.partial(_list_sizes, folder), "term long, size long")
         idf = F.log(1 + (n_docs - F.sum("size") + 0.5) / (F.sum("size") + 0.5))
         weighted = lookup(terms, sizes.groupBy("term").agg(idf.alias("idf")), ["term"])
         write = functools.partial(_write_block, qualified(spark, block_folder))
@@ -79,7 +76,7 @@ def search(
         groups = manifest.groupBy(group).agg(F.collect_list("file").alias("files"))
         work = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))).join(groups, "group")
         find = functools.partial(_search_shards, folder, k, n_terms / max(n_docs, 1), bm25)
-        hits = map_partitions(_spread(work, n_blocks * n_groups), find, "query long, hit long, units long")
+        hits = map_work(work, n_blocks * n_groups, find, "query long, hit long, units long")
         best = top_per_key(hits, ["query"], [F.desc("units"), "hit"], k, "rank")
         return materialize(
             best.join(numbered, "query").select(
@@ -95,11 +92,6 @@ def _valid_texts(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.make_valid_utf8("text").alias("text"))
 
 
-def _spread(work: DataFrame, size: int) -> DataFrame:
-    """About one task per row, for `size` small rows that each stand for much work."""
-    return work.repartition(min(max(size, 1), _MAX_TASKS))
-
-
 def _save(folder: str, suffix: str, arrays: Sequence[np.ndarray]) -> str:
     name = f"{uuid.uuid4().hex}.{suffix}"
     with create_file(f"{folder}/{name}") as file:
@@ -134,9 +126,9 @@ def _query_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield shard.ids[shard.docs], np.repeat(shard.terms, shard.sizes)
 
 
-def _list_sizes(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for name in itertools.chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-        shard = Shard(*_load(f"{folder}/{name}"))
+def _list_sizes(folder: str, entries: Iterable[dict]) -> Iterator[Columns]:
+    for entry in entries:
+        shard = Shard(*_load(f"{folder}/{entry['file']}"))
         yield shard.terms, shard.sizes
 
 
@@ -148,10 +140,8 @@ def _write_block(folder: str, rows: pa.RecordBatch) -> Columns:
     return [[f"{folder}/{name}"]]
 
 
-def _search_shards(
-    folder: str, k: int, mean_length: float, bm25: Bm25, batches: Iterable[pa.RecordBatch]
-) -> Iterator[Columns]:
-    for work in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+def _search_shards(folder: str, k: int, mean_length: float, bm25: Bm25, items: Iterable[dict]) -> Iterator[Columns]:
+    for work in items:
         numbers, terms, idfs, *places = _load(work["block"])
         queries, thresholds = Ragged(*places), np.zeros(len(numbers), np.int64)
         owners = ids = scores = np.empty(0, np.int64)
