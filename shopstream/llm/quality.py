@@ -2,6 +2,9 @@
 
 Prose shrinks to a share of its size that depends mostly on its length. Text that shrinks far more repeats
 itself, and text that hardly shrinks is noise or encoded data. Chunks show either where prose hides it in the whole.
+
+The fixed bands have room for prose in any script. Within one language prose varies far less, so `fit_lower_limits`
+learns from the corpus how far its own texts shrink. That tells menus and symbol-strewn text from prose as well.
 """
 
 from __future__ import annotations
@@ -12,13 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstream.llm.arrays import covered
 from shopstream.llm.tasks import Columns, text_function
 from shopstream.llm.words import WHITE_SPACE, Words, scramble, window_hashes
+from shopstream.operators.relational.joins import lookup
+from shopstream.session import materialize
 
 # Size in bytes, then the lowest and the highest share of it that prose takes up after zstandard at level 3.
 PROSE_BANDS = (
@@ -34,6 +39,8 @@ PROSE_BANDS = (
 _SYMBOLS = b"#*$%&|<>"
 _SPACE_AND_CONTINUATION_BYTES = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
+_FAMILY_WORDS = 5
+_SIZE_CLASSES_PER_DOUBLING = 2
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, compression_ratio double,
     lowest_ratio double, highest_ratio double, repetitive_share double, incompressible_share double
@@ -58,8 +65,47 @@ class QualityRules:
         return np.interp(wanted, np.log(known), lowest), np.interp(wanted, np.log(known), highest)
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add the measures and the verdict to every row, from its text alone and without a shuffle.
+@dataclass(frozen=True)
+class Fence:
+    """How far below its peers a text's ratio has to lie to count as repetitive. It must clear all three distances.
+
+    These are `quartile_ranges` below the lower quartile; the share `margin` below the median; and, since short
+    texts vary more by chance, the share `noise` / sqrt(bytes) below the median.
+    """
+
+    quartile_ranges: float = 2.0
+    margin: float = 0.08
+    noise: float = 3.0
+    min_peers: int = 20
+
+
+def fit_lower_limits(docs: DataFrame, rules: QualityRules = QualityRules(), fence: Fence = Fence()) -> DataFrame:
+    """From all documents, the `fitted_ratio` below which a text stands out among its `peers`.
+
+    Peers share a `lang` and a class of sizes; a null or missing `lang` is a language of its own. Only texts
+    that are long enough and within the fixed bands count, and those with the same lowest shingle hash count once,
+    so that a crowd of copies cannot set the norm. Too few peers give no row, and the fixed band then stands alone.
+    """
+    schema = "family long, ratio double, is_prose boolean"
+    text = F.col("text").cast("string")
+    profile = text_function(docs.sparkSession, functools.partial(_profile, rules), schema)(text)
+    families = (
+        docs.select(_peers(docs), F.octet_length(text).alias("size"), profile.alias("text"))
+        .where("text.is_prose")
+        .groupBy("peers", "text.family")
+        .agg(F.min("text.ratio").alias("ratio"), F.min("size").alias("size"))
+    )
+    # Rounded ratios take about a thousand values, which bounds what the exact quartiles hold in memory.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
+    lower, median, upper = (quartiles[number] for number in range(3))
+    margin = F.greatest(F.lit(fence.margin), fence.noise / F.sqrt(F.min("size")))
+    limit = F.least(lower - fence.quartile_ranges * (upper - lower), median * (1 - margin))
+    limits = families.groupBy("peers").agg(F.count("*").alias("n_peers"), limit.alias("fitted_ratio"))
+    return materialize(limits.where(F.col("n_peers") >= fence.min_peers))
+
+
+def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), limits: DataFrame | None = None) -> DataFrame:
+    """Add the measures and the verdict to every row. `limits`, from `fit_lower_limits`, raise the lowest ratios.
 
     - `n_words`; `word_chars`, the code points in words; `n_symbols`, the characters among `#*$%&|<>`;
     - `n_dup_lines`: lines with a word that equal an earlier line;
@@ -68,31 +114,70 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - `repetitive_share`, `incompressible_share`: the bytes in chunks below and above the band for their size;
     - `base_failed`: too few words or too many repeated ones; `reason`: the first rule broken; `kept`: none is.
 
-    A null or empty text has counts of 0 and no ratio, and is too short.
+    A null or empty text has counts of 0 and no ratio, and is too short. No text is shuffled while the limits are
+    small enough for Spark to broadcast.
     """
+    rows = docs.select(F.struct("*").alias("row"), _peers(docs))
     measure = text_function(docs.sparkSession, functools.partial(_measure, rules), _MEASURES)
-    measured = measure(F.col("text").cast("string"))
+    measured = measure(F.col("row.text").cast("string"))
+    measures = {name: measured[name] for name in StructType.fromDDL(_MEASURES).names}
+    if limits is not None:
+        rows = lookup(rows, limits, ["peers"], "left")
+        measures["lowest_ratio"] = F.greatest(measured["lowest_ratio"], "fitted_ratio")
+
     too_short = measured["n_words"] < rules.min_words
     repeats_words = 100 * measured["n_repeat_words"] > rules.max_repeat_percent * measured["n_words"]
     reason = (
         F.when(too_short, "too short")
         .when(repeats_words, "repeated words")
-        .when(measured["compression_ratio"] < measured["lowest_ratio"], "repetitive")
-        .when(measured["compression_ratio"] > measured["highest_ratio"], "incompressible")
+        .when(measured["compression_ratio"] < measures["lowest_ratio"], "repetitive")
+        .when(measured["compression_ratio"] > measures["highest_ratio"], "incompressible")
         .when(measured["repetitive_share"] + measured["incompressible_share"] > rules.max_odd_chunk_share, "odd chunks")
     )
-    measures = {name: measured[name] for name in StructType.fromDDL(_MEASURES).names}
     verdict = {"base_failed": too_short | repeats_words, "reason": reason, "kept": reason.isNull()}
-    return docs.withColumns(measures | verdict)
+    row = F.col("row")
+    for name, value in (measures | verdict).items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
 
 
-def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, rules: QualityRules = QualityRules(), limits: DataFrame | None = None
+) -> DataFrame:
     """The rows that `assess_quality` keeps, unchanged."""
-    return assess_quality(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
+    others = F.struct("*").withField("text", F.lit(None))
+    wrapped = docs.select("text", _language(docs).alias("lang"), others.alias("others"))
+    kept = assess_quality(wrapped, rules, limits).where("kept")
+    return kept.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _language(docs: DataFrame) -> Column:
+    return F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+
+
+def _peers(docs: DataFrame) -> Column:
+    size_class = F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(F.octet_length(F.col("text").cast("string"))))
+    return F.struct(_language(docs).alias("lang"), size_class.alias("size_class")).alias("peers")
+
+
+def _profile(rules: QualityRules, column: pa.Array) -> Columns:
+    """Each text's lowest shingle hash, its ratio, and whether its length and the fixed bands let it pass."""
+    words = Words.of(column)
+    windows, rows = words.windows(_FAMILY_WORDS)
+    families = np.full(len(column), np.iinfo(np.int64).max)
+    np.minimum.at(families, rows, scramble(window_hashes(words.hashes.values, _FAMILY_WORDS)[windows]).view(np.int64))
+    sizes, ratios = _sizes_and_ratios(rules, _as_bytes(column))
+    lowest, highest = rules.band(sizes)
+    is_long = words.hashes.lengths >= max(rules.min_words, 1)
+    return families, ratios, is_long & (lowest <= ratios) & (ratios <= highest)
+
+
+def _as_bytes(column: pa.Array) -> list[bytes]:
+    return column.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
 def _measure(rules: QualityRules, column: pa.Array) -> Columns:
-    words, texts = Words.of(column), column.cast(pa.binary()).fill_null(b"").to_pylist()
+    words, texts = Words.of(column), _as_bytes(column)
     return (
         words.hashes.lengths,
         [len(text.translate(None, _SPACE_AND_CONTINUATION_BYTES)) for text in texts],
@@ -116,17 +201,17 @@ def _repeated_words(words: Words) -> np.ndarray:
     return words.hashes.sums(covered(repeated, repeated + _REPEAT_WORDS, len(words.hashes.values)))
 
 
-def _compression(rules: QualityRules, texts: list[bytes]) -> Columns:
+def _sizes_and_ratios(rules: QualityRules, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     compress = zstandard.ZstdCompressor(level=rules.level).compress
+    sizes = np.array([len(part) for part in parts])
+    return sizes, np.array([len(compress(part)) for part in parts]) / np.maximum(sizes, 1)
 
-    def sizes_and_ratios(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array([len(part) for part in parts])
-        return sizes, np.array([len(compress(part)) for part in parts]) / np.maximum(sizes, 1)
 
-    sizes, ratios = sizes_and_ratios(texts)
+def _compression(rules: QualityRules, texts: list[bytes]) -> Columns:
+    sizes, ratios = _sizes_and_ratios(rules, texts)
     step = rules.chunk_bytes
     chunks = [text[start : start + step] for text in texts for start in range(0, len(text), step)]
-    chunk_sizes, chunk_ratios = sizes_and_ratios(chunks)
+    chunk_sizes, chunk_ratios = _sizes_and_ratios(rules, chunks)
     owners = np.repeat(np.arange(len(texts)), -(-sizes // step))
     lowest, highest = rules.band(chunk_sizes)
     shares = (

@@ -13,7 +13,7 @@ from shopstream.llm.lines import remove_repeated_lines
 from shopstream.llm.mixing import Mix, mix_report
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.page_archive import archive_inventory, archive_pages
-from shopstream.llm.quality import assess_quality
+from shopstream.llm.quality import assess_quality, fit_lower_limits
 from shopstream.llm.search import build_search_index, search
 from shopstream.llm.substrings import remove_repeats
 from shopstream.llm.token_store import read_token_store, write_token_store
@@ -75,7 +75,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, how well it compresses, and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdicts = assess_quality(documents(spark, data_dir))
+    docs = documents(spark, data_dir)
+    verdicts = assess_quality(docs.select("doc_id", "text", "lang"), limits=fit_lower_limits(docs))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason", "compression_ratio")
 
 

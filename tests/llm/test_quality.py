@@ -5,12 +5,14 @@ from collections import Counter
 
 import numpy as np
 import zstandard
+from pyspark.sql import functions as F
 
 from shopstream.llm import queries
-from shopstream.llm.quality import assess_quality, keep_good_documents
+from shopstream.llm.quality import assess_quality, fit_lower_limits, keep_good_documents
 from tests.llm.texts import Writer, frame, in_order, odd_rows, tuples, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+WITH_LANGUAGE = "doc_id long, text string, lang string"
 
 
 def counts_of(text):
@@ -63,3 +65,51 @@ def test_documents_labelled_good_are_kept(spark, sample_dir):
     good = spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1")
     verdicts = queries.quality_verdicts(spark, sample_dir).join(good, "doc_id", "left_semi")
     assert np.mean([row.kept for row in verdicts.collect() if not row.base_failed]) > 0.99
+
+
+def test_fitted_limits_reject_labelled_junk_that_the_base_rules_pass(spark, large_sample_dir):
+    labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
+    verdicts = queries.quality_verdicts(spark, large_sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] < 0.6 and kept[1] > 0.998
+
+
+def sized(text, size=2400):
+    return text.encode()[:size].decode(errors="ignore")
+
+
+def strewn(writer):
+    # Made up for the test: prose with symbols after every word.
+    return sized(writer.words(500).replace(" ", "$$$ | "))
+
+
+def rejected(spark, texts):
+    docs = frame(spark, [(doc_id, *row) for doc_id, row in enumerate(texts)], WITH_LANGUAGE)
+    return tuples(assess_quality(docs, limits=fit_lower_limits(docs)).where("NOT kept"), "doc_id", "reason")
+
+
+def test_text_is_judged_among_those_of_its_language_and_size(spark):
+    writer = Writer(5)
+    usual = [(sized(writer.words(500)), lang) for lang in ("aa", None) for _ in range(40)]
+    shrinking_further = [(strewn(writer), "bb") for _ in range(25)]
+    without_peers = [(strewn(writer), "cc"), (sized(strewn(writer), 1200), "aa")]
+    texts = [(strewn(writer), "aa"), (strewn(writer), None), *usual, *shrinking_further, *without_peers]
+    assert rejected(spark, texts) == [(0, "repetitive"), (1, "repetitive")]
+
+
+def test_crowd_of_copies_does_not_set_the_norm(spark):
+    writer = Writer(6)
+    junk = strewn(writer)
+    crowd = [junk] * 100 + [writer.reworded(junk, 1) for _ in range(100)]
+    texts = [(text, "aa") for text in (*crowd, *(sized(writer.words(500)) for _ in range(40)))]
+    assert rejected(spark, texts) == in_order((doc_id, "repetitive") for doc_id in range(len(crowd)))
+
+
+def test_fitted_limits_cope_with_odd_rows_clashing_columns_and_no_rows(spark):
+    clashing = dict.fromkeys(("peers", "fitted_ratio", "row", "others", "size", "kept"), F.lit("theirs"))
+    odd = frame(spark, odd_rows()).withColumns(clashing)
+    for docs in (odd, odd.limit(0)):
+        kept = keep_good_documents(docs, limits=fit_lower_limits(docs))
+        assert kept.dtypes == docs.dtypes
+        assert tuples(kept, "doc_id", "text") == tuples(assess_quality(docs).where("kept"), "doc_id", "text")
+        assert set(tuples(kept)) <= set(tuples(docs))
