@@ -13,14 +13,14 @@ from shopstream.llm.corpus import WORD
 from shopstream.llm.jaccard import drop_near_duplicates
 from shopstream.llm.lines import remove_repeated_lines
 from shopstream.llm.mixing import mixed_documents
-from shopstream.llm.quality import keep_good_documents
+from shopstream.llm.quality import fit_lower_limits, keep_good_documents
 from shopstream.llm.queries import TRAINING_MIX, documents, piece_digests
 from shopstream.session import materialize, passing_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
-    return keep_good_documents(docs)
+    return keep_good_documents(docs, limits=fit_lower_limits(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
