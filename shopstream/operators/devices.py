@@ -13,7 +13,7 @@ from shopstream.functions.clock import SECOND_US, arrival_us, date_of
 from shopstream.functions.numbers import floor_to, percentage
 from shopstream.functions.values import or_unknown
 from shopstream.operators.logs import with_log_time
-from shopstream.operators.relational.joins import among, lookup
+from shopstream.operators.relational.joins import lookup
 from shopstream.operators.relational.ranking import first_per_key
 
 ACTIVE_DEVICE_COLUMNS = ("log_date", "mid", "uid", "appid", "area", "os", "ch", "log_type", "vs", "log_hour", "ts")
@@ -37,12 +37,11 @@ def exclude_seen_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
     return lookup(launches, seen.select("mid", "log_date"), ["mid", "log_date"], "left_anti")
 
 
-def exclude_beaten_launches(launches: DataFrame, seen: DataFrame) -> DataFrame:
-    """Like `exclude_seen_devices`, but a launch stays if it is earlier than all that `seen` has for its day."""
+def exclude_beaten_launches(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Like `exclude_seen_devices` for `first_launches`, but one stays if it is earlier than all seen on its day."""
     device_day, moment = ["mid", "log_date"], F.struct("ts", "seq")
-    earliest = among(seen, launches, *device_day).groupBy(*device_day).agg(F.min(moment).alias("_seen"))
-    is_earlier = F.isnull("_seen") | (moment < F.col("_seen"))
-    return lookup(launches, earliest, device_day, "left").where(is_earlier).select(*launches.columns)
+    rivals = lookup(seen, firsts.select(*device_day, moment.alias("_new")), device_day)
+    return exclude_seen_devices(firsts, rivals.where(moment <= F.col("_new")))
 
 
 def device_register(launches: DataFrame) -> DataFrame:

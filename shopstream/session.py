@@ -6,10 +6,13 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shopstream.sources.folders import resolve
 
@@ -53,11 +56,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings within a block, and put back what was there before."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply session settings within a block, and put back what was there before.
+
+    Settings that already have their value are left alone, so that overlapping threads do not leave them behind.
+    """
+    before = {name: held for name, value in settings.items() if (held := spark.conf.get(name, None)) != value}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
@@ -67,6 +73,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once and return their results. An error is raised once all have ended.
+
+    They share the caller's job group, so that stopping a stream cancels them all.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(action.result() for action in running)]
+
+
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="shopstream-", ignore_cleanup_errors=True)
@@ -112,6 +128,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return store(frame) if store else _store(frame, scratch_location(frame.sparkSession, "step"))
 
 
+def materialize_with(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """The result of `materialize`, and one small `aggregate` of its rows that is taken while they are written."""
+    written = Observation()
+    return materialize(frame.observe(written, aggregate.alias("value"))), written.get["value"]
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder under the shared one, which is deleted when the block ends."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,9 +13,14 @@ from pyspark.sql.types import StructType
 BACKLOG_STEP_BYTES = 256 * 1024**3
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in one call to Java; going there by attributes takes one failing look-up for each package."""
+    return getattr(spark._jvm, name)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -42,8 +48,8 @@ def partition_values(spark: SparkSession, location: str, column: str) -> list[st
     if not file_system.exists(path):
         return []
     # Fetched as one text `{path,path}`, since asking Java for each entry on its own takes longer than the listing.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    entries = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    entries = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return sorted(re.findall(rf"/{column}=([^/,}}]+)[,}}]", entries))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.relational.ranking import first_per_key
-from shopstream.session import leaving_no_steps, materialize
+from shopstream.session import leaving_no_steps, materialize, side_by_side
 from shopstream.sources.tables import BATCH_ID, DELETED, REBUILT, UNDATED, KeyedTable, PartitionedTable
 
 # Up to this many keys go to the Parquet reader as a list; of more it gets only the lowest and the highest.
@@ -92,11 +92,13 @@ class MovingKeyTable(KeyedTable):
 
         A stored frame with at least the rows' `keys` saves a step.
         """
-        if self.partitions() and not self.places.partitions():
+        has_places = bool(self.places.partitions())
+        if not has_places and self.partitions():
             self.places.reset(self.read())
+            has_places = True
         arrived = self._best(rows.to(StructType([field for field in self.stored.schema if field.name != DELETED])))
         if keys is None:
-            keys = arrived = materialize(arrived) if self.places.partitions() else arrived
+            keys = arrived = materialize(arrived) if has_places else arrived
         stored = self._best(self.places.of_keys(keys, batch_id))
         replaced = stored.select(*self.key, F.struct(*self._noted).alias("replaced"))
         wins = F.isnull("replaced") | self._beats(F.struct(*self.version), "replaced")
@@ -104,8 +106,13 @@ class MovingKeyTable(KeyedTable):
 
         former_day = F.col("replaced")[self.partition]
         moved = changes.where(former_day != F.col(self.partition))
-        self.places.add(changes, batch_id)
-        self.upsert(stack(self._as_stored(changes), self._deletions(moved, self.version, former_day)))
+        written = stack(self._as_stored(changes), self._deletions(moved, self.version, former_day))
+        if has_places:
+            side_by_side(self.spark, lambda: self.places.add(changes, batch_id), lambda: self.upsert(written))
+        else:
+            # After a crash, rows without any places would be taken for rebuilt ones.
+            self.places.add(changes, batch_id)
+            self.upsert(written)
         return changes
 
     def differences(self, changes: DataFrame) -> DataFrame:

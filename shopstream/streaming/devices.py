@@ -13,9 +13,8 @@ from shopstream.operators.devices import device_register, exclude_beaten_launche
 from shopstream.operators.estimates import estimate_activity
 from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import lookup, stack
-from shopstream.session import materialize
+from shopstream.session import materialize_with
 from shopstream.sources.sinks import Sink
-from shopstream.sources.tables import days_in
 from shopstream.sources.warehouse import Warehouse
 from shopstream.streaming.runtime import Source, StreamingJob
 
@@ -27,16 +26,16 @@ def _not_yet_stored(firsts: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.active_devices
     if not table.partitions():
         return firsts
-    firsts = materialize(firsts)
-    return exclude_beaten_launches(firsts, table.read_unmerged(days_in(firsts, table.partition)))
+    firsts, days = materialize_with(firsts, F.collect_set(table.partition))
+    return exclude_beaten_launches(firsts, table.read_unmerged(days))
 
 
 def _store(firsts: DataFrame, warehouse: Warehouse, batch_id: int, sink: Sink | None) -> int:
     """Write first launches and count them. The device table comes last, since a repeated batch skips what it has."""
-    if warehouse.active_devices.partitions() and not warehouse.first_days.partitions():
+    if not warehouse.first_days.partitions() and warehouse.active_devices.partitions():
         rebuild_first_days(warehouse)
-    firsts = materialize(firsts)
-    if kept := firsts.count():
+    firsts, kept = materialize_with(firsts, F.count("*"))
+    if kept:
         warehouse.first_days.merge(firsts, batch_id, keys=firsts)
         if sink:
             sink.write("dau", firsts, batch_id)

@@ -24,11 +24,10 @@ from shopstream.operators.sales import (
 from shopstream.operators.search import hourly_keyword_hits
 from shopstream.operators.users import clean_users
 from shopstream.operators.validation import FEED_ORDER
-from shopstream.session import materialize
-from shopstream.sources.histories import History
+from shopstream.session import materialize, materialize_with, side_by_side
+from shopstream.sources.histories import History, MovingKeyTable
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.sinks import Sink
-from shopstream.sources.tables import days_in
 from shopstream.sources.warehouse import Warehouse
 from shopstream.streaming.journal import RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
@@ -79,17 +78,27 @@ def _with_buffered(batch: RecordedBatch) -> DataFrame:
     return stack(batch.rows, materialize(among(buffered, stack(batch.rows, of_changed_buyers), "order_id")))
 
 
+def _record_accounts(batch: RecordedBatch, orders: DataFrame, history: History) -> DataFrame:
+    """Add a batch's account versions to `history`, and return them with all earlier ones of the orders' buyers."""
+    known = [_accounts(batch)]
+    if history.partitions():
+        known.append(materialize(history.of_keys(orders.select(F.col("user_id").alias("id")), batch.id)))
+    history.add(known[0], batch.id)
+    return stack(*known)
+
+
 def _merge_sales(batch: RecordedBatch, table: MovingKeyTable, history: History | None = None) -> DataFrame:
-    """Match a batch and merge its sales into `table`, with their buyers if there is a `history` of accounts."""
+    """Match a batch and merge its sales into `table`, with their buyers if it keeps a `history` of accounts."""
     messages = _with_buffered(batch)
     orders, lines = _only(messages, "order").withColumn("id", F.col("order_id")), _only(messages, "line")
-    # A message can only change sales that are complete at or after its own arrival.
-    matches = sale_versions(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first)
+
+    def match() -> DataFrame:
+        # A message can only change sales that are complete at or after its own arrival.
+        return sale_versions(orders, lines).where(quotient("at_us", 1000) >= batch.reach.first)
+
     if history is None:
-        return table.merge(without_buyer(matches), batch.id, keys=lines)
-    accounts = _accounts(batch)
-    if history.partitions():
-        accounts = stack(accounts, materialize(history.of_keys(orders.select(F.col("user_id").alias("id")), batch.id)))
+        return table.merge(without_buyer(match()), batch.id, keys=lines)
+    matches, accounts = side_by_side(table.spark, match, lambda: _record_accounts(batch, orders, history))
     return table.merge(with_buyer_at_sale(matches, accounts), batch.id, keys=lines)
 
 
@@ -108,11 +117,9 @@ def sale_job(
     buyer's account is delivered after it is corrected then.
     """
     with StreamingJob(spark, "sales", source, output, live) as job:
-        history = job.warehouse.user_history
 
         def match(batch: RecordedBatch) -> None:
-            changes = _merge_sales(batch, job.warehouse.sales, history)
-            history.add(_accounts(batch), batch.id)
+            changes = _merge_sales(batch, job.warehouse.sales, job.warehouse.user_history)
             if sink:
                 sink.write("sales", changes.drop("replaced"), batch.id)
 
@@ -157,8 +164,9 @@ def keyword_watch_job(
             if not adopted:
                 _adopt_keywords(job.warehouse, keywords, batch.id)
                 adopted = True
-            gains = materialize(hourly_keyword_hits(differences, keywords, weight="sign"))
-            stored = among(hits.read_before(batch.id, days_in(gains, hits.partition)), gains, *hour)
+            gains = hourly_keyword_hits(differences, keywords, weight="sign")
+            gains, days = materialize_with(gains, F.collect_set(hits.partition))
+            stored = among(hits.read_before(batch.id, days), gains, *hour)
             totals = stack(stored, gains).groupBy(*hour).agg(*(F.sum(n).alias(n) for n in ("hits", "price_sum")))
             hits.revise(batch.id, totals.where(F.col("hits") > 0), stored)
 

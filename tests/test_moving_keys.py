@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopstream import serving
@@ -139,3 +140,21 @@ def test_device_is_stored_once_a_day_and_is_new_on_its_earliest(spark, given, wa
 
     dau_job(spark, given(startup_log=[launch("a", "2024-01-14"), launch("a", "2024-01-16")]), warehouse.root)
     assert [new_devices(day) for day in (14, 15, 16)] == [[1], [0], [0]]
+
+
+@pytest.mark.parametrize("failing", [(histories.History, "add"), (tables.KeyedTable, "upsert")], ids=["places", "rows"])
+def test_order_that_moves_is_counted_once_whichever_write_of_its_batch_fails(
+    spark, given, warehouse, monkeypatch, failing
+):
+    def fail(*_):
+        raise OSError("storage is unavailable")
+
+    order_job(spark, given(order_info=[order("o", MONTH[0])]), warehouse.root, hourly_revenue=True)
+    inputs = given(order_info=[order("o", MONTH[1])])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is unavailable"):
+        patch.setattr(*failing, fail)
+        order_job(spark, inputs, warehouse.root)
+
+    order_job(spark, inputs, warehouse.root)
+    assert values(warehouse.orders.read(), "create_date") == ["2024-01-02"]
+    assert values(warehouse.hourly_revenue.read(), "create_date", "orders") == [("2024-01-02", 1)]
