@@ -86,14 +86,14 @@ def fit_lower_limits(docs: DataFrame, rules: QualityRules = QualityRules(), fenc
     that are long enough and within the fixed bands count, and those with the same lowest shingle hash count once,
     so that a crowd of copies cannot set the norm. Too few peers give no row, and the fixed band then stands alone.
     """
-    schema = "family long, ratio double, is_prose boolean"
     text = F.col("text").cast("string")
-    profile = text_function(docs.sparkSession, functools.partial(_profile, rules), schema)(text)
+    profile = text_function(docs.sparkSession, functools.partial(_profile, rules), "family long, ratio double")(text)
+    # A filter ahead of the grouping would make Spark profile every text twice, in two Python workers per task.
     families = (
         docs.select(_peers(docs), F.octet_length(text).alias("size"), profile.alias("text"))
-        .where("text.is_prose")
         .groupBy("peers", "text.family")
         .agg(F.min("text.ratio").alias("ratio"), F.min("size").alias("size"))
+        .where(F.isnotnull("ratio"))
     )
     # Rounded ratios take about a thousand values, which bounds what the exact quartiles hold in memory.
     quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
@@ -161,15 +161,15 @@ def _peers(docs: DataFrame) -> Column:
 
 
 def _profile(rules: QualityRules, column: pa.Array) -> Columns:
-    """Each text's lowest shingle hash, its ratio, and whether its length and the fixed bands let it pass."""
+    """Each text's lowest shingle hash, and its ratio if its length and the fixed bands let it pass."""
     words = Words.of(column)
     windows, rows = words.windows(_FAMILY_WORDS)
     families = np.full(len(column), np.iinfo(np.int64).max)
     np.minimum.at(families, rows, scramble(window_hashes(words.hashes.values, _FAMILY_WORDS)[windows]).view(np.int64))
     sizes, ratios = _sizes_and_ratios(rules, _as_bytes(column))
     lowest, highest = rules.band(sizes)
-    is_long = words.hashes.lengths >= max(rules.min_words, 1)
-    return families, ratios, is_long & (lowest <= ratios) & (ratios <= highest)
+    too_short = words.hashes.lengths < max(rules.min_words, 1)
+    return families, pa.array(ratios, mask=too_short | (ratios < lowest) | (ratios > highest))
 
 
 def _as_bytes(column: pa.Array) -> list[bytes]:

@@ -7,7 +7,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import functions as F
 
-from shopstream.llm import queries
+from shopstream.llm import quality, queries
 from shopstream.llm.quality import assess_quality, fit_lower_limits, keep_good_documents
 from tests.llm.texts import Writer, frame, in_order, odd_rows, tuples, words_of
 
@@ -113,3 +113,11 @@ def test_fitted_limits_cope_with_odd_rows_clashing_columns_and_no_rows(spark):
         assert kept.dtypes == docs.dtypes
         assert tuples(kept, "doc_id", "text") == tuples(assess_quality(docs).where("kept"), "doc_id", "text")
         assert set(tuples(kept)) <= set(tuples(docs))
+
+
+def test_fitting_and_filtering_each_need_one_python_worker_per_task(spark, small_dir, monkeypatch):
+    docs = queries.documents(spark, small_dir)
+    steps = [keep_good_documents(docs, limits=fit_lower_limits(docs)), queries.quality_verdicts(spark, small_dir)]
+    monkeypatch.setattr(quality, "materialize", lambda limits: limits)
+    plans = [step._jdf.queryExecution().sparkPlan().toString() for step in (fit_lower_limits(docs), *steps)]
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 1, 1]
