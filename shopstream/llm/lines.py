@@ -36,7 +36,7 @@ class LineRule:
     """
 
     max_edits: int = 2
-    min_chars: int = 10
+    min_chars: int = 1
     min_near_chars: int = 30
     tile_lines: int = 512
 
@@ -51,8 +51,9 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataF
     Returns each input row with its shortened `text`, `n_lines` (before), `n_removed`, and `removed_lines`, their
     numbers from 0. Lines end at `\\n` and are judged on the input, so the earlier line may itself be dropped.
 
-    Short lines and lines without a word stay. A null text stays null and has no lines. Rows with the same
-    `doc_id` and text are one document, and different texts under one `doc_id` are ordered by their hashes.
+    Lines without a word stay. A short line goes only as an exact copy, since a few edits make it another line.
+    A null text stays null and has no lines. Rows with the same `doc_id` and text are one document, and different
+    texts under one `doc_id` are ordered by their hashes.
     """
     rows = keyed(docs)
     texts = rows.select(*KEY, "text")

@@ -61,6 +61,13 @@ def test_typos_templates_and_odd_rows(spark, rule):
     assert tuples(result, "doc_id", "n_lines", "n_removed", "text") == without_copies(rows, rule)
 
 
+def test_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    writer = Writer(15)
+    bodies = [f"{writer.words(12)}\n \nPage {number}" for number in range(40)]
+    result = remove_repeated_lines(frame(spark, enumerate(f"{body}\nBye.\n©" for body in bodies)))
+    assert tuples(result, "doc_id", "text") == in_order(enumerate([f"{bodies[0]}\nBye.\n©", *bodies[1:]]))
+
+
 @pytest.mark.parametrize("rule", [LineRule(tile_lines=3), LineRule(1, tile_lines=8)])
 def test_splitting_crowded_buckets_loses_no_near_copy(spark, rule):
     writer = Writer(14)
