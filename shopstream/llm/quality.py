@@ -5,6 +5,7 @@ itself, and text that hardly shrinks is noise or encoded data. Chunks show eithe
 
 The fixed bands have room for prose in any script. Within one language prose varies far less, so `fit_lower_limits`
 learns from the corpus how far its own texts shrink. That tells menus and symbol-strewn text from prose as well.
+Fitted limits are relative ratios: a ratio over the middle of the band for its size. These compare across sizes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstream.llm.arrays import covered
-from shopstream.llm.tasks import Columns, text_function
+from shopstream.llm.tasks import Columns, map_groups, text_function
 from shopstream.llm.words import WHITE_SPACE, Words, scramble, window_hashes
 from shopstream.operators.relational.joins import lookup
 from shopstream.session import materialize
@@ -41,6 +42,10 @@ _SPACE_AND_CONTINUATION_BYTES = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
 _FAMILY_WORDS = 5
 _SIZE_CLASSES_PER_DOUBLING = 2
+# A text in Spark has fewer than 2 ** 31 bytes.
+_SIZE_CLASSES = 31 * _SIZE_CLASSES_PER_DOUBLING
+_PROFILE = "family long, relative double"
+_LIMITS = "lang string, n_texts double, lowest array<float>"
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, compression_ratio double,
     lowest_ratio double, highest_ratio double, repetitive_share double, incompressible_share double
@@ -70,7 +75,8 @@ class Fence:
     """How far below its peers a text's ratio has to lie to count as repetitive. It must clear all three distances.
 
     These are `quartile_ranges` below the lower quartile; the share `margin` below the median; and, since short
-    texts vary more by chance, the share `noise` / sqrt(bytes) below the median.
+    texts vary more by chance, the share `noise` / sqrt(bytes) below the median. The circle of peers widens
+    until it holds `min_peers` texts.
     """
 
     quartile_ranges: float = 2.0
@@ -80,28 +86,33 @@ class Fence:
 
 
 def fit_lower_limits(docs: DataFrame, rules: QualityRules = QualityRules(), fence: Fence = Fence()) -> DataFrame:
-    """From all documents, the `fitted_ratio` below which a text stands out among its `peers`.
+    """From all documents, a row per `lang` with the `lowest` relative ratio for every class of sizes.
 
-    Peers share a `lang` and a class of sizes; a null or missing `lang` is a language of its own. Only texts
-    that are long enough and within the fixed bands count, and those with the same lowest shingle hash count once,
-    so that a crowd of copies cannot set the norm. Too few peers give no row, and the fixed band then stands alone.
+    Peers share a `lang` and a class of sizes; a null or missing `lang` is a language of its own. A class with too
+    few takes in the nearest ones. A language with too few in all gets no row and is judged by the row whose `lang`
+    is null, which is fitted from all languages together, however few texts they have.
+
+    Only texts that are long enough and within the fixed bands count, and those with the same lowest shingle hash
+    count once, so that a crowd of copies cannot set the norm.
     """
     text = F.col("text").cast("string")
-    profile = text_function(docs.sparkSession, functools.partial(_profile, rules), "family long, ratio double")(text)
+    profile = text_function(docs.sparkSession, functools.partial(_profile, rules), _PROFILE)(text)
+    size_class = _size_class(F.octet_length(text)).alias("size_class")
     # A filter ahead of the grouping would make Spark profile every text twice, in two Python workers per task.
     families = (
-        docs.select(_peers(docs), F.octet_length(text).alias("size"), profile.alias("text"))
-        .groupBy("peers", "text.family")
-        .agg(F.min("text.ratio").alias("ratio"), F.min("size").alias("size"))
-        .where(F.isnotnull("ratio"))
+        docs.select(_language(docs).alias("lang"), size_class, profile.alias("text"))
+        .groupBy("lang", "size_class", "text.family")
+        .agg(F.min("text.relative").alias("relative"))
+        .where(F.isnotnull("relative"))
     )
     # Rounded ratios take about a thousand values, which bounds what the exact quartiles hold in memory.
-    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
-    lower, median, upper = (quartiles[number] for number in range(3))
-    margin = F.greatest(F.lit(fence.margin), fence.noise / F.sqrt(F.min("size")))
-    limit = F.least(lower - fence.quartile_ranges * (upper - lower), median * (1 - margin))
-    limits = families.groupBy("peers").agg(F.count("*").alias("n_peers"), limit.alias("fitted_ratio"))
-    return materialize(limits.where(F.col("n_peers") >= fence.min_peers))
+    histograms = (
+        families.withColumn("lang", F.explode(F.array("lang", F.lit(None))))
+        .groupBy("lang", "size_class", F.round("relative", 3).alias("relative"))
+        .agg(F.count("*").alias("weight"))
+    )
+    limits = map_groups(histograms, "lang", functools.partial(_fit_language, fence), _LIMITS)
+    return materialize(limits.where(F.isnull("lang") | (F.col("n_texts") >= fence.min_peers)))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), limits: DataFrame | None = None) -> DataFrame:
@@ -117,13 +128,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), limits
     A null or empty text has counts of 0 and no ratio, and is too short. No text is shuffled while the limits are
     small enough for Spark to broadcast.
     """
-    rows = docs.select(F.struct("*").alias("row"), _peers(docs))
+    rows = docs.select(F.struct("*").alias("row"), _language(docs).alias("lang"))
     measure = text_function(docs.sparkSession, functools.partial(_measure, rules), _MEASURES)
-    measured = measure(F.col("row.text").cast("string"))
+    text = F.col("row.text").cast("string")
+    measured = measure(text)
     measures = {name: measured[name] for name in StructType.fromDDL(_MEASURES).names}
     if limits is not None:
-        rows = lookup(rows, limits, ["peers"], "left")
-        measures["lowest_ratio"] = F.greatest(measured["lowest_ratio"], "fitted_ratio")
+        rows = _with_limits(rows, limits)
+        middle = (measured["lowest_ratio"] + measured["highest_ratio"]) / 2
+        relative = F.get("fitted.lowest", _size_class(F.octet_length(text)))
+        measures["lowest_ratio"] = F.greatest(measured["lowest_ratio"], relative * middle)
 
     too_short = measured["n_words"] < rules.min_words
     repeats_words = 100 * measured["n_repeat_words"] > rules.max_repeat_percent * measured["n_words"]
@@ -155,13 +169,40 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
 
 
-def _peers(docs: DataFrame) -> Column:
-    size_class = F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(F.octet_length(F.col("text").cast("string"))))
-    return F.struct(_language(docs).alias("lang"), size_class.alias("size_class")).alias("peers")
+def _size_class(size: Column) -> Column:
+    return F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(size)).cast("int")
+
+
+def _with_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add as `fitted` the limits of each row's language, or else those of all languages together."""
+    fitted = F.struct(*limits.drop("lang", "n_texts").columns)
+    own, pooled = limits.select("lang", fitted.alias("own")), limits.where(F.isnull("lang"))
+    both = lookup(rows, own, ["lang"], "left").crossJoin(F.broadcast(pooled.agg(F.first(fitted).alias("pooled"))))
+    return both.select("row", F.coalesce("own", "pooled").alias("fitted"))
+
+
+def _fit_language(fence: Fence, histogram: pa.RecordBatch) -> Columns:
+    return histogram["lang"][:1], [float(histogram["weight"].to_numpy().sum())], [_fences(fence, histogram)]
+
+
+def _fences(fence: Fence, histogram: pa.RecordBatch) -> list[float]:
+    """The lowest relative ratio of each class of sizes, among the nearest classes that hold enough peers."""
+    histogram = histogram.sort_by("relative")
+    classes, ratios, weights = (histogram[name].to_numpy() for name in ("size_class", "relative", "weight"))
+    lowest = []
+    for size_class in range(_SIZE_CLASSES):
+        distances = np.abs(classes - size_class)
+        near = distances <= np.searchsorted(np.cumsum(np.bincount(distances, weights)), fence.min_peers)
+        ranks = np.cumsum(weights[near])
+        lower, median, upper = ratios[near][np.searchsorted(ranks, ranks[-1] * np.array([0.25, 0.5, 0.75]))]
+        spread = fence.quartile_ranges * (upper - lower)
+        margin = max(fence.margin, fence.noise / np.sqrt(2 ** (size_class / _SIZE_CLASSES_PER_DOUBLING)))
+        lowest.append(min(lower - spread, median * (1 - margin)))
+    return lowest
 
 
 def _profile(rules: QualityRules, column: pa.Array) -> Columns:
-    """Each text's lowest shingle hash, and its ratio if its length and the fixed bands let it pass."""
+    """Each text's lowest shingle hash, and its relative ratio if its length and the fixed bands let it pass."""
     words = Words.of(column)
     windows, rows = words.windows(_FAMILY_WORDS)
     families = np.full(len(column), np.iinfo(np.int64).max)
@@ -169,7 +210,7 @@ def _profile(rules: QualityRules, column: pa.Array) -> Columns:
     sizes, ratios = _sizes_and_ratios(rules, _as_bytes(column))
     lowest, highest = rules.band(sizes)
     too_short = words.hashes.lengths < max(rules.min_words, 1)
-    return families, pa.array(ratios, mask=too_short | (ratios < lowest) | (ratios > highest))
+    return families, pa.array(2 * ratios / (lowest + highest), mask=too_short | (ratios < lowest) | (ratios > highest))
 
 
 def _as_bytes(column: pa.Array) -> list[bytes]:

@@ -4,6 +4,7 @@ import base64
 from collections import Counter
 
 import numpy as np
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -83,6 +84,11 @@ def strewn(writer):
     return sized(writer.words(500).replace(" ", "$$$ | "))
 
 
+def padded(writer, n_words):
+    # Made up for the test: symbols stuck to every word, so that runs of words do not repeat however long it gets.
+    return writer.words(n_words).replace(" ", "$$$&&& ")
+
+
 def rejected(spark, texts):
     docs = frame(spark, [(doc_id, *row) for doc_id, row in enumerate(texts)], WITH_LANGUAGE)
     return tuples(assess_quality(docs, limits=fit_lower_limits(docs)).where("NOT kept"), "doc_id", "reason")
@@ -94,7 +100,21 @@ def test_text_is_judged_among_those_of_its_language_and_size(spark):
     shrinking_further = [(strewn(writer), "bb") for _ in range(25)]
     without_peers = [(strewn(writer), "cc"), (sized(strewn(writer), 1200), "aa")]
     texts = [(strewn(writer), "aa"), (strewn(writer), None), *usual, *shrinking_further, *without_peers]
-    assert rejected(spark, texts) == [(0, "repetitive"), (1, "repetitive")]
+    assert rejected(spark, texts) == [(0, "repetitive"), (1, "repetitive"), (len(texts) - 1, "repetitive")]
+
+
+def test_long_text_without_peers_is_judged_by_the_nearest_sizes(spark):
+    writer = Writer(7)
+    texts = [padded(writer, 4000), writer.words(8000), *(sized(writer.words(500)) for _ in range(40))]
+    assert rejected(spark, [(text, "aa") for text in texts]) == [(0, "repetitive")]
+
+
+@pytest.mark.parametrize("n_others", [8, 40])
+def test_rare_language_is_judged_among_all_languages(spark, n_others):
+    writer = Writer(8)
+    rare = [(strewn(writer), "cc"), (sized(writer.words(500)), "cc")]
+    others = [(sized(writer.words(500)), "aa") for _ in range(n_others)]
+    assert rejected(spark, [*rare, *others]) == [(0, "repetitive")]
 
 
 def test_crowd_of_copies_does_not_set_the_norm(spark):
