@@ -44,8 +44,10 @@ _FAMILY_WORDS = 5
 _SIZE_CLASSES_PER_DOUBLING = 2
 # A text in Spark has fewer than 2 ** 31 bytes.
 _SIZE_CLASSES = 31 * _SIZE_CLASSES_PER_DOUBLING
-_PROFILE = "family long, relative double"
-_LIMITS = "lang string, n_texts double, lowest array<float>"
+# What a text weighs in the fit. Its chunks share that in whole numbers, whose sums are the same in any order.
+_TEXT_WEIGHT = 1 << 20
+_PROFILE = "family long, parts array<struct<size long, relative double, weight long>>"
+_LIMITS = "lang string, n_texts long, lowest array<float>, lowest_chunk array<float>, highest_chunk array<float>"
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, compression_ratio double,
     lowest_ratio double, highest_ratio double, repetitive_share double, incompressible_share double
@@ -77,12 +79,16 @@ class Fence:
     These are `quartile_ranges` below the lower quartile; the share `margin` below the median; and, since short
     texts vary more by chance, the share `noise` / sqrt(bytes) below the median. The circle of peers widens
     until it holds `min_peers` texts.
+
+    Chunks are fenced in from above as well, at `upward` times these distances, since a single key or address
+    lifts the ratio of good prose by as much as junk lowers it.
     """
 
     quartile_ranges: float = 2.0
     margin: float = 0.08
     noise: float = 3.0
     min_peers: int = 20
+    upward: float = 2.0
 
 
 def fit_lower_limits(docs: DataFrame, rules: QualityRules = QualityRules(), fence: Fence = Fence()) -> DataFrame:
@@ -94,29 +100,33 @@ def fit_lower_limits(docs: DataFrame, rules: QualityRules = QualityRules(), fenc
 
     Only texts that are long enough and within the fixed bands count, and those with the same lowest shingle hash
     count once, so that a crowd of copies cannot set the norm.
+
+    `lowest_chunk` and `highest_chunk` are fitted in the same way from all chunks of these texts. The full chunks of
+    a text count as one peer together, so that a huge text cannot set the norm either.
     """
     text = F.col("text").cast("string")
     profile = text_function(docs.sparkSession, functools.partial(_profile, rules), _PROFILE)(text)
-    size_class = _size_class(F.octet_length(text)).alias("size_class")
     # A filter ahead of the grouping would make Spark profile every text twice, in two Python workers per task.
     families = (
-        docs.select(_language(docs).alias("lang"), size_class, profile.alias("text"))
-        .groupBy("lang", "size_class", "text.family")
-        .agg(F.min("text.relative").alias("relative"))
+        docs.select(_language(docs).alias("lang"), profile.alias("text"))
+        .select("lang", "text.family", F.posexplode_outer("text.parts").alias("number", "part"))
+        .groupBy("lang", _size_class(F.col("part.size")).alias("size_class"), "family", "number")
+        .agg(F.min("part.relative").alias("relative"), F.min("part.weight").alias("weight"))
         .where(F.isnotnull("relative"))
     )
     # Rounded ratios take about a thousand values, which bounds what the exact quartiles hold in memory.
     histograms = (
         families.withColumn("lang", F.explode(F.array("lang", F.lit(None))))
-        .groupBy("lang", "size_class", F.round("relative", 3).alias("relative"))
-        .agg(F.count("*").alias("weight"))
+        .withColumns({"is_chunk": F.col("number") > 0, "relative": F.round("relative", 3)})
+        .groupBy("lang", "is_chunk", "size_class", "relative")
+        .agg(F.sum("weight").alias("weight"))
     )
-    limits = map_groups(histograms, "lang", functools.partial(_fit_language, fence), _LIMITS)
+    limits = map_groups(histograms, "lang", functools.partial(_fit_language, rules, fence), _LIMITS)
     return materialize(limits.where(F.isnull("lang") | (F.col("n_texts") >= fence.min_peers)))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), limits: DataFrame | None = None) -> DataFrame:
-    """Add the measures and the verdict to every row. `limits`, from `fit_lower_limits`, raise the lowest ratios.
+    """Add the measures and the verdict to every row. `limits`, from `fit_lower_limits`, narrow the bands.
 
     - `n_words`; `word_chars`, the code points in words; `n_symbols`, the characters among `#*$%&|<>`;
     - `n_dup_lines`: lines with a word that equal an earlier line;
@@ -131,7 +141,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), limits
     rows = docs.select(F.struct("*").alias("row"), _language(docs).alias("lang"))
     measure = text_function(docs.sparkSession, functools.partial(_measure, rules), _MEASURES)
     text = F.col("row.text").cast("string")
-    measured = measure(text)
+    measured = measure(text) if limits is None else measure(text, *_chunk_limits(F.octet_length(text), rules))
     measures = {name: measured[name] for name in StructType.fromDDL(_MEASURES).names}
     if limits is not None:
         rows = _with_limits(rows, limits)
@@ -181,43 +191,72 @@ def _with_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
     return both.select("row", F.coalesce("own", "pooled").alias("fitted"))
 
 
-def _fit_language(fence: Fence, histogram: pa.RecordBatch) -> Columns:
-    return histogram["lang"][:1], [float(histogram["weight"].to_numpy().sum())], [_fences(fence, histogram)]
+def _chunk_limits(size: Column, rules: QualityRules) -> list[Column]:
+    """The lowest and highest relative ratio of a text's full chunks, and then of a shorter last one."""
+    sizes = F.lit(rules.chunk_bytes), size % rules.chunk_bytes
+    return [F.get(f"fitted.{side}_chunk", _size_class(size)) for size in sizes for side in ("lowest", "highest")]
+
 
+def _fit_language(rules: QualityRules, fence: Fence, histogram: pa.RecordBatch) -> Columns:
+    is_chunk = histogram["is_chunk"].to_numpy(zero_copy_only=False)
+    texts, chunks = histogram.filter(~is_chunk), histogram.filter(is_chunk)
+    lowest, _ = _fences(fence, texts, _SIZE_CLASSES)
+    chunk_classes = int(_SIZE_CLASSES_PER_DOUBLING * np.log2(rules.chunk_bytes)) + 1
+    lowest_chunk, highest_chunk = _fences(fence, chunks, chunk_classes)
+    n_texts = texts["weight"].to_numpy().sum() // _TEXT_WEIGHT
+    return histogram["lang"][:1], [n_texts], [lowest], [lowest_chunk], [highest_chunk]
 
-def _fences(fence: Fence, histogram: pa.RecordBatch) -> list[float]:
-    """The lowest relative ratio of each class of sizes, among the nearest classes that hold enough peers."""
+
+def _fences(fence: Fence, histogram: pa.RecordBatch, n_classes: int) -> tuple[list[float], list[float]]:
+    """The lowest and highest relative ratio of each class of sizes, among the nearest classes with enough peers."""
     histogram = histogram.sort_by("relative")
     classes, ratios, weights = (histogram[name].to_numpy() for name in ("size_class", "relative", "weight"))
-    lowest = []
-    for size_class in range(_SIZE_CLASSES):
+    lowest, highest = [], []
+    for size_class in range(n_classes):
         distances = np.abs(classes - size_class)
-        near = distances <= np.searchsorted(np.cumsum(np.bincount(distances, weights)), fence.min_peers)
+        near = distances <= np.searchsorted(np.cumsum(np.bincount(distances, weights)), fence.min_peers * _TEXT_WEIGHT)
         ranks = np.cumsum(weights[near])
         lower, median, upper = ratios[near][np.searchsorted(ranks, ranks[-1] * np.array([0.25, 0.5, 0.75]))]
         spread = fence.quartile_ranges * (upper - lower)
         margin = max(fence.margin, fence.noise / np.sqrt(2 ** (size_class / _SIZE_CLASSES_PER_DOUBLING)))
         lowest.append(min(lower - spread, median * (1 - margin)))
-    return lowest
+        highest.append(max(upper + fence.upward * spread, median * (1 + fence.upward * margin)))
+    return lowest, highest
 
 
 def _profile(rules: QualityRules, column: pa.Array) -> Columns:
-    """Each text's lowest shingle hash, and its relative ratio if its length and the fixed bands let it pass."""
+    """Each text's lowest shingle hash, and its parts: itself and then its chunks.
+
+    Parts have a relative ratio only if the text's length and the fixed bands let it pass.
+    """
     words = Words.of(column)
     windows, rows = words.windows(_FAMILY_WORDS)
     families = np.full(len(column), np.iinfo(np.int64).max)
     np.minimum.at(families, rows, scramble(window_hashes(words.hashes.values, _FAMILY_WORDS)[windows]).view(np.int64))
-    sizes, ratios = _sizes_and_ratios(rules, _as_bytes(column))
+    texts = _as_bytes(column)
+    sizes, ratios = _sizes_and_ratios(rules, texts)
     lowest, highest = rules.band(sizes)
-    too_short = words.hashes.lengths < max(rules.min_words, 1)
-    return families, pa.array(2 * ratios / (lowest + highest), mask=too_short | (ratios < lowest) | (ratios > highest))
+    left_out = (words.hashes.lengths < max(rules.min_words, 1)) | (ratios < lowest) | (ratios > highest)
+
+    owners, chunk_sizes, chunk_ratios = _chunks(rules, texts)
+    sharing = np.where(chunk_sizes == rules.chunk_bytes, sizes[owners] // rules.chunk_bytes, 1)
+    firsts = np.searchsorted(owners, np.arange(len(texts)))
+    part_sizes = np.insert(chunk_sizes, firsts, sizes)
+    relative = np.insert(chunk_ratios, firsts, ratios) / np.mean(rules.band(part_sizes), axis=0)
+    parts = {
+        "size": part_sizes,
+        "relative": pa.array(relative, mask=np.insert(left_out[owners], firsts, left_out)),
+        "weight": np.insert(-(-_TEXT_WEIGHT // sharing), firsts, _TEXT_WEIGHT),
+    }
+    offsets = np.append(firsts + np.arange(len(texts)), len(part_sizes))
+    return families, pa.ListArray.from_arrays(offsets, pa.record_batch(parts).to_struct_array())
 
 
 def _as_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
-def _measure(rules: QualityRules, column: pa.Array) -> Columns:
+def _measure(rules: QualityRules, column: pa.Array, *chunk_limits: pa.Array) -> Columns:
     words, texts = Words.of(column), _as_bytes(column)
     return (
         words.hashes.lengths,
@@ -225,7 +264,7 @@ def _measure(rules: QualityRules, column: pa.Array) -> Columns:
         [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
         [_repeated_lines(text) for text in texts],
         _repeated_words(words),
-        *_compression(rules, texts),
+        *_compression(rules, texts, chunk_limits),
     )
 
 
@@ -244,17 +283,26 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _sizes_and_ratios(rules: QualityRules, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     compress = zstandard.ZstdCompressor(level=rules.level).compress
-    sizes = np.array([len(part) for part in parts])
+    sizes = np.array([len(part) for part in parts], np.int64)
     return sizes, np.array([len(compress(part)) for part in parts]) / np.maximum(sizes, 1)
 
 
-def _compression(rules: QualityRules, texts: list[bytes]) -> Columns:
-    sizes, ratios = _sizes_and_ratios(rules, texts)
+def _chunks(rules: QualityRules, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every chunk, the number of its text, its size and its ratio."""
     step = rules.chunk_bytes
     chunks = [text[start : start + step] for text in texts for start in range(0, len(text), step)]
-    chunk_sizes, chunk_ratios = _sizes_and_ratios(rules, chunks)
-    owners = np.repeat(np.arange(len(texts)), -(-sizes // step))
+    owners = np.repeat(np.arange(len(texts)), [-(-len(text) // step) for text in texts])
+    return owners, *_sizes_and_ratios(rules, chunks)
+
+
+def _compression(rules: QualityRules, texts: list[bytes], chunk_limits: tuple[pa.Array, ...]) -> Columns:
+    sizes, ratios = _sizes_and_ratios(rules, texts)
+    owners, chunk_sizes, chunk_ratios = _chunks(rules, texts)
     lowest, highest = rules.band(chunk_sizes)
+    if chunk_limits:
+        full, last = np.split(np.array([limit.to_numpy(zero_copy_only=False)[owners] for limit in chunk_limits]), 2)
+        low, high = np.where(chunk_sizes == rules.chunk_bytes, full, last) * (lowest + highest) / 2
+        lowest, highest = np.fmax(lowest, low), np.fmin(highest, high)
     shares = (
         np.bincount(owners, chunk_sizes * odd, len(texts)) / np.maximum(sizes, 1)
         for odd in (chunk_ratios < lowest, chunk_ratios > highest)

@@ -125,6 +125,24 @@ def test_crowd_of_copies_does_not_set_the_norm(spark):
     assert rejected(spark, texts) == in_order((doc_id, "repetitive") for doc_id in range(len(crowd)))
 
 
+def test_chunks_show_junk_that_the_ratio_of_the_whole_text_hides(spark):
+    writer = Writer(9)
+    # Made up for the test: random codes, which shrink less than prose but stay within the fixed band.
+    codes = " ".join(base64.b32encode(writer.randbytes(10)).decode() for _ in range(500))
+    balanced = sized(strewn(writer), 2048) + sized(codes, 2048) + sized(writer.words(1000), 4096)
+    half_codes = sized(writer.words(1000), 4096) + sized(codes, 3500)
+    with_one_key = f"{writer.words(150)} {writer.randbytes(32).hex()}"
+    texts = [balanced, half_codes, with_one_key, *(writer.words(1300) for _ in range(40))]
+    assert tuples(assess_quality(frame(spark, enumerate(texts))).where("NOT kept")) == []
+    assert rejected(spark, [(text, "aa") for text in texts]) == [(0, "odd chunks"), (1, "odd chunks")]
+
+
+def test_chunks_of_one_huge_text_do_not_set_the_norm(spark):
+    writer = Writer(10)
+    texts = [padded(writer, 40_000), *(sized(writer.words(500)) for _ in range(40))]
+    assert rejected(spark, [(text, "aa") for text in texts]) == [(0, "repetitive")]
+
+
 def test_fitted_limits_cope_with_odd_rows_clashing_columns_and_no_rows(spark):
     clashing = dict.fromkeys(("peers", "fitted_ratio", "row", "others", "size", "kept"), F.lit("theirs"))
     odd = frame(spark, odd_rows()).withColumns(clashing)
