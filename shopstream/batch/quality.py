@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators.logs import decode_posts, refused_posts
 from shopstream.operators.relational.joins import stack
-from shopstream.operators.validation import CHECKED_FEEDS, acceptance_counts, rejected
-from shopstream.session import materialize
+from shopstream.operators.validation import CHECKED_FEEDS, acceptance_counts, distinct_messages, rejected
+from shopstream.session import materialize, passing_steps
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.warehouse import Warehouse
 
@@ -18,12 +19,20 @@ POST_DECODING = "post_decoding"
 
 
 def audit_messages(spark: SparkSession, source: str | InputFolder, output: str) -> None:
-    """Quarantine every topic message that the jobs refuse, once each, and report the counts per feed."""
+    """Quarantine every topic message that the jobs refuse, once each, and report the counts per feed.
+
+    Each feed is read once: its accepted messages are counted while the refused ones are set aside.
+    """
     inputs, warehouse = InputFolder.of(spark, source), Warehouse(spark, output)
     feeds = {feed: inputs.table(feed) for feed in CHECKED_FEEDS}
-    refused = stack(*(rejected(rows, feed) for feed, rows in feeds.items()))
-    warehouse.quarantine(MESSAGE_AUDIT).replace_partitions(refused.distinct())
-    warehouse.reports.publish(MESSAGE_AUDIT, acceptance_counts(feeds))
+    passed, passes, origin = Observation(), F.isnull("refused"), F.col("source")
+    # Taken after the last shuffle, where Spark counts a repeated task only once.
+    counts = [F.count_if(passes & (origin == feed)).alias(feed) for feed in feeds]
+    with passing_steps(spark) as store:
+        refused = store(distinct_messages(feeds).observe(passed, *counts).where(~passes).select(origin, "refused.*"))
+        by_feed = [rejected(refused.where(origin == feed).select(*rows.columns), feed) for feed, rows in feeds.items()]
+        warehouse.quarantine(MESSAGE_AUDIT).replace_partitions(stack(*by_feed).distinct())
+        warehouse.reports.publish(MESSAGE_AUDIT, acceptance_counts(passed.get, refused))
 
 
 def decode_posted_logs(spark: SparkSession, source: str, output: str) -> DataFrame:

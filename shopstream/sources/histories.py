@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,10 +48,13 @@ class History(PartitionedTable):
         rows, key = self.before(batch_id), F.col(self.key)
         if not self.partitions():
             return rows
-        listed = [value for (value,) in keys.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+        # Listing the lowest keys passes over all of them, so their range needs no pass of its own.
+        ends = Observation()
+        in_order = keys.select(key).observe(ends, F.min(key), F.max(key)).distinct().orderBy(key)
+        listed = [value for (value,) in in_order.take(MAX_PUSHED_KEYS + 1)]
         if len(listed) <= MAX_PUSHED_KEYS:
             return rows.where(key.isin(listed))
-        return among(rows.where(key.between(*keys.agg(F.min(key), F.max(key)).first())), keys, self.key)
+        return among(rows.where(key.between(*ends.get.values())), keys, self.key)
 
     def add(self, rows: DataFrame, batch_id: int = REBUILT) -> None:
         """Add rows. Now and then the files of the last batches become one; a crash in between leaves copies."""

@@ -2,27 +2,50 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.clock import day_text
+from shopstream.functions.clock import DAY_MS, day_text
 from shopstream.operators.alerts import DEFAULT_RULE, CouponRule, as_evidence, coupon_alerts
-from shopstream.operators.relational.joins import among, stack
+from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.session import materialize
 from shopstream.sources.inputs import InputFolder
 from shopstream.sources.sinks import Sink
-from shopstream.sources.tables import DELETED
-from shopstream.streaming.journal import RecordedBatch
+from shopstream.sources.tables import DELETED, RevisedTable
+from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
 
-def _near(rows: DataFrame, batch: RecordedBatch, rule: CouponRule, *offsets: int) -> DataFrame:
-    """The rows that lie the given numbers of blocks from an action of the same device in the batch."""
-    blocks = batch.rows.select("mid", rule.blocks_near("ts", *offsets).alias("block"))
+def _blocks(actions: DataFrame, rule: CouponRule, *offsets: int) -> DataFrame:
+    return actions.select("mid", rule.blocks_near("ts", *offsets).alias("block"))
+
+
+def _near(rows: DataFrame, actions: DataFrame, rule: CouponRule, *offsets: int) -> DataFrame:
+    """The rows that lie the given numbers of blocks from one of `actions` of the same device."""
+    blocks = _blocks(actions, rule, *offsets)
     return among(rows.withColumn("block", rule.block("ts")), blocks, "mid", "block").drop("block")
 
 
+def _overlap(batch: RecordedBatch, reach: Reach, table: RevisedTable, rule: CouponRule) -> DataFrame:
+    """The actions of a batch that are early enough to lie near an earlier action or a stored alert.
+
+    Of a backlog that spans days this is only the beginning, and file statistics skip the rest.
+    """
+    stored_days = map(date.fromisoformat, set(table.partitions()).intersection(reach.days()))
+    day_ends = (((day - date(1970, 1, 1)).days + 1) * DAY_MS for day in stored_days)
+    return batch.rows.where(F.col("ts") < max([batch.earlier_end(reach), *day_ends]) + 2 * rule.window_ms)
+
+
+def _without_edges(alerts: DataFrame, context: DataFrame, overlap: DataFrame, rule: CouponRule) -> DataFrame:
+    """Drop the alerts of blocks that only the context bears on: their windows see only part of their actions."""
+    of_context, of_batch = (_blocks(actions, rule, 0, 1).distinct() for actions in (context, overlap))
+    edges = lookup(of_context, of_batch, ["mid", "block"], "left_anti")
+    return lookup(alerts.withColumn("block", rule.block("ts")), edges, ["mid", "block"], "left_anti").drop("block")
+
+
 def seed_alert_job(spark: SparkSession, source: str | InputFolder, output: str) -> None:
     """Let the alert job's first windows see the actions that came before its stream."""
     job = StreamingJob(spark, "alerts", source, output, live=False)
@@ -49,14 +72,14 @@ def alert_job(
 
         def decide(batch: RecordedBatch) -> None:
             reach = batch.reach.widened(2 * rule.window_ms)
+            overlap = _overlap(batch, reach, table, rule)
             if batch.has_past:
-                context = materialize(_near(batch.earlier(reach), batch, rule, -1, 0, 1))
-                # Windows at the edge of the context see only part of their actions.
-                fresh = _near(coupon_alerts(stack(batch.rows, context), rule), batch, rule, 0, 1)
+                context = materialize(_near(batch.earlier(reach), overlap, rule, -1, 0, 1))
+                fresh = _without_edges(coupon_alerts(stack(batch.rows, context), rule), context, overlap, rule)
             else:
                 fresh = coupon_alerts(batch.rows, rule)
             fresh = fresh.withColumn(table.partition, day_text("ts"))
-            stale = _near(table.read_before(batch.id, reach.days()), batch, rule, 0, 1)
+            stale = _near(table.read_before(batch.id, reach.days()), overlap, rule, 0, 1)
             if sink:
                 fresh = materialize(fresh)
                 withdrawn = stale.join(fresh, "alert_id", "left_anti").withColumn(DELETED, F.lit(True))

@@ -123,6 +123,16 @@ class Journal:
         # The literal tells the optimizer that a first batch has no past, which saves its joins with it.
         return rows.where(F.lit(self.has_past(like.sparkSession, batch_id)) & wanted).select(*like.columns)
 
+    def end_before(self, spark: SparkSession, batch_id: int, reach: Reach) -> int:
+        """A time that no row of `before` has reached, from folder names alone."""
+        periods = map(_bounds, partition_values(spark, self.path, _PERIOD) if self.has_past(spark, batch_id) else [])
+        for start, end in sorted(periods, key=lambda bounds: bounds[1], reverse=True):
+            if reach.overlaps(start, end):
+                batches = partition_values(spark, f"{self.path}/{_PERIOD}={start}_{end}", BATCH_ID)
+                if any(int(number) < batch_id for number in batches):
+                    return end
+        return reach.first
+
     def _read(self, like: DataFrame, folders: list[str]) -> DataFrame:
         schema = StructType([*like.schema, StructField(_PERIOD, StringType()), StructField(BATCH_ID, LongType())])
         return read_partitions(like.sparkSession, self.path, schema, folders)
@@ -145,6 +155,10 @@ class RecordedBatch:
         """The rows that earlier batches recorded for some stretches of time."""
         return self.journal.before(self.id, reach, self.rows)
 
+    def earlier_end(self, reach: Reach) -> int:
+        """A time before which all `earlier` rows of these stretches lie."""
+        return self.journal.end_before(self.rows.sparkSession, self.id, reach)
+
     def unseen(self, *identity: str) -> DataFrame:
         """The rows of which no earlier batch had a copy. Copies share their time, so only that is searched."""
         return lookup(self.rows, self.earlier(self.reach).select(*identity).distinct(), identity, "left_anti")

@@ -150,3 +150,15 @@ def test_audit_accounts_for_every_distinct_message(spark, awkward_tables, awkwar
     for counts in report:
         assert counts["rejected"] == quarantined.count(counts["source"]) > 0
         assert counts["accepted"] + counts["rejected"] == len({row["seq"] for row in awkward_tables[counts["source"]]})
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_audit_of_empty_feeds_copies_and_different_rows_with_one_seq(spark, given, warehouse, copies):
+    good = action("d", 0, None)
+    rows = [good, good | {"uid": "u"}, good | {"mid": None}, good | {"ts": None}, action("", 0, "coupon")]
+    audit_messages(spark, given(event_log=rows * copies), warehouse.root)
+    report = [json.loads(record) for record in values(warehouse.reports.read(MESSAGE_AUDIT), "record")]
+    counts = {row["source"]: (row["accepted"], row["rejected"]) for row in report}
+    assert counts == dict.fromkeys(CHECKED_FEEDS, (0, 0)) | ({"event_log": (1, 2)} if copies else {})
+    reasons = values(warehouse.quarantined(MESSAGE_AUDIT), "reason")
+    assert reasons == (["bad_key", "bad_key", "bad_time"] if copies else [])

@@ -6,7 +6,9 @@ from datetime import timedelta
 
 import pytest
 
+from shopstream.batch.alerts import backfill_alerts
 from shopstream.cli import STREAMING_JOBS
+from shopstream.operators.alerts import coupon_alerts
 from shopstream.operators.order_history import overdue
 from shopstream.schemas import TOPICS
 from shopstream.streaming.alerts import alert_job
@@ -108,6 +110,27 @@ def test_late_post_turns_a_kept_one_into_a_retry(spark, given, warehouse):
     assert values(warehouse.kept_posts.read(), "seq", "payload", "retries") == [(first["seq"], "x", 2)]
 
 
+def test_alerts_reach_across_the_end_of_the_last_recorded_day(spark, given, warehouse):
+    def coupons(mid, second, uids="abc"):
+        return [action(mid, 86400 + second, "coupon", uid) for uid in uids]
+
+    # The second batch brings back the coupons of `browses`, but not the click that excuses them.
+    evening = [action("browses", 86400 - 301, "clickItem"), *coupons("browses", -300), *coupons("completes", -1, "ab")]
+    later = [action("browses", 86400 + 299, None), *coupons("completes", 290, "c"), *coupons("new", 200_000)]
+    for rows in (evening, later):
+        alert_job(spark, inputs := given(event_log=rows), warehouse.root)
+    expected = coupon_alerts(inputs.actions())
+    assert set(values(expected, "mid")) >= {"completes", "new"}
+    assert values(warehouse.alerts.read(), *expected.columns) == values(expected)
+
+
+def test_click_withdraws_a_rebuilt_alert_that_the_journal_does_not_know(spark, given, warehouse):
+    backfill_alerts(spark, given(event_log=[action("d", 200_000, "coupon", uid) for uid in "abc"]), warehouse.root)
+    assert not warehouse.alerts.read().isEmpty()
+    alert_job(spark, given(event_log=[action("e", 0, None), action("d", 200_000, "clickItem")]), warehouse.root)
+    assert warehouse.alerts.read().isEmpty()
+
+
 def test_action_delivered_in_two_batches_is_stored_once(spark, given, warehouse):
     timely = action("d", 0, "coupon", arrival_ts=moment(600))
     late = action("d", 0, "coupon", arrival_ts=moment(600.001))
