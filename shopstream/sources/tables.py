stream_late_actions: shuffle each action once instead of twice

Symptom: Storing 0.05 GB of actions wrote and read 361 MB of shuffle.
Evidence: Every whole row crossed two exchanges. For the timely table that was 176 MB to drop copies and another 180 MB to arrange the rows by day.
Fix: The two action tables now take one shuffle by ranges of day and seq. It brings copies together and splits large days, and one sort both drops the copies and orders the write.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 674 -> 654 s, shuffle 3.81 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.12 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2661 -> 2639 s, shuffle 22.67 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 12.60 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 644 -> 655 s, shuffle 3.73 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.10 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopstream.functions.clock import date_of
+from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import among, stack
 from shopstream.operators.relational.ranking import first_per_key
 from shopstream.session import ADAPTIVE_SETTING
@@ -81,6 +83,21 @@ class PartitionedTable:
         return rows
 
 
+@dataclass(frozen=True)
+class LogTable(PartitionedTable):
+    """Logs by UTC day, in the order of `seq`. A write derives `log_date` and `log_hour`, and stores equal rows once."""
+
+    partition: str = "log_date"
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        fields = [field for field in self.schema if field.name not in ("log_date", "log_hour")]
+        dated = rows.select(date_of("ts").alias("day"), *(F.col(field.name).cast(field.dataType) for field in fields))
+        # One shuffle by ranges brings copies together, merges small days into one task and splits large ones.
+        distinct = first_per_key(dated.repartitionByRange("day", "seq"), dated.columns, ["seq"])
+        # A date names its folder as its text would. The rows are sorted by it, so the write need not sort again.
+        return with_log_time(distinct).withColumn(self.partition, F.col("day")).select(*self.schema.names)
+
+
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col(DELETED)).drop(DELETED, UNDATED, BATCH_ID)
 

@@ -21,7 +21,7 @@ from shopstream.schemas import (
 from shopstream.sources.archive import LogArchive
 from shopstream.sources.histories import HISTORY_COLUMNS, History, MovingKeyTable
 from shopstream.sources.reports import Reports
-from shopstream.sources.tables import BATCH_ID, UNDATED, KeyedTable, PartitionedTable, RevisedTable
+from shopstream.sources.tables import BATCH_ID, UNDATED, KeyedTable, LogTable, PartitionedTable, RevisedTable
 from shopstream.sources.topics import FolderTopics
 
 _MONEY_SUM = "decimal(36,2)"
@@ -73,6 +73,9 @@ class Warehouse:
     def _plain(self, name: str, columns: str, partition: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.location("tables", name), columns, partition)
 
+    def _logs(self, name: str, columns: str) -> LogTable:
+        return LogTable(self.spark, self.location("tables", name), columns)
+
     def _keyed(self, name: str, columns: str, **layout) -> KeyedTable:
         return KeyedTable(self.spark, self.location("tables", name), columns, **layout)
 
@@ -301,14 +304,14 @@ class Warehouse:
         return self._revised("trending_items", columns, ("window_end", "place"), "end_date")
 
     @property
-    def timely_actions(self) -> PartitionedTable:
+    def timely_actions(self) -> LogTable:
         """Each action that arrived in time, once."""
-        return self._plain("timely_actions", _ACTION, "log_date")
+        return self._logs("timely_actions", _ACTION)
 
     @property
-    def late_actions(self) -> PartitionedTable:
+    def late_actions(self) -> LogTable:
         """Each action that arrived late, once."""
-        return self._plain("late_actions", _ACTION, "log_date")
+        return self._logs("late_actions", _ACTION)
 
     @property
     def kept_posts(self) -> RevisedTable:

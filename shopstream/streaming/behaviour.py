@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.clock import HOUR_MS, SECOND_MS, arrival_ms, date_of, day_text
 from shopstream.functions.numbers import floor_to
 from shopstream.operators.deliveries import MAX_LAG_MS, RETRY_GAP_S, as_bursts, is_late, merge_bursts
-from shopstream.operators.logs import with_log_time
 from shopstream.operators.relational.joins import among, lookup, stack
 from shopstream.operators.sessions import (
     IDLE_MS,
@@ -21,7 +20,7 @@ from shopstream.operators.sessions import (
 )
 from shopstream.operators.trending import TREND_WINDOW_MS, click_counts, item_clicks, trend_window_ends, trending_items
 from shopstream.session import materialize
-from shopstream.sources.tables import PartitionedTable, RevisedTable, days_in
+from shopstream.sources.tables import LogTable, RevisedTable, days_in
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
 
@@ -118,16 +117,16 @@ def trending_item_job(
     return job.queries
 
 
-def _not_yet_stored(actions: DataFrame, table: PartitionedTable) -> DataFrame:
-    """The distinct actions that a table lacks, so that a repeated row or a repeated batch adds nothing.
+def _not_yet_stored(actions: DataFrame, table: LogTable) -> DataFrame:
+    """The actions that a table lacks, so that a repeated row or a repeated batch adds nothing.
 
     Copies of a row share its day and `seq`. Only those days and that range of `seq` are checked, which file
-    statistics narrow to the newest files.
+    statistics narrow to the newest files. Copies within `actions` are left for the table to drop.
     """
     if not table.partitions():
-        return actions.distinct()
+        return actions
     days, lowest, highest = actions.agg(F.collect_set(day_text("ts")), F.min("seq"), F.max("seq")).first()
-    return actions.distinct().join(table.read(days).where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+    return actions.join(table.read(days).where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
 
 
 def late_action_job(
@@ -140,7 +139,7 @@ def late_action_job(
 
         def split(batch: DataFrame, _: int) -> None:
             for table, belongs in routes:
-                table.append(with_log_time(_not_yet_stored(batch.where(belongs), table)))
+                table.append(_not_yet_stored(batch.where(belongs), table))
 
         job.each_batch("split", job.accepted("event_log"), split, cache=live)
     return job.queries

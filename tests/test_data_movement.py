@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from shopstream.batch.alerts import backfill_alerts
 from shopstream.batch.quality import audit_messages
 from shopstream.session import materialize
 from shopstream.streaming.alerts import alert_job, seed_alert_job
+from shopstream.streaming.behaviour import late_action_job
 from tests.rows import action, deliver, values
 
 ROWS = 5_000
@@ -73,3 +75,12 @@ def test_look_up_of_many_keys_takes_their_range_while_listing_them(spark, wareho
     assert measure(lambda: history.of_keys(keys, 1))["read"] == ROWS
     assert values(history.of_keys(keys, 1), "id") == sorted(map(str, range(1, ROWS // 2)))
     assert history.of_keys(keys.where("id = 'none'"), 1).isEmpty()
+
+
+def test_action_is_shuffled_once_on_its_way_into_few_files(spark, given, warehouse, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, table = visits_and_a_burst(), warehouse.timely_actions
+    (splitting,) = late_action_job(spark, given(event_log=rows), warehouse.root)
+    assert counters(spark, splitting.runId)["shuffled"] == len(rows) == table.read().count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(Path(table.path).rglob("*.parquet"))) < len(table.partitions()) + tasks

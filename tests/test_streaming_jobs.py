@@ -140,6 +140,22 @@ def test_action_delivered_in_two_batches_is_stored_once(spark, given, warehouse)
     assert values(warehouse.late_actions.read(), "seq") == [late["seq"]]
 
 
+def test_only_equal_actions_of_a_batch_are_copies(spark, given, warehouse):
+    bare, next_day = action("d", 3600, None), action("d", 86400, "", "")
+    rows = [bare, bare, bare | {"uid": "u"}, next_day, action(None, 0, "coupon"), action("d", 0, "coupon", ts=None)]
+    stored = [
+        (bare["seq"], None, "1970-01-01", "01"),
+        (bare["seq"], "u", "1970-01-01", "01"),
+        (next_day["seq"], "", "1970-01-02", "00"),
+    ]
+    for batch in (rows, [], [bare | {"uid": "v"}]):
+        late_action_job(spark, given(event_log=batch), warehouse.root)
+        assert values(warehouse.timely_actions.read(), "seq", "uid", "log_date", "log_hour") == stored
+    warehouse.timely_actions.compact()
+    assert values(warehouse.timely_actions.read(), "seq", "uid", "log_date", "log_hour") == stored
+    assert not warehouse.late_actions.partitions()
+
+
 def test_older_change_does_not_bring_back_a_deleted_order(spark, given, warehouse):
     insert, delete = (change(0, "order_info", kind, order("o", 0)) for kind in ("INSERT", "DELETE"))
     order_mirror_job(spark, given(change_log=[delete]), warehouse.root)
