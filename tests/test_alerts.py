@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.operators.alerts import CouponRule, abusive_windows, coupon_alerts
+from shopstream.operators.alerts import CouponRule, abusive_windows, coupon_alerts, device_activity
 from shopstream.sources.inputs import InputFolder
 from tests.rows import action, values
 
@@ -84,6 +84,27 @@ def test_blocks_give_the_same_windows_as_copying_every_action(spark, awkward_dir
     assert expected and values(abusive_windows(actions, rule)) == expected
 
 
+@pytest.mark.parametrize("rule", [CouponRule(300, 60), CouponRule(60, 60), CouponRule(420, 20)], ids=str)
+def test_running_sums_give_the_same_activity_as_copying_every_action(given, awkward_tables, rule):
+    gaps = (0, rule.window_s - rule.slide_s, rule.window_s, rule.window_s + rule.slide_s)
+    # The same account and item keep coming back, from before midnight until after it.
+    returns = [action(str(gap), 86400 + n * gap, "coupon", "1", itemid="1") for gap in gaps for n in range(-3, 3)]
+    odd = [action("odd", 0, None), action("odd", 0, "coupon"), action("odd", 1, "coupon", "", itemid="")]
+    refused = [action(None, 0, "coupon", "a"), action("odd", 0, "coupon", "a", ts=None)]
+    actions = given(event_log=[*awkward_tables["event_log"], *returns, *odd, *odd, *refused]).actions()
+    window = F.window(F.timestamp_millis("ts"), f"{rule.window_s} seconds", f"{rule.slide_s} seconds")
+    plain = actions.groupBy("mid", window["end"].alias("window_end")).agg(
+        F.expr("count(*) AS actions"),
+        F.expr("count_if(evid = 'coupon') AS coupons"),
+        F.expr("count(DISTINCT uid) FILTER (WHERE evid = 'coupon' AND uid != '') AS coupon_accounts"),
+        F.expr("count(DISTINCT itemid) FILTER (WHERE evid = 'coupon' AND itemid != '') AS coupon_items"),
+        F.expr("count_if(evid = 'clickItem') > 0 AS clicked"),
+    )
+    activity = device_activity(actions, rule)
+    assert activity.dtypes == plain.dtypes and values(activity) == values(plain)
+    assert device_activity(actions.where("mid = 'absent'"), rule).isEmpty()
+
+
 @pytest.mark.parametrize("settings", [{"window_s": 90}, {"window_s": 0}, {"slide_s": 7}, {"min_accounts": 1}])
 def test_rule_refuses_settings_that_it_cannot_honour(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):

@@ -8,6 +8,7 @@ import pytest
 
 from shopstream.batch.alerts import backfill_alerts
 from shopstream.batch.quality import audit_messages
+from shopstream.operators.alerts import CouponRule, device_activity
 from shopstream.session import materialize
 from shopstream.streaming.alerts import alert_job, seed_alert_job
 from shopstream.streaming.behaviour import late_action_job
@@ -84,3 +85,10 @@ def test_action_is_shuffled_once_on_its_way_into_few_files(spark, given, warehou
     assert counters(spark, splitting.runId)["shuffled"] == len(rows) == table.read().count()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(list(Path(table.path).rglob("*.parquet"))) < len(table.partitions()) + tasks
+
+
+def test_activity_shuffles_hardly_more_for_longer_windows(given, measure):
+    actions = given(event_log=visits_and_a_burst()).actions()
+    short, long = (measure(device_activity(actions, CouponRule(seconds, 60)).collect) for seconds in (60, 300))
+    # Only the last minutes of a day are sent twice.
+    assert 0 < long["shuffled"] < 1.01 * short["shuffled"] < 5 * ROWS
