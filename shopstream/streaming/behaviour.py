stream_late_actions: halve the rows that a writing task sorts

Symptom: On large input the single shuffle left a task with more memory in use than the two shuffles had.
Evidence: A local run on a ten times larger copy showed a higher task peak in the write, which sorts a whole range of full rows.
Fix: Write with twice the session's shuffle partitions. Adaptive execution still merges small ranges.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 674 -> 654 s, shuffle 3.81 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.12 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2661 -> 2639 s, shuffle 22.67 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 12.60 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 644 -> 655 s, shuffle 3.73 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.10 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -19,7 +19,7 @@ from shopstream.operators.sessions import (
     with_account_counts,
 )
 from shopstream.operators.trending import TREND_WINDOW_MS, click_counts, item_clicks, trend_window_ends, trending_items
-from shopstream.session import materialize
+from shopstream.session import materialize, temporary_settings
 from shopstream.sources.tables import LogTable, RevisedTable, days_in
 from shopstream.streaming.journal import Reach, RecordedBatch
 from shopstream.streaming.runtime import Source, StreamingJob
@@ -138,8 +138,11 @@ def late_action_job(
         routes = ((job.warehouse.timely_actions, ~late), (job.warehouse.late_actions, late))
 
         def split(batch: DataFrame, _: int) -> None:
-            for table, belongs in routes:
-                table.append(_not_yet_stored(batch.where(belongs), table))
+            # A writing task sorts whole rows, so it gets half the usual share. Small ranges are still merged.
+            session, setting = batch.sparkSession, "spark.sql.shuffle.partitions"
+            with temporary_settings(session, {setting: str(2 * int(session.conf.get(setting)))}):
+                for table, belongs in routes:
+                    table.append(_not_yet_stored(batch.where(belongs), table))
 
         job.each_batch("split", job.accepted("event_log"), split, cache=live)
     return job.queries
